@@ -1,17 +1,21 @@
 """Failures that name what is wrong with a job's input."""
 
 
-class MissingInputError(FileNotFoundError):
+class HoldfastError(Exception):
+    """Any of the failures below."""
+
+
+class MissingInputError(HoldfastError):
     """A source table, or the output of an earlier job, does not exist or was never finished."""
 
 
-class MissingColumnError(ValueError):
+class MissingColumnError(HoldfastError):
     """A table lacks a column that the job needs."""
 
 
-class GrainError(ValueError):
+class GrainError(HoldfastError):
     """A join added or lost accounts."""
 
 
-class NotEnoughDataError(ValueError):
+class NotEnoughDataError(HoldfastError):
     """There are too few different rows to fit a model."""

@@ -6,7 +6,7 @@ from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -148,32 +148,31 @@ class TiledPoints:
 
     def _with_lanes(self, **sides: DataFrame) -> list[DataFrame]:
         """Salt crowded tiles: a row takes one lane of its own side and is repeated in each lane of the other side."""
-        lanes = self._crowded_tiles(sides)
-        salted = []
-        for side, table in sides.items():
+        crowded = self._crowded_tiles(sides)
+
+        def salted(side: str) -> DataFrame:
+            table = sides[side]
+            columns = [*table.columns, *(f"{other}_lane" for other in sides)]
+            if crowded:
+                schema = ", ".join(["tile int", *(f"{other}_lanes bigint" for other in sides)])
+                table = table.join(F.broadcast(small_table(table.sparkSession, crowded, schema)), "tile", "left")
+            for other in sides:
+                count = f"coalesce({other}_lanes, 1)"
+                lane = f"pmod(xxhash64(id), {count})" if other == side else f"explode(sequence(0L, {count} - 1))"
+                table = table.selectExpr("*", f"{lane if crowded else 0} AS {other}_lane")
             # Renaming gives the sides columns of their own even where they stem from the same table.
-            table = table.selectExpr(*(f"{column} AS {column}" for column in table.columns))
-            if lanes is None:
-                table = table.selectExpr("*", *(f"0 AS {other}_lane" for other in sides))
-            else:
-                table = table.join(F.broadcast(lanes), "tile", "left")
-                for other in sides:
-                    count = f"coalesce({other}_lanes, 1)"
-                    lane = f"pmod(xxhash64(id), {count})" if other == side else f"explode(sequence(0L, {count} - 1))"
-                    table = table.selectExpr("*", f"{lane} AS {other}_lane")
-            salted.append(table)
-        return salted
-
-    def _crowded_tiles(self, sides: dict[str, DataFrame]) -> DataFrame | None:
+            return table.selectExpr(*(f"{column} AS {column}" for column in columns))
+
+        return [salted(side) for side in sides]
+
+    def _crowded_tiles(self, sides: dict[str, DataFrame]) -> list[Row]:
         """Lanes needed per side, for the tiles that need several. There are at most 2 ** MAX_DEPTH tiles."""
         if self.tiling is None:
-            return None
+            return []
         first, *others = (table.selectExpr("tile", f"'{side}' AS side") for side, table in sides.items())
         needed = [f"greatest(1, ceil(count_if(side = '{side}') / {self.tile_rows * CROWDING}))" for side in sides]
         counts = (first.union(*others) if others else first).groupBy("tile").agg(*map(F.expr, needed))
-        crowded = [row for row in counts.collect() if max(row[1:]) > 1]
-        columns = ", ".join(["tile int", *(f"{side}_lanes bigint" for side in sides)])
-        return small_table(self.table.sparkSession, crowded, columns) if crowded else None
+        return [row for row in counts.collect() if max(row[1:]) > 1]
 
 
 def near_pairs(

@@ -5,6 +5,7 @@ its marker file is there. Readers take the newest finished one. A job that stops
 earlier result in force, and nothing is ever deleted or renamed, which also suits object stores.
 """
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql import SparkSession
 from holdfast.errors import MissingInputError
 from holdfast.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 FINISHED_MARKER = "_FINISHED"
 VERSION_NAME = re.compile(r"v(\d{6})-\w+")
 
@@ -37,6 +40,7 @@ class Workspace:
         folder = self.root / output / f"v{number:06d}-{uuid4().hex[:8]}"
         yield folder
         folder.write_text(FINISHED_MARKER, "\n".join(made_from))
+        log.info("Published %s", folder.path)
 
     def find(self, output: str) -> Folder | None:
         """The current version of an output, if one was ever finished."""
