@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from holdfast.errors import HoldfastError
-from holdfast.plans.briefings.publishing import publish
+from holdfast.plans.briefings.prompts import write_priority_prompts
+from holdfast.plans.briefings.publishing import publish_executive_briefings
 from holdfast.plans.exploration.figures import write_figure_data
 from holdfast.plans.exploration.report import write_exploration
 from holdfast.plans.fusion.profiles import fuse
@@ -18,7 +19,7 @@ from holdfast.plans.modelling.balancing import write_training_sets
 from holdfast.plans.modelling.training import TrainingOptions, train
 from holdfast.plans.preparation.modelling_table import PREPARED, Recipe, prepare
 from holdfast.plans.stages import STAGE_OUTPUTS, run_stages
-from holdfast.plans.upkeep.corrections import TransactionLedger
+from holdfast.plans.upkeep.corrections import merge_transaction_corrections
 from holdfast.plans.upkeep.refresh import CustomerSummary
 from holdfast.session import build_session
 from holdfast.sources import schemas
@@ -44,7 +45,7 @@ OPTIONS = {
     "--search": {"action": "store_true", "help": "search the settings of both models first"},
     "--cross-check": {"action": "store_true", "help": "add hierarchical and density clustering to the report"},
     "--keep-recipe": {"action": "store_true", "help": "fill and encode as last time, for the models already trained"},
-    "--first-month": {"type": date.fromisoformat, "required": True, "help": "first day of the first monthly load"},
+    "--first-month": {"type": date.fromisoformat, "required": True, "help": "loads from this day on go month by month"},
     "--table": {"choices": list(STREAMS), "required": True, "help": "the table whose files arrive"},
     "--landing": {"required": True, "help": "folder in which the Parquet files arrive"},
 }
@@ -101,20 +102,21 @@ class Commands:
         """Write all tables of the exploratory analysis."""
         write_exploration(self.arguments.source, self.workspace)
 
+    def prompt(self) -> None:
+        """Write the language-model prompts for the most exposed accounts."""
+        write_priority_prompts(self.workspace)
+
     def brief(self) -> None:
         """Publish and audit the recorded briefings on the most exposed accounts."""
-        with self.workspace.publish("briefings") as folder:
-            publish(self._source().table(schemas.BRIEFINGS), folder)
+        publish_executive_briefings(self.spark, self.arguments.source, self.arguments.output)
 
     def refresh(self) -> None:
-        """Apply new monthly loads to the stored per-customer summary."""
+        """Apply new loads to the stored per-customer summary."""
         CustomerSummary(self.workspace).refresh(self._source(), self.arguments.first_month)
 
     def correct(self) -> None:
         """Merge files of corrected postings into the stored transaction table."""
-        ledger = TransactionLedger(self.workspace)
-        ledger.start(self._source().table(schemas.TRANSACTIONS))
-        ledger.merge(self._source().table(schemas.POSTING_LINES))
+        merge_transaction_corrections(self.spark, self.arguments.source, self.arguments.output)
 
     def follow(self) -> None:
         """Stream the files that have arrived since the last run into their output table."""
@@ -141,6 +143,7 @@ COMMANDS = {
     Commands.answer: ["--source"],
     Commands.figures: [],
     Commands.explore: ["--source"],
+    Commands.prompt: [],
     Commands.brief: ["--source"],
     Commands.refresh: ["--source", "--first-month"],
     Commands.correct: ["--source"],

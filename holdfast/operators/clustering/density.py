@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import array, number
 from holdfast.operators.components import connected_components
+from holdfast.operators.joins import lookup_side
 from holdfast.operators.matrices import to_matrix
 from holdfast.operators.ranking import with_row_numbers
+from holdfast.operators.spatial.blocks import near_pairs
 from holdfast.operators.spatial.neighbours import nearest_neighbours
-from holdfast.operators.spatial.tiles import Admission, TiledPoints, Tiling, near_pairs
+from holdfast.operators.spatial.tiles import Admission, TiledPoints, Tiling
 from holdfast.sources.scratch import pinned
 
 NOISE = -1
@@ -74,7 +76,7 @@ def _number_clusters(space: TiledPoints, cores: DataFrame, graphs: int) -> DataF
     clusters = with_row_numbers(clusters, ["graph", "first_id"], "number")
     clusters = clusters.join(clusters.groupBy("graph").agg(F.min("number").alias("first_number")), "graph")
     clusters = clusters.selectExpr("graph", "component", "number - first_number AS cluster_id")
-    numbered = fragments.join(clusters, ["graph", "component"])
+    numbered = lookup_side(fragments.join(clusters, ["graph", "component"]).select("graph", "fragment", "cluster_id"))
     return cores.join(numbered, ["graph", "fragment"]).select("graph", "id", "cluster_id")
 
 

@@ -1,7 +1,7 @@
 """How well segments separate: silhouette, Davies-Bouldin and Calinski-Harabasz, all by Euclidean distance.
 
 The input has one row per `scheme` and point: an int naming one way of segmenting, the point's `segment` in it, a
-unique `id` and the `point`. Many schemes are judged in the same passes, and they may have any number of segments.
+unique `id` and the `point`. Many schemes are rated in the same passes, and they may have any number of segments.
 """
 
 import numpy as np
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import array, named
 from holdfast.operators.dedupe import top_per_key
+from holdfast.operators.joins import lookup_side
 from holdfast.operators.matrices import (
     PAGE_NUMBERS,
     fold_over_summaries,
     replace_columns,
-    slices,
     squared_distances,
     squared_norms,
     to_matrix,
@@ -42,7 +42,7 @@ class Segments:
             "centre": array(f"avg(point[{i}])" for i in range(width)),
             "variance": self._over_coordinates("var_pop(point[{i}])"),
         }
-        self.moments = pinned(self.members.groupBy(*SEGMENT).agg(*named(moments)))
+        self.moments = lookup_side(self.members.groupBy(*SEGMENT).agg(*named(moments)))
 
     def silhouettes(self, seed: int = SEED) -> DataFrame:
         """Per scheme and segment, `accounts` and their mean `silhouette`; null in a scheme with a single segment.
@@ -66,7 +66,7 @@ class Segments:
     def indices(self) -> DataFrame:
         """Per scheme, exactly: `accounts`, `segments`, `inertia`, `davies_bouldin` and `calinski_harabasz`."""
         scatter = self._offsets().groupBy(*SEGMENT).agg(F.expr("avg(sqrt(squared_offset)) AS scatter"))
-        segments = pinned(self.moments.join(scatter, SEGMENT).withColumn("overlap", F.lit(0.0)))
+        segments = pinned(scatter.join(self.moments, SEGMENT).withColumn("overlap", F.lit(0.0)))
         compared = fold_over_summaries(segments, segments, F.lit(self.width + 6), _worst_overlap, self.page_numbers)
 
         def where_defined(index: str) -> str:
@@ -128,9 +128,10 @@ def _mean_distances(points: np.ndarray, segment: dict[str, pa.Scalar]) -> np.nda
     points, landmarks = points - centre, to_matrix(members.field("point")) - centre
     shares = members.field("weight").to_numpy() / segment["accounts"].as_py()
     estimate = np.empty(len(points))
-    for part in slices(len(points), len(landmarks)):
-        squares = squared_distances(points[part], landmarks)
-        estimate[part] = np.sqrt(squares, out=squares) @ shares
+    # Where the landmarks are only a sample, its error dwarfs that of single precision, which is much faster.
+    kind = np.float32 if len(landmarks) < segment["accounts"].as_py() else np.float64
+    for part, squares in squared_distances(points.astype(kind), landmarks.astype(kind)):
+        estimate[part] = np.sqrt(np.abs(squares, out=squares), out=squares) @ shares.astype(kind)
     true_square = squared_norms(points) + segment["variance"].as_py()
     estimated_square = squared_norms(points) - 2 * points @ (shares @ landmarks) + shares @ squared_norms(landmarks)
     corrected = estimate * np.sqrt(true_square / np.maximum(estimated_square, NEGLIGIBLE))

@@ -1,8 +1,23 @@
-"""Joins that enrich a table without changing what one of its rows stands for."""
+"""Joins that enrich a table without changing what its rows stand for, and the check that guards broadcasts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.errors import GrainError
+from holdfast.sources.scratch import pinned
+
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def lookup_side(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Pin and measure the smaller side of a join. It is broadcast only if its rows, as text, fit in `max_bytes`.
+
+    Spark would find that out too, but only after it has begun to shuffle the other side. A larger table is joined by
+    a shuffle, and because it is pinned, adaptive execution is free to split the partitions of hot keys.
+    """
+    table = pinned(table)
+    size = table.selectExpr("coalesce(sum(octet_length(string(struct(*)))), 0)").first()[0]
+    return F.broadcast(table) if size <= max_bytes else table
 
 
 def enrich(table: DataFrame, attributes: DataFrame, key: str) -> DataFrame:

@@ -70,7 +70,9 @@ class BoostSettings:
         }
 
 
-def draw_settings(base: BoostSettings, grid: Mapping[str, Sequence], count: int, seed: int = SEED) -> list[BoostSettings]:
+def draw_settings(
+    base: BoostSettings, grid: Mapping[str, Sequence], count: int, seed: int = SEED
+) -> list[BoostSettings]:
     """`count` different combinations from a grid of settings."""
     combinations = random.Random(seed).sample(list(product(*grid.values())), count)
     return [replace(base, **dict(zip(grid, values, strict=True))) for values in combinations]

@@ -55,7 +55,7 @@ class Confusion(NamedTuple):
         return (self.tp + self.tn) / max(sum(self), 1)
 
 
-def judge_classifier(scored: DataFrame) -> tuple[float | None, Confusion]:
+def rate_classifier(scored: DataFrame) -> tuple[float | None, Confusion]:
     """The ROC-AUC over every distinct score, None if a class is absent, and the confusion counts."""
     confusion = Confusion.of(scored)
     if not confusion.positives or not confusion.negatives:

@@ -37,12 +37,15 @@ def squared_norms(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 
 
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """By one matrix product, so the error is about 1e-15 of the points' squared lengths."""
-    squares = left @ (-2 * right.T)
-    squares += squared_norms(left)[:, None]
-    squares += squared_norms(right)
-    return np.maximum(squares, 0, out=squares)
+def squared_distances(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Squared distances from some left rows at a time to all right rows.
+
+    Each part is a single matrix product, so rounding error is relative to the points' squared lengths rather than
+    to the result, which may come out slightly negative.
+    """
+    left = np.column_stack([left, squared_norms(left), np.ones(len(left), left.dtype)])
+    right = np.vstack([-2 * right.T, np.ones(len(right), right.dtype), squared_norms(right)])
+    return ((part, left[part] @ right) for part in slices(len(left), right.shape[1]))
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import array, double_array, named, quoted
+from holdfast.session import shuffle_tasks
 from holdfast.sources.scratch import pinned
 
 # Values are cut into at least this many ranges of equal share. The middle of a range is then within 0.3% of the
@@ -81,7 +82,7 @@ def with_mean_ranks(table: DataFrame, key: str, ranks: Mapping[str, str], exact:
 
 def _with_ranges(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `_value<i>` and its range number `_range<i>` for each column."""
-    ranges = max(MIN_RANGES, int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranges = max(MIN_RANGES, shuffle_tasks(table.sparkSession))
     values = [f"_value{index}" for index in range(len(columns))]
     # Adding zero turns -0.0 into 0.0, which would otherwise fall into a range of its own.
     table = table.selectExpr("*", *(f"double({quoted(c)}) + 0D AS {v}" for c, v in zip(columns, values, strict=True)))

@@ -4,15 +4,17 @@ Randomness comes from hashing the row's key with the seed, never from `rand()`.
 on row order or partitioning, and a retried task draws what the lost one drew.
 """
 
-from collections.abc import Sequence
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.ranking import top_rows
+from holdfast.sources.tables import small_table
 
 SEED = 42
 # The leading bits of a draw cut each stratum into 4,096 equal ranges, which are ordered independently.
+# Only the sizes of these ranges are collected and broadcast.
 RANGE_BITS = 12
 
 
@@ -26,22 +28,24 @@ def unit_draw(key: str | Column, seed: int, purpose: str) -> Column:
     return F.shiftrightunsigned(draw(key, seed, purpose), 11) / float(2**53)
 
 
-def with_shuffled_positions(table: DataFrame, key: str, strata: Sequence[str] = (), seed: int = SEED) -> DataFrame:
-    """Put each stratum in random order. Adds `position`, from 0, and `stratum_size`. `key` must be unique."""
-    drawn = table.withColumn("_draw", draw(key, seed, "shuffle")).withColumns(
-        {"_stratum": F.struct(F.col("_draw").isNull(), *strata), "_range": F.shiftright("_draw", 64 - RANGE_BITS)}
-    )
-    stratum = Window.partitionBy("_stratum")
-    ranges = drawn.groupBy("_stratum", "_range").count()
-    ranges = ranges.select(
-        "_stratum",
-        "_range",
-        (F.sum("count").over(stratum.orderBy("_range")) - F.col("count")).alias("_before"),
-        F.sum("count").over(stratum).alias("stratum_size"),
-    )
+def with_shuffled_positions(table: DataFrame, key: str, stratum: str | None = None, seed: int = SEED) -> DataFrame:
+    """Put the rows, or those of each class, in random order. Adds `position`, from 0, and `stratum_size`.
+
+    `key` must be unique, and `stratum` a class label: a whole number with few values and no nulls.
+    """
+    drawn = table.withColumn("_draw", draw(key, seed, "shuffle"))
+    drawn = drawn.selectExpr("*", f"int({stratum or 0}) AS _stratum", f"_draw >> {64 - RANGE_BITS} AS _range")
+    counts = sorted(drawn.groupBy("_stratum", "_range").count().collect())
+    sizes, starts = Counter(), []
+    for label, part, count in counts:
+        starts.append((label, part, sizes[label]))
+        sizes[label] += count
+    columns = "_stratum int, _range bigint, _start bigint, stratum_size bigint"
+    ranges = small_table(table.sparkSession, [(*start, sizes[start[0]]) for start in starts], columns)
+
     inside = F.row_number().over(Window.partitionBy("_stratum", "_range").orderBy("_draw", key)) - 1
-    placed = drawn.join(ranges, ["_stratum", "_range"]).withColumn("position", F.col("_before") + inside)
-    return placed.drop("_draw", "_stratum", "_range", "_before")
+    placed = drawn.join(F.broadcast(ranges), ["_stratum", "_range"]).withColumn("position", F.col("_start") + inside)
+    return placed.drop("_draw", "_stratum", "_range", "_start")
 
 
 def sample_exactly(table: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.dedupe import top_per_key
-from holdfast.operators.matrices import to_matrix
-from holdfast.operators.spatial.tiles import TiledPoints, near_pairs
+from holdfast.operators.matrices import to_lists, to_matrix
+from holdfast.operators.spatial.blocks import closest, near_pairs, weight_within
+from holdfast.operators.spatial.tiles import TiledPoints
 from holdfast.sources.scratch import pinned
 
 LINKS = pa.schema({"id": pa.int64(), "neighbour_id": pa.int64(), "distance": pa.float64()})
 LINK_COLUMNS = "id bigint, neighbour_id bigint, distance double"
+BOUND_COLUMNS = "id bigint, point array<double>, bound double"
 
 
 def nearest_neighbours(space: TiledPoints, count: int, radius: float = np.inf, thoroughness: float = 1.0) -> DataFrame:
@@ -24,7 +26,7 @@ def nearest_neighbours(space: TiledPoints, count: int, radius: float = np.inf, t
     if space.tiling is None:
         visitors = space.table.withColumn("bound", F.lit(radius))
     else:
-        bounded = space.in_blocks(lambda block: _with_bounds(block, count), "id bigint, point array<double>, bound double")
+        bounded = space.in_blocks(lambda block: _with_bounds(block, count), BOUND_COLUMNS)
         visitors = pinned(bounded).withColumn("bound", F.least("bound", F.lit(radius)))
     visits = space.visits(visitors.withColumn("reach", F.col("bound") * thoroughness))
 
@@ -41,8 +43,10 @@ def count_neighbours(space: TiledPoints, radius: float) -> DataFrame:
 
     Pairs are counted inside the tasks and never become rows. Points at one place are compared once, with a weight.
     """
-    weights = space.table.groupBy("point").agg(F.min("id").alias("id"), F.count("*").alias("weight")).drop("point")
-    residents = _lowest_ids(space, 2).join(weights, "id", "left").fillna({"weight": 0})
+    # Two points stand for a place, so that either has a nearest other one. The first carries the weight of the rest.
+    crowds = space.table.groupBy("point").agg(F.min("id").alias("id"), (F.count("*") - 1).alias("weight"))
+    crowds = crowds.where("weight > 1").drop("point")
+    residents = pinned(_lowest_ids(space, 2).join(crowds, "id", "left").fillna({"weight": 1}))
     visits = space.visits(space.table.withColumn("reach", F.lit(float(radius))))
     partial = space.meet(visits, residents, _count_in_block, f"{LINK_COLUMNS}, neighbours bigint")
     nearest = F.min(F.when(F.col("neighbour_id").isNotNull(), F.struct("distance", "neighbour_id")))
@@ -58,39 +62,31 @@ def _lowest_ids(space: TiledPoints, count: int) -> DataFrame:
     return top_per_key(space.table, ["point"], ["id"], count).drop("rank")
 
 
-def _closest(rows: np.ndarray, other_ids: np.ndarray, distances: np.ndarray, count: int) -> np.ndarray:
-    """Positions of each row's `count` closest pairs."""
-    order = np.lexsort((other_ids, distances, rows))
-    return order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < count]
-
-
 def _with_bounds(block: pa.Table, count: int) -> pa.Table:
+    """Add a distance within which each point has `count` others of its block. Each place is worked out once."""
     points = to_matrix(block["point"])
-    bounds = np.full(len(points), np.inf)
-    if len(points) > count:
-        for rows, others, distances in near_pairs(points, points, bounds.copy(), nearest=count + 1):
-            closest = _closest(rows, others, distances, count + 1)[count :: count + 1]
-            bounds[rows[closest]] = distances[closest]
-    return block.select(["id", "point"]).append_column("bound", pa.array(bounds))
+    places, place_of, copies = np.unique(points, axis=0, return_inverse=True, return_counts=True)
+    candidates = places.repeat(np.minimum(copies, count + 1), axis=0)
+    bounds = np.full(len(places), np.inf)
+    if len(candidates) > count:
+        for rows, others, distances in near_pairs(places, candidates, bounds.copy(), nearest=count + 1):
+            last = closest(rows, others, distances, count + 1)[count :: count + 1]
+            bounds[rows[last]] = distances[last]
+    return pa.table({"id": block["id"], "point": to_lists(points), "bound": bounds[place_of]})
 
 
 def _nearest_links(guests: pa.Table, hosts: pa.Table, bounds: np.ndarray, count: int) -> pa.Table:
     ids, host_ids, links = guests["id"].to_numpy(), hosts["id"].to_numpy(), []
     for rows, others, distances in near_pairs(to_matrix(guests["point"]), to_matrix(hosts["point"]), bounds, count + 1):
         apart = np.flatnonzero(ids[rows] != host_ids[others])
-        best = apart[_closest(rows[apart], host_ids[others[apart]], distances[apart], count)]
+        best = apart[closest(rows[apart], host_ids[others[apart]], distances[apart], count)]
         links.append(pa.record_batch([ids[rows[best]], host_ids[others[best]], distances[best]], schema=LINKS))
     return pa.Table.from_batches(links, LINKS)
 
 
 def _count_in_block(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-    ids, host_ids, weights = guests["id"].to_numpy(), hosts["id"].to_numpy(), hosts["weight"].to_numpy()
-    counts, nearest_ids, nearest = np.zeros_like(ids), np.zeros_like(ids), np.full(len(ids), np.inf)
-    pairs = near_pairs(to_matrix(guests["point"]), to_matrix(hosts["point"]), guests["reach"].to_numpy())
-    for rows, others, distances in pairs:
-        np.add.at(counts, rows, weights[others])
-        apart = np.flatnonzero(ids[rows] != host_ids[others])
-        best = apart[_closest(rows[apart], host_ids[others[apart]], distances[apart], 1)]
-        nearest_ids[rows[best]], nearest[rows[best]] = host_ids[others[best]], distances[best]
-    found = {"neighbour_id": pa.array(nearest_ids, mask=np.isinf(nearest)), "distance": nearest, "neighbours": counts}
-    return pa.table({"id": ids, **found}).filter((counts > 0) | np.isfinite(nearest))
+    reach, weights = guests["reach"].to_numpy(), hosts["weight"].to_numpy()
+    counts = weight_within(to_matrix(guests["point"]), to_matrix(hosts["point"]), reach, weights)
+    reached = counts > 0
+    found = pa.table({"id": guests["id"], "neighbours": counts}).filter(reached)
+    return found.join(_nearest_links(guests.filter(reached), hosts, reach[reached], 1), "id", use_threads=False)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import ceil, log2
+from math import ceil, log2, prod
 
 import numpy as np
 import pyarrow as pa
@@ -10,21 +10,21 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from holdfast.operators.matrices import slices, squared_distances, squared_norms, to_matrix
+from holdfast.operators.matrices import slices, squared_norms, to_matrix
 from holdfast.operators.sampling import pilot_sample
+from holdfast.operators.spatial.blocks import SLACK
+from holdfast.session import shuffle_tasks
 from holdfast.sources.scratch import pinned
 from holdfast.sources.tables import small_table
 
 TILE_ROWS = 2048
 # A tile that holds more than this many times its planned rows is handled by several tasks.
-CROWDING = 8
+CROWDING = 4
 # The cuts are placed on a pilot sample of at most 64 MB and make at most 65,536 tiles.
 PILOT_NUMBERS = 1 << 23
 PILOT_ROWS_PER_TILE = 16
 MAX_DEPTH = 16
 MAX_AXES = 16
-# Relative allowance for rounding error wherever a bound, rather than a true distance, rules a point out.
-SLACK = 1e-11
 
 # (rows of the batch, tree nodes) -> whether each row has any business below its node.
 Admission = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -148,11 +148,14 @@ class TiledPoints:
 
     def _with_lanes(self, **sides: DataFrame) -> list[DataFrame]:
         """Salt crowded tiles: a row takes one lane of its own side and is repeated in each lane of the other side."""
-        crowded = self._crowded_tiles(sides)
+        crowded, lanes = self._crowded_tiles(sides), [f"{side}_lane" for side in sides]
+        # Blocks take much more time than their bytes suggest, so Spark must not merge their partitions.
+        blocks = (self.tiling.tiles if self.tiling else 1) + sum(prod(row[1:]) for row in crowded)
+        tasks = min(blocks, shuffle_tasks(self.table.sparkSession))
 
         def salted(side: str) -> DataFrame:
             table = sides[side]
-            columns = [*table.columns, *(f"{other}_lane" for other in sides)]
+            columns = [*table.columns, *lanes]
             if crowded:
                 schema = ", ".join(["tile int", *(f"{other}_lanes bigint" for other in sides)])
                 table = table.join(F.broadcast(small_table(table.sparkSession, crowded, schema)), "tile", "left")
@@ -161,7 +164,7 @@ class TiledPoints:
                 lane = f"pmod(xxhash64(id), {count})" if other == side else f"explode(sequence(0L, {count} - 1))"
                 table = table.selectExpr("*", f"{lane if crowded else 0} AS {other}_lane")
             # Renaming gives the sides columns of their own even where they stem from the same table.
-            return table.selectExpr(*(f"{column} AS {column}" for column in columns))
+            return table.selectExpr(*(f"{column} AS {column}" for column in columns)).repartition(tasks, "tile", *lanes)
 
         return [salted(side) for side in sides]
 
@@ -173,27 +176,3 @@ class TiledPoints:
         needed = [f"greatest(1, ceil(count_if(side = '{side}') / {self.tile_rows * CROWDING}))" for side in sides]
         counts = (first.union(*others) if others else first).groupBy("tile").agg(*map(F.expr, needed))
         return [row for row in counts.collect() if max(row[1:]) > 1]
-
-
-def near_pairs(
-    left: np.ndarray, right: np.ndarray, reach: np.ndarray, nearest: int | None = None
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(left rows, right rows, distances) of the pairs within each left row's reach, some left rows at a time.
-
-    With `nearest`, pairs that cannot be among a left row's that many nearest are left out. A matrix product only
-    shortlists pairs; the distances returned, and compared with the reach, are computed directly.
-    """
-    if not len(left) or not len(right):
-        return
-    origin = right.mean(axis=0)
-    centred_left, centred_right = left - origin, right - origin
-    error = SLACK * (squared_norms(centred_left) + squared_norms(centred_right).max())
-    for part in slices(len(left), len(right)):
-        rough, limit = squared_distances(centred_left[part], centred_right), reach[part] ** 2
-        if nearest and nearest < len(right) and np.isinf(limit).any():
-            limit = np.minimum(limit, np.partition(rough, nearest - 1, axis=1)[:, nearest - 1])
-        rows, others = np.divmod(np.flatnonzero(rough <= (limit + error[part])[:, None]), len(right))
-        rows += part.start
-        distances = np.sqrt(np.square(left[rows] - right[others]).sum(axis=1))
-        near = distances <= reach[rows]
-        yield rows[near], others[near], distances[near]

@@ -10,7 +10,7 @@ from holdfast.functions.json_values import absolute_numbers
 from holdfast.functions.sql_text import array, named, text
 from holdfast.plans.briefings.stored_profiles import READABLE, read_briefings
 from holdfast.plans.preparation.accounts import KEY
-from holdfast.sources.scratch import scratch_folder
+from holdfast.sources.scratch import output_workspace
 
 # A dollar amount with an optional suffix, and what the suffixes stand for.
 AMOUNT_PATTERN = r"\$([0-9,]+(?:\.[0-9]+)?)([kKmM])?(?![A-Za-z])"
@@ -64,16 +64,18 @@ def audit_briefing_figures(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_audit(read_briefings(spark, source_dir).where(AUDITABLE)).select("briefing_id", KEY, *audit)
 
 
-def briefing_audit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def briefing_audit_summary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write as JSON, and return, the audit's totals for each language model."""
     totals = named({"briefings_skipped": "count_if(fully_traceable IS NULL)", **AUDIT_TOTALS})
     summary = with_audit(read_briefings(spark, source_dir)).groupBy("model_name").agg(*totals)
-    return scratch_folder(spark, "briefing-audit").write_json_lines("summary", summary)
+    with output_workspace(spark, output_dir).publish("briefing_audit") as folder:
+        return folder.write_json_lines("summary", summary)
 
 
 def _quoted_amounts() -> str:
     """SQL for the distinct amounts in the whole text. A match without digits, such as `$,`, is none."""
     scale = " ".join(f"WHEN '{suffix}' THEN {value}" for suffix, value in SUFFIX_VALUES.items())
-    amount = f"try_cast(translate(match, {text('$,kKmM')}, '') AS double) * CASE lower(right(match, 1)) {scale} ELSE 1 END"
+    digits = f"translate(match, {text('$,kKmM')}, '')"
+    amount = f"try_cast({digits} AS double) * CASE lower(right(match, 1)) {scale} ELSE 1 END"
     matches = f"regexp_extract_all(briefing_text, {text(AMOUNT_PATTERN)}, 0)"
     return f"array_distinct(array_compact(transform({matches}, match -> {amount})))"

@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.plans.briefings.stored_profiles import READABLE, read_briefings
+from holdfast.functions.json_values import member
+from holdfast.operators.ranking import top_rows
+from holdfast.plans.briefings.stored_profiles import READABLE, field, read_briefings, with_profile
+from holdfast.plans.fusion.profiles import FUSED, fused_workspace
+from holdfast.plans.fusion.scores import EXPOSURE, PRIORITY_ACCOUNTS
 from holdfast.plans.preparation.accounts import KEY
-from holdfast.sources.scratch import scratch_folder
+from holdfast.sources.scratch import output_workspace
+from holdfast.sources.workspace import Workspace
 
 BEFORE_PROFILE = """\
 You advise the leadership of a subscription software business. This is all that is known about one of its accounts:
@@ -32,7 +37,23 @@ def build_prompts(profiles: DataFrame, *ids: str) -> DataFrame:
     return profiles.select(*ids, block.alias("profile_block"), prompt.alias("prompt"))
 
 
-def briefing_prompts(spark: SparkSession, source_dir: str) -> DataFrame:
+def briefing_prompts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return one prompt per readable stored profile, ready for batch submission."""
     prompts = build_prompts(read_briefings(spark, source_dir).where(READABLE), "briefing_id", KEY)
-    return scratch_folder(spark, "prompts").write_table("prompts", prompts)
+    with output_workspace(spark, output_dir).publish("prompts") as folder:
+        return folder.write_table("prompts", prompts)
+
+
+def write_priority_prompts(workspace: Workspace, count: int = PRIORITY_ACCOUNTS) -> DataFrame:
+    """Write the prompts for the most exposed of the profiles that fusion wrote as JSON."""
+    lines = workspace.spark.read.text((workspace.latest(FUSED) / "profiles_json").path).toDF("profile_json")
+    exposure = f"{field(EXPOSURE)} AS {EXPOSURE}"
+    profiles = with_profile(lines).selectExpr(f"bigint({member('profile', KEY)}) AS {KEY}", exposure, "profile_json")
+    chosen = top_rows(profiles, [-F.col(EXPOSURE), F.col(KEY)], count, "priority_rank")
+    with workspace.publish("priority_prompts") as folder:
+        return folder.write_table("prompts", build_prompts(chosen, "priority_rank", KEY, EXPOSURE))
+
+
+def priority_account_prompts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The prompts for the five accounts with the most revenue at risk according to the trained models."""
+    return write_priority_prompts(fused_workspace(spark, source_dir, output_dir))

@@ -14,7 +14,7 @@ from holdfast.plans.preparation.accounts import KEY
 from holdfast.session import together
 from holdfast.sources.folders import Folder
 from holdfast.sources.schemas import BRIEFINGS
-from holdfast.sources.scratch import pinned, scratch_folder
+from holdfast.sources.scratch import output_workspace, pinned
 from holdfast.sources.tables import read_table
 
 TRIMMED_TEXT = f"btrim(briefing_text, {text(' \t\r\n')})"
@@ -67,7 +67,7 @@ def most_exposed(briefings: DataFrame, count: int) -> DataFrame:
     return briefings.join(F.broadcast(chosen), "briefing_id")
 
 
-def publish(briefings: DataFrame, folder: Folder, count: int = PRIORITY_ACCOUNTS) -> DataFrame:
+def write_briefings(briefings: DataFrame, folder: Folder, count: int = PRIORITY_ACCOUNTS) -> DataFrame:
     """Write the prompts, one Markdown report and the audit for the `count` most exposed accounts."""
     chosen = pinned(with_sections(with_audit(with_profile(most_exposed(briefings, count)))).drop("profile"))
     rows, totals, _ = together(
@@ -79,7 +79,8 @@ def publish(briefings: DataFrame, folder: Folder, count: int = PRIORITY_ACCOUNTS
     combined = float(sum(row[EXPOSURE] for row in rows))
     folder.write_text("executive_briefings.md", _report(rows, combined))
     entries = [{name: row[name] for name in ("briefing_id", KEY, "model_name", *AUDIT_COLUMNS)} for row in rows]
-    folder.write_document("audit", totals | {"tolerance": TOLERANCE, "period_factors": PERIOD_FACTORS, "briefings": entries})
+    rules = {"tolerance": TOLERANCE, "period_factors": PERIOD_FACTORS}
+    folder.write_document("audit", {**totals, **rules, "briefings": entries})
     return chosen.select(
         "briefing_rank",
         "briefing_id",
@@ -91,17 +92,19 @@ def publish(briefings: DataFrame, folder: Folder, count: int = PRIORITY_ACCOUNTS
     )
 
 
-def render_briefing_sections(spark: SparkSession, source_dir: str) -> DataFrame:
+def render_briefing_sections(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every usable briefing as a Markdown section; returns the sections with their header cells."""
     sections = with_sections(read_briefings(spark, source_dir).where(AUDITABLE))
     sections = pinned(sections.select("briefing_id", *(column for column, _, _ in HEADER_CELLS), "section_markdown"))
-    sections.select(F.concat("section_markdown", F.lit("\n"))).write.text(scratch_folder(spark, "sections").path)
+    with output_workspace(spark, output_dir).publish("briefing_sections") as folder:
+        sections.select(F.concat("section_markdown", F.lit("\n"))).write.text((folder / "sections.md").path)
     return sections
 
 
-def publish_executive_briefings(spark: SparkSession, source_dir: str) -> DataFrame:
+def publish_executive_briefings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish and audit the latest briefings on the five customers with the most revenue at risk."""
-    return publish(read_table(spark, source_dir, BRIEFINGS), scratch_folder(spark, "executive-briefings"))
+    with output_workspace(spark, output_dir).publish("executive_briefings") as folder:
+        return write_briefings(read_table(spark, source_dir, BRIEFINGS), folder)
 
 
 def _report(rows: list[Row], combined: float) -> str:

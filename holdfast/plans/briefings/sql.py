@@ -83,7 +83,8 @@ FROM {PARSED} LEFT JOIN {FIGURES} USING (briefing_id) WHERE profile IS NOT NULL
 # DuckDB's patterns cannot look ahead, so this takes the longest start of each amount that no letter follows.
 AMOUNTS = r"""(
     WITH pieces AS (
-        SELECT DISTINCT briefing_id, regexp_extract(unnest(string_split(briefing_text, '$')[2:]), '^[0-9,.]*.?.?') AS piece
+        SELECT DISTINCT briefing_id,
+            regexp_extract(unnest(string_split(briefing_text, '$')[2:]), '^[0-9,.]*.?.?') AS piece
         FROM briefings
     ),
     longest AS (

@@ -10,7 +10,7 @@ from holdfast.plans.fusion.profiles import exposure_follows
 from holdfast.plans.preparation.accounts import KEY
 from holdfast.session import together
 from holdfast.sources.schemas import BRIEFINGS
-from holdfast.sources.scratch import scratch_folder
+from holdfast.sources.scratch import output_workspace
 from holdfast.sources.tables import read_table
 
 READABLE = "profile IS NOT NULL"
@@ -50,23 +50,24 @@ def check_profiles(briefings: DataFrame) -> DataFrame:
     )
 
 
-def load_stored_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_stored_profiles(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the readable profiles under the nested schema and set the others aside. Returns the former, unfolded."""
-    briefings, folder = read_briefings(spark, source_dir), scratch_folder(spark, "stored-profiles")
+    briefings = read_briefings(spark, source_dir)
     reason = "IF(profile_json IS NULL, 'missing', 'unreadable') AS reason"
     rejected = briefings.where(f"NOT {READABLE}").selectExpr("briefing_id", KEY, "profile_json", reason)
-    profiles, _ = together(
-        spark,
-        lambda: folder.write_table("profiles", typed_profiles(briefings)),
-        lambda: folder.write_table("quarantine", rejected),
-    )
+    with output_workspace(spark, output_dir).publish("stored_profiles") as folder:
+        profiles, _ = together(
+            spark,
+            lambda: folder.write_table("profiles", typed_profiles(briefings)),
+            lambda: folder.write_table("quarantine", rejected),
+        )
     return flatten(profiles, "briefing_id", KEY)
 
 
-def validate_stored_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def validate_stored_profiles(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the checks of every stored profile, and report the shares that are complete and consistent."""
-    folder = scratch_folder(spark, "profile-checks")
-    checks = folder.write_table("checks", check_profiles(read_briefings(spark, source_dir)))
     shares = {f"{name}_share": f"avg(int({name}))" for name in ("readable", "complete", "exposure_consistent")}
-    folder.write_document("report", checks.agg(*named({"profiles": "count(*)", **shares})).first().asDict())
+    with output_workspace(spark, output_dir).publish("profile_checks") as folder:
+        checks = folder.write_table("checks", check_profiles(read_briefings(spark, source_dir)))
+        folder.write_document("report", checks.agg(*named({"profiles": "count(*)", **shares})).first().asDict())
     return checks

@@ -8,7 +8,7 @@ from holdfast.plans.preparation.sql import (
     QUARTER_KEY,
     long_form,
 )
-from holdfast.sources.schemas import EXTRACT_TABLES, FACT_TABLES, SCHEMAS
+from holdfast.sources.schemas import EXTRACT_TABLES, FACT_TABLES, SCHEMAS, STRING
 
 
 def _values(features: str) -> str:
@@ -24,6 +24,22 @@ def _overview(table: str) -> str:
         FROM {table}"""
 
 
+def inventory(text_value: str) -> str:
+    """The column inventory, with text columns read through a template such as `trim({column})`."""
+
+    def row(table: str, column: str, is_text: bool) -> str:
+        value = text_value.format(column=column) if is_text else column
+        return f"""
+            SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+                count(*) - count({value}) AS null_count, count(DISTINCT {value}) AS distinct_count,
+                {f"coalesce(sum(length({value})), 0)" if is_text else "NULL"}::BIGINT AS total_chars
+            FROM {table}"""
+
+    return " UNION ALL ".join(row(t, c.name, c.dataType == STRING) for t in EXTRACT_TABLES for c in SCHEMAS[t])
+
+
+COLUMN_INVENTORY_SQL = inventory("{column}")
+
 TABLE_OVERVIEW_SQL = " UNION ALL ".join(map(_overview, EXTRACT_TABLES))
 
 DESCRIBE_KEY_COLUMNS_SQL = f"""

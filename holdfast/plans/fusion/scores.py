@@ -16,7 +16,7 @@ from holdfast.plans.modelling.yardsticks import CRM_CHURN_ESTIMATE, RUN_RATE_FOR
 from holdfast.plans.preparation.accounts import KEY, accounts_of, read_accounts, with_dimensions
 from holdfast.plans.preparation.features import feature_table
 from holdfast.session import together
-from holdfast.sources.scratch import pinned, scratch_folder
+from holdfast.sources.scratch import output_workspace, pinned
 from holdfast.sources.tables import Source, small_table
 
 PROBABILITY = "churn_probability"
@@ -74,7 +74,7 @@ def with_percentile_scores(scores: DataFrame, exact: bool = True) -> DataFrame:
 
 def with_engagement_level(accounts: DataFrame) -> DataFrame:
     """Add the percentile of feature adoption and its band to a pinned table. Means equal to 9 decimals are tied."""
-    values = accounts.selectExpr("*", f"round({ADOPTION}, 9) AS _adoption")
+    values = accounts.selectExpr("*", f"round(coalesce({ADOPTION}, 0), 9) AS _adoption")
     ranked, count = with_mean_ranks(values, KEY, {"_rank": "_adoption"})
     ranked = ranked.selectExpr(*accounts.columns, f"_rank / {count} AS adoption_percentile")
     return ranked.selectExpr("*", f"{band('adoption_percentile', ENGAGEMENT_BANDS)} AS engagement_level")
@@ -93,10 +93,11 @@ def summarise_portfolio(scores: DataFrame) -> DataFrame:
     return totals.select(*RISK_SUMMARY, top_five.scalar().alias("top_five_revenue_at_risk_usd"), *HIGH_RISK_SHARES)
 
 
-def fuse_account_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def fuse_account_scores(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return each account's risk band, revenue at risk and three exact percentile scores."""
     scores = pinned(crm_scores(read_accounts(spark, source_dir)).select(KEY, *RISK_COLUMNS))
-    return scratch_folder(spark, "account-scores").write_table("summary", with_percentile_scores(scores))
+    with output_workspace(spark, output_dir).publish("account_scores") as folder:
+        return folder.write_table("summary", with_percentile_scores(scores))
 
 
 def approx_percentile_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,6 +129,8 @@ def portfolio_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 def risk_health_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the CRM's churn estimate falls as account health rises, by Spearman's rank correlation."""
     accounts = read_accounts(spark, source_dir).selectExpr(KEY, f"{CRM_CHURN_ESTIMATE} AS estimate", "health_score")
-    total, (value, compared) = together(spark, accounts.count, lambda: spearman(accounts, KEY, "estimate", "health_score"))
+    total, (value, compared) = together(
+        spark, accounts.count, lambda: spearman(accounts, KEY, "estimate", "health_score")
+    )
     row = (total, compared, value, None if value is None else value < 0)
     return small_table(spark, [row], "accounts bigint, accounts_compared bigint, spearman double, aligned boolean")

@@ -13,7 +13,7 @@ from holdfast.plans.preparation.features import feature_table
 from holdfast.plans.preparation.modelling_table import prepared_workspace, read_modelling_table
 from holdfast.session import together
 from holdfast.sources.schemas import ACCOUNT_MEASURES
-from holdfast.sources.scratch import pinned, scratch_folder
+from holdfast.sources.scratch import output_workspace, pinned
 from holdfast.sources.tables import Source
 from holdfast.sources.workspace import Workspace
 
@@ -39,12 +39,13 @@ def approx_minority_neighbours(spark: SparkSession, source_dir: str) -> DataFram
     return minority_neighbours(examples, sizes, APPROXIMATE_THOROUGHNESS).withColumnRenamed("id", KEY)
 
 
-def smote_oversample(spark: SparkSession, source_dir: str) -> DataFrame:
+def smote_oversample(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write real and synthetic accounts as one balanced table; returns the synthetic ones and what they came from."""
     examples, sizes = measured_accounts(Source(spark, source_dir))
     balanced = synthesise(examples, sizes).unionByName(examples, allowMissingColumns=True)
     balanced = balanced.withColumnsRenamed({"id": KEY, "label": CHURN})
-    written = scratch_folder(spark, "balanced-accounts").write_table("balanced_accounts", balanced)
+    with output_workspace(spark, output_dir).publish("balanced_accounts") as folder:
+        written = folder.write_table("balanced_accounts", balanced)
     return written.where("synthetic_no IS NOT NULL").drop(KEY)
 
 
@@ -71,13 +72,16 @@ def write_training_sets(workspace: Workspace) -> DataFrame:
     return _sizes("train_balanced", balanced, real_rows).union(_sizes("test_holdout", holdout, "row_count"))
 
 
-def build_training_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_training_sets(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the class-balanced training set and the untouched hold-out set."""
-    return write_training_sets(prepared_workspace(spark, source_dir))
+    return write_training_sets(prepared_workspace(spark, source_dir, output_dir))
 
 
 def _sizes(name: str, dataset: DataFrame, real_rows: str) -> DataFrame:
     counts = dataset.groupBy(CHURN).agg(F.count("*").alias("row_count"))
     return counts.selectExpr(
-        f"'{name}' AS dataset", "*", f"row_count - {real_rows} AS synthetic_rows", f"{len(dataset.columns)} AS column_count"
+        f"'{name}' AS dataset",
+        "*",
+        f"row_count - {real_rows} AS synthetic_rows",
+        f"{len(dataset.columns)} AS column_count",
     )

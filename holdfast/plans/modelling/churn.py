@@ -12,15 +12,16 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.learning.boosting import BoostSettings, Ensemble, TrainingRows
-from holdfast.operators.learning.metrics import DECISION_THRESHOLD, judge_classifier, mean_and_deviation
+from holdfast.operators.learning.metrics import DECISION_THRESHOLD, rate_classifier, mean_and_deviation
 from holdfast.operators.learning.oversampling import ClassSizes, balance
 from holdfast.plans.modelling.contract import ROW_COUNT_FEATURES, FeatureContract
-from holdfast.plans.modelling.splits import VALIDATION_FOLDS, Examples, scored
+from holdfast.plans.modelling.splits import IS_TEST, VALIDATION_FOLDS, Examples, scored
 from holdfast.plans.preparation.accounts import CHURN, KEY
-from holdfast.plans.preparation.modelling_table import prepared_workspace, read_modelling_table
+from holdfast.plans.preparation.modelling_table import PREPARED, prepared_workspace, read_modelling_table
 from holdfast.session import map_together, together
 from holdfast.sources.folders import Folder
 from holdfast.sources.tables import small_table
+from holdfast.sources.workspace import Workspace
 
 CHURN_MODEL = "churn_model"
 CHURN_SETTINGS = BoostSettings(max_trees=400, max_depth=5, learning_rate=0.05, row_share=0.9, feature_share=0.8)
@@ -46,7 +47,7 @@ def balanced_rows(rows: DataFrame, features: Sequence[str]) -> TrainingRows:
 
 
 def holdout_metrics(model: Ensemble, examples: Examples) -> dict:
-    roc_auc, confusion = judge_classifier(scored(model, examples.holdout))
+    roc_auc, confusion = rate_classifier(scored(model, examples.holdout))
     return {
         "roc_auc": roc_auc,
         "f1_score": confusion.f1,
@@ -85,6 +86,20 @@ def train_churn_model(examples: Examples, folder: Folder, settings: BoostSetting
     return metrics
 
 
+def publish_churn_model(workspace: Workspace, settings: BoostSettings = CHURN_SETTINGS) -> Folder:
+    """Train the churn model apart from the training stage, as an output of its own."""
+    prepared = workspace.latest(PREPARED)
+    with workspace.publish(CHURN_MODEL, [prepared.name]) as folder:
+        train_churn_model(churn_examples(prepared.read_table("modelling_table")), folder, settings)
+    return folder
+
+
+def churn_holdout(model_folder: Folder) -> DataFrame:
+    """A saved model's hold-out accounts with their `label` and `score`."""
+    scores = model_folder.read_table("scores").where(IS_TEST)
+    return scores.selectExpr(KEY, f"{CHURN} AS label", "churn_probability AS score")
+
+
 def validate_churn(examples: Examples, candidates: Sequence[BoostSettings], folds: int) -> list[list[FoldResult]]:
     """For each candidate, its result on each fold. A fold is balanced once and serves all candidates."""
     spark = examples.table.sparkSession
@@ -94,7 +109,7 @@ def validate_churn(examples: Examples, candidates: Sequence[BoostSettings], fold
         rows = balanced_rows(outside, examples.features)
 
         def result(settings: BoostSettings) -> FoldResult:
-            roc_auc, confusion = judge_classifier(scored(rows.fit(GBTClassifier, settings), inside))
+            roc_auc, confusion = rate_classifier(scored(rows.fit(GBTClassifier, settings), inside))
             return FoldResult(fold, confusion.negatives, confusion.positives, rows.count, roc_auc)
 
         return map_together(spark, result, candidates)
@@ -115,21 +130,24 @@ def assess_variant(examples: Examples, settings: BoostSettings) -> dict:
         model = balanced_rows(examples.training, examples.features).fit(GBTClassifier, settings)
         return holdout_metrics(model, examples)
 
-    holdout, validated = together(examples.table.sparkSession, on_holdout, lambda: cross_validated_auc(examples, settings))
+    spark = examples.table.sparkSession
+    holdout, validated = together(spark, on_holdout, lambda: cross_validated_auc(examples, settings))
     return holdout | validated
 
 
-def train_churn_classifier(spark: SparkSession, source_dir: str, settings: BoostSettings = CHURN_SETTINGS) -> DataFrame:
+def train_churn_classifier(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: BoostSettings = CHURN_SETTINGS
+) -> DataFrame:
     """Train, evaluate and save the churn model. Returns every account's split and score."""
-    workspace = prepared_workspace(spark, source_dir)
-    with workspace.publish(CHURN_MODEL) as folder:
-        train_churn_model(churn_examples(read_modelling_table(workspace)), folder, settings)
-    return folder.read_table("scores")
+    workspace = prepared_workspace(spark, source_dir, output_dir)
+    return publish_churn_model(workspace, settings).read_table("scores")
 
 
-def churn_cross_validation(spark: SparkSession, source_dir: str, settings: BoostSettings = CHURN_SETTINGS) -> DataFrame:
+def churn_cross_validation(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: BoostSettings = CHURN_SETTINGS
+) -> DataFrame:
     """The churn model's ROC-AUC on each of five folds of the training split, with their mean and deviation."""
-    examples = churn_examples(read_modelling_table(prepared_workspace(spark, source_dir)))
+    examples = churn_examples(read_modelling_table(prepared_workspace(spark, source_dir, output_dir)))
     (results,) = validate_churn(examples, [settings], VALIDATION_FOLDS)
     overall = mean_and_deviation([result.roc_auc for result in results])
     columns = """fold int, validation_retained bigint, validation_churned bigint, balanced_rows bigint,
@@ -137,10 +155,16 @@ def churn_cross_validation(spark: SparkSession, source_dir: str, settings: Boost
     return small_table(spark, [(*result, *overall) for result in results], columns)
 
 
-def leakage_ablation(spark: SparkSession, source_dir: str, settings: BoostSettings = CHURN_SETTINGS) -> DataFrame:
+def leakage_ablation(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: BoostSettings = CHURN_SETTINGS
+) -> DataFrame:
     """The churn model's quality without and with the four row counts, on the same split and with the same settings."""
-    table = read_modelling_table(prepared_workspace(spark, source_dir))
-    honest, leaky = map_together(spark, lambda counts: assess_variant(churn_examples(table, counts), settings), [False, True])
+    table = read_modelling_table(prepared_workspace(spark, source_dir, output_dir))
+    honest, leaky = together(
+        spark,
+        lambda: assess_variant(churn_examples(table), settings),
+        lambda: assess_variant(churn_examples(table, with_row_counts=True), settings),
+    )
 
     def row(variant: str, metrics: dict) -> tuple:
         measures = ("n_features", "holdout_rows", "roc_auc", "f1_score", "recall", "cv_roc_auc_mean")

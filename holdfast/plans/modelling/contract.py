@@ -44,11 +44,12 @@ class FeatureContract:
         return cls(**folder.read_document("feature_contract"))
 
 
-def feature_contract(spark: SparkSession, source_dir: str) -> DataFrame:
+def feature_contract(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the four ordered feature lists and return one row per list and feature."""
-    workspace = prepared_workspace(spark, source_dir)
+    workspace = prepared_workspace(spark, source_dir, output_dir)
     contract = FeatureContract.of(read_modelling_table(workspace).columns)
     with workspace.publish("feature_contract") as folder:
         contract.save(folder)
-    rows = [(name, feature, no) for name, features in asdict(contract).items() for no, feature in enumerate(features, 1)]
+    lists = asdict(contract)
+    rows = [(name, feature, number) for name in lists for number, feature in enumerate(lists[name], 1)]
     return small_table(spark, rows, "list_name string, feature string, feature_no int")

@@ -26,7 +26,8 @@ TOP_CHURN_DRIVERS = """transform(strongest, entry -> struct(
 
 def with_churn_drivers(table: DataFrame, explainer: Explainer, all_values: bool = False) -> DataFrame:
     """Add `top_churn_drivers` to rows of the modelling table, and on request all `shap_values`."""
-    return explainer.explain(table, DRIVERS_PER_ACCOUNT, all_values).selectExpr("*", TOP_CHURN_DRIVERS).drop("strongest")
+    explained = explainer.explain(table, DRIVERS_PER_ACCOUNT, all_values)
+    return explained.selectExpr("*", TOP_CHURN_DRIVERS).drop("strongest")
 
 
 def holdout_rows(table: DataFrame, model_folder: Folder) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators.learning.boosting import BoostSettings, Ensemble, TrainingRows
 from holdfast.operators.learning.metrics import mean_and_deviation, regression_metrics
 from holdfast.plans.modelling.contract import FeatureContract
-from holdfast.plans.modelling.splits import VALIDATION_FOLDS, Examples, scored
+from holdfast.plans.modelling.splits import IS_TEST, VALIDATION_FOLDS, Examples, scored
 from holdfast.plans.preparation.accounts import KEY, REVENUE
-from holdfast.plans.preparation.modelling_table import prepared_workspace, read_modelling_table
+from holdfast.plans.preparation.modelling_table import PREPARED, prepared_workspace
 from holdfast.session import map_together, together
 from holdfast.sources.folders import Folder
+from holdfast.sources.workspace import Workspace
 
 REVENUE_MODEL = "revenue_model"
 
@@ -40,7 +41,11 @@ def validate_revenue(examples: Examples, candidates: Sequence[BoostSettings], fo
     def on_fold(fold: int) -> list[float | None]:
         outside, inside = examples.fold(fold, folds)
         rows = TrainingRows.of(outside, outside.count(), examples.features)
-        return map_together(spark, lambda settings: errors_of(rows.fit(GBTRegressor, settings), inside)["r2"], candidates)
+
+        def r_squared(settings: BoostSettings) -> float | None:
+            return errors_of(rows.fit(GBTRegressor, settings), inside)["r2"]
+
+        return map_together(spark, r_squared, candidates)
 
     return [list(scores) for scores in zip(*map_together(spark, on_fold, range(folds)), strict=True)]
 
@@ -85,12 +90,27 @@ def train_revenue_model(
     return metrics
 
 
-def train_revenue_regressor(spark: SparkSession, source_dir: str, tuned: BoostSettings = TUNED_SETTINGS) -> DataFrame:
+def publish_revenue_model(
+    workspace: Workspace, tuned: BoostSettings = TUNED_SETTINGS, cross_validate: bool = True
+) -> Folder:
+    """Train the revenue model apart from the training stage, as an output of its own."""
+    prepared = workspace.latest(PREPARED)
+    with workspace.publish(REVENUE_MODEL, [prepared.name]) as folder:
+        train_revenue_model(revenue_examples(prepared.read_table("modelling_table")), folder, tuned, cross_validate)
+    return folder
+
+
+def revenue_holdout(model_folder: Folder) -> DataFrame:
+    """A saved model's hold-out accounts with their `label`, `score` and `residual_usd`."""
+    scores = model_folder.read_table("scores").where(IS_TEST)
+    return scores.selectExpr(KEY, "actual_usd AS label", "predicted_usd AS score", "residual_usd")
+
+
+def train_revenue_regressor(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, tuned: BoostSettings = TUNED_SETTINGS
+) -> DataFrame:
     """Train, choose and save the revenue model. Returns every account's split, forecast and residual."""
-    workspace = prepared_workspace(spark, source_dir)
-    with workspace.publish(REVENUE_MODEL) as folder:
-        train_revenue_model(revenue_examples(read_modelling_table(workspace)), folder, tuned)
-    return folder.read_table("scores")
+    return publish_revenue_model(prepared_workspace(spark, source_dir, output_dir), tuned).read_table("scores")
 
 
 def _cross_validated_r2(examples: Examples, settings: BoostSettings) -> dict:

@@ -35,6 +35,8 @@ REVENUE_GRID = {
 
 @dataclass(frozen=True)
 class Search:
+    """The names of the settings that were varied, the candidates, and each candidate's score on each fold."""
+
     searched: list[str]
     candidates: list[BoostSettings]
     fold_scores: list[list[float | None]]
@@ -63,9 +65,12 @@ class Search:
             (index + 1, *(getattr(settings, name) for name in self.searched), None, *scores, index == self.best_index)
             for index, (settings, *scores) in outcomes
         ]
-        searched = ", ".join(f"{n} {'int' if isinstance(getattr(self.best, n), int) else 'double'}" for n in self.searched)
-        outcome = "l2_penalty double, fold_scores array<double>, mean_score double, selected boolean"
-        return folder.write_table("candidates", small_table(folder.spark, rows, f"candidate_no int, {searched}, {outcome}"))
+        columns = [
+            "candidate_no int",
+            *(f"{name} {'int' if isinstance(getattr(self.best, name), int) else 'double'}" for name in self.searched),
+            "l2_penalty double, fold_scores array<double>, mean_score double, selected boolean",
+        ]
+        return folder.write_table("candidates", small_table(folder.spark, rows, ", ".join(columns)))
 
 
 def read_best_settings(folder: Folder) -> BoostSettings:
@@ -84,15 +89,19 @@ def search_revenue_settings(examples: Examples, count: int = CANDIDATES) -> Sear
     return Search(list(REVENUE_GRID), candidates, validate_revenue(examples, candidates, SEARCH_FOLDS))
 
 
-def churn_parameter_search(spark: SparkSession, source_dir: str, count: int = CANDIDATES) -> DataFrame:
+def churn_parameter_search(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, count: int = CANDIDATES
+) -> DataFrame:
     """Twenty random settings for the churn model, by ROC-AUC over three folds that are each balanced on their own."""
-    workspace = prepared_workspace(spark, source_dir)
+    workspace = prepared_workspace(spark, source_dir, output_dir)
     with workspace.publish("churn_search") as folder:
         return search_churn_settings(churn_examples(read_modelling_table(workspace)), count).write(folder)
 
 
-def revenue_parameter_search(spark: SparkSession, source_dir: str, count: int = CANDIDATES) -> DataFrame:
+def revenue_parameter_search(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, count: int = CANDIDATES
+) -> DataFrame:
     """Twenty random settings for the revenue model, by R-squared over three folds."""
-    workspace = prepared_workspace(spark, source_dir)
+    workspace = prepared_workspace(spark, source_dir, output_dir)
     with workspace.publish("revenue_search") as folder:
         return search_revenue_settings(revenue_examples(read_modelling_table(workspace)), count).write(folder)

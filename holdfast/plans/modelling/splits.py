@@ -25,7 +25,7 @@ def with_split(table: DataFrame, by_class: bool, seed: int = SEED) -> DataFrame:
     By class, the hold-out is a fifth of each churn class to the nearest account; otherwise a fifth, rounded up.
     """
     holdout_size = f"{'round' if by_class else 'ceil'}(stratum_size * {HOLDOUT_SHARE})"
-    placed = with_shuffled_positions(table, KEY, [CHURN] if by_class else [], seed)
+    placed = with_shuffled_positions(table, KEY, CHURN if by_class else None, seed)
     return placed.selectExpr("*", f"IF(position < {holdout_size}, 'test', 'train') AS split").drop("stratum_size")
 
 
@@ -73,7 +73,7 @@ def stratified_holdout_split(spark: SparkSession, source_dir: str, seed: int = S
 
 def stratified_folds(spark: SparkSession, source_dir: str, seed: int = SEED) -> DataFrame:
     """Assign the accounts to three and to five random folds, each balanced within both churn classes."""
-    placed = with_shuffled_positions(read_accounts(spark, source_dir).select(KEY, CHURN), KEY, [CHURN], seed)
+    placed = with_shuffled_positions(read_accounts(spark, source_dir).select(KEY, CHURN), KEY, CHURN, seed)
     return placed.selectExpr(KEY, CHURN, *(f"{fold_of(n)} AS fold_of_{n}" for n in (SEARCH_FOLDS, VALIDATION_FOLDS)))
 
 

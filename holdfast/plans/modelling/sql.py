@@ -42,7 +42,8 @@ WITH errors AS (
         actual - avg(actual) OVER () AS deviation
     FROM {ACCOUNTS} WHERE residual IS NOT NULL
 )
-SELECT count(*) AS accounts, sqrt(avg(residual ** 2)) AS rmse, avg(abs(residual)) AS mae, avg(residual) AS mean_residual,
+SELECT count(*) AS accounts, sqrt(avg(residual ** 2)) AS rmse, avg(abs(residual)) AS mae,
+    avg(residual) AS mean_residual,
     CASE WHEN count(DISTINCT actual) > 1 THEN 1 - sum(residual ** 2) / sum(deviation ** 2) END AS r2,
     CASE WHEN accounts > 2 THEN 1 - (1 - r2) * (accounts - 1) / (accounts - 2) END AS adjusted_r2
 FROM errors
@@ -57,7 +58,8 @@ balanced AS (
         (SELECT count(DISTINCT feature)::INT FROM ({BUILD_MODELLING_TABLE_SQL})) AS width
     FROM classes
 )
-SELECT 'train_balanced' AS dataset, churn, written AS row_count, written - trained AS synthetic_rows, width AS column_count
+SELECT 'train_balanced' AS dataset, churn, written AS row_count, written - trained AS synthetic_rows,
+    width AS column_count
 FROM balanced
 UNION ALL SELECT 'test_holdout', churn, held, 0, width + 1 FROM balanced WHERE held > 0
 """

@@ -61,17 +61,19 @@ def headline_metrics(trained: Folder) -> DataFrame:
     return small_table(trained.spark, rows, "model string, metric string, value double")
 
 
-def trained_workspace(spark: SparkSession, source_dir: str) -> Workspace:
-    """The application's workspace for a source, with the modelling table and the three models in it."""
-    workspace = prepared_workspace(spark, source_dir)
-    if not workspace.find(TRAINED):
+def trained_workspace(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> Workspace:
+    """The workspace for a source, after training the three models if they are missing or out of date."""
+    workspace = prepared_workspace(spark, source_dir, output_dir)
+    if not workspace.up_to_date(TRAINED, [workspace.latest(PREPARED).name]):
         train(workspace, TrainingOptions(validate=False))
     return workspace
 
 
-def train_all_models(spark: SparkSession, source_dir: str, options: TrainingOptions | None = None) -> DataFrame:
+def train_all_models(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, options: TrainingOptions | None = None
+) -> DataFrame:
     """Run the training stage and return the headline figures of its written report."""
-    return headline_metrics(train(prepared_workspace(spark, source_dir), options))
+    return headline_metrics(train(prepared_workspace(spark, source_dir, output_dir), options))
 
 
 def _train_churn(table: DataFrame, folder: Folder, options: TrainingOptions) -> dict:

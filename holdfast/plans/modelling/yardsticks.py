@@ -6,7 +6,7 @@ The CRM's churn estimate is one minus its own renewal probability, and its forec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.learning.metrics import judge_classifier, normal_qq_points, regression_metrics, threshold_curve
+from holdfast.operators.learning.metrics import rate_classifier, normal_qq_points, regression_metrics, threshold_curve
 from holdfast.plans.preparation.accounts import CHURN, KEY, REVENUE, read_accounts
 from holdfast.sources.scratch import pinned
 from holdfast.sources.tables import small_table
@@ -17,7 +17,7 @@ RUN_RATE_FORECAST = "3 * last_invoice_amount_usd"
 
 def churn_score_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """ROC-AUC, confusion counts, precision, recall, F1 and accuracy of the CRM's churn estimate."""
-    roc_auc, counts = judge_classifier(pinned(_against(spark, source_dir, CHURN, CRM_CHURN_ESTIMATE).drop(KEY)))
+    roc_auc, counts = rate_classifier(pinned(_against(spark, source_dir, CHURN, CRM_CHURN_ESTIMATE).drop(KEY)))
     row = (sum(counts), roc_auc, *counts, counts.precision, counts.recall, counts.f1, counts.accuracy)
     columns = """accounts bigint, roc_auc double,
                  true_positives bigint, false_positives bigint, false_negatives bigint, true_negatives bigint,

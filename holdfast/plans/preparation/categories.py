@@ -9,7 +9,7 @@ from holdfast.operators.imputation import impute
 from holdfast.plans.preparation.accounts import KEY, accounts_of, with_dimensions
 from holdfast.plans.preparation.customer_table import IDENTIFIER_COLUMNS
 from holdfast.sources.schemas import columns_of_type
-from holdfast.sources.scratch import pinned, scratch_folder
+from holdfast.sources.scratch import output_workspace, pinned
 from holdfast.sources.tables import Source, small_table
 
 
@@ -28,19 +28,20 @@ def categorical_encoding_plan(spark: SparkSession, source_dir: str) -> DataFrame
     return small_table(spark, encoder.plan(), columns)
 
 
-def label_encode_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+def label_encode_columns(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each account's code in the two-valued and many-valued columns. Saves the category lists."""
     filled, encoder = filled_categories(Source(spark, source_dir))
-    encoder.save(scratch_folder(spark, "categories"))
+    with output_workspace(spark, output_dir).publish("categories") as folder:
+        encoder.save(folder)
     cells = [f"struct('{column}', {column}, code_{column})" for column in encoder.label_columns]
     return _cells(encoder.with_codes(filled, "code_"), cells, "code: int")
 
 
-def one_hot_encode_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+def one_hot_encode_columns(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each account's indicators in the columns with 3 to 12 values. Writes the table with one column for each."""
     filled, encoder = filled_categories(Source(spark, source_dir))
-    indicators = encoder.transform(filled).drop(*encoder.label_columns)
-    scratch_folder(spark, "indicators").write_table("indicators", indicators)
+    with output_workspace(spark, output_dir).publish("indicators") as folder:
+        folder.write_table("indicators", encoder.transform(filled).drop(*encoder.label_columns))
 
     def cell(column: str) -> str:
         flags = array(f"int({column} = {text(category)})" for category in encoder.listed[column][1:])

@@ -11,7 +11,7 @@ from holdfast.plans.preparation.accounts import CHURN, KEY, accounts_of, pinned_
 from holdfast.plans.preparation.audit import count_missing_cells, count_repeated_keys
 from holdfast.session import together
 from holdfast.sources.schemas import EVENTS, TRANSACTIONS, USAGE
-from holdfast.sources.scratch import pinned, scratch_folder
+from holdfast.sources.scratch import output_workspace, pinned
 from holdfast.sources.tables import Source, small_table
 
 # Names, places and raw dates: they identify an account rather than describe it.
@@ -52,20 +52,21 @@ def account_columns(source: Source, columns: Sequence[str]) -> DataFrame:
     return pinned(table.selectExpr(*dict.fromkeys([KEY, *columns])))
 
 
-def join_customer_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def join_customer_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the unfilled wide table and the number of repeated keys it left out; returns one row per cell."""
-    source, folder = Source(spark, source_dir), scratch_folder(spark, "customer-table")
+    source = Source(spark, source_dir)
     table, repeated = together(spark, lambda: wide_table(source), lambda: count_repeated_keys(source))
-    folder.write_document("report", {"dropped_duplicate_keys": repeated})
-    return melt_cells(folder.write_table("customer_table", table), KEY)
+    with output_workspace(spark, output_dir).publish("customer_table") as folder:
+        folder.write_document("report", {"dropped_duplicate_keys": repeated})
+        return melt_cells(folder.write_table("customer_table", table), KEY)
 
 
-def clean_customer_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_customer_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the wide table without identifiers and with every gap filled; returns one row per cell."""
     table = wide_table(Source(spark, source_dir)).drop(*IDENTIFIER_COLUMNS)
-    folder = scratch_folder(spark, "clean-customer-table")
-    cleaned = folder.write_table("clean_customer_table", impute(table, fillable_columns(table)))
-    folder.write_document("report", {"missing_cells_after_filling": count_missing_cells(cleaned)})
+    with output_workspace(spark, output_dir).publish("clean_customer_table") as folder:
+        cleaned = folder.write_table("clean_customer_table", impute(table, fillable_columns(table)))
+        folder.write_document("report", {"missing_cells_after_filling": count_missing_cells(cleaned)})
     return melt_cells(cleaned, KEY)
 
 

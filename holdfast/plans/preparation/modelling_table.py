@@ -82,26 +82,26 @@ def read_modelling_table(workspace: Workspace) -> DataFrame:
     return workspace.latest(PREPARED).read_table("modelling_table")
 
 
-def application_workspace(source: Source) -> Workspace:
-    """Where jobs that are given only a source folder leave their outputs for each other.
+def workspace_for(source: Source, output_dir: str | None = None) -> Workspace:
+    """The workspace in `output_dir`; without one, the one that this Spark application keeps for the extract.
 
-    There is one for each Spark application and state of the extract. A job always does its own work anew, but takes
-    its inputs from here if an earlier job has written them.
+    A job always does its own work anew, but takes its inputs from the workspace if they are there and up to date.
     """
-    return Workspace(source.spark, (shared_folder(source.spark) / f"work-{source.fingerprint(EXTRACT_TABLES)}").path)
+    default = shared_folder(source.spark) / f"workspace-{source.fingerprint(EXTRACT_TABLES)}"
+    return Workspace(source.spark, output_dir or default.path)
 
 
-def prepared_workspace(spark: SparkSession, source_dir: str) -> Workspace:
-    """The application's workspace for a source, with the modelling table in it."""
+def prepared_workspace(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> Workspace:
+    """The workspace for a source, after building the modelling table if it is missing or out of date."""
     source = Source(spark, source_dir)
-    workspace = application_workspace(source)
-    if not workspace.find(PREPARED):
+    workspace = workspace_for(source, output_dir)
+    if not workspace.up_to_date(PREPARED, [source.fingerprint(EXTRACT_TABLES)]):
         prepare(source, workspace)
     return workspace
 
 
-def build_modelling_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_modelling_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run preparation and return the written modelling table, one row per account and feature."""
     source = Source(spark, source_dir)
-    table = prepare(source, application_workspace(source)).read_table("modelling_table")
+    table = prepare(source, workspace_for(source, output_dir)).read_table("modelling_table")
     return melt_numbers(table, [KEY], [column for column in table.columns if column != KEY])

@@ -137,7 +137,8 @@ FROM {SNAPSHOTS} GROUP BY customer_id
 """
 
 AGED_SNAPSHOTS = f"""(
-    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_month DESC NULLS FIRST, usage_id DESC) AS age
+    SELECT *,
+        row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_month DESC NULLS FIRST, usage_id DESC) AS age
     FROM {SNAPSHOTS}
 )"""
 TREND_COLUMNS = """
@@ -240,7 +241,9 @@ TENURE_FEATURES_SQL = _features(
     max(ends) OVER () - starts AS tenure_days,
     coalesce(tenure_months, median(tenure_months::DOUBLE) OVER ()) / 12 AS tenure_years,
     ends - max(ends) OVER () AS days_to_contract_end""",
-    f"(SELECT *, {real_date('contract_start_date')} AS starts, {real_date('contract_end_date')} AS ends FROM {ACCOUNTS})",
+    f"""(
+        SELECT *, {real_date("contract_start_date")} AS starts, {real_date("contract_end_date")} AS ends FROM {ACCOUNTS}
+    )""",
 )
 
 USAGE_INTENSITY_FEATURES_SQL = _features("""

@@ -10,7 +10,7 @@ from holdfast.operators.projection import Components, Standardiser, log_compress
 from holdfast.plans.preparation.accounts import KEY
 from holdfast.plans.preparation.features import feature_table
 from holdfast.sources.folders import Folder
-from holdfast.sources.scratch import pinned, scratch_folder
+from holdfast.sources.scratch import output_workspace, pinned
 from holdfast.sources.tables import Source, small_table
 
 # Usage, engagement, value and tenure: the features that segmentation works on.
@@ -86,11 +86,12 @@ def behaviour_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return feature_table(Source(spark, source_dir), BEHAVIOUR_FEATURES)
 
 
-def standardise_behaviour(spark: SparkSession, source_dir: str) -> DataFrame:
+def standardise_behaviour(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each account's behaviour features as standard scores. Saves the means and deviations."""
     compressed = log_compress(behaviour_features(spark, source_dir), LOG_SCALE_FEATURES)
     scaling = Standardiser.fit(compressed, BEHAVIOUR_FEATURES)
-    scratch_folder(spark, "behaviour-scaling").write_document("scaling", asdict(scaling))
+    with output_workspace(spark, output_dir).publish("behaviour_scaling") as folder:
+        folder.write_document("scaling", asdict(scaling))
     return scaling.transform(compressed)
 
 
@@ -104,9 +105,10 @@ def behaviour_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return small_table(spark, rows, columns)
 
 
-def behaviour_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+def behaviour_projection(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each account's coordinates in the behaviour space. Saves the scaling and the components."""
     table = behaviour_features(spark, source_dir)
     space = BehaviourSpace.fit(table)
-    space.save(scratch_folder(spark, "behaviour-space"))
+    with output_workspace(spark, output_dir).publish("behaviour_space") as folder:
+        space.save(folder)
     return space.with_point(table).selectExpr(KEY, "point AS coordinates")

@@ -17,7 +17,7 @@ from holdfast.plans.preparation.accounts import KEY
 from holdfast.plans.segmentation.behaviour import Points, behaviour_points
 from holdfast.plans.segmentation.model import CLUSTER_COUNTS, selected_entry, sweep_cluster_counts
 from holdfast.session import together
-from holdfast.sources.scratch import pinned, scratch_folder
+from holdfast.sources.scratch import output_workspace, pinned
 from holdfast.sources.tables import small_table
 
 # An account with this many accounts within the radius, itself included, is a core.
@@ -62,7 +62,8 @@ def build_hierarchy(points: Points) -> DataFrame:
 
 def rate_cut(hierarchy: DataFrame, width: int, k: int) -> dict:
     """Silhouette and Davies-Bouldin index of a hierarchy's cut into k clusters."""
-    cut = Segments(hierarchy.selectExpr("*", "0 AS scheme", f"cluster_ids[{CLUSTER_COUNTS.index(k)}] AS segment"), width)
+    members = hierarchy.selectExpr("*", "0 AS scheme", f"cluster_ids[{CLUSTER_COUNTS.index(k)}] AS segment")
+    cut = Segments(members, width)
     silhouettes, indices = together(hierarchy.sparkSession, cut.mean_silhouettes, lambda: cut.indices().first())
     return {"k": k, "silhouette": silhouettes[0], "davies_bouldin": indices.davies_bouldin}
 
@@ -70,7 +71,9 @@ def rate_cut(hierarchy: DataFrame, width: int, k: int) -> dict:
 def cross_check_segments(points: Points, k: int) -> dict:
     """The hierarchical and density results, for the training report."""
     hierarchical, radii = together(
-        points.table.sparkSession, lambda: rate_cut(build_hierarchy(points), points.width, k), lambda: sweep_radii(points)
+        points.table.sparkSession,
+        lambda: rate_cut(build_hierarchy(points), points.width, k),
+        lambda: sweep_radii(points),
     )
     return {"hierarchical": hierarchical, "density": [entry._asdict() for entry in radii]}
 
@@ -97,12 +100,12 @@ def dbscan_radius_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     return small_table(spark, sweep_radii(behaviour_points(spark, source_dir)), columns)
 
 
-def hierarchical_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each account's cluster in nested cuts into 2 to 10. Reports the quality of the cut at the k that k-means picks."""
+def hierarchical_segments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each account's cluster in nested cuts into 2 to 10. Reports on the cut at the k that k-means picks."""
     points = behaviour_points(spark, source_dir)
     hierarchy, sweep = together(spark, lambda: build_hierarchy(points), lambda: sweep_cluster_counts(points))
-    report = rate_cut(hierarchy, points.width, selected_entry(sweep).k)
-    scratch_folder(spark, "hierarchy").write_document("report", report)
+    with output_workspace(spark, output_dir).publish("hierarchy") as folder:
+        folder.write_document("report", rate_cut(hierarchy, points.width, selected_entry(sweep).k))
     return hierarchy.selectExpr(f"id AS {KEY}", "cluster_ids")
 
 

@@ -18,7 +18,7 @@ from holdfast.plans.preparation.features import feature_table
 from holdfast.plans.segmentation.behaviour import BEHAVIOUR_FEATURES, BehaviourSpace, Points, behaviour_points
 from holdfast.session import together
 from holdfast.sources.folders import Folder
-from holdfast.sources.scratch import pinned, scratch_folder
+from holdfast.sources.scratch import output_workspace, pinned
 from holdfast.sources.tables import Source, small_table
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,11 @@ SEGMENT_MODEL = "segment_model"
 CLUSTER_COUNTS = range(2, 11)
 SILHOUETTE_TARGET = 0.60
 
+CLUSTER_PROFILE = {
+    "accounts": "count(*)",
+    **{name: f"avg({name})" for name in BEHAVIOUR_FEATURES},
+    "churn_rate": f"avg({CHURN})",
+}
 SWEEP_COLUMNS = """k int, centres array<array<double>>, cluster_sizes array<bigint>, inertia double,
                    silhouette double, davies_bouldin double, calinski_harabasz double, selected boolean"""
 
@@ -72,7 +77,9 @@ def sweep_cluster_counts(points: Points) -> list[SweepEntry]:
 
     labelled = pinned(points.table.select("id", "point", labels("point").alias("labels")))
     segments = Segments(labelled.selectExpr("id", "point", "posexplode(labels) AS (scheme, segment)"), points.width)
-    silhouettes, indices = together(labelled.sparkSession, segments.mean_silhouettes, lambda: segments.indices().collect())
+    silhouettes, indices = together(
+        labelled.sparkSession, segments.mean_silhouettes, lambda: segments.indices().collect()
+    )
     best = max(sorted(silhouettes), key=silhouettes.get)
     return [
         SweepEntry(
@@ -106,11 +113,11 @@ def train_segment_model(table: DataFrame, folder: Folder) -> tuple[dict, Points]
     model = SegmentModel(space, best.centres)
     model.save(folder)
 
-    profile = {"accounts": "count(*)", **{name: f"avg({name})" for name in BEHAVIOUR_FEATURES}, "churn_rate": "avg(churn)"}
+    profiles = model.assign(table).groupBy("cluster_id").agg(*named(CLUSTER_PROFILE))
     together(
         folder.spark,
         lambda: folder.write_table("sweep", small_table(folder.spark, sweep, SWEEP_COLUMNS)),
-        lambda: folder.write_table("cluster_profiles", model.assign(table).groupBy("cluster_id").agg(*named(profile))),
+        lambda: folder.write_table("cluster_profiles", profiles),
     )
     metrics = {
         "selected_k": best.k,
@@ -127,16 +134,17 @@ def train_segment_model(table: DataFrame, folder: Folder) -> tuple[dict, Points]
     return metrics, points
 
 
-def kmeans_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+def kmeans_sweep(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the best k-means result for each k from 2 to 10, with four measures of its quality."""
     sweep = sweep_cluster_counts(behaviour_points(spark, source_dir))
-    return scratch_folder(spark, "kmeans-sweep").write_table("sweep", small_table(spark, sweep, SWEEP_COLUMNS))
+    with output_workspace(spark, output_dir).publish("kmeans_sweep") as folder:
+        return folder.write_table("sweep", small_table(spark, sweep, SWEEP_COLUMNS))
 
 
-def train_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
+def train_segmentation(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the segmentation. Returns each account's cluster and its distance from the centre."""
     table = feature_table(Source(spark, source_dir), BEHAVIOUR_FEATURES, [CHURN])
-    folder = scratch_folder(spark, "segment-model")
-    metrics, _ = train_segment_model(table, folder)
+    with output_workspace(spark, output_dir).publish(SEGMENT_MODEL) as folder:
+        metrics, _ = train_segment_model(table, folder)
     outcome = [F.lit(metrics[name]).alias(name) for name in ("selected_k", "silhouette")]
     return SegmentModel.load(folder).assign(table).select(KEY, "cluster_id", "centre_distance", *outcome)

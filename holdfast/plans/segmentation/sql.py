@@ -27,7 +27,8 @@ FROM (
 TAGS = f"(SELECT customer_id, cluster_label AS segment, churn FROM {ACCOUNTS} WHERE cluster_label IS NOT NULL)"
 
 SEGMENT_PROFILES_SQL = f"""
-SELECT *, (mean_value - min(mean_value) OVER f) / nullif(max(mean_value) OVER f - min(mean_value) OVER f, 0) AS scaled_mean
+SELECT *,
+    (mean_value - min(mean_value) OVER f) / nullif(max(mean_value) OVER f - min(mean_value) OVER f, 0) AS scaled_mean
 FROM (
     SELECT segment, feature, count(*) AS accounts, avg(churn) AS churn_rate,
         CASE WHEN count(DISTINCT value) = 1 THEN min(value) ELSE avg(value) END AS mean_value

@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from holdfast.functions.calendar import strict_date
+from holdfast.functions.sql_text import named
 from holdfast.operators.dedupe import first_per_key
+from holdfast.operators.matrices import spread
 from holdfast.session import together
 from holdfast.sources.folders import Folder
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import BIGINT, DATE, DOUBLE, POSTING_FIELDS, POSTING_LINES, TRANSACTIONS
-from holdfast.sources.scratch import pinned, scratch_folder, scratch_workspace
+from holdfast.sources.scratch import output_workspace, pinned
 from holdfast.sources.tables import Source, read_table
 from holdfast.sources.workspace import Workspace
 
 ID = "transaction_id"
 HEADER_START = f"{ID},"
-BYTE_ORDER_MARK_OR_RETURN = r"\A﻿|\r\z"
+BYTE_ORDER_MARK_OR_RETURN = r"\A\x{FEFF}|\r\z"
 
 # Spark's CSV reader repairs stray quotes silently, which would let broken lines pass. A field either has no quote, or
 # is wholly quoted with inner quotes doubled.
@@ -31,7 +33,7 @@ IS_GOOD = "status = 'ok'"
 
 
 def parse_postings(lines: DataFrame) -> DataFrame:
-    """Add `status` (ok, bad_shape or bad_value) and, for good lines, the typed fields. Headers and blanks are skipped."""
+    """Add `status` (ok, bad_shape or bad_value) and the typed fields of good lines. Headers and blanks are skipped."""
     line = F.col("_line")
     records = lines.withColumn("_line", F.regexp_replace("raw_line", BYTE_ORDER_MARK_OR_RETURN, ""))
     records = records.where((line != "") & ~line.startswith(HEADER_START))
@@ -48,8 +50,8 @@ def parse_postings(lines: DataFrame) -> DataFrame:
 
 def receive_postings(lines: DataFrame, folder: Folder) -> DataFrame:
     """Parse lines, write the good ones as a typed table and the bad ones to a quarantine, and return them all."""
-    parsed = pinned(parse_postings(lines))
-    bad = parsed.where(f"NOT {IS_GOOD}").selectExpr("line_id", "file_name", "received_at", "raw_line", "status AS reason")
+    parsed = pinned(parse_postings(spread(lines, "line_id")))
+    bad = parsed.where(f"NOT {IS_GOOD}").selectExpr(*lines.columns, "status AS reason")
     together(
         folder.spark,
         lambda: folder.write_table("postings", parsed.where(IS_GOOD).drop("raw_line", "status")),
@@ -67,32 +69,38 @@ class TransactionLedger:
 
     def start(self, transactions: DataFrame) -> None:
         """Write the initial table, unless it exists."""
-        self.table.upsert("initial", transactions.distinct().selectExpr("*", "'kept' AS merge_action", "bigint(NULL) AS line_id"))
+        rows = transactions.distinct().selectExpr("*", "'kept' AS merge_action", "bigint(NULL) AS line_id")
+        self.table.upsert("initial", rows)
 
     def merge(self, lines: DataFrame) -> None:
         """Merge the lines of one or more files. Lines that were merged before, or are outdated, change nothing."""
         with self.workspace.publish("deliveries") as delivery:
             good = receive_postings(lines, delivery).where(IS_GOOD)
         changes = first_per_key(good, [ID], [F.desc("received_at"), F.desc("line_id")])
-        last_change = F.expr("max(IF(line_id IS NULL, NULL, struct(loaded_at AS received_at, line_id))) AS last_change")
-        stored = self.table.lookup(good).groupBy(ID).agg(last_change, F.expr("any(merge_action != 'inserted') AS known"))
-        newer = changes.join(stored, ID, "left").where("last_change IS NULL OR struct(received_at, line_id) > last_change")
+        history = {
+            "known": "any(merge_action != 'inserted')",
+            "merged": "max(struct(loaded_at AS received_at, line_id)) FILTER (WHERE line_id IS NOT NULL)",
+        }
+        stored = self.table.lookup(good).groupBy(ID).agg(*named(history))
+        newer = changes.join(stored, ID, "left").where("merged IS NULL OR struct(received_at, line_id) > merged")
         action = "IF(known, 'updated', 'inserted') AS merge_action"
-        self.table.upsert(delivery.name, newer.selectExpr(*POSTING_FIELDS, "received_at AS loaded_at", action, "line_id"))
+        rows = newer.selectExpr(*POSTING_FIELDS, "received_at AS loaded_at", action, "line_id")
+        self.table.upsert(delivery.name, rows)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("line_id")
 
 
-def parse_transaction_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+def parse_transaction_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every line of the posting files with its status and typed values. A bad line never stops the job."""
-    parsed = receive_postings(read_table(spark, source_dir, POSTING_LINES), scratch_folder(spark, "postings"))
+    with output_workspace(spark, output_dir).publish("deliveries") as delivery:
+        parsed = receive_postings(read_table(spark, source_dir, POSTING_LINES), delivery)
     return parsed.select("line_id", "status", *POSTING_FIELDS)
 
 
-def merge_transaction_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+def merge_transaction_corrections(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The transaction table after all posting files, with whether each row was kept, updated or inserted."""
-    source, ledger = Source(spark, source_dir), TransactionLedger(scratch_workspace(spark, "ledger"))
+    source, ledger = Source(spark, source_dir), TransactionLedger(output_workspace(spark, output_dir))
     ledger.start(source.table(TRANSACTIONS))
     ledger.merge(source.table(POSTING_LINES))
     return ledger.read()

@@ -19,7 +19,7 @@ RETRAIN_FROM_PSI = 0.2
 def stability_indices(rows: DataFrame, measures: list[str]) -> DataFrame:
     """Compare the rows where `is_baseline` with the others, in bins cut at the baseline's exact deciles."""
     rows = pinned(rows.select("is_baseline", *measures))
-    deciles = order_statistics(rows.where("is_baseline"), measures, lambda n: [(j * n - 1) // BINS for j in range(1, BINS)])
+    deciles = order_statistics(rows.where("is_baseline"), measures, _edge_positions)
 
     def bin_of(measure: str) -> str:
         edges = sorted(set(deciles[measure].at.values())) or [0.0]
@@ -46,6 +46,11 @@ def usage_drift_monitor(spark: SparkSession, source_dir: str, baseline_year: int
     return stability_indices(snapshots, list(USAGE_MEASURES))
 
 
+def _edge_positions(count: int) -> list[int]:
+    """Sorted positions, from 0, of the last value of each of the first nine tenths."""
+    return [(tenth * count - 1) // BINS for tenth in range(1, BINS)]
+
+
 def _psi(before: list[int], now: list[int]) -> float:
     expected, observed = ([max(count / sum(counts), MIN_SHARE) for count in counts] for counts in (before, now))
     return sum((o - e) * log(o / e) for e, o in zip(expected, observed, strict=True))

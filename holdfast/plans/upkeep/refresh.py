@@ -1,26 +1,27 @@
 """A stored per-customer summary that follows each new load without reading the earlier ones again.
 
-A load is one UTC month of `loaded_at`. Copies of a row share their `loaded_at`, so they always come in the same load.
-The store keeps totals that can be added up, such as a sum and a count in place of a mean.
+Copies of a row share their `loaded_at`, so they always come in the same load and can be removed there. The store
+keeps totals that can be added up, such as a sum and a count in place of a mean.
 """
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.calendar import utc_date, utc_midnight
+from holdfast.functions.calendar import utc_midnight, utc_month
 from holdfast.functions.sql_text import named
 from holdfast.plans.preparation.accounts import KEY
 from holdfast.plans.preparation.activity import distinct_events, distinct_snapshots, distinct_transactions
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import ACTIVITY_TABLES, EVENTS, TRANSACTIONS, USAGE
-from holdfast.sources.scratch import scratch_workspace
+from holdfast.sources.scratch import output_workspace, pinned
 from holdfast.sources.tables import Source
 from holdfast.sources.workspace import Workspace
 
 FIRST_INCREMENTAL_MONTH = date(2025, 11, 1)
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # How the stored totals of a customer combine. The two sets hold calendar months and event types, not rows, so they
 # stay small however large the customer is.
@@ -38,27 +39,28 @@ COMBINED_TOTALS = {
 
 
 class CustomerSummary:
+    """Each applied load is labelled with its last `loaded_at`, so the last label tells which rows are new."""
+
     def __init__(self, workspace: Workspace):
         self.table = KeyedTable(workspace, "customer_summary", [KEY])
 
     def refresh(self, source: Source, first_month: date = FIRST_INCREMENTAL_MONTH) -> None:
-        """Build the table from everything before `first_month`, then apply each month since. Whatever an earlier run
-        has applied is skipped, so the source must hold only complete months."""
+        """Apply the rows loaded since the last run: those from before `first_month` at once, then month by month."""
         facts = {name: source.table(name) for name in ACTIVITY_TABLES}
-        self.apply(f"before {first_month}", facts, _loaded_before(first_month))
-        for month in _load_months(facts, first_month):
-            following = (month + timedelta(days=31)).replace(day=1)
-            self.apply(f"{month:%Y-%m}", facts, ~_loaded_before(month) & _loaded_before(following))
-
-    def apply(self, load: str, facts: dict[str, DataFrame], in_load: Column) -> None:
-        """Add one load's rows to the customers that it touches."""
-        applied = self.table.applied_loads()
-        if load in applied:
-            return
+        arrivals = reduce(DataFrame.union, (table.select("loaded_at") for table in facts.values()))
+        month = F.when(F.col("loaded_at") >= utc_midnight(first_month), utc_month(F.col("loaded_at")))
+        loads = arrivals.where(self._is_new()).groupBy(month).agg(F.unix_micros(F.max("loaded_at")))
+        for micros in sorted(last for _, last in loads.collect()):
+            self.apply(facts, EPOCH + timedelta(microseconds=micros))
+
+    def apply(self, facts: dict[str, DataFrame], through: datetime) -> None:
+        """Add the new rows that were loaded up to an instant to the customers that they touch."""
+        in_load = self._is_new() & (F.col("loaded_at") <= F.lit(through))
         totals = _totals({name: table.where(in_load) for name, table in facts.items()})
-        if applied:
+        if self.table.applied_loads():
+            totals = pinned(totals)
             totals = totals.unionByName(self.table.lookup(totals))
-        self.table.upsert(load, totals.groupBy(KEY).agg(*named(COMBINED_TOTALS)))
+        self.table.upsert(through.isoformat(), totals.groupBy(KEY).agg(*named(COMBINED_TOTALS)))
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(
@@ -73,24 +75,18 @@ class CustomerSummary:
             "last_loaded_at",
         )
 
+    def _is_new(self) -> Column:
+        applied = [datetime.fromisoformat(load) for load in self.table.applied_loads()]
+        return F.col("loaded_at") > F.lit(max(applied)) if applied else F.lit(True)
+
 
-def refresh_customer_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_customer_aggregates(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The per-customer summary after an initial build and one upsert per later month. It equals a full rebuild."""
-    summary = CustomerSummary(scratch_workspace(spark, "customer-summary"))
+    summary = CustomerSummary(output_workspace(spark, output_dir))
     summary.refresh(Source(spark, source_dir))
     return summary.read()
 
 
-def _loaded_before(day: date) -> Column:
-    return F.col("loaded_at") < utc_midnight(day)
-
-
-def _load_months(facts: dict[str, DataFrame], first_month: date) -> list[date]:
-    loads = reduce(DataFrame.union, (table.select("loaded_at") for table in facts.values()))
-    months = loads.where(~_loaded_before(first_month)).select(F.trunc(utc_date(F.col("loaded_at")), "month")).distinct()
-    return sorted(month for (month,) in months.collect())
-
-
 def _totals(facts: dict[str, DataFrame]) -> DataFrame:
     """Up to three rows per customer: its totals in each table."""
     parts = [

@@ -16,7 +16,7 @@ split AS (
     ] AS parts
     FROM lines
 ),
-judged AS (
+checked AS (
     SELECT line_id, CASE
         WHEN NOT shaped THEN 'bad_shape'
         WHEN parts[1] IS NULL OR (parts[3] IS NOT NULL AND {real_date("parts[3]")} IS NULL)
@@ -30,7 +30,7 @@ SELECT line_id, status, f[1]::BIGINT AS transaction_id, f[2]::BIGINT AS customer
     f[4] AS fiscal_quarter, f[5] AS transaction_type, f[6]::DOUBLE AS net_revenue_usd, f[7]::DOUBLE AS total_billed_usd,
     f[8]::DOUBLE AS add_on_revenue_usd, f[9]::DOUBLE AS discount_pct, f[10]::DOUBLE AS payment_delay_days,
     f[11] AS auto_renewal, f[12] AS payment_status
-FROM judged
+FROM checked
 """
 
 MERGE_TRANSACTION_CORRECTIONS_SQL = f"""

@@ -25,12 +25,13 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new, empty place for the files of a job that was given no output folder."""
+    """A new, empty place for files that only this application needs."""
     return shared_folder(spark) / f"{purpose}-{uuid4().hex[:12]}"
 
 
-def scratch_workspace(spark: SparkSession, purpose: str) -> Workspace:
-    return Workspace(spark, scratch_folder(spark, purpose).path)
+def output_workspace(spark: SparkSession, output_dir: str | None = None) -> Workspace:
+    """The workspace in `output_dir`, or a new scratch one for a job that is run only for the rows it returns."""
+    return Workspace(spark, output_dir or scratch_folder(spark, "output").path)
 
 
 def pinned(table: DataFrame) -> DataFrame:

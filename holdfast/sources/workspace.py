@@ -53,9 +53,10 @@ class Workspace:
             raise MissingInputError(f"No finished '{output}' in {self.root.path}; run the job that writes it first")
         return folder
 
-    @staticmethod
-    def inputs_of(version: Folder) -> list[str]:
-        return version.read_text(FINISHED_MARKER).split()
+    def up_to_date(self, output: str, inputs: Sequence[str]) -> Folder | None:
+        """The current version of an output, if it was made from no other versions of its inputs than these."""
+        folder = self.find(output)
+        return folder if folder and set(folder.read_text(FINISHED_MARKER).split()) <= set(inputs) else None
 
     def _versions(self, output: str) -> list[Folder]:
         parent = self.root / output

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.calendar import quarter_key, utc_month
-from holdfast.functions.sql_text import named
+from holdfast.functions.sql_text import mentioned, named
 from holdfast.plans.preparation import activity
 from holdfast.plans.preparation.accounts import KEY
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import EVENTS, TRANSACTIONS, USAGE
-from holdfast.sources.scratch import pinned, scratch_workspace
+from holdfast.sources.scratch import output_workspace, pinned
 from holdfast.sources.workspace import Workspace
-from holdfast.streaming.feeds import Feed
+from holdfast.streaming.feeds import Feed, without_copies
 
 QUARTER_TOTALS = {
     "transactions": "count(*)",
@@ -25,32 +25,35 @@ QUARTER_TOTALS = {
     "renewals": f"count_if({activity.IS_RENEWAL})",
     "failed_payments": f"count_if({activity.IS_FAILED_PAYMENT})",
 }
-MONTHLY_MEASURES = (
-    "eng_event_count",
-    "eng_mean_score",
-    "eng_negative_sentiment_rate",
-    "eng_sla_breach_rate",
-    "eng_escalation_rate",
-)
+MONTH_RATES = ("eng_negative_sentiment_rate", "eng_sla_breach_rate", "eng_escalation_rate")
+MONTH_TOTALS = {
+    **{name: activity.ENGAGEMENT_SUMMARY[name] for name in ("eng_event_count", "eng_mean_score", *MONTH_RATES)},
+    # Streams have no exact distinct count. The set holds kinds of event, so it does not grow with the events.
+    "eng_distinct_event_types": "bigint(size(collect_set(event_type)))",
+}
 SNAPSHOT_FIELDS = ("usage_id", "snapshot_month", "monthly_active_users")
-USAGE_TOTALS = {"snapshots": "count(*)", "mau_sum": "sum(monthly_active_users)", "mau_count": "count(monthly_active_users)"}
+USAGE_TOTALS = {
+    "snapshots": "count(*)",
+    "mau_sum": "sum(monthly_active_users)",
+    "mau_count": "count(monthly_active_users)",
+}
+TREND_COLUMNS = ("usage_mean_mau", "usage_recent_mau", "usage_trend_ratio")
 
 
 def follow_quarterly_revenue(feed: Feed, workspace: Workspace) -> DataFrame:
     """Bring the table of revenue per customer and fiscal quarter up to date with a feed of transactions."""
     quarter = quarter_key(F.col("fiscal_quarter"))
-    postings = feed.stream().where(activity.HAS_CUSTOMER).where(quarter.isNotNull()).dropDuplicates()
+    postings = without_copies(feed.stream().where(activity.HAS_CUSTOMER).where(quarter.isNotNull()))
     totals = postings.groupBy(KEY, quarter.alias("quarter_key")).agg(*named(QUARTER_TOTALS))
     return feed.keep_current(KeyedTable(workspace, "quarterly_revenue", [KEY, "quarter_key"]), totals)
 
 
 def follow_monthly_engagement(feed: Feed, workspace: Workspace) -> DataFrame:
     """Bring the table of contacts per customer and UTC month up to date with a feed of events."""
-    events = feed.stream().where(activity.HAS_CUSTOMER).drop("notes").dropDuplicates(["engagement_event_id"])
-    measures = {name: activity.ENGAGEMENT_SUMMARY[name] for name in MONTHLY_MEASURES}
-    # Streams have no exact distinct count. The set holds kinds of event, so it does not grow with the events.
-    measures["eng_distinct_event_types"] = "bigint(size(collect_set(event_type)))"
-    totals = events.groupBy(KEY, utc_month(F.col("event_at")).alias("event_month")).agg(*named(measures))
+    events = feed.stream().where(activity.HAS_CUSTOMER)
+    events = events.select("engagement_event_id", KEY, "event_at", *mentioned(events.columns, MONTH_TOTALS.values()))
+    events = without_copies(events, "engagement_event_id")
+    totals = events.groupBy(KEY, utc_month(F.col("event_at")).alias("event_month")).agg(*named(MONTH_TOTALS))
     return feed.keep_current(KeyedTable(workspace, "monthly_engagement", [KEY, "event_month"]), totals)
 
 
@@ -75,24 +78,21 @@ def follow_usage_trend(feed: Feed, workspace: Workspace) -> DataFrame:
         mean = "try_divide(mau_sum, mau_count) AS usage_mean_mau"
         return totals.join(recent, KEY).selectExpr("*", mean, activity.TREND_RATIO)
 
-    fresh = feed.stream().where(activity.HAS_CUSTOMER).select(KEY, *SNAPSHOT_FIELDS).dropDuplicates(["usage_id"])
-    return feed.keep_current(table, fresh, merged).selectExpr(
-        KEY, "snapshots", "recent.usage_id AS recent_usage_ids", "usage_mean_mau", "usage_recent_mau", "usage_trend_ratio"
-    )
+    fresh = without_copies(feed.stream().where(activity.HAS_CUSTOMER).select(KEY, *SNAPSHOT_FIELDS), "usage_id")
+    trends = feed.keep_current(table, fresh, merged).withColumn("recent_usage_ids", F.col("recent.usage_id"))
+    return trends.select(KEY, "snapshots", "recent_usage_ids", *TREND_COLUMNS)
 
 
 def stream_quarterly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's revenue, renewals and failed payments per fiscal quarter, after streaming all transactions."""
-    feed = Feed.replay(spark, source_dir, TRANSACTIONS)
-    return follow_quarterly_revenue(feed, scratch_workspace(spark, "quarterly-revenue"))
+    return follow_quarterly_revenue(Feed.replay(spark, source_dir, TRANSACTIONS), output_workspace(spark))
 
 
 def stream_usage_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's three latest snapshots and usage trend, after streaming all snapshots."""
-    return follow_usage_trend(Feed.replay(spark, source_dir, USAGE), scratch_workspace(spark, "usage-trend"))
+    return follow_usage_trend(Feed.replay(spark, source_dir, USAGE), output_workspace(spark))
 
 
 def stream_monthly_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's monthly contacts, sentiment, breaches and escalations, after streaming all events."""
-    feed = Feed.replay(spark, source_dir, EVENTS)
-    return follow_monthly_engagement(feed, scratch_workspace(spark, "monthly-engagement"))
+    return follow_monthly_engagement(Feed.replay(spark, source_dir, EVENTS), output_workspace(spark))

@@ -1,9 +1,10 @@
 """Reading a folder of arriving Parquet files as a stream, and running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,6 +28,20 @@ REPLAY_BATCHES = 3
 INPUT_BYTES_PER_STATE_PARTITION = 128 << 20
 
 
+def without_copies(stream: DataFrame, key: str | None = None) -> DataFrame:
+    """Each row once, however far apart its copies arrive. The state holds `key`, if one identifies a row.
+
+    Streaming deduplication has no map-side step, so a row that is sent very many times would flood one task. Each
+    Arrow batch therefore loses its own copies before the shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key] if key else stream.columns)
+
+
 @dataclass(frozen=True)
 class Feed:
     """A folder in which files of one table land. The number of state partitions is fixed by a stream's first start."""

@@ -13,7 +13,7 @@ from tests.support.results import frame
 
 
 def segments_of(spark, points: np.ndarray, schemes: list[np.ndarray], **options) -> Segments:
-    rows = [(s, int(labels[i]), i, point) for s, labels in enumerate(schemes) for i, point in enumerate(points.tolist())]
+    rows = [(s, int(labels[i]), i, p) for s, labels in enumerate(schemes) for i, p in enumerate(points.tolist())]
     members = small_table(spark, rows, "scheme int, segment int, id bigint, point array<double>")
     return Segments(members, points.shape[1], **options)
 
@@ -71,5 +71,6 @@ def test_quality_of_small_segments_is_exact(spark, page_numbers):
 def test_silhouettes_of_large_segments_are_close_despite_an_outlier(spark):
     points = awkward_points(6000, 5)
     labels = (points[:, 0] > 3).astype(int)
-    found, exact = frame(segments_of(spark, points, [labels]).silhouettes(), "segment"), brute_force.silhouettes(points, labels)
+    found = frame(segments_of(spark, points, [labels]).silhouettes(), "segment")
+    exact = brute_force.silhouettes(points, labels)
     assert found["silhouette"].tolist() == pytest.approx([exact[labels == label].mean() for label in (0, 1)], abs=0.01)

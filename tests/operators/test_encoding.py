@@ -14,7 +14,7 @@ def table(spark):
 
 @pytest.mark.parametrize(
     ("name", "expected"),
-    [("size_Large (>999)", "size_Large_999"), ("a_[b]<c>", "a_bc"), ("tier_ Jade ", "tier__Jade"), ("x_Über", "x__ber")],
+    [("x_Large (>999)", "x_Large_999"), ("a_[b]<c>", "a_bc"), ("tier_ Jade ", "tier__Jade"), ("x_Über", "x__ber")],
 )
 def test_safe_names(name, expected):
     assert safe_name(name) == expected

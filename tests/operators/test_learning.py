@@ -10,7 +10,7 @@ from pyspark.ml.regression import GBTRegressor
 from holdfast.errors import MissingColumnError
 from holdfast.functions.normal import normal_quantile
 from holdfast.operators.learning.boosting import BoostSettings, Ensemble, TrainingRows, draw_settings
-from holdfast.operators.learning.metrics import judge_classifier, normal_qq_points, regression_metrics, spearman
+from holdfast.operators.learning.metrics import rate_classifier, normal_qq_points, regression_metrics, spearman
 from holdfast.operators.learning.oversampling import ClassSizes, balance, synthesise
 from holdfast.operators.learning.shapley import Explainer
 from holdfast.sources.folders import Folder
@@ -48,7 +48,8 @@ def expected_log_odds(nodes: dict, weights: list[float], known: dict[int, float]
             return node.prediction
         left, right = nodes[tree, node.leftChild], nodes[tree, node.rightChild]
         if node.split.featureIndex in known:
-            return walk(tree, left if known[node.split.featureIndex] <= node.split.leftCategoriesOrThreshold[0] else right)
+            (threshold,) = node.split.leftCategoriesOrThreshold
+            return walk(tree, left if known[node.split.featureIndex] <= threshold else right)
         return (left.rawCount * walk(tree, left) + right.rawCount * walk(tree, right)) / node.rawCount
 
     return 2 * sum(weight * walk(tree, nodes[tree, 0]) for tree, weight in enumerate(weights))
@@ -117,8 +118,8 @@ def test_balancing_tiny_classes(spark, labels, expected):
 
 def test_tied_scores_count_half_and_one_half_predicts_staying(spark):
     scored = small_table(spark, [(1, 1, 0.5), (2, 0, 0.5), (3, 1, 0.9), (4, 0, 0.1)], SCORE_COLUMNS)
-    assert judge_classifier(scored) == (0.875, (1, 0, 1, 2))
-    roc_auc, confusion = judge_classifier(scored.where("label = 0"))
+    assert rate_classifier(scored) == (0.875, (1, 0, 1, 2))
+    roc_auc, confusion = rate_classifier(scored.where("label = 0"))
     assert (roc_auc, confusion.precision, confusion.recall, confusion.f1, confusion.accuracy) == (None, 0, 0, 0, 1)
 
 

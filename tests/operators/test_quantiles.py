@@ -37,7 +37,8 @@ def test_medians_skip_nulls_and_survive_infinities(spark):
 
 
 def test_a_tied_mode_is_the_smallest_by_code_point(spark):
-    table = small_table(spark, [(value, None) for value in ("a", "B", "a", "B", None, None, None)], "x string, y string")
+    rows = [(value, None) for value in ("a", "B", "a", "B", None, None, None)]
+    table = small_table(spark, rows, "x string, y string")
     assert modes(table, ["x", "y"]) == {"x": "B", "y": "Unknown"}
 
 

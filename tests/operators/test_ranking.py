@@ -63,13 +63,13 @@ def test_rows_per_key_are_picked_before_the_shuffle(table, capsys):
 
 
 def test_shuffled_positions_are_a_seeded_permutation_of_each_stratum(spark):
-    rows = spark.range(3000).selectExpr("id", "nullif(id % 3, 2) AS stratum")
-    first = frame(with_shuffled_positions(rows, "id", ["stratum"]), "id")
-    for _, stratum in first.groupby("stratum", dropna=False):
+    rows = spark.range(3000).selectExpr("id", "id % 3 AS stratum")
+    first = frame(with_shuffled_positions(rows, "id", "stratum"), "id")
+    for _, stratum in first.groupby("stratum"):
         assert sorted(stratum["position"]) == list(range(1000))
     assert len(first) == 3000 and abs(first["position"].corr(first["id"])) < 0.06
-    assert first.equals(frame(with_shuffled_positions(rows.repartition(5), "id", ["stratum"]), "id"))
-    assert not first.equals(frame(with_shuffled_positions(rows, "id", ["stratum"], seed=43), "id"))
+    assert first.equals(frame(with_shuffled_positions(rows.repartition(5), "id", "stratum"), "id"))
+    assert not first.equals(frame(with_shuffled_positions(rows, "id", "stratum", seed=43), "id"))
 
 
 def test_a_sample_has_the_exact_size_whatever_the_partitioning(table):

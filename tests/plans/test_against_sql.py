@@ -3,46 +3,119 @@
 import pyarrow as pa
 import pytest
 
-from holdfast.plans.briefings import audit as briefing_audit
-from holdfast.plans.briefings import publishing, stored_profiles
-from holdfast.plans.briefings import sql as briefings_sql
-from holdfast.plans.exploration import features as explored_features
-from holdfast.plans.exploration import sql as exploration_sql
-from holdfast.plans.exploration import tables
-from holdfast.plans.fusion import scores
-from holdfast.plans.fusion import sql as fusion_sql
-from holdfast.plans.modelling import balancing, yardsticks
-from holdfast.plans.modelling import sql as modelling_sql
-from holdfast.plans.preparation import accounts, activity, audit, categories, customer_table, features, modelling_table
-from holdfast.plans.preparation import sql as preparation_sql
-from holdfast.plans.segmentation import behaviour, descriptions
-from holdfast.plans.segmentation import sql as segmentation_sql
-from holdfast.plans.upkeep import corrections, drift, point_in_time, refresh
-from holdfast.plans.upkeep import sql as upkeep_sql
+from holdfast.plans.briefings import sql as briefings
+from holdfast.plans.briefings.audit import audit_briefing_figures, briefing_audit_summary, collect_profile_figures
+from holdfast.plans.briefings.publishing import publish_executive_briefings
+from holdfast.plans.briefings.stored_profiles import load_stored_profiles, validate_stored_profiles
+from holdfast.plans.exploration import sql as exploration
+from holdfast.plans.exploration.features import (
+    churn_box_statistics,
+    churn_class_balance,
+    correlation_matrix,
+    describe_key_columns,
+    feature_histograms,
+    quarterly_revenue_trend,
+    top_churn_correlations,
+)
+from holdfast.plans.exploration.tables import column_inventory, table_overview
+from holdfast.plans.fusion import sql as fusion
+from holdfast.plans.fusion.scores import (
+    engagement_levels,
+    fuse_account_scores,
+    portfolio_kpis,
+    priority_accounts,
+    risk_health_alignment,
+)
+from holdfast.plans.modelling import sql as modelling
+from holdfast.plans.modelling.balancing import build_training_sets
+from holdfast.plans.modelling.yardsticks import churn_score_metrics, forecast_error_metrics, roc_threshold_curve
+from holdfast.plans.preparation import sql as preparation
+from holdfast.plans.preparation.accounts import business_context, dedupe_customers
+from holdfast.plans.preparation.activity import (
+    engagement_aggregates,
+    quarterly_revenue_profile,
+    transaction_aggregates,
+    usage_aggregates,
+    usage_trend,
+)
+from holdfast.plans.preparation.audit import audit_extract_keys
+from holdfast.plans.preparation.categories import (
+    categorical_encoding_plan,
+    label_encode_columns,
+    one_hot_encode_columns,
+)
+from holdfast.plans.preparation.customer_table import clean_customer_table, imputation_values, join_customer_table
+from holdfast.plans.preparation.features import (
+    engagement_ratio_features,
+    revenue_ratio_features,
+    tenure_features,
+    usage_intensity_features,
+)
+from holdfast.plans.preparation.modelling_table import build_modelling_table
+from holdfast.plans.segmentation import sql as segmentation
+from holdfast.plans.segmentation.behaviour import behaviour_features, standardise_behaviour
+from holdfast.plans.segmentation.descriptions import name_segments, segment_profiles
+from holdfast.plans.upkeep import sql as upkeep
+from holdfast.plans.upkeep.corrections import merge_transaction_corrections, parse_transaction_csv
+from holdfast.plans.upkeep.drift import usage_drift_monitor
+from holdfast.plans.upkeep.point_in_time import point_in_time_features
+from holdfast.plans.upkeep.refresh import refresh_customer_aggregates
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.results import Results
 
-# Each module of SQL, and the modules in which its jobs are found: JOB_SQL states the outcome of job().
-AREAS = {
-    preparation_sql: (accounts, activity, audit, categories, customer_table, features, modelling_table),
-    modelling_sql: (balancing, yardsticks),
-    segmentation_sql: (behaviour, descriptions),
-    fusion_sql: (scores,),
-    briefings_sql: (briefing_audit, publishing, stored_profiles),
-    exploration_sql: (explored_features, tables),
-    upkeep_sql: (corrections, drift, point_in_time, refresh),
-}
-
-
-def job_named(name: str, modules):
-    return next(getattr(module, name) for module in modules if hasattr(module, name))
-
-
 STATEMENTS = {
-    job_named(name.removesuffix("_SQL").lower(), modules): sql
-    for area, modules in AREAS.items()
-    for name, sql in vars(area).items()
-    if name.endswith("_SQL") and (area is preparation_sql or name not in vars(preparation_sql))
+    audit_extract_keys: preparation.AUDIT_EXTRACT_KEYS_SQL,
+    dedupe_customers: preparation.DEDUPE_CUSTOMERS_SQL,
+    transaction_aggregates: preparation.TRANSACTION_AGGREGATES_SQL,
+    quarterly_revenue_profile: preparation.QUARTERLY_REVENUE_PROFILE_SQL,
+    usage_aggregates: preparation.USAGE_AGGREGATES_SQL,
+    usage_trend: preparation.USAGE_TREND_SQL,
+    engagement_aggregates: preparation.ENGAGEMENT_AGGREGATES_SQL,
+    join_customer_table: preparation.JOIN_CUSTOMER_TABLE_SQL,
+    clean_customer_table: preparation.CLEAN_CUSTOMER_TABLE_SQL,
+    business_context: preparation.BUSINESS_CONTEXT_SQL,
+    imputation_values: preparation.IMPUTATION_VALUES_SQL,
+    tenure_features: preparation.TENURE_FEATURES_SQL,
+    usage_intensity_features: preparation.USAGE_INTENSITY_FEATURES_SQL,
+    engagement_ratio_features: preparation.ENGAGEMENT_RATIO_FEATURES_SQL,
+    revenue_ratio_features: preparation.REVENUE_RATIO_FEATURES_SQL,
+    categorical_encoding_plan: preparation.CATEGORICAL_ENCODING_PLAN_SQL,
+    label_encode_columns: preparation.LABEL_ENCODE_COLUMNS_SQL,
+    one_hot_encode_columns: preparation.ONE_HOT_ENCODE_COLUMNS_SQL,
+    build_modelling_table: preparation.BUILD_MODELLING_TABLE_SQL,
+    churn_score_metrics: modelling.CHURN_SCORE_METRICS_SQL,
+    roc_threshold_curve: modelling.ROC_THRESHOLD_CURVE_SQL,
+    forecast_error_metrics: modelling.FORECAST_ERROR_METRICS_SQL,
+    build_training_sets: modelling.BUILD_TRAINING_SETS_SQL,
+    behaviour_features: segmentation.BEHAVIOUR_FEATURES_SQL,
+    standardise_behaviour: segmentation.STANDARDISE_BEHAVIOUR_SQL,
+    segment_profiles: segmentation.SEGMENT_PROFILES_SQL,
+    name_segments: segmentation.NAME_SEGMENTS_SQL,
+    fuse_account_scores: fusion.FUSE_ACCOUNT_SCORES_SQL,
+    engagement_levels: fusion.ENGAGEMENT_LEVELS_SQL,
+    priority_accounts: fusion.PRIORITY_ACCOUNTS_SQL,
+    portfolio_kpis: fusion.PORTFOLIO_KPIS_SQL,
+    risk_health_alignment: fusion.RISK_HEALTH_ALIGNMENT_SQL,
+    load_stored_profiles: briefings.LOAD_STORED_PROFILES_SQL,
+    validate_stored_profiles: briefings.VALIDATE_STORED_PROFILES_SQL,
+    collect_profile_figures: briefings.COLLECT_PROFILE_FIGURES_SQL,
+    audit_briefing_figures: briefings.AUDIT_BRIEFING_FIGURES_SQL,
+    briefing_audit_summary: briefings.BRIEFING_AUDIT_SUMMARY_SQL,
+    publish_executive_briefings: briefings.PUBLISH_EXECUTIVE_BRIEFINGS_SQL,
+    column_inventory: exploration.COLUMN_INVENTORY_SQL,
+    table_overview: exploration.TABLE_OVERVIEW_SQL,
+    describe_key_columns: exploration.DESCRIBE_KEY_COLUMNS_SQL,
+    churn_class_balance: exploration.CHURN_CLASS_BALANCE_SQL,
+    feature_histograms: exploration.FEATURE_HISTOGRAMS_SQL,
+    churn_box_statistics: exploration.CHURN_BOX_STATISTICS_SQL,
+    correlation_matrix: exploration.CORRELATION_MATRIX_SQL,
+    top_churn_correlations: exploration.TOP_CHURN_CORRELATIONS_SQL,
+    quarterly_revenue_trend: exploration.QUARTERLY_REVENUE_TREND_SQL,
+    parse_transaction_csv: upkeep.PARSE_TRANSACTION_CSV_SQL,
+    merge_transaction_corrections: upkeep.MERGE_TRANSACTION_CORRECTIONS_SQL,
+    refresh_customer_aggregates: upkeep.REFRESH_CUSTOMER_AGGREGATES_SQL,
+    usage_drift_monitor: upkeep.USAGE_DRIFT_MONITOR_SQL,
+    point_in_time_features: upkeep.POINT_IN_TIME_FEATURES_SQL,
 }
 
 

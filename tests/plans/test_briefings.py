@@ -9,7 +9,7 @@ import pytest
 
 from holdfast.plans.briefings.audit import with_audit
 from holdfast.plans.briefings.prompts import briefing_prompts
-from holdfast.plans.briefings.publishing import publish, render_briefing_sections, with_sections
+from holdfast.plans.briefings.publishing import render_briefing_sections, with_sections, write_briefings
 from holdfast.plans.briefings.stored_profiles import load_stored_profiles, with_profile
 from holdfast.sources.folders import Folder
 from holdfast.sources.tables import read_table, small_table
@@ -18,7 +18,8 @@ from tests.support.results import Results, frame
 
 def briefings(spark, pairs):
     rows = [(index, 7, json.dumps(profile), text) for index, (profile, text) in enumerate(pairs)]
-    return with_profile(small_table(spark, rows, "briefing_id int, customer_id int, profile_json string, briefing_text string"))
+    columns = "briefing_id int, customer_id int, profile_json string, briefing_text string"
+    return with_profile(small_table(spark, rows, columns))
 
 
 @pytest.mark.parametrize(
@@ -36,14 +37,17 @@ def briefings(spark, pairs):
 def test_amounts_are_traced_to_restated_figures(spark, text, quoted, untraced):
     profile = {"deep": [{"credit": -1200}], "flag": True, "label": "55555"}
     row = with_audit(briefings(spark, [(profile, text)])).drop("profile").first()
-    assert (row.currency_figures_quoted, row.figures_requiring_review, row.fully_traceable) == (quoted, untraced, not untraced)
+    assert (row.currency_figures_quoted, row.figures_requiring_review) == (quoted, untraced)
+    assert row.fully_traceable == (not untraced)
 
 
 def test_cells_round_the_exact_value_with_halves_to_even(spark):
     probabilities = [step / 10000 for step in (*range(0, 10001, 5), 1, 4, 6, 9)]
     amounts = [sign * (whole + part) for sign, whole, part in product((1, -1), (0, 1, 2, 999, 14555), (0.3, 0.5, 0.51))]
     cases = [(p, amounts[index % len(amounts)]) for index, p in enumerate(probabilities)]
-    profiles = [{"churn_prediction": {"probability": p}, "revenue_forecast": {"revenue_at_risk_usd": r}} for p, r in cases]
+    profiles = [
+        {"churn_prediction": {"probability": p}, "revenue_forecast": {"revenue_at_risk_usd": r}} for p, r in cases
+    ]
     found = frame(with_sections(briefings(spark, [(profile, "Text") for profile in profiles])).drop("profile"))
     assert found["churn_cell"].tolist() == [f"{p:.1%} (None risk)" for p, _ in cases]
     assert found["at_risk_cell"].tolist() == [f"${r:,.0f}" for _, r in cases]
@@ -52,7 +56,8 @@ def test_cells_round_the_exact_value_with_halves_to_even(spark):
 
 @pytest.mark.parametrize("source", ["sample_dir", "odd_dir"])
 def test_prompts_and_sections_carry_whole_texts(request, spark, source):
-    results = Results(spark, request.getfixturevalue(source), (load_stored_profiles, briefing_prompts, render_briefing_sections))
+    jobs = (load_stored_profiles, briefing_prompts, render_briefing_sections)
+    results = Results(spark, request.getfixturevalue(source), jobs)
     stored = results[load_stored_profiles].merge(pd.read_parquet(f"{results.source_dir}/briefings.parquet"))
     prompts = results[briefing_prompts]
     assert prompts["profile_block"].tolist() == [f"```json\n{profile}\n```" for profile in stored["profile_json"]]
@@ -68,7 +73,7 @@ def test_prompts_and_sections_carry_whole_texts(request, spark, source):
 
 def test_publishing_writes_the_report_the_prompts_and_the_audit(spark, sample_dir, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    chosen = frame(publish(read_table(spark, sample_dir, "briefings"), folder))
+    chosen = frame(write_briefings(read_table(spark, sample_dir, "briefings"), folder))
     report, audit = folder.read_text("executive_briefings.md"), folder.read_document("audit")
     assert list(map(int, re.findall(r"^## Customer (\d+)", report, re.MULTILINE))) == chosen["customer_id"].tolist()
     assert f"${chosen['revenue_at_risk_usd'].sum():,.0f}" in report

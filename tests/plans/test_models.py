@@ -9,16 +9,29 @@ import pandas as pd
 import pytest
 
 from holdfast.errors import MissingColumnError
+from holdfast.plans.briefings.prompts import priority_account_prompts
 from holdfast.plans.exploration.figures import export_figure_data
 from holdfast.plans.exploration.report import exploration_report
 from holdfast.plans.fusion.profile_schema import OBJECT_BLOCKS, PROFILE_BLOCKS
-from holdfast.plans.fusion.profiles import FUSED, fuse_customer_profiles
+from holdfast.plans.fusion.profiles import FUSED, fuse_customer_profiles, fusion_quality, fusion_summary
 from holdfast.plans.fusion.report import build_portfolio_report
 from holdfast.plans.fusion.scores import engagement_levels
 from holdfast.plans.fusion.scoring import SavedModels, answer_score_requests, score_all_accounts
-from holdfast.plans.modelling.churn import CHURN_MODEL, CHURN_SETTINGS, churn_cross_validation, leakage_ablation, train_churn_classifier
+from holdfast.plans.modelling.churn import (
+    CHURN_MODEL,
+    CHURN_SETTINGS,
+    churn_cross_validation,
+    leakage_ablation,
+    train_churn_classifier,
+)
 from holdfast.plans.modelling.contract import ROW_COUNT_FEATURES, feature_contract
-from holdfast.plans.modelling.explanations import churn_driver_importance, explain_churn_scores, revenue_feature_importance
+from holdfast.plans.modelling.explanations import (
+    churn_class_report,
+    churn_driver_importance,
+    churn_operating_points,
+    explain_churn_scores,
+    revenue_feature_importance,
+)
 from holdfast.plans.modelling.revenue import REVENUE_MODEL, train_revenue_regressor
 from holdfast.plans.modelling.search import churn_parameter_search, read_best_settings, revenue_parameter_search
 from holdfast.plans.modelling.splits import stratified_holdout_split
@@ -38,6 +51,11 @@ JOBS = (
     explain_churn_scores,
     churn_driver_importance,
     revenue_feature_importance,
+    churn_class_report,
+    churn_operating_points,
+    fusion_summary,
+    fusion_quality,
+    priority_account_prompts,
     feature_contract,
     business_context,
     engagement_levels,
@@ -191,8 +209,35 @@ def test_written_profiles_keep_null_fields_and_are_assessed(spark, sample_dir, p
     assert quality["risk_health_spearman"] == pytest.approx(pairs.rank().corr().iat[0, 1])
 
 
+def test_the_summary_and_the_quality_check_agree_with_the_profiles(results, profiles, scores):
+    shared = ["customer_id", "risk_level", "cluster_label", "engagement_level", "risk_score", "priority_score"]
+    assert results[fusion_summary][shared].equals(profiles[shared])
+    assert results[fusion_summary]["revenue_at_risk_usd"].equals(scores["exposure"])
+    quality, high = results[fusion_quality].iloc[0], scores["level"] == "High"
+    assert (quality["high_risk_accounts"], quality["completeness"]) == (high.sum(), 1)
+    assert quality["high_risk_share_of_revenue_at_risk"] == pytest.approx(np.average(high, weights=scores["exposure"]))
+
+
+def test_prompts_carry_the_most_exposed_profiles(results, profiles):
+    prompts = results[priority_account_prompts]
+    carried = [json.loads(block.removeprefix("```json").removesuffix("```")) for block in prompts["profile_block"]]
+    expected = profiles.nlargest(5, "revenue_at_risk_usd")["customer_id"].tolist()
+    assert prompts["customer_id"].tolist() == [profile["customer_id"] for profile in carried] == expected
+
+
+def test_class_report_and_operating_points_describe_the_holdout(results, scores):
+    held = scores[results[stratified_holdout_split]["split"] == "test"]
+    for row in results[churn_class_report].itertuples():
+        actual, predicted = held["churn"] == row.churn, (held["churn_probability"] > 0.5) == row.churn
+        assert row[2:5] == (actual.sum(), actual[predicted].mean(), predicted[actual].mean())
+    for row in results[churn_operating_points].itertuples():
+        flagged = held["churn"][held["churn_probability"] >= row.threshold]
+        assert (row.true_positives, row.precision_score) == (flagged.sum(), flagged.mean())
+
+
 def test_the_portfolio_report_adds_up(results, scores, table):
-    report, accounts = results[build_portfolio_report].set_index("segment"), scores.assign(mau=frame(table)["usage_mean_mau"])
+    report = results[build_portfolio_report].set_index("segment")
+    accounts = scores.assign(mau=frame(table)["usage_mean_mau"])
     segments = {"all": accounts, **{str(cluster): rows for cluster, rows in accounts.groupby("cluster_id")}}
     assert set(report.index) == set(segments)
     for name, rows in segments.items():
@@ -215,7 +260,8 @@ def test_figures_show_the_holdouts_of_training(results, trained):
     assert figures["confusion"]["y"].sum() == churn["holdout_rows"] == len(figures["drivers"]) / 15
     assert figures["residuals"]["y"].abs().mean() == pytest.approx(revenue["mae"])
     assert (len(figures["residual_histogram"]), figures["residual_histogram"]["y"].sum()) == (50, revenue["accounts"])
-    assert figures["segments"]["series"].value_counts().to_dict() == figures["segment_churn"].set_index("series")["x"].to_dict()
+    sizes = figures["segment_churn"].set_index("series")["x"]
+    assert figures["segments"]["series"].value_counts().to_dict() == sizes.to_dict()
     assert len(figures["sweep"]) == 18
 
 
@@ -227,17 +273,17 @@ def test_the_exploration_writes_every_section(results):
 
 def test_training_and_validation_on_a_dirty_extract(spark, odd_dir):
     settings = replace(CHURN_SETTINGS, max_trees=2)
-    scored = frame(train_churn_classifier(spark, odd_dir, settings))
+    scored = frame(train_churn_classifier(spark, odd_dir, settings=settings))
     assert scored["predicted_churn"].tolist() == (scored["churn_probability"] > 0.5).tolist()
     retained, churned = np.bincount(scored.query("split == 'train'")["churn"])
 
-    folds = frame(churn_cross_validation(spark, odd_dir, settings))
+    folds = frame(churn_cross_validation(spark, odd_dir, settings=settings))
     assert (folds["validation_retained"].sum(), folds["validation_churned"].sum()) == (retained, churned)
     assert np.ptp(folds["validation_retained"]) <= 1 and np.ptp(folds["validation_churned"]) <= 1
     assert folds["balanced_rows"].equals(2 * (retained - folds["validation_retained"]))
     assert folds["roc_auc_std"][0] == pytest.approx(folds["roc_auc"].std(ddof=0))
 
-    honest, leaky = frame(leakage_ablation(spark, odd_dir, settings)).itertuples()
+    honest, leaky = frame(leakage_ablation(spark, odd_dir, settings=settings)).itertuples()
     assert honest.cv_roc_auc_mean == pytest.approx(folds["roc_auc"].mean())
     assert (honest.roc_auc_gain, leaky.roc_auc_gain) == (0, leaky.roc_auc - honest.roc_auc)
     assert honest.holdout_rows == leaky.holdout_rows == len(scored) - retained - churned
@@ -246,7 +292,9 @@ def test_training_and_validation_on_a_dirty_extract(spark, odd_dir):
     assert forecasts["residual_usd"].equals(forecasts["actual_usd"] - forecasts["predicted_usd"])
 
 
-@pytest.mark.parametrize(("search", "output"), [(churn_parameter_search, "churn_search"), (revenue_parameter_search, "revenue_search")])
+@pytest.mark.parametrize(
+    ("search", "output"), [(churn_parameter_search, "churn_search"), (revenue_parameter_search, "revenue_search")]
+)
 def test_a_search_writes_its_best_candidate(spark, odd_dir, search, output):
     candidates = frame(search(spark, odd_dir, count=2))
     assert candidates["mean_score"].to_numpy() == pytest.approx(np.stack(candidates["fold_scores"]).sum(axis=1) / 3)

@@ -2,7 +2,7 @@ import pytest
 
 from holdfast.errors import GrainError
 from holdfast.plans.preparation.accounts import accounts_of, pinned_per_account
-from holdfast.plans.preparation.modelling_table import Recipe, application_workspace, prepare
+from holdfast.plans.preparation.modelling_table import Recipe, prepare, workspace_for
 from holdfast.sources.schemas import CUSTOMERS, GEOGRAPHY
 from holdfast.sources.tables import Source
 from tests.support.compare import assert_same_rows
@@ -20,7 +20,7 @@ def test_a_saved_recipe_prepares_other_accounts_the_same_way(spark, odd_dir, wor
     smaller = Source(spark, write_tables(tmp_path / "smaller", tables))
     part = prepare(smaller, workspace, Recipe.load(whole)).read_table("modelling_table")
     assert_same_rows(part.toArrow(), whole.read_table("modelling_table").where("customer_id <= 10").toArrow())
-    assert application_workspace(smaller).root != application_workspace(Source(spark, odd_dir)).root
+    assert workspace_for(smaller).root != workspace_for(Source(spark, odd_dir)).root
 
 
 def test_a_join_that_multiplies_accounts_is_refused(spark, odd_dir):

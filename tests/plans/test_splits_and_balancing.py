@@ -107,4 +107,5 @@ def test_qq_points(results, accounts):
     levels = [1 - 0.5 ** (1 / n), *((i - 0.3175) / (n + 0.365) for i in range(2, n)), 0.5 ** (1 / n)]
     quantiles = [NormalDist().inv_cdf(level) for level in levels]
     assert found["normal_quantile"].tolist() == pytest.approx(quantiles)
-    assert found["line_usd"].to_numpy() == pytest.approx(np.polyval(np.polyfit(quantiles, found["residual_usd"], 1), quantiles))
+    line = np.polyfit(quantiles, found["residual_usd"], 1)
+    assert found["line_usd"].to_numpy() == pytest.approx(np.polyval(line, quantiles))

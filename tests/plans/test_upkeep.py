@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -7,7 +7,7 @@ from holdfast.plans.upkeep.drift import stability_indices
 from holdfast.plans.upkeep.point_in_time import point_in_time_features
 from holdfast.plans.upkeep.refresh import CustomerSummary
 from holdfast.plans.upkeep.sql import MERGE_TRANSACTION_CORRECTIONS_SQL, REFRESH_CUSTOMER_AGGREGATES_SQL
-from holdfast.sources.schemas import POSTING_LINES, TRANSACTIONS
+from holdfast.sources.schemas import ACTIVITY_TABLES, POSTING_LINES, TRANSACTIONS
 from holdfast.sources.tables import Source
 from tests.support.compare import assert_same_rows, run_sql
 
@@ -22,20 +22,11 @@ def test_files_may_be_merged_in_any_order_and_twice(spark, odd_dir, workspace):
     assert {(row.file_name, row.reason) for row in quarantined} == {("file1", "bad_shape"), ("file1", "bad_value")}
 
 
-def test_a_stopped_refresh_resumes_and_a_repeated_one_changes_nothing(spark, odd_dir, workspace, monkeypatch):
-    source, stopping = Source(spark, odd_dir), CustomerSummary(workspace)
-    upsert = stopping.table.upsert
-
-    def stop_in_december(load, rows):
-        if load == "2025-12":
-            raise InterruptedError
-        upsert(load, rows)
-
-    monkeypatch.setattr(stopping.table, "upsert", stop_in_december)
-    with pytest.raises(InterruptedError):
-        stopping.refresh(source)
-    summary = CustomerSummary(workspace)
-    assert summary.table.applied_loads() == ["before 2025-11-01", "2025-11"]
+def test_a_refresh_resumes_in_mid_month_and_a_repeated_one_changes_nothing(spark, odd_dir, workspace):
+    source, summary = Source(spark, odd_dir), CustomerSummary(workspace)
+    facts = {name: source.table(name) for name in ACTIVITY_TABLES}
+    for day in (15, 15, 3):
+        summary.apply(facts, through=datetime(2025, 12, day, tzinfo=UTC))
 
     summary.refresh(source)
     finished = workspace.latest("customer_summary")

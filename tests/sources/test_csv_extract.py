@@ -6,11 +6,11 @@ from holdfast.errors import MissingColumnError, MissingInputError
 from holdfast.plans.exploration.tables import column_inventory
 from holdfast.sources.csv_extract import ingest_extract, read_csv_table
 from holdfast.sources.folders import Folder
-from holdfast.sources.schemas import EXTRACT_TABLES, INDUSTRY
+from holdfast.sources.schemas import EXTRACT_TABLES, INDUSTRY, USAGE, USAGE_MEASURES
 from holdfast.sources.tables import Source
 from tests.support.compare import assert_same_rows
 
-HEADER = "Weight,Comment,Source_Row,Industry_ID,Industry,Domain,Business_Model,Regulatory_Complexity,Sector,Relative_Churn_Risk"
+HEADER = "Weight,Comment,Industry_ID,Industry,Domain,Business_Model,Regulatory_Complexity,Sector,Relative_Churn_Risk"
 
 
 def contents(folder: Path) -> dict:
@@ -31,25 +31,35 @@ def test_every_value_survives_the_trip_through_csv(spark, odd_dir, tmp_path):
     loaded = ingest_extract(spark, str(extract), str(tmp_path / "loaded"))
 
     assert contents(extract) == before
-    inventory = {(row.table_name, row.column_name): row for row in column_inventory(spark, str(tmp_path / "loaded")).collect()}
+    inventory = {row[:2]: row[2:] for row in column_inventory(spark, str(tmp_path / "loaded")).collect()}
     for name in EXTRACT_TABLES:
         expected = original.table(name).replace("", None).toArrow()
         assert_same_rows(loaded.table(name).toArrow(), expected)
         for column in expected.column_names:
             values = expected[column].drop_null().to_pylist()
             characters = sum(map(len, values)) if expected[column].type == "string" else None
-            assert inventory[name, column][2:] == (len(expected), expected[column].null_count, len(set(values)), characters)
+            assert inventory[name, column] == (len(expected), expected[column].null_count, len(set(values)), characters)
 
 
 def test_columns_are_found_by_name_in_a_spreadsheet_export(spark, tmp_path):
-    table = industry_file(spark, tmp_path, f'﻿{HEADER}\r\n3,ignored,1,51," Mills, Ltd ","two\r\nlines",,,,Low\r\n')
+    table = industry_file(spark, tmp_path, f'\ufeff{HEADER}\r\n3,ignored,51," Mills, Ltd ","two\r\nlines",,,,Low\r\n')
     assert table.collect() == [(1, 51, " Mills, Ltd ", "two\r\nlines", None, None, None, "Low", 3)]
 
 
+def test_rows_of_a_plain_export_are_numbered_in_file_order(spark, tmp_path):
+    header = ",".join(["customer_id", "workspace_no", "snapshot_month", *USAGE_MEASURES])
+    (tmp_path / f"{USAGE}.csv").mkdir()
+    for name, customers in {"a": [9, 3], "b": [5, 9, 1, 7]}.items():
+        lines = [header, *(f"{customer},1,2025-01{',' * len(USAGE_MEASURES)}" for customer in customers)]
+        (tmp_path / f"{USAGE}.csv" / name).write_text("\n".join(lines))
+    usage = read_csv_table(Folder(spark, str(tmp_path)), USAGE).where("loaded_at IS NOT NULL")
+    assert sorted(usage.select("usage_id", "customer_id").collect()) == [(1, 9), (2, 3), (3, 5), (4, 1), (5, 7)]
+
+
 def test_faults_in_the_extract_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="fact_customers"):
         ingest_extract(spark, str(tmp_path), str(tmp_path / "loaded"))
     with pytest.raises(MissingColumnError, match="sector"):
         industry_file(spark, tmp_path, HEADER.replace("Sector", "Other"))
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        industry_file(spark, tmp_path, f"{HEADER}\nheavy,,1,51,,,,,,\n").collect()
+        industry_file(spark, tmp_path, f"{HEADER}\nheavy,,51,,,,,,\n").collect()

@@ -21,7 +21,8 @@ def test_a_new_version_replaces_the_old_only_once_it_is_finished(workspace):
     with workspace.publish("notes", made_from=["a", "b"]) as folder:
         folder.write_document("content", "third")
     assert workspace.latest("notes").read_document("content") == "third"
-    assert workspace.inputs_of(folder) == ["a", "b"]
+    assert workspace.up_to_date("notes", ["a", "b", "c"]) == folder
+    assert workspace.up_to_date("notes", ["a", "c"]) is None
 
 
 @pytest.mark.parametrize("max_parts", [2, 16], ids=["compacting", "stacking"])

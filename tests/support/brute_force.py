@@ -7,7 +7,9 @@ from holdfast.sources.tables import small_table
 
 def points_table(spark, points: np.ndarray):
     """Points with their row number as id, spread over several partitions."""
-    return small_table(spark, list(enumerate(points.tolist())), "id bigint, point array<double>").repartition(3)
+    table = small_table(spark, list(enumerate(points.tolist())), "id bigint, point array<double>")
+    # Filled features have a type without null elements, which Arrow tells apart from the plain one.
+    return table.selectExpr("id", "transform(point, x -> coalesce(x, 0)) AS point").repartition(3)
 
 
 def awkward_points(count: int, width: int, seed: int = 0) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""A small extract with every kind of dirt. All of it, the corrupted lines and profiles too, is made up for the tests."""
+"""A small extract with every kind of dirt. All of it, corrupted lines and profiles too, is made up for the tests."""
 
 import json
 import random
@@ -15,7 +15,7 @@ from holdfast.sources.schemas import DATE, DOUBLE, SCHEMAS, STRING, TIMESTAMP
 CUSTOMER_IDS = range(1, 121)
 HOT_CUSTOMER = 7
 
-DATES = ["2024-02-29", "2023-02-29", " 2024-01-01", "2024-1-1", "2024-01-01\n", "0000-01-01", "2025-06-30", "2021-03-15"]
+DATES = ["2024-02-29", "2023-02-29", " 2024-01-01", "2024-1-1", "2024-01-01\n", "0000-01-01", "2021-03-15"]
 FLAGS = ["Yes", "No", "No", "yes", "Yes "]
 TEXTS = {
     "contract_start_date": DATES,
@@ -26,26 +26,26 @@ TEXTS = {
     "onboarding_completed": [None],
     "executive_sponsor": ["Yes", "No"],
     "fiscal_quarter": ["Q1-2024", "Q4-2023", "Q3-2025", "Q2-2025", "2023-Q3", "Q5-2024", "q1-2024", "Q1-2024\n"],
-    "snapshot_month": ["2024-01", "2024-07", "2024-12", "2025-01", "2025-03", "2025-09", "2025-13", "2025-1", "2023-12"],
+    "snapshot_month": ["2024-01", "2024-07", "2024-12", "2025-01", "2025-09", "2025-13", "2025-1", "2023-12"],
     "transaction_type": ["Renewal", "renewal", "Credit, goodwill"],
     "payment_status": ["Paid", "Paid", "Paid ", "Declined"],
     "sentiment": ["Positive", "Negative", "negative", "Mixed"],
     "resolution_status": ["Open", "OPEN", "Settled"],
-    "notes": ['a "quoted", word', "two\nlines", "cr\r\nlf", "lone\rreturn", "ends in \\", " padded ", "", "é😀" * 9000],
+    "notes": ['a "quote", b', "two\nlines", "cr\r\nlf", "lone\rreturn", "ends in \\", " padded ", "", "é😀" * 9000],
     **dict.fromkeys(["auto_renewal", "sla_breached", "escalated_to_manager", "follow_up_required"], FLAGS),
 }
 NEVER_NULL = {"loaded_at", "event_at", "requested_at", "received_at", "written_at", "model_name"}
 
 GOOD_LINE = "{id},7,2025-01-31,Q1-2025,Renewal,10.50,-3,0,,12,Yes,{status}"
 LINES = [
-    "﻿transaction_id,customer_id",
+    "\ufefftransaction_id,customer_id",
     '"transaction_id","customer_id","c","d","e","f","g","h","i","j","k","l"',
     "",
     "\r",
     " ",
     GOOD_LINE.format(id=3, status="Paid\r"),
     GOOD_LINE.format(id=3, status="Declined"),
-    GOOD_LINE.format(id="﻿5", status='"In ""Dispute"", again"'),
+    GOOD_LINE.format(id="\ufeff5", status='"In ""Dispute"", again"'),
     GOOD_LINE.format(id=900001, status='""'),
     GOOD_LINE.format(id='"900001"', status=" Paid "),
     GOOD_LINE.format(id=900002, status='"' + "long, " * 5000 + '"'),

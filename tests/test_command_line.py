@@ -48,4 +48,4 @@ def test_commands_that_need_no_models(spark, odd_dir, workspace, tmp_path):
     main(["refresh", "--source", odd_dir, "--first-month", "2026-01-01", *output], spark)
     main(["correct", "--source", odd_dir, *output], spark)
     main(["brief", "--source", odd_dir, *output], spark)
-    assert all(map(workspace.find, ["quarterly_revenue", "customer_summary", "transactions", "briefings"]))
+    assert all(map(workspace.find, ["quarterly_revenue", "customer_summary", "transactions", "executive_briefings"]))

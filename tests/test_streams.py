@@ -10,7 +10,11 @@ from tests.support.compare import assert_same_rows, run_sql
 from tests.support.odd_extract import odd_tables, write_rows
 
 STREAMS = {
-    TRANSACTIONS: (activity.stream_quarterly_revenue, activity.follow_quarterly_revenue, sql.STREAM_QUARTERLY_REVENUE_SQL),
+    TRANSACTIONS: (
+        activity.stream_quarterly_revenue,
+        activity.follow_quarterly_revenue,
+        sql.STREAM_QUARTERLY_REVENUE_SQL,
+    ),
     USAGE: (activity.stream_usage_trend, activity.follow_usage_trend, sql.STREAM_USAGE_TREND_SQL),
     EVENTS: (activity.stream_monthly_engagement, activity.follow_monthly_engagement, sql.STREAM_MONTHLY_ENGAGEMENT_SQL),
 }
@@ -25,7 +29,9 @@ def test_a_replayed_table_gives_the_batch_result(spark, sample_dir, table):
 
 
 @pytest.mark.parametrize("table", STREAMS)
-def test_a_stop_between_upsert_and_commit_neither_loses_nor_repeats_rows(spark, odd_dir, workspace, tmp_path, monkeypatch, table):
+def test_a_stop_between_upsert_and_commit_neither_loses_nor_repeats_rows(
+    spark, odd_dir, workspace, tmp_path, monkeypatch, table
+):
     _, follow, statement = STREAMS[table]
     rows, upsert = odd_tables()[table], KeyedTable.upsert
     feed = Feed(Folder(spark, str(tmp_path / "landing")), table, files_per_batch=1, state_partitions=2)
