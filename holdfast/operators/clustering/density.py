@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import array, number
-from holdfast.operators.components import connected_components
+from holdfast.operators.components import with_components
 from holdfast.operators.joins import lookup_side
 from holdfast.operators.matrices import to_matrix
-from holdfast.operators.ranking import with_row_numbers
+from holdfast.operators.ranking import with_positions
 from holdfast.operators.spatial.blocks import near_pairs
 from holdfast.operators.spatial.neighbours import nearest_neighbours
 from holdfast.operators.spatial.tiles import Admission, TiledPoints, Tiling
 from holdfast.sources.scratch import pinned
 
 NOISE = -1
+IS_CORE = "(core_from <= reach) IS TRUE"
 BRIDGES = pa.schema({"graph": pa.int32(), "a": pa.int64(), "b": pa.int64()})
 
 
@@ -36,48 +37,37 @@ def density_clusters(space: TiledPoints, radii: Sequence[float], min_points: int
     if min_points < 2:
         raise ValueError("min_points must be at least 2")
     each_radius = f"posexplode({array(map(number, radii))}) AS (graph, reach)"
-    links = _links_to_cores(space, max(radii), min_points).selectExpr("*", each_radius)
-    links = links.where("distance <= reach AND neighbour_core_from <= reach")
-
-    core_links = links.where("core_from <= reach").selectExpr("graph", "id AS a", "neighbour_id AS b")
-    fragments = connected_components(core_links).selectExpr("graph", "node AS id", "component AS fragment")
-    points = space.table.selectExpr("*", each_radius)
-    cores = _number_clusters(space, pinned(points.join(fragments, ["graph", "id"])), len(radii))
-
-    reached = links.join(cores.withColumnRenamed("id", "neighbour_id"), ["graph", "neighbour_id"])
-    members = reached.groupBy("graph", "id").agg(
-        F.expr("IF(any(core_from <= reach), 'core', 'border') AS point_kind"), F.min("cluster_id").alias("cluster_id")
-    )
-    return points.join(members, ["graph", "id"], "left").selectExpr(
+    links = pinned(nearest_neighbours(space, min_points - 1, max(radii)))
+    # A point is a core from the radius on that reaches the last of these neighbours.
+    onsets = links.where(f"neighbour_rank = {min_points - 1}").selectExpr("id", "distance AS core_from")
+    neighbour_onsets = onsets.toDF("neighbour_id", "neighbour_core_from")
+    links = pinned(links.join(neighbour_onsets, "neighbour_id").join(onsets, "id", "left"))
+    links = links.selectExpr("*", each_radius).where("distance <= reach AND neighbour_core_from <= reach")
+    points = space.table.join(onsets, "id", "left").selectExpr("*", each_radius)
+
+    core_links = links.where(IS_CORE).selectExpr("graph", "id AS a", "neighbour_id AS b")
+    cores = pinned(with_components(points.where(IS_CORE), "id", core_links).withColumnRenamed("component", "fragment"))
+    cores = cores.join(lookup_side(_clusters_of_fragments(space, cores, len(radii))), ["graph", "fragment"])
+
+    core_clusters = cores.selectExpr("graph", "id AS neighbour_id", "cluster_id")
+    reached = links.where(f"NOT {IS_CORE}").join(core_clusters, ["graph", "neighbour_id"])
+    borders = reached.groupBy("graph", "id").agg(F.min("cluster_id").alias("cluster_id"))
+    others = points.where(f"NOT {IS_CORE}").join(borders, ["graph", "id"], "left")
+    return others.unionByName(cores.drop("fragment")).selectExpr(
         "graph AS radius_index",
         "id",
         "point",
-        "coalesce(point_kind, 'noise') AS point_kind",
+        f"CASE WHEN {IS_CORE} THEN 'core' WHEN cluster_id IS NULL THEN 'noise' ELSE 'border' END AS point_kind",
         f"coalesce(cluster_id, {NOISE}) AS cluster_id",
     )
 
 
-def _links_to_cores(space: TiledPoints, radius: float, min_points: int) -> DataFrame:
-    """Links to nearest neighbours, and from cores to themselves, with the radius from which each end is a core."""
-    links = pinned(nearest_neighbours(space, min_points - 1, radius))
-    cores = links.where(f"neighbour_rank = {min_points - 1}").selectExpr("id", "distance AS core_from")
-    links = links.drop("neighbour_rank").union(cores.selectExpr("id", "id", "0D"))
-    neighbours = cores.selectExpr("id AS neighbour_id", "core_from AS neighbour_core_from")
-    return pinned(links.join(neighbours, "neighbour_id").join(cores, "id", "left"))
-
-
-def _number_clusters(space: TiledPoints, cores: DataFrame, graphs: int) -> DataFrame:
-    merged = connected_components(pinned(_bridges(space, cores, graphs))).withColumnRenamed("node", "fragment")
+def _clusters_of_fragments(space: TiledPoints, cores: DataFrame, graphs: int) -> DataFrame:
     fragments = cores.groupBy("graph", "fragment").agg(F.min("id").alias("first_id"))
-    fragments = fragments.join(merged, ["graph", "fragment"], "left")
-    fragments = pinned(fragments.withColumn("component", F.coalesce("component", "fragment")))
-
+    fragments = pinned(with_components(fragments, "fragment", _bridges(space, cores, graphs)))
     clusters = fragments.groupBy("graph", "component").agg(F.min("first_id").alias("first_id"))
-    clusters = with_row_numbers(clusters, ["graph", "first_id"], "number")
-    clusters = clusters.join(clusters.groupBy("graph").agg(F.min("number").alias("first_number")), "graph")
-    clusters = clusters.selectExpr("graph", "component", "number - first_number AS cluster_id")
-    numbered = lookup_side(fragments.join(clusters, ["graph", "component"]).select("graph", "fragment", "cluster_id"))
-    return cores.join(numbered, ["graph", "fragment"]).select("graph", "id", "cluster_id")
+    numbered = with_positions(clusters, "graph", "first_id", "cluster_id")
+    return fragments.join(numbered, ["graph", "component"]).select("graph", "fragment", "cluster_id")
 
 
 def _bridges(space: TiledPoints, cores: DataFrame, graphs: int) -> DataFrame:

@@ -12,15 +12,17 @@ from holdfast.sources.scratch import pinned
 SMALL_GRAPH_EDGES = 1_000_000
 
 
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """From rows of an int `graph` and bigint nodes `a` and `b`, one row per `graph` and `node` with its `component`.
+def with_components(
+    nodes: DataFrame, node: str, edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES
+) -> DataFrame:
+    """Add the `component` to rows of an int `graph` and a bigint `node`, given edges of `graph`, `a` and `b`.
 
     A component is named by the lowest hash among its nodes, so a large one tends to have a low name. The hash maps
     64-bit numbers one to one, and its random order is what lets long chains shrink by a constant factor per step.
     """
-    nodes = edges.selectExpr("graph", "explode(array(a, b)) AS node").distinct().selectExpr("*", "xxhash64(node) AS a")
     names = _lowest_linked(edges.selectExpr("graph", "xxhash64(a) AS a", "xxhash64(b) AS b"), small_graph_edges)
-    return nodes.join(names, ["graph", "a"], "left").selectExpr("graph", "node", "coalesce(name, a) AS component")
+    linked = nodes.withColumn("a", F.xxhash64(node)).join(names, ["graph", "a"], "left")
+    return linked.selectExpr(*nodes.columns, "coalesce(name, a) AS component")
 
 
 def _lowest_linked(edges: DataFrame, small_graph_edges: int) -> DataFrame:

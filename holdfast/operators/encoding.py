@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import array, quoted, text
 from holdfast.operators.dedupe import top_per_key
-from holdfast.operators.ranking import with_row_numbers
+from holdfast.operators.ranking import with_positions
 from holdfast.operators.reshape import melt_texts
 from holdfast.sources.folders import Folder
+from holdfast.sources.scratch import pinned
 
 ONE_HOT_CARDINALITIES = range(3, 13)
 # Columns with more categories than this keep them in a table that is joined, not in the query plan.
@@ -51,7 +52,8 @@ class CategoryEncoder:
         unlisted = [column for column in columns if column not in listed]
         if not unlisted:
             return cls(cardinalities, listed, None)
-        codes = _code_table(melt_texts(table, [], unlisted).distinct())
+        codes = with_positions(melt_texts(table, [], unlisted).distinct(), "source_column", "category", "code")
+        codes = pinned(codes.withColumn("code", F.col("code").cast("int")))
         return cls(cardinalities | dict(codes.groupBy("source_column").count().collect()), listed, codes)
 
     @property
@@ -128,9 +130,3 @@ def _distinct_names(wishes: Sequence[str], reserved: Iterable[str]) -> list[str]
         taken.add(name.lower())
         names.append(name)
     return names
-
-
-def _code_table(categories: DataFrame) -> DataFrame:
-    numbered = with_row_numbers(categories, ["source_column", "category"], "number")
-    firsts = numbered.groupBy("source_column").agg(F.min("number").alias("first"))
-    return numbered.join(firsts, "source_column").selectExpr("source_column", "category", "int(number - first) AS code")

@@ -1,0 +1,45 @@
+"""Summarising a very large table by a skewed key with one shuffle of its rows."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.operators.sampling import SEED
+from holdfast.session import shuffle_tasks
+
+# Up to this many rows, a further shuffle costs less than looking for hot keys.
+SMALL_TABLE_ROWS = 2_000_000
+# The sample of keys is sized so that a key on the edge of being hot is drawn about this often.
+DRAWS_OF_A_HOT_KEY = 50
+MIN_SHARES = 200
+
+
+def summarise_by_key(
+    table: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame], small_rows: int = SMALL_TABLE_ROWS
+) -> DataFrame:
+    """The result of `summarise` on the rows that have a whole-number `key`. It must treat each key on its own.
+
+    A summary such as "remove copies, count distinct months, then average" shuffles once per step. That is safe for
+    any key, but when keys have few rows each, nothing shrinks on the way. So the rows of ordinary keys are first
+    partitioned by the key, which then serves every step. Only the hot keys, which must not be gathered in one task,
+    go step by step, and for them each step's map-side aggregation removes almost everything.
+    """
+    rows, table = table.count(), table.where(f"{key} IS NOT NULL")
+    if rows <= small_rows:
+        return summarise(table)
+    hot = hot_keys(table, key, rows)
+    if not hot:
+        return summarise(table.repartition(key))
+    is_hot = F.expr(f"{key} IN ({', '.join(map(str, hot))})")
+    return summarise(table.where(~is_hot).repartition(key)).union(summarise(table.where(is_hot)))
+
+
+def hot_keys(table: DataFrame, key: str, rows: int) -> list[int]:
+    """The keys that would fill half a shuffle partition or more, so at most two per partition.
+
+    They are found in a sample. A key near the edge may land on either side, which does not change any result.
+    """
+    shares = max(MIN_SHARES, 2 * shuffle_tasks(table.sparkSession))
+    drawn = table.select(key).sample(min(1.0, DRAWS_OF_A_HOT_KEY * shares / rows), SEED).groupBy(key).count()
+    return sorted(row[key] for row in drawn.where(F.col("count") >= DRAWS_OF_A_HOT_KEY).collect())

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import array, double_array, named, quoted
+from holdfast.operators.joins import lookup_side
 from holdfast.session import shuffle_tasks
 from holdfast.sources.scratch import pinned
 
@@ -40,6 +41,13 @@ def with_row_numbers(table: DataFrame, order: Sequence[str | Column], name: str)
     return with_running_totals(table, order, {name: F.lit(1)})
 
 
+def with_positions(table: DataFrame, group: str, order: str, name: str) -> DataFrame:
+    """Number the rows of each group from 0 along `order`. A group may be of any size."""
+    numbered = with_row_numbers(table, [group, order], "_number")
+    firsts = numbered.groupBy(group).agg(F.min("_number").alias("_first"))
+    return numbered.join(lookup_side(firsts), group).selectExpr(*table.columns, f"_number - _first AS {name}")
+
+
 def top_rows(table: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The `count` rows with the smallest values of `order`, numbered from 1. Negate a value to get the largest."""
     keyed = table.select(F.struct(*(value.alias(f"key{i}") for i, value in enumerate(order))).alias("_order"), "*")

@@ -1,10 +1,11 @@
 """Per-customer summaries of the three large tables: transactions, usage snapshots and engagement events.
 
-Copies are removed by a shuffle on the whole row, which spreads even the largest customer evenly. Every later step
-aggregates, or picks its rows, on the map side first, so no task ever receives all rows of one customer.
+Each summary is safe for a customer of any size: copies are removed by the whole row, and every later step aggregates,
+or picks its rows, on the map side first. `per_customer` spares the ordinary customers the shuffles between the steps.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,11 @@ from pyspark.sql import functions as F
 from holdfast.functions.calendar import quarter_key
 from holdfast.functions.sql_text import mentioned, named
 from holdfast.operators.dedupe import top_per_key
+from holdfast.operators.grouping import summarise_by_key
 from holdfast.plans.preparation.accounts import KEY
-from holdfast.sources.schemas import EVENTS, TRANSACTIONS, USAGE
+from holdfast.sources.schemas import EVENTS, KEY_IDENTIFIES_ROW, TABLE_KEYS, TRANSACTIONS, USAGE
 from holdfast.sources.tables import read_table
 
-HAS_CUSTOMER = f"{KEY} IS NOT NULL"
-
 # Conditions on a row that are never null. A payment of unknown status counts as failed.
 IS_RENEWAL = "transaction_type <=> 'Renewal'"
 IS_FAILED_PAYMENT = "NOT payment_status <=> 'Paid'"
@@ -71,6 +71,10 @@ USAGE_MEANS = {
     "usage_mean_errors": "errors_logged",
     "usage_mean_uptime_pct": "uptime_pct",
 }
+USAGE_SUMMARY = {
+    "usage_months_observed": "count(DISTINCT snapshot_month)",
+    **{name: f"avg({measure})" for name, measure in USAGE_MEANS.items()},
+}
 
 ENGAGEMENT_SUMMARY = {
     "eng_event_count": "count(*)",
@@ -84,43 +88,54 @@ RECENT_SNAPSHOTS = 3
 TREND_RATIO = "try_divide(usage_recent_mau, usage_mean_mau) AS usage_trend_ratio"
 
 
-def distinct_transactions(transactions: DataFrame) -> DataFrame:
-    """Postings without their copies. An id may come again with other values, so all columns are compared."""
-    return transactions.where(HAS_CUSTOMER).distinct()
+def per_customer(rows: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a summary to the rows that name a customer."""
+    return summarise_by_key(rows, KEY, summarise)
+
 
+def distinct_rows(rows: DataFrame, table: str, columns: Iterable[str]) -> DataFrame:
+    """Rows of an activity table without their copies, with at least the customer and `columns`.
 
-def distinct_snapshots(usage: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Snapshots without their copies. The id identifies a row, so only the columns asked for are read."""
-    return usage.where(HAS_CUSTOMER).selectExpr("usage_id", KEY, *columns).distinct()
+    Where the id identifies a row, nothing else is read. A transaction id may come again with other values, so there
+    all columns are compared.
+    """
+    return (rows.selectExpr(TABLE_KEYS[table], KEY, *columns) if table in KEY_IDENTIFIES_ROW else rows).distinct()
 
 
-def distinct_events(events: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Events without their copies. The id identifies a row, so the long notes are never read."""
-    return events.where(HAS_CUSTOMER).selectExpr("engagement_event_id", KEY, *columns).distinct()
+def aggregate_once(rows: DataFrame, table: str, summary: Mapping[str, str]) -> DataFrame:
+    """Aggregate per customer, counting copies of a row once."""
+    return distinct_rows(rows, table, mentioned(rows.columns, summary.values())).groupBy(KEY).agg(*named(summary))
 
 
 def summarise_transactions(transactions: DataFrame) -> DataFrame:
-    return distinct_transactions(transactions).groupBy(KEY).agg(*named(TRANSACTION_SUMMARY))
+    return aggregate_once(transactions, TRANSACTIONS, TRANSACTION_SUMMARY)
 
 
 def summarise_quarters(transactions: DataFrame) -> DataFrame:
     quarters = (
-        distinct_transactions(transactions)
+        transactions.distinct()
         .groupBy(KEY, quarter_key(F.col("fiscal_quarter")).alias("quarter_key"))
-        .agg(F.expr("coalesce(sum(net_revenue_usd), 0) AS revenue"))
-        .where("quarter_key IS NOT NULL")
+        .agg(*named({"revenue": "coalesce(sum(net_revenue_usd), 0)", "postings": "count(*)"}))
     )
-    return quarters.groupBy(KEY).agg(*named(QUARTERLY_SUMMARY))
+    # Spark would push a filter on the quarter alone down to the scan. This one stays here, so that the shuffle of the
+    # postings is the same as in `summarise_transactions` and is shared with it.
+    dated = quarters.where("quarter_key IS NOT NULL OR postings = 0")
+    return dated.groupBy(KEY).agg(*named(QUARTERLY_SUMMARY))
+
+
+def summarise_revenue(transactions: DataFrame) -> DataFrame:
+    """Both summaries of the transactions."""
+    return summarise_transactions(transactions).join(summarise_quarters(transactions), KEY, "left")
 
 
-def average_usage(usage: DataFrame, means: Sequence[str] = tuple(USAGE_MEANS)) -> DataFrame:
-    snapshots = distinct_snapshots(usage, [USAGE_MEANS[name] for name in means])
-    return snapshots.groupBy(KEY).agg(*named({name: f"avg({USAGE_MEANS[name]})" for name in means}))
+def summarise_usage(usage: DataFrame, measures: Sequence[str] = tuple(USAGE_SUMMARY)) -> DataFrame:
+    return aggregate_once(usage, USAGE, {name: USAGE_SUMMARY[name] for name in measures})
 
 
-def count_usage_months(usage: DataFrame) -> DataFrame:
-    # Apart from the means, so that the extra shuffle of a distinct count carries two columns rather than thirty.
-    return usage.where(HAS_CUSTOMER).groupBy(KEY).agg(F.count_distinct("snapshot_month").alias("usage_months_observed"))
+def summarise_usage_and_trend(usage: DataFrame, measures: Sequence[str] = tuple(USAGE_SUMMARY)) -> DataFrame:
+    latest = latest_snapshots(distinct_rows(usage, USAGE, ["snapshot_month", "monthly_active_users"]))
+    recent = latest.groupBy(KEY).agg(F.avg("monthly_active_users").alias("usage_recent_mau"))
+    return summarise_usage(usage, measures).join(recent, KEY).selectExpr("*", TREND_RATIO)
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -128,44 +143,31 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     return top_per_key(snapshots, [KEY], [F.desc_nulls_first("snapshot_month"), F.desc("usage_id")], RECENT_SNAPSHOTS)
 
 
-def average_recent_usage(usage: DataFrame) -> DataFrame:
-    latest = latest_snapshots(distinct_snapshots(usage, ["snapshot_month", "monthly_active_users"]))
-    return latest.groupBy(KEY).agg(F.avg("monthly_active_users").alias("usage_recent_mau"))
-
-
-def summarise_usage(usage: DataFrame) -> DataFrame:
-    """Months observed, the fourteen means and the trend. The parts are already partitioned alike when joined."""
-    parts = count_usage_months(usage).join(average_usage(usage), KEY).join(average_recent_usage(usage), KEY)
-    return parts.selectExpr("*", TREND_RATIO)
-
-
 def summarise_engagement(events: DataFrame, measures: Sequence[str] = tuple(ENGAGEMENT_SUMMARY)) -> DataFrame:
-    summary = {name: ENGAGEMENT_SUMMARY[name] for name in measures}
-    return distinct_events(events, mentioned(events.columns, summary.values())).groupBy(KEY).agg(*named(summary))
+    return aggregate_once(events, EVENTS, {name: ENGAGEMENT_SUMMARY[name] for name in measures})
 
 
 def transaction_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's revenue, discounts, payment delays, renewals and failed payments."""
-    return summarise_transactions(read_table(spark, source_dir, TRANSACTIONS))
+    return per_customer(read_table(spark, source_dir, TRANSACTIONS), summarise_transactions)
 
 
 def quarterly_revenue_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Level, spread and latest growth of each customer's revenue over its well-formed fiscal quarters."""
-    return summarise_quarters(read_table(spark, source_dir, TRANSACTIONS))
+    return per_customer(read_table(spark, source_dir, TRANSACTIONS), summarise_quarters)
 
 
 def usage_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's number of observed months and its mean of every usage measure."""
-    usage = read_table(spark, source_dir, USAGE)
-    return count_usage_months(usage).join(average_usage(usage), KEY)
+    return per_customer(read_table(spark, source_dir, USAGE), summarise_usage)
 
 
 def usage_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's active users in its three latest snapshots against its whole history."""
     usage = read_table(spark, source_dir, USAGE)
-    return average_usage(usage, ["usage_mean_mau"]).join(average_recent_usage(usage), KEY).selectExpr("*", TREND_RATIO)
+    return per_customer(usage, partial(summarise_usage_and_trend, measures=["usage_mean_mau"]))
 
 
 def engagement_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's contacts: volume, scores, sentiment, breaches, escalations and open cases."""
-    return summarise_engagement(read_table(spark, source_dir, EVENTS))
+    return per_customer(read_table(spark, source_dir, EVENTS), summarise_engagement)

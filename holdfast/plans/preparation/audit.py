@@ -11,10 +11,9 @@ from holdfast.sources.schemas import (
     ACTIVITY_TABLES,
     CUSTOMERS,
     DIMENSION_TABLES,
-    EVENTS,
     EXTRACT_TABLES,
+    KEY_IDENTIFIES_ROW,
     TABLE_KEYS,
-    USAGE,
 )
 from holdfast.sources.tables import Source
 
@@ -25,8 +24,6 @@ FOREIGN_KEYS = (
     *((table, CUSTOMERS) for table in ACTIVITY_TABLES),
     *((CUSTOMERS, dimension) for dimension in DIMENSION_TABLES),
 )
-# In these tables, rows with the same key are always copies of each other.
-KEY_IDENTIFIES_ROW = (USAGE, EVENTS)
 
 
 def count_repeated_keys(source: Source) -> dict[str, int]:

@@ -1,6 +1,7 @@
 """The wide table: every account with its activity summaries and dimension attributes, before and after filling."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from holdfast.operators.reshape import melt_cells
 from holdfast.plans.preparation import activity
 from holdfast.plans.preparation.accounts import CHURN, KEY, accounts_of, pinned_per_account, with_dimensions
 from holdfast.plans.preparation.audit import count_missing_cells, count_repeated_keys
-from holdfast.session import together
+from holdfast.session import map_together, together
 from holdfast.sources.schemas import EVENTS, TRANSACTIONS, USAGE
 from holdfast.sources.scratch import output_workspace, pinned
 from holdfast.sources.tables import Source, small_table
@@ -17,6 +18,12 @@ from holdfast.sources.tables import Source, small_table
 # Names, places and raw dates: they identify an account rather than describe it.
 IDENTIFIER_COLUMNS = ("csm_name", "contract_start_date", "contract_end_date", "city", "iso2")
 
+SUMMARIES = {
+    TRANSACTIONS: activity.summarise_revenue,
+    USAGE: activity.summarise_usage_and_trend,
+    EVENTS: activity.summarise_engagement,
+}
+
 
 def fillable_columns(table: DataFrame) -> list[str]:
     """Everything but identifiers and the churn label, which is never guessed."""
@@ -25,15 +32,7 @@ def fillable_columns(table: DataFrame) -> list[str]:
 
 def wide_table(source: Source) -> DataFrame:
     """One pinned row per account with all its columns. A summary is null, counts too, for an account without rows."""
-    transactions = source.table(TRANSACTIONS)
-    table = accounts_of(source).drop("source_row")
-    for summary in (
-        activity.summarise_transactions(transactions),
-        activity.summarise_quarters(transactions),
-        activity.summarise_usage(source.table(USAGE)),
-        activity.summarise_engagement(source.table(EVENTS)),
-    ):
-        table = table.join(summary, KEY, "left")
+    table = _with_summaries(source, SUMMARIES).drop("source_row")
     return pinned_per_account(with_dimensions(table, source), source, "Joining summaries and dimensions")
 
 
@@ -42,14 +41,14 @@ def account_columns(source: Source, columns: Sequence[str]) -> DataFrame:
 
     Available are the account record's own columns, the usage means, and the quarterly and engagement summaries.
     """
-    table = accounts_of(source)
-    if means := [column for column in columns if column in activity.USAGE_MEANS]:
-        table = table.join(activity.average_usage(source.table(USAGE), means), KEY, "left")
+    summaries = {}
+    if measures := [column for column in columns if column in activity.USAGE_SUMMARY]:
+        summaries[USAGE] = partial(activity.summarise_usage, measures=measures)
     if measures := [column for column in columns if column in activity.ENGAGEMENT_SUMMARY]:
-        table = table.join(activity.summarise_engagement(source.table(EVENTS), measures), KEY, "left")
+        summaries[EVENTS] = partial(activity.summarise_engagement, measures=measures)
     if any(column in activity.QUARTERLY_SUMMARY for column in columns):
-        table = table.join(activity.summarise_quarters(source.table(TRANSACTIONS)), KEY, "left")
-    return pinned(table.selectExpr(*dict.fromkeys([KEY, *columns])))
+        summaries[TRANSACTIONS] = activity.summarise_quarters
+    return pinned(_with_summaries(source, summaries).selectExpr(*dict.fromkeys([KEY, *columns])))
 
 
 def join_customer_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,3 +81,15 @@ def imputation_values(spark: SparkSession, source_dir: str) -> DataFrame:
         for column, value in values.items()
     ]
     return small_table(spark, rows, "column_name string, missing_cells bigint, fill_number double, fill_text string")
+
+
+def _with_summaries(source: Source, summaries: Mapping[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """The accounts with a summary of each named table. Facts are reduced to one row per customer before the join."""
+
+    def summary(name: str) -> DataFrame:
+        return activity.per_customer(source.table(name), summaries[name])
+
+    table = accounts_of(source)
+    for columns in map_together(source.spark, summary, summaries):
+        table = table.join(columns, KEY, "left")
+    return table

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.calendar import utc_midnight, utc_month
 from holdfast.functions.sql_text import named
 from holdfast.plans.preparation.accounts import KEY
-from holdfast.plans.preparation.activity import distinct_events, distinct_snapshots, distinct_transactions
+from holdfast.plans.preparation.activity import aggregate_once, per_customer
+from holdfast.session import map_together
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import ACTIVITY_TABLES, EVENTS, TRANSACTIONS, USAGE
 from holdfast.sources.scratch import output_workspace, pinned
@@ -23,8 +24,22 @@ from holdfast.sources.workspace import Workspace
 FIRST_INCREMENTAL_MONTH = date(2025, 11, 1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# How the stored totals of a customer combine. The two sets hold calendar months and event types, not rows, so they
+# A customer's totals in one load of each table. The two sets hold calendar months and event types, not rows, so they
 # stay small however large the customer is.
+LOAD_TOTALS = {
+    TRANSACTIONS: {
+        "txn_count": "count(*)",
+        "txn_total_revenue_usd": "sum(net_revenue_usd)",
+        "txn_max_payment_delay_days": "max(payment_delay_days)",
+    },
+    USAGE: {
+        "months": "collect_set(snapshot_month)",
+        "mau_sum": "sum(monthly_active_users)",
+        "mau_count": "count(monthly_active_users)",
+    },
+    EVENTS: {"eng_event_count": "count(*)", "event_types": "collect_set(event_type)"},
+}
+# How these combine with each other and with the stored row: at most four rows per customer.
 COMBINED_TOTALS = {
     "txn_count": "sum(txn_count)",
     "txn_total_revenue_usd": "sum(txn_total_revenue_usd)",
@@ -52,6 +67,8 @@ class CustomerSummary:
         loads = arrivals.where(self._is_new()).groupBy(month).agg(F.unix_micros(F.max("loaded_at")))
         for micros in sorted(last for _, last in loads.collect()):
             self.apply(facts, EPOCH + timedelta(microseconds=micros))
+        if not self.table.applied_loads():
+            self.apply(facts, EPOCH)
 
     def apply(self, facts: dict[str, DataFrame], through: datetime) -> None:
         """Add the new rows that were loaded up to an instant to the customers that they touch."""
@@ -89,27 +106,10 @@ def refresh_customer_aggregates(spark: SparkSession, source_dir: str, output_dir
 
 def _totals(facts: dict[str, DataFrame]) -> DataFrame:
     """Up to three rows per customer: its totals in each table."""
-    parts = [
-        (
-            distinct_transactions(facts[TRANSACTIONS]),
-            {
-                "txn_count": "count(*)",
-                "txn_total_revenue_usd": "sum(net_revenue_usd)",
-                "txn_max_payment_delay_days": "max(payment_delay_days)",
-            },
-        ),
-        (
-            distinct_snapshots(facts[USAGE], ["snapshot_month", "monthly_active_users", "loaded_at"]),
-            {
-                "months": "collect_set(snapshot_month)",
-                "mau_sum": "sum(monthly_active_users)",
-                "mau_count": "count(monthly_active_users)",
-            },
-        ),
-        (
-            distinct_events(facts[EVENTS], ["event_type", "loaded_at"]),
-            {"eng_event_count": "count(*)", "event_types": "collect_set(event_type)"},
-        ),
-    ]
-    totals = [rows.groupBy(KEY).agg(*named(sums | {"last_loaded_at": "max(loaded_at)"})) for rows, sums in parts]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), totals)
+
+    def in_table(name: str) -> DataFrame:
+        totals = LOAD_TOTALS[name] | {"last_loaded_at": "max(loaded_at)"}
+        return per_customer(facts[name], lambda rows: aggregate_once(rows, name, totals))
+
+    parts = map_together(facts[USAGE].sparkSession, in_table, facts)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -18,6 +18,8 @@ from holdfast.sources.scratch import output_workspace, pinned
 from holdfast.sources.workspace import Workspace
 from holdfast.streaming.feeds import Feed, without_copies
 
+HAS_CUSTOMER = f"{KEY} IS NOT NULL"
+
 QUARTER_TOTALS = {
     "transactions": "count(*)",
     "net_revenue_usd": "coalesce(sum(net_revenue_usd), 0)",
@@ -43,14 +45,14 @@ TREND_COLUMNS = ("usage_mean_mau", "usage_recent_mau", "usage_trend_ratio")
 def follow_quarterly_revenue(feed: Feed, workspace: Workspace) -> DataFrame:
     """Bring the table of revenue per customer and fiscal quarter up to date with a feed of transactions."""
     quarter = quarter_key(F.col("fiscal_quarter"))
-    postings = without_copies(feed.stream().where(activity.HAS_CUSTOMER).where(quarter.isNotNull()))
+    postings = without_copies(feed.stream().where(HAS_CUSTOMER).where(quarter.isNotNull()))
     totals = postings.groupBy(KEY, quarter.alias("quarter_key")).agg(*named(QUARTER_TOTALS))
     return feed.keep_current(KeyedTable(workspace, "quarterly_revenue", [KEY, "quarter_key"]), totals)
 
 
 def follow_monthly_engagement(feed: Feed, workspace: Workspace) -> DataFrame:
     """Bring the table of contacts per customer and UTC month up to date with a feed of events."""
-    events = feed.stream().where(activity.HAS_CUSTOMER)
+    events = feed.stream().where(HAS_CUSTOMER)
     events = events.select("engagement_event_id", KEY, "event_at", *mentioned(events.columns, MONTH_TOTALS.values()))
     events = without_copies(events, "engagement_event_id")
     totals = events.groupBy(KEY, utc_month(F.col("event_at")).alias("event_month")).agg(*named(MONTH_TOTALS))
@@ -78,7 +80,7 @@ def follow_usage_trend(feed: Feed, workspace: Workspace) -> DataFrame:
         mean = "try_divide(mau_sum, mau_count) AS usage_mean_mau"
         return totals.join(recent, KEY).selectExpr("*", mean, activity.TREND_RATIO)
 
-    fresh = without_copies(feed.stream().where(activity.HAS_CUSTOMER).select(KEY, *SNAPSHOT_FIELDS), "usage_id")
+    fresh = without_copies(feed.stream().where(HAS_CUSTOMER).select(KEY, *SNAPSHOT_FIELDS), "usage_id")
     trends = feed.keep_current(table, fresh, merged).withColumn("recent_usage_ids", F.col("recent.usage_id"))
     return trends.select(KEY, "snapshots", "recent_usage_ids", *TREND_COLUMNS)
 

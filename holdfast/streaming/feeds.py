@@ -25,7 +25,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 REPLAY_BATCHES = 3
-INPUT_BYTES_PER_STATE_PARTITION = 128 << 20
+# How much of a replayed table one task, and one state partition, gets.
+MIN_BYTES_PER_TASK = 256 << 10
+MAX_BYTES_PER_TASK = 128 << 20
 
 
 def without_copies(stream: DataFrame, key: str | None = None) -> DataFrame:
@@ -56,12 +58,13 @@ class Feed:
         """A stored table as a feed of several batches. It is read in place unless it has too few files for that."""
         source = Source(spark, source_dir)
         rows, folder = source.table(table), source.location(table)
-        files = len(rows.inputFiles())
-        needed = ceil(folder.size_in_bytes() / INPUT_BYTES_PER_STATE_PARTITION)
+        files, size = len(rows.inputFiles()), folder.size_in_bytes()
+        worth_starting = min(ceil(size / MIN_BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+        tasks = max(2, worth_starting, ceil(size / MAX_BYTES_PER_TASK))
         if files < batches:
-            folder, files = scratch_folder(spark, f"replay-{table}"), batches * max(needed, 1)
+            folder, files = scratch_folder(spark, f"replay-{table}"), batches * tasks
             rows.repartition(files).write.parquet(folder.path)
-        return cls(folder, table, ceil(files / batches), max(needed, spark.sparkContext.defaultParallelism))
+        return cls(folder, table, files // batches, tasks)
 
     def stream(self) -> DataFrame:
         reader = self.folder.spark.readStream.schema(SCHEMAS[self.table])

@@ -1,0 +1,25 @@
+"""The plan for large tables, forced onto small ones, gives what the plain plan gives with fewer shuffles."""
+
+import pytest
+
+from holdfast.operators.grouping import hot_keys, summarise_by_key
+from holdfast.plans.preparation.activity import summarise_usage
+from holdfast.plans.preparation.customer_table import SUMMARIES
+from holdfast.sources.schemas import USAGE
+from holdfast.sources.tables import read_table
+from tests.support.compare import assert_same_rows
+from tests.support.odd_extract import HOT_CUSTOMER
+
+
+@pytest.mark.parametrize("name", SUMMARIES)
+def test_hot_and_ordinary_keys_are_summarised_alike(spark, odd_dir, name):
+    table = read_table(spark, odd_dir, name)
+    assert HOT_CUSTOMER in hot_keys(table.dropna(subset="customer_id"), "customer_id", table.count())
+    divided = summarise_by_key(table, "customer_id", SUMMARIES[name], small_rows=0)
+    assert_same_rows(divided.toArrow(), summarise_by_key(table, "customer_id", SUMMARIES[name]).toArrow())
+
+
+def test_ordinary_keys_are_shuffled_once(spark, odd_dir, capsys):
+    usage = read_table(spark, odd_dir, USAGE).where(f"customer_id != {HOT_CUSTOMER} AND usage_id > 1")
+    summarise_by_key(usage, "customer_id", summarise_usage, small_rows=0).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

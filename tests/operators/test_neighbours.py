@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from holdfast.operators.clustering.density import density_clusters
-from holdfast.operators.components import connected_components
+from holdfast.operators.components import with_components
 from holdfast.operators.spatial.neighbours import count_neighbours, nearest_neighbours
 from holdfast.operators.spatial.tiles import TiledPoints
 from holdfast.sources.tables import small_table
@@ -70,6 +70,7 @@ def test_components_of_chains_and_stars(spark, small_graph_edges):
     chains = [(0, n, n + 1) for n in range(300) if n != 100]
     star_and_loop = [(1, 0, n) for n in range(1, 200)] + [(1, 500, 500)]
     edges = small_table(spark, chains + star_and_loop, "graph int, a bigint, b bigint")
-    found = frame(connected_components(edges, small_graph_edges), "graph", "node")
+    nodes = edges.selectExpr("graph", "explode(array(a, b)) AS node").distinct()
+    found = frame(with_components(nodes, "node", edges, small_graph_edges), "graph", "node")
     groups = sorted((graph, rows["node"].tolist()) for (graph, _), rows in found.groupby(["graph", "component"]))
     assert groups == [(0, list(range(101))), (0, list(range(101, 301))), (1, list(range(200))), (1, [500])]
