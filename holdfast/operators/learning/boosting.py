@@ -3,6 +3,7 @@
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from itertools import product
 from math import ceil
 from threading import BoundedSemaphore
@@ -33,12 +34,11 @@ _fit_slots = BoundedSemaphore(16)
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """`max_trees` is an upper limit. Each tree costs one pass over the rows per level, so boosting stops earlier
+    """Settings of a boosted ensemble, in which `max_trees` is an upper limit.
 
-    - when a tree lowers the loss by less than `min_gain` of it (or a quarter of the learning rate, if that is less),
-    - or when the trees would have more than one leaf for every two training rows.
-
-    With `min_gain` None, all trees are grown.
+    Each tree costs one pass over the rows per level, so boosting ends once a tree lowers the loss by less than
+    `min_gain` of it, or by less than a quarter of the learning rate if that is smaller. With `min_gain` None, all
+    `max_trees` are grown.
     """
 
     max_trees: int
@@ -50,10 +50,20 @@ class BoostSettings:
     bins: int = 32
     min_gain: float | None = 0.01
 
-    def parameters(self, rows: int) -> dict:
-        """The same settings in Spark ML's terms."""
-        parameters = {
-            "maxIter": self.max_trees,
+    def tree_range(self, rows: int) -> tuple[int, int]:
+        """The fewest and the most trees to grow on a number of rows.
+
+        There is never more than one leaf for every two rows. The fewest trees add up to one full step, because on
+        noisy labels even useful trees gain only a small share of the loss.
+        """
+        if self.min_gain is None:
+            return self.max_trees, self.max_trees
+        most = min(self.max_trees, max(MIN_TREES, rows // (ROWS_PER_LEAF * 2**self.max_depth)))
+        return min(most, max(MIN_TREES, ceil(1 / self.learning_rate))), most
+
+    def parameters(self) -> dict:
+        """The shape of the trees in Spark ML's terms."""
+        return {
             "maxDepth": self.max_depth,
             "stepSize": self.learning_rate,
             "subsamplingRate": self.row_share,
@@ -61,13 +71,6 @@ class BoostSettings:
             "minInstancesPerNode": ceil(self.min_leaf_weight),
             "maxBins": self.bins,
         }
-        if self.min_gain is None:
-            return parameters
-        return parameters | {
-            "maxIter": min(self.max_trees, max(MIN_TREES, rows // (ROWS_PER_LEAF * 2**self.max_depth))),
-            "validationIndicatorCol": "monitor",
-            "validationTol": min(self.min_gain, self.learning_rate / 4),
-        }
 
 
 def draw_settings(
@@ -107,12 +110,17 @@ class TrainingRows:
         return cls(pinned(vectors), count, list(features))
 
     def fit(self, learner: type[GBTClassifier | GBTRegressor], settings: BoostSettings, seed: int = SEED) -> "Ensemble":
-        table = self.table
-        if settings.min_gain is not None:
-            # Spark ML does not fit on the rows that it monitors, so these go in twice.
-            table = table.withColumn("monitor", F.expr("explode(IF(monitor, array(false, true), array(false)))"))
+        fewest, most = settings.tree_range(self.count)
+        estimator, trees = partial(learner, seed=seed, **settings.parameters()), None
         with _fit_slots:
-            trees = learner(seed=seed, **settings.parameters(self.count)).fit(table)
+            if fewest < most:
+                # Spark ML does not fit on the rows that it monitors, so these go in twice.
+                rows = self.table.withColumn("monitor", F.expr("explode(array_distinct(array(false, monitor)))"))
+                gain = min(settings.min_gain, settings.learning_rate / 4)
+                trees = estimator(maxIter=most, validationIndicatorCol="monitor", validationTol=gain).fit(rows)
+            # Its stopping rule knows no lower limit, and a fit cannot be continued.
+            if trees is None or trees.getNumTrees < fewest:
+                trees = estimator(maxIter=fewest).fit(self.table)
         return Ensemble(trees, self.features, settings)
 
 

@@ -92,10 +92,11 @@ def test_a_fit_does_not_depend_on_row_order_or_column_order(examples, saved):
         again.predict(table.drop("constant"), "p")
 
 
-def test_boosting_stops_when_nothing_is_left_to_learn(examples):
-    solved = examples.selectExpr("id", "label", "array(double(label)) AS features")
-    model = TrainingRows.of(solved, 400, ["x"]).fit(GBTRegressor, BoostSettings(400, 2, 0.1))
-    assert model.trees.getNumTrees == 1
+def test_boosting_stops_early_but_not_before_one_full_step(examples):
+    solved = TrainingRows.of(examples.selectExpr("id", "label", "array(double(label)) AS features"), 400, ["x"])
+    settings = BoostSettings(max_trees=400, max_depth=1, learning_rate=0.08)
+    assert settings.tree_range(400) == (13, 100) and settings.tree_range(10**9) == (13, 400)
+    assert solved.fit(GBTRegressor, settings).trees.getNumTrees == 13
 
 
 def test_drawn_settings_are_different_and_repeatable():
