@@ -12,6 +12,7 @@ from holdfast.plans.briefings.prompts import write_priority_prompts
 from holdfast.plans.briefings.publishing import publish_executive_briefings
 from holdfast.plans.exploration.figures import write_figure_data
 from holdfast.plans.exploration.report import write_exploration
+from holdfast.plans.exports import export_csv
 from holdfast.plans.fusion.profiles import fuse
 from holdfast.plans.fusion.report import report
 from holdfast.plans.fusion.scoring import write_answers, write_scores
@@ -102,6 +103,10 @@ class Commands:
         """Write all tables of the exploratory analysis."""
         write_exploration(self.arguments.source, self.workspace)
 
+    def export(self) -> None:
+        """Copy the main tables that have been written so far to CSV."""
+        export_csv(self.workspace)
+
     def prompt(self) -> None:
         """Write the language-model prompts for the most exposed accounts."""
         write_priority_prompts(self.workspace)
@@ -143,6 +148,7 @@ COMMANDS = {
     Commands.answer: ["--source"],
     Commands.figures: [],
     Commands.explore: ["--source"],
+    Commands.export: [],
     Commands.prompt: [],
     Commands.brief: ["--source"],
     Commands.refresh: ["--source", "--first-month"],

@@ -1,24 +1,23 @@
 """K-means for many values of k and many starts, all sharing the same passes over the points.
 
-Fitting each of them apart would read the points thousands of times. Here the starts are warmed up on a pilot sample
-in parallel, one pass over all points ranks them by inertia, and the best start of every k is iterated to convergence,
-again on all points and in shared passes.
+Fitting each of them apart would read the points thousands of times. Here each start is warmed up on a pilot sample of
+its own, one pass over all points ranks the starts by inertia, and the best start of every k is iterated to
+convergence, again on all points and in shared passes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from holdfast.errors import NotEnoughDataError
 from holdfast.functions.sql_text import array, number
-from holdfast.operators.matrices import squared_norms, sum_over_points, to_lists, to_matrix
-from holdfast.operators.sampling import SEED, pilot_sample
+from holdfast.operators.matrices import on_pilot_samples, squared_norms, sum_over_points
+from holdfast.operators.sampling import SEED
 
 STARTS = 20
-PILOT_ROWS = 8192
+PILOT_ROWS = 4096
 # Iteration ends when no centre is farther than this from the mean of its members.
 TOLERANCE = 0.01
 MAX_ITERATIONS = 300
@@ -44,19 +43,18 @@ class Clustering:
         return float(np.sqrt(squared_norms(self.means - self.centres).max()))
 
 
-def pilot_points(points: DataFrame, seed: int = SEED, size: int = PILOT_ROWS) -> np.ndarray:
-    return to_matrix(pilot_sample(points.select("id", "point"), "id", points.count(), size, seed).toArrow()["point"])
-
-
 def fit_kmeans(
     points: DataFrame, ks: Sequence[int], starts: int = STARTS, seed: int = SEED, pilot_rows: int = PILOT_ROWS
 ) -> dict[int, Clustering]:
     """The best clustering of pinned rows of `id` and `point` for each k that there are enough different points for."""
-    pilot = pilot_points(points, seed, pilot_rows)
-    distinct = len(np.unique(pilot, axis=0))
-    if distinct < min(ks):
-        raise NotEnoughDataError(f"{distinct} different points cannot form {min(ks)} clusters")
-    warmed = _warm_starts(points.sparkSession, pilot, [k for k in ks if k <= distinct], starts, seed)
+
+    def warm_all(pilot: np.ndarray, start: int) -> list[np.ndarray]:
+        places = count_places(pilot)
+        return [warm_start(pilot, k, np.random.default_rng([seed, k, start])) for k in ks if k <= places]
+
+    warmed = on_pilot_samples(points, starts, pilot_rows, seed, warm_all)
+    if not warmed:
+        raise NotEnoughDataError(f"Too few different points for {min(ks)} clusters")
 
     best: dict[int, Clustering] = {}
     # Starts that found the same clusters differ only by rounding; the first of them wins on every run.
@@ -77,6 +75,11 @@ def assign(points: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[Cluster
     return list(map(Clustering.from_sums, centre_sets, np.split(sums.reshape(ends[-1], -1), ends[:-1])))
 
 
+def count_places(points: np.ndarray) -> int:
+    """The number of different points, which limits the number of clusters."""
+    return len(np.unique(points, axis=0))
+
+
 def warm_start(pilot: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Centres seeded by k-means++ and settled on the pilot sample, ordered along the first coordinate."""
     chosen, gaps = [], np.full(len(pilot), np.inf)
@@ -93,6 +96,7 @@ def warm_start(pilot: np.ndarray, k: int, random: np.random.Generator) -> np.nda
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The index of each point's nearest centre."""
     return (points @ (-2 * centres.T) + squared_norms(centres)).argmin(axis=1)
 
 
@@ -110,16 +114,3 @@ def _cluster_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     labels = nearest_centres(points, centres)
     terms = [None, squared_norms(points - centres[labels]), *points.T]
     return np.column_stack([np.bincount(labels, term, len(centres)) for term in terms])
-
-
-def _warm_starts(spark: SparkSession, pilot: np.ndarray, ks: list[int], starts: int, seed: int) -> list[np.ndarray]:
-    runs = [(k, start) for start in range(starts) for k in ks]
-
-    def warm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k, start in (runs[index] for batch in batches for index in batch["id"].to_pylist()):
-            centres = warm_start(pilot, k, np.random.default_rng([seed, k, start]))
-            yield pa.record_batch({"centres": to_lists(centres.reshape(1, -1))})
-
-    tasks = spark.range(0, len(runs), numPartitions=min(len(runs), spark.sparkContext.defaultParallelism))
-    warmed = tasks.mapInArrow(warm, "centres array<double>").collect()
-    return [np.reshape(row.centres, (-1, pilot.shape[1])) for row in warmed]

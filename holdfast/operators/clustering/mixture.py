@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import NotEnoughDataError
-from holdfast.operators.clustering.kmeans import nearest_centres, pilot_points, warm_start
-from holdfast.operators.matrices import squared_norms, sum_over_points, to_lists, to_matrix
+from holdfast.operators.clustering.kmeans import PILOT_ROWS, count_places, nearest_centres, warm_start
+from holdfast.operators.matrices import on_pilot_samples, squared_norms, sum_over_points, to_lists, to_matrix
 from holdfast.operators.sampling import SEED
 
 RIDGE = 1e-6
@@ -26,6 +26,8 @@ MAX_ITERATIONS = 200
 
 @dataclass(frozen=True)
 class Mixture:
+    """A weight, a mean and a full covariance matrix for each component."""
+
     weights: np.ndarray
     means: np.ndarray
     covariances: np.ndarray
@@ -33,19 +35,25 @@ class Mixture:
     @classmethod
     def fit(cls, points: DataFrame, components: int, seed: int = SEED) -> "Mixture":
         """Fit to pinned rows of `id` and `point`. Components are ordered by falling total membership."""
-        pilot = pilot_points(points, seed)
-        if len(np.unique(pilot, axis=0)) < components:
+
+        def pilot_moments(pilot: np.ndarray, _: int) -> list[np.ndarray]:
+            if count_places(pilot) < components:
+                return []
+            labels = nearest_centres(pilot, warm_start(pilot, components, np.random.default_rng(seed)))
+            hard = cls._from_moments(_moments(pilot, np.eye(components)[labels]))
+            memberships, _ = hard._iterate(lambda statistic: statistic(pilot)).evaluate(pilot)
+            return list(_moments(pilot, memberships))
+
+        moments = on_pilot_samples(points, 1, PILOT_ROWS, seed, pilot_moments)
+        if not moments:
             raise NotEnoughDataError(f"Too few different points for {components} components")
-        labels = nearest_centres(pilot, warm_start(pilot, components, np.random.default_rng(seed)))
-        mixture = cls._from_moments(_moments(pilot, np.eye(components)[labels]))
-        mixture = mixture._iterate(lambda statistic: statistic(pilot))
-        return mixture._iterate(lambda statistic: sum_over_points(points, statistic))
+        return cls._from_moments(np.stack(moments))._iterate(lambda statistic: sum_over_points(points, statistic))
 
     def evaluate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's membership in each component, and its log density."""
         logs = np.empty((len(points), len(self.weights)))
         for index, root in enumerate(np.linalg.cholesky(self.covariances)):
-            whitened = (points - self.means[index]) @ np.linalg.inv(root).T
+            whitened = np.einsum("ij,kj->ik", points - self.means[index], np.linalg.inv(root))
             volume = np.log(root.diagonal()).sum() + points.shape[1] * np.log(2 * np.pi) / 2
             logs[:, index] = np.log(self.weights[index]) - volume - squared_norms(whitened) / 2
         log_density = np.logaddexp.reduce(logs, axis=1)
@@ -75,6 +83,7 @@ class Mixture:
         return np.append(_moments(points, memberships), log_density.sum())
 
     def _iterate(self, total_of: Callable[[Callable], np.ndarray]) -> "Mixture":
+        """Expectation-maximisation over the points that `total_of` sums a statistic over."""
         following, earlier = self, -np.inf
         components, width = self.means.shape
         for _ in range(MAX_ITERATIONS):

@@ -1,4 +1,4 @@
-"""Summarising a very large table by a skewed key with one shuffle of its rows."""
+"""Choosing how rows are partitioned: once for a whole summary, around hot keys, and across all cores."""
 
 from collections.abc import Callable
 
@@ -43,3 +43,9 @@ def hot_keys(table: DataFrame, key: str, rows: int) -> list[int]:
     shares = max(MIN_SHARES, 2 * shuffle_tasks(table.sparkSession))
     drawn = table.select(key).sample(min(1.0, DRAWS_OF_A_HOT_KEY * shares / rows), SEED).groupBy(key).count()
     return sorted(row[key] for row in drawn.where(F.col("count") >= DRAWS_OF_A_HOT_KEY).collect())
+
+
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a stored table before costly per-row work. A large table is left as it is."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores, key)

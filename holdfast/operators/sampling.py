@@ -59,6 +59,6 @@ def numbered_sample(table: DataFrame, key: str, size: int, number: str, seed: in
 
 
 def pilot_sample(table: DataFrame, key: str, rows: int, size: int, seed: int = SEED) -> DataFrame:
-    """At most `size` random rows of a table of `rows`, for choosing cut points or starting values."""
+    """At most `size` random rows of a table of `rows`, for choosing cut points."""
     likely = table.where(unit_draw(key, seed, "pilot") < 1.2 * size / max(rows, 1))
     return sample_exactly(likely, key, size, seed)

@@ -22,7 +22,8 @@ TILE_ROWS = 2048
 CROWDING = 4
 # The cuts are placed on a pilot sample of at most 64 MB and make at most 65,536 tiles.
 PILOT_NUMBERS = 1 << 23
-PILOT_ROWS_PER_TILE = 16
+PILOT_ROWS_PER_TILE = 64
+MIN_PILOT_PLACES_PER_TILE = 16
 MAX_DEPTH = 16
 MAX_AXES = 16
 
@@ -44,7 +45,7 @@ class Tiling:
     @classmethod
     def fit(cls, pilot: np.ndarray, tiles: int) -> "Tiling":
         pilot = np.unique(pilot, axis=0)
-        depth = min(ceil(log2(tiles)), int(log2(max(len(pilot) // PILOT_ROWS_PER_TILE, 1))), MAX_DEPTH)
+        depth = min(ceil(log2(tiles)), int(log2(max(len(pilot) // MIN_PILOT_PLACES_PER_TILE, 1))), MAX_DEPTH)
         centred = pilot - pilot.mean(axis=0)
         axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -MAX_AXES:]
         tiling = cls(depth, axes, np.zeros(2**depth, dtype=int), *np.zeros((3, 2**depth)))
@@ -108,7 +109,7 @@ class TiledPoints:
         if rows <= tile_rows:
             return cls(points.withColumn("tile", F.lit(0)), None, tile_rows)
         tiles = ceil(rows / tile_rows)
-        pilot = pilot_sample(points, "id", rows, min(tiles * 8 * PILOT_ROWS_PER_TILE, PILOT_NUMBERS // width))
+        pilot = pilot_sample(points, "id", rows, min(tiles * PILOT_ROWS_PER_TILE, PILOT_NUMBERS // width))
         tiling = Tiling.fit(to_matrix(pilot.toArrow()["point"]), tiles)
 
         @F.arrow_udf("int")

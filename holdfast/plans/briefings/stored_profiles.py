@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.json_values import has_members, member, typed, with_json_object
 from holdfast.functions.sql_text import array, named
-from holdfast.operators.matrices import spread
+from holdfast.operators.partitioning import spread
 from holdfast.plans.fusion.profile_schema import OBJECT_BLOCKS, PROFILE_BLOCKS, flatten
 from holdfast.plans.fusion.profiles import exposure_follows
 from holdfast.plans.preparation.accounts import KEY

@@ -17,6 +17,7 @@ from holdfast.sources.scratch import output_workspace, pinned
 from holdfast.sources.tables import Source
 from holdfast.sources.workspace import Workspace
 
+TRAINING_SETS = "training_sets"
 # Searching only the tiles within half the safe distance still finds almost every true neighbour.
 APPROXIMATE_THOROUGHNESS = 0.5
 
@@ -62,7 +63,7 @@ def write_training_sets(workspace: Workspace) -> DataFrame:
     sizes = ClassSizes.of(examples)
     unpacked = [f"features[{index}] AS {quoted(column)}" for index, column in enumerate(columns)]
     balanced = balance(examples, sizes).selectExpr(*unpacked, f"label AS {CHURN}")
-    with workspace.publish("training_sets") as folder:
+    with workspace.publish(TRAINING_SETS) as folder:
         balanced, holdout = together(
             workspace.spark,
             lambda: folder.write_table("train_balanced", balanced),

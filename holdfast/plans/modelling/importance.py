@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.learning.boosting import Ensemble
 from holdfast.operators.learning.shapley import Explainer
-from holdfast.operators.matrices import spread
+from holdfast.operators.partitioning import spread
 from holdfast.plans.modelling.splits import IS_TEST
 from holdfast.plans.preparation.accounts import KEY
 from holdfast.sources.folders import Folder

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.calendar import quarter_key
 from holdfast.functions.sql_text import mentioned, named
 from holdfast.operators.dedupe import top_per_key
-from holdfast.operators.grouping import summarise_by_key
+from holdfast.operators.partitioning import summarise_by_key
 from holdfast.plans.preparation.accounts import KEY
 from holdfast.sources.schemas import EVENTS, KEY_IDENTIFIES_ROW, TABLE_KEYS, TRANSACTIONS, USAGE
 from holdfast.sources.tables import read_table

@@ -5,7 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.matrices import spread
+from holdfast.operators.partitioning import spread
 from holdfast.operators.projection import Components, Standardiser, log_compress
 from holdfast.plans.preparation.accounts import KEY
 from holdfast.plans.preparation.features import feature_table

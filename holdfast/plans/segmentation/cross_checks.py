@@ -10,7 +10,7 @@ from holdfast.operators.clustering.density import NOISE, density_clusters
 from holdfast.operators.clustering.hierarchy import with_nested_clusters
 from holdfast.operators.clustering.mixture import Mixture
 from holdfast.operators.clustering.quality import Segments
-from holdfast.operators.matrices import spread
+from holdfast.operators.partitioning import spread
 from holdfast.operators.spatial.neighbours import count_neighbours
 from holdfast.operators.spatial.tiles import TiledPoints
 from holdfast.plans.preparation.accounts import KEY

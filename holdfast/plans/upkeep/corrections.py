@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 from holdfast.functions.calendar import strict_date
 from holdfast.functions.sql_text import named
 from holdfast.operators.dedupe import first_per_key
-from holdfast.operators.matrices import spread
+from holdfast.operators.partitioning import spread
 from holdfast.session import together
 from holdfast.sources.folders import Folder
 from holdfast.sources.keyed_table import KeyedTable

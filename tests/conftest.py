@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from holdfast.plans.modelling.training import TrainingOptions, train
+from holdfast.plans.modelling.training import TRAINED, TrainingOptions, train_all_models
 from holdfast.plans.preparation.modelling_table import prepared_workspace
 from holdfast.session import build_session
 from holdfast.sources.folders import Folder
@@ -18,6 +18,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -39,7 +41,8 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def trained(spark, sample_dir) -> Folder:
     """The output of a full training stage with the default settings. Jobs on `sample_dir` use these models."""
-    return train(prepared_workspace(spark, sample_dir), TrainingOptions(cross_check=True))
+    train_all_models(spark, sample_dir, options=TrainingOptions(cross_check=True))
+    return prepared_workspace(spark, sample_dir).latest(TRAINED)
 
 
 @pytest.fixture

@@ -2,7 +2,7 @@
 
 import pytest
 
-from holdfast.operators.grouping import hot_keys, summarise_by_key
+from holdfast.operators.partitioning import hot_keys, summarise_by_key
 from holdfast.plans.preparation.activity import summarise_usage
 from holdfast.plans.preparation.customer_table import SUMMARIES
 from holdfast.sources.schemas import USAGE

@@ -33,6 +33,8 @@ def test_stages_resume_and_follow_a_stage_that_was_run_alone(spark, odd_dir, wor
     assert [run.reused for run in run_stages(spark, odd_dir, output)] == [True, True, True, False]
     main(["answer", "--source", odd_dir, "--output", output], spark)
     assert workspace.latest("answers").read_table("answers").count() == 600
+    main(["export", "--output", output], spark)
+    assert spark.read.csv((workspace.latest("csv") / "summary.csv").path, header=True).count() == len(CUSTOMER_IDS)
 
 
 @pytest.mark.parametrize(("command", "needed"), [("train", "prepared"), ("score", "trained"), ("report", "trained")])
