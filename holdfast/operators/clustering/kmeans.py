@@ -40,6 +40,7 @@ class Clustering:
 
     @property
     def drift(self) -> float:
+        """The largest distance from a centre to the mean of its members."""
         return float(np.sqrt(squared_norms(self.means - self.centres).max()))
 
 

@@ -22,6 +22,8 @@ MAX_LISTED_CATEGORIES = 256
 
 
 class EncodedFeature(NamedTuple):
+    """A column of the encoded table. Only an indicator has a `category`."""
+
     feature: str
     source_column: str
     encoding: str

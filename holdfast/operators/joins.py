@@ -32,5 +32,6 @@ def enrich(table: DataFrame, attributes: DataFrame, key: str) -> DataFrame:
 
 
 def check_grain(expected_rows: int, actual_rows: int, step: str) -> None:
+    """Fail if a step that should keep one row per account did not."""
     if actual_rows != expected_rows:
         raise GrainError(f"{step} turned {expected_rows} accounts into {actual_rows} rows")

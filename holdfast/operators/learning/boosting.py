@@ -21,7 +21,7 @@ from holdfast.operators.sampling import SEED, unit_draw
 from holdfast.sources.folders import Folder
 from holdfast.sources.scratch import pinned
 
-# A training task gets at least 16 MB of feature values, to be worth scheduling, and at most 256 MB.
+# Training takes one more core for every 16 MB of feature values, and gives no task more than 256 MB.
 MIN_VALUES_PER_TASK = 1 << 21
 MAX_VALUES_PER_TASK = 1 << 25
 # The loss that decides when to stop is followed on about this many of the training rows.
@@ -110,6 +110,7 @@ class TrainingRows:
         return cls(pinned(vectors), count, list(features))
 
     def fit(self, learner: type[GBTClassifier | GBTRegressor], settings: BoostSettings, seed: int = SEED) -> "Ensemble":
+        """Fit a classifier or regressor. Several threads may call this at once."""
         fewest, most = settings.tree_range(self.count)
         estimator, trees = partial(learner, seed=seed, **settings.parameters()), None
         with _fit_slots:
@@ -152,6 +153,7 @@ class Ensemble:
         return dict(zip(self.features, self.trees.featureImportances.toArray().tolist(), strict=True))
 
     def save(self, folder: Folder) -> None:
+        """Write the trees in Spark ML's own format, and the features and settings beside them."""
         self.trees.save((folder / "trees").path)
         description = {"classifier": self.is_classifier, "features": self.features, "settings": asdict(self.settings)}
         folder.write_document("model", description | {"tree_weights": self.trees.treeWeights})

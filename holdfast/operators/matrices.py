@@ -25,12 +25,13 @@ def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as a column with one array per row."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, pa.array(matrix.ravel()))
 
 
-def slices(rows: int, width: int) -> Iterator[slice]:
-    step = max(1, SLICE_CELLS // max(width, 1))
+def slices(rows: int, step: int) -> Iterator[slice]:
+    """Consecutive ranges of at most `step` rows."""
     return (slice(start, min(start + step, rows)) for start in range(0, rows, step))
 
 
@@ -46,7 +47,7 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[sli
     """
     left = np.column_stack([left, squared_norms(left), np.ones(len(left), left.dtype)])
     right = np.vstack([-2 * right.T, np.ones(len(right), right.dtype), squared_norms(right)])
-    return ((part, left[part] @ right) for part in slices(len(left), right.shape[1]))
+    return ((part, left[part] @ right) for part in slices(len(left), ceil(SLICE_CELLS / right.shape[1])))
 
 
 def on_pilot_samples(

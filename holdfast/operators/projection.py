@@ -32,6 +32,8 @@ class Standardiser:
         return cls(means, dict.fromkeys(columns, 0.0) | {name: spread for name, _, spread in rows})
 
     def transform(self, table: DataFrame) -> DataFrame:
+        """Replace the fitted columns by their standard scores."""
+
         def score(column: str) -> str:
             name = quoted(column)
             if column not in self.means:
@@ -73,6 +75,7 @@ class Components:
 
 
 def mean_products(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> dict[tuple[str, str], float]:
+    """The mean product of each pair of columns, which for centred columns is their covariance."""
     products = table.selectExpr(f"posexplode({array(f'{quoted(a)} * {quoted(b)}' for a, b in pairs)})")
     return {pairs[index]: mean for index, mean in products.groupBy("pos").avg("col").collect()}
 

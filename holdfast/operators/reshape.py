@@ -11,6 +11,7 @@ from holdfast.sources.schemas import columns_of_type
 
 
 def require_columns(table: DataFrame, columns: Iterable[str], purpose: str) -> None:
+    """Fail, naming them all, if any of the columns is absent."""
     present = set(table.columns)
     missing = [column for column in columns if column not in present]
     if missing:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil, log2, prod
 
 import numpy as np
@@ -17,15 +18,18 @@ from holdfast.session import shuffle_tasks
 from holdfast.sources.scratch import pinned
 from holdfast.sources.tables import small_table
 
-TILE_ROWS = 2048
+TILE_ROWS = 1024
 # A tile that holds more than this many times its planned rows is handled by several tasks.
-CROWDING = 4
+CROWDING = 8
 # The cuts are placed on a pilot sample of at most 64 MB and make at most 65,536 tiles.
 PILOT_NUMBERS = 1 << 23
 PILOT_ROWS_PER_TILE = 64
 MIN_PILOT_PLACES_PER_TILE = 16
 MAX_DEPTH = 16
 MAX_AXES = 16
+# Routing bounds its memory by taking this many points at a time, and handing on this many of their visits.
+ROUTED_POINTS = 512
+VISITS_PER_BATCH = 8192
 
 # (rows of the batch, tree nodes) -> whether each row has any business below its node.
 Admission = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -33,7 +37,11 @@ Admission = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Tiling:
-    """A k-d tree of median cuts along the principal axes. Node 1 is the root and node n has children 2n and 2n + 1."""
+    """A k-d tree of median cuts along the principal `axes`, whose leaves are the tiles.
+
+    Node 1 is the root and node n has the children 2n and 2n + 1. It is cut on `axis[n]` at `cut[n]`, and extends on
+    that axis from `low[n]` to `high[n]`. Leaving out the lesser axes can only shorten distances, so it loses no tile.
+    """
 
     depth: int
     axes: np.ndarray
@@ -44,6 +52,7 @@ class Tiling:
 
     @classmethod
     def fit(cls, pilot: np.ndarray, tiles: int) -> "Tiling":
+        """About `tiles` tiles that each hold equally many different points of the sample."""
         pilot = np.unique(pilot, axis=0)
         depth = min(ceil(log2(tiles)), int(log2(max(len(pilot) // MIN_PILOT_PLACES_PER_TILE, 1))), MAX_DEPTH)
         centred = pilot - pilot.mean(axis=0)
@@ -69,6 +78,8 @@ class Tiling:
         placed, rows, nodes = points @ self.axes, np.arange(len(points)), np.ones(len(points), dtype=np.int32)
         limit = (reach + SLACK * (reach + np.sqrt(squared_norms(points)))) ** 2
         squared_gap = np.zeros(len(points))
+        # A point descends into its own side of each cut, whose gap is the parent's, and into the other side, for which
+        # the distance to the cut replaces what this axis had added to the gap so far.
         for _ in range(self.depth):
             along = placed[rows, self.axis[nodes]]
             beyond = along - self.cut[nodes]
@@ -104,6 +115,7 @@ class TiledPoints:
 
     @classmethod
     def of(cls, points: DataFrame, tile_rows: int = TILE_ROWS) -> "TiledPoints":
+        """Tile rows of a bigint `id` and an array `point` without nulls."""
         points = pinned(points.select("id", "point"))
         rows, width = points.selectExpr("count(*)", "max(size(point))").first()
         if rows <= tile_rows:
@@ -126,10 +138,10 @@ class TiledPoints:
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in (batch[rows] for rows in slices(batch.num_rows, min(tiling.tiles, 1024))):
+                for part in (batch[some] for some in slices(batch.num_rows, ROUTED_POINTS)):
                     admit = admission(part) if admission else None
                     rows, tiles = tiling.within(to_matrix(part["point"]), part["reach"].to_numpy(), admit)
-                    for some in slices(len(rows), 32):
+                    for some in slices(len(rows), VISITS_PER_BATCH):
                         yield part.take(rows[some]).append_column("tile", pa.array(tiles[some], pa.int32()))
 
         return visitors.mapInArrow(route, StructType([*visitors.schema, StructField("tile", IntegerType())]))
@@ -173,7 +185,6 @@ class TiledPoints:
         """Lanes needed per side, for the tiles that need several. There are at most 2 ** MAX_DEPTH tiles."""
         if self.tiling is None:
             return []
-        first, *others = (table.selectExpr("tile", f"'{side}' AS side") for side, table in sides.items())
+        rows = reduce(DataFrame.union, (table.selectExpr("tile", f"'{side}' AS side") for side, table in sides.items()))
         needed = [f"greatest(1, ceil(count_if(side = '{side}') / {self.tile_rows * CROWDING}))" for side in sides]
-        counts = (first.union(*others) if others else first).groupBy("tile").agg(*map(F.expr, needed))
-        return [row for row in counts.collect() if max(row[1:]) > 1]
+        return [row for row in rows.groupBy("tile").agg(*map(F.expr, needed)).collect() if max(row[1:]) > 1]

@@ -22,6 +22,7 @@ def with_profile(briefings: DataFrame) -> DataFrame:
 
 
 def read_briefings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The recorded briefings with their parsed `profile`."""
     return with_profile(spread(read_table(spark, source_dir, BRIEFINGS), "briefing_id"))
 
 

@@ -54,6 +54,7 @@ HIGH_RISK_SHARES = {
 
 
 def band(value: str, bands: Mapping[str, float]) -> str:
+    """SQL for the first band whose lowest value is reached, else Low."""
     cases = " ".join(f"WHEN {value} >= {lowest}D THEN '{name}'" for name, lowest in bands.items())
     return f"CASE {cases} ELSE 'Low' END"
 

@@ -29,6 +29,8 @@ BASELINE_SETTINGS = BoostSettings(max_trees=100, max_depth=3, learning_rate=0.1)
 
 
 class FoldResult(NamedTuple):
+    """A fold's real accounts by class, the rows fitted on without it, and the score on it."""
+
     fold: int
     validation_retained: int
     validation_churned: int
@@ -37,16 +39,19 @@ class FoldResult(NamedTuple):
 
 
 def churn_examples(table: DataFrame, with_row_counts: bool = False) -> Examples:
+    """The modelling table split for learning churn. Only the ablation asks for the row counts."""
     features = FeatureContract.of(table.columns).churn_features
     return Examples.of(table, CHURN, [*features, *ROW_COUNT_FEATURES] if with_row_counts else features)
 
 
 def balanced_rows(rows: DataFrame, features: Sequence[str]) -> TrainingRows:
+    """These examples together with synthetic ones that are made from them alone."""
     sizes = ClassSizes.of(rows)
     return TrainingRows.of(balance(rows, sizes), sizes.balanced_rows, features)
 
 
 def holdout_metrics(model: Ensemble, examples: Examples) -> dict:
+    """A model's quality on the examples that it has never seen, and its size."""
     roc_auc, confusion = rate_classifier(scored(model, examples.holdout))
     return {
         "roc_auc": roc_auc,
@@ -118,6 +123,7 @@ def validate_churn(examples: Examples, candidates: Sequence[BoostSettings], fold
 
 
 def cross_validated_auc(examples: Examples, settings: BoostSettings) -> dict:
+    """Mean and deviation of the ROC-AUC over five folds of the training split."""
     (results,) = validate_churn(examples, [settings], VALIDATION_FOLDS)
     mean, deviation = mean_and_deviation([result.roc_auc for result in results])
     return {"cv_roc_auc_mean": mean, "cv_roc_auc_std": deviation}

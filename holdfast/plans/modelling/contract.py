@@ -20,6 +20,8 @@ ROW_COUNT_FEATURES = ("txn_count", "txn_renewal_count", "active_quarters", "usag
 
 @dataclass(frozen=True)
 class FeatureContract:
+    """Four ordered lists of columns, saved with the models so that scoring sees what training saw."""
+
     churn_features: list[str]
     revenue_features: list[str]
     segmentation_features: list[str]

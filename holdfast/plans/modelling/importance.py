@@ -43,6 +43,7 @@ def rank_churn_drivers(table: DataFrame, model_folder: Folder) -> DataFrame:
 
 
 def rank_revenue_features(model_folder: Folder) -> DataFrame:
+    """The revenue model's features by their share of the error that its splits remove."""
     ranking = _ranking(model_folder.spark, Ensemble.load(model_folder).importances(), "importance")
     return ranking.selectExpr("*", f"importance_rank <= {LEADING_FEATURES} AS in_top_{LEADING_FEATURES}")
 

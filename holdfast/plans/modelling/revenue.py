@@ -27,10 +27,12 @@ DEFAULT_SETTINGS = replace(
 
 
 def revenue_examples(table: DataFrame) -> Examples:
+    """The modelling table split for learning next quarter's revenue."""
     return Examples.of(table, REVENUE, FeatureContract.of(table.columns).revenue_features)
 
 
 def errors_of(model: Ensemble, rows: DataFrame) -> dict:
+    """A model's RMSE, MAE, bias and R-squared on some examples."""
     return regression_metrics(scored(model, rows), len(model.features)).first().asDict()
 
 

@@ -47,6 +47,7 @@ class Search:
 
     @property
     def best_index(self) -> int:
+        """The candidate with the highest mean score, the first one if several tie."""
         means = [float("-inf") if mean is None else mean for mean in self.mean_scores]
         return means.index(max(means))
 
@@ -79,12 +80,14 @@ def read_best_settings(folder: Folder) -> BoostSettings:
 
 
 def search_churn_settings(examples: Examples, count: int = CANDIDATES) -> Search:
+    """Score `count` random settings by cross-validated ROC-AUC."""
     candidates = draw_settings(CHURN_SETTINGS, CHURN_GRID, count)
     results = validate_churn(examples, candidates, SEARCH_FOLDS)
     return Search(list(CHURN_GRID), candidates, [[result.roc_auc for result in folds] for folds in results])
 
 
 def search_revenue_settings(examples: Examples, count: int = CANDIDATES) -> Search:
+    """Score `count` random settings by cross-validated R-squared."""
     candidates = draw_settings(TUNED_SETTINGS, REVENUE_GRID, count)
     return Search(list(REVENUE_GRID), candidates, validate_revenue(examples, candidates, SEARCH_FOLDS))
 

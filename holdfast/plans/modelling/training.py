@@ -56,6 +56,7 @@ def train(workspace: Workspace, options: TrainingOptions | None = None) -> Folde
 
 
 def headline_metrics(trained: Folder) -> DataFrame:
+    """The main figures of a written metrics report, one row per model and metric."""
     report = trained.read_document("model_metrics")
     rows = [(model, metric, report[model][metric]) for model, metrics in HEADLINE_METRICS.items() for metric in metrics]
     return small_table(trained.spark, rows, "model string, metric string, value double")

@@ -49,6 +49,7 @@ def first_records(source: Source, table: str) -> DataFrame:
 
 
 def accounts_of(source: Source) -> DataFrame:
+    """One row per customer: its first record, with all columns."""
     return first_records(source, CUSTOMERS)
 
 

@@ -108,10 +108,12 @@ def aggregate_once(rows: DataFrame, table: str, summary: Mapping[str, str]) -> D
 
 
 def summarise_transactions(transactions: DataFrame) -> DataFrame:
+    """Totals, means and rates over all of each customer's postings."""
     return aggregate_once(transactions, TRANSACTIONS, TRANSACTION_SUMMARY)
 
 
 def summarise_quarters(transactions: DataFrame) -> DataFrame:
+    """Statistics over each customer's quarterly sums. A quarter without postings does not count as 0."""
     quarters = (
         transactions.distinct()
         .groupBy(KEY, quarter_key(F.col("fiscal_quarter")).alias("quarter_key"))
@@ -129,10 +131,12 @@ def summarise_revenue(transactions: DataFrame) -> DataFrame:
 
 
 def summarise_usage(usage: DataFrame, measures: Sequence[str] = tuple(USAGE_SUMMARY)) -> DataFrame:
+    """Some or all of the usage summary. Every row weighs the same, also several for one month."""
     return aggregate_once(usage, USAGE, {name: USAGE_SUMMARY[name] for name in measures})
 
 
 def summarise_usage_and_trend(usage: DataFrame, measures: Sequence[str] = tuple(USAGE_SUMMARY)) -> DataFrame:
+    """The usage summary, which must include `usage_mean_mau`, with the recent active users and the trend."""
     latest = latest_snapshots(distinct_rows(usage, USAGE, ["snapshot_month", "monthly_active_users"]))
     recent = latest.groupBy(KEY).agg(F.avg("monthly_active_users").alias("usage_recent_mau"))
     return summarise_usage(usage, measures).join(recent, KEY).selectExpr("*", TREND_RATIO)
@@ -144,6 +148,7 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def summarise_engagement(events: DataFrame, measures: Sequence[str] = tuple(ENGAGEMENT_SUMMARY)) -> DataFrame:
+    """Some or all of the engagement summary. A null never matches, but stays in the divisor of a rate."""
     return aggregate_once(events, EVENTS, {name: ENGAGEMENT_SUMMARY[name] for name in measures})
 
 

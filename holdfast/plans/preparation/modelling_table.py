@@ -44,6 +44,7 @@ class Recipe:
         return cls(inputs, feature_fill_values, encoder)
 
     def transform(self, wide: DataFrame) -> DataFrame:
+        """Turn rows of the wide table into rows of the modelling table."""
         derived = self.inputs.derive(wide, list(DERIVED_FEATURES)).drop(*IDENTIFIER_COLUMNS)
         return self.encoder.transform(fill(derived, self.feature_fill_values))
 

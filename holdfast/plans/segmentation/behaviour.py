@@ -47,11 +47,14 @@ class Points:
 
 @dataclass(frozen=True)
 class BehaviourSpace:
+    """The fitted scaling and components that turn behaviour features into coordinates."""
+
     scaling: Standardiser
     components: Components
 
     @classmethod
     def fit(cls, table: DataFrame) -> "BehaviourSpace":
+        """Fit to a table of behaviour features, in two passes."""
         compressed = log_compress(table.select(*BEHAVIOUR_FEATURES), LOG_SCALE_FEATURES)
         scaling = Standardiser.fit(compressed, BEHAVIOUR_FEATURES)
         return cls(scaling, Components.fit(scaling.transform(compressed), BEHAVIOUR_FEATURES, VARIANCE_TO_KEEP))
@@ -63,6 +66,7 @@ class BehaviourSpace:
         return scaled.selectExpr("original.*", f"{self.components.coordinates(width)} AS point")
 
     def place(self, table: DataFrame) -> Points:
+        """The accounts as points, ready for the many passes of clustering."""
         located = self.with_point(spread(table, KEY)).drop(*BEHAVIOUR_FEATURES)
         return Points(pinned(located.withColumnRenamed(KEY, "id")), self.components.kept)
 

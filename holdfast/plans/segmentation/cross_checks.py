@@ -31,6 +31,8 @@ SOFT_SEGMENTS = 2
 
 
 class RadiusEntry(NamedTuple):
+    """What density clustering finds at one radius."""
+
     radius_no: int
     eps: float
     clusters_found: int
@@ -41,6 +43,7 @@ class RadiusEntry(NamedTuple):
 
 
 def sweep_radii(points: Points, radii: Sequence[float] = SWEPT_RADII) -> list[RadiusEntry]:
+    """Cluster by density at each radius. The best has the highest silhouette with noise left out."""
     clustered = pinned(density_clusters(TiledPoints.of(points.table), radii, CORE_SIZE))
     is_noise = f"cluster_id = {NOISE}"
     counts = {"clusters": "max(cluster_id) + 1", "noise": f"count_if({is_noise})", "rate": f"avg(int({is_noise}))"}
@@ -57,6 +60,7 @@ def sweep_radii(points: Points, radii: Sequence[float] = SWEPT_RADII) -> list[Ra
 
 
 def build_hierarchy(points: Points) -> DataFrame:
+    """The points with their `cluster_ids` in the cuts into 2 to 10 clusters."""
     return pinned(with_nested_clusters(points.table, CLUSTER_COUNTS))
 
 

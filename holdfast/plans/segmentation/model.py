@@ -37,6 +37,8 @@ SWEEP_COLUMNS = """k int, centres array<array<double>>, cluster_sizes array<bigi
 
 
 class SweepEntry(NamedTuple):
+    """The best clustering for one k, and its ratings."""
+
     k: int
     centres: list[list[float]]
     cluster_sizes: list[int]
@@ -49,6 +51,8 @@ class SweepEntry(NamedTuple):
 
 @dataclass(frozen=True)
 class SegmentModel:
+    """The behaviour space and the chosen centres in it."""
+
     space: BehaviourSpace
     centres: list[list[float]]
 

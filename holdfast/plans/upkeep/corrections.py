@@ -88,6 +88,7 @@ class TransactionLedger:
         self.table.upsert(delivery.name, rows)
 
     def read(self) -> DataFrame:
+        """All postings as they now stand, with whether each was kept, updated or inserted."""
         return self.table.read().drop("line_id")
 
 

@@ -80,6 +80,7 @@ class CustomerSummary:
         self.table.upsert(through.isoformat(), totals.groupBy(KEY).agg(*named(COMBINED_TOTALS)))
 
     def read(self) -> DataFrame:
+        """The summary as of the last applied load, with the totals turned into counts and means."""
         return self.table.read().selectExpr(
             KEY,
             "coalesce(txn_count, 0) AS txn_count",

@@ -30,6 +30,7 @@ class Folder:
 
     @classmethod
     def from_uri(cls, spark: SparkSession, uri: str) -> "Folder":
+        """From a percent-encoded address, as `DataFrame.inputFiles` gives them."""
         return cls(spark, unquote(uri))
 
     def __truediv__(self, name: str) -> "Folder":
@@ -69,6 +70,7 @@ class Folder:
         return self.spark.read.parquet((self / name).path)
 
     def write_csv(self, name: str, table: DataFrame) -> None:
+        """Write CSV with a header, in a dialect that keeps every value except the empty string."""
         table.write.options(**CSV_DIALECT, timestampFormat=CSV_TIMESTAMP_FORMAT).csv((self / name).path)
 
     def write_json_lines(self, name: str, table: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ class Source:
         self.folder = Workspace(spark, path).find(INGESTED_OUTPUT) or Folder(spark, str(path))
 
     def location(self, name: str) -> Folder:
+        """Where a table is stored. Fails if it is not there."""
         location = self.folder / f"{name}.parquet"
         if not location.exists():
             raise MissingInputError(f"Table {name} is missing: no {location.path}")

@@ -67,6 +67,7 @@ class Feed:
         return cls(folder, table, files // batches, tasks)
 
     def stream(self) -> DataFrame:
+        """The arriving rows under the table's declared schema."""
         reader = self.folder.spark.readStream.schema(SCHEMAS[self.table])
         return nan_as_null(reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder.path))
 
