@@ -45,6 +45,7 @@ OPTIONS = {
     "--stop-after": {"choices": list(STAGE_OUTPUTS), "default": "report"},
     "--search": {"action": "store_true", "help": "search the settings of both models first"},
     "--cross-check": {"action": "store_true", "help": "add hierarchical and density clustering to the report"},
+    "--all-trees": {"action": "store_true", "help": "never stop boosting early: slower, and somewhat more accurate"},
     "--keep-recipe": {"action": "store_true", "help": "fill and encode as last time, for the models already trained"},
     "--first-month": {"type": date.fromisoformat, "required": True, "help": "loads from this day on go month by month"},
     "--table": {"choices": list(STREAMS), "required": True, "help": "the table whose files arrive"},
@@ -132,15 +133,16 @@ class Commands:
         return Source(self.spark, self.arguments.source)
 
     def _options(self) -> TrainingOptions:
-        return TrainingOptions(search=self.arguments.search, cross_check=self.arguments.cross_check)
+        options = TrainingOptions(search=self.arguments.search, cross_check=self.arguments.cross_check)
+        return options.with_all_trees() if self.arguments.all_trees else options
 
 
 # Each command and the options that it takes besides --output.
 COMMANDS = {
     Commands.ingest: ["--source"],
-    Commands.run: ["--source", "--stop-after", "--search", "--cross-check"],
+    Commands.run: ["--source", "--stop-after", "--search", "--cross-check", "--all-trees"],
     Commands.prepare: ["--source", "--keep-recipe"],
-    Commands.train: ["--search", "--cross-check"],
+    Commands.train: ["--search", "--cross-check", "--all-trees"],
     Commands.fuse: [],
     Commands.report: [],
     Commands.split: [],

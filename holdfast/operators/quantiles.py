@@ -2,7 +2,7 @@
 
 Spark's own exact `percentile` gathers all distinct values of a column in one task. Here each pass only counts values
 in a bounded number of ordered buckets, and the next pass looks inside the buckets that hold a wanted position. Two
-passes settle about a million rows and three a few billion; a value that is repeated many times settles at once.
+passes typically settle 400,000 rows and three a billion; a value that is repeated many times is no extra work.
 
 The table is read several times and must give the same values each time: pin it if it holds floating-point sums.
 """
@@ -24,7 +24,7 @@ from holdfast.sources.tables import small_table
 # The first pass knows no range, so its buckets are logarithmic: about 1.6% wide, and finite for any double.
 FIRST_BUCKET = "floor(signum(value) * log1p(abs(value)) * 64)"
 # Later passes cut a bucket in this many parts, or list its values if it holds no more rows than that.
-PARTS = 16384
+PARTS = 4096
 
 
 @dataclass

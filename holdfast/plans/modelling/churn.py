@@ -5,7 +5,7 @@ see that row in training, and every score would come out too high.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
@@ -83,10 +83,11 @@ def train_churn_model(examples: Examples, folder: Folder, settings: BoostSetting
         return holdout_metrics(model, examples)
 
     def baseline() -> dict:
-        return holdout_metrics(rows.fit(GBTClassifier, BASELINE_SETTINGS), examples)
+        untuned = replace(BASELINE_SETTINGS, min_gain=settings.min_gain)
+        return holdout_metrics(rows.fit(GBTClassifier, untuned), examples)
 
-    metrics, untuned = together(folder.spark, main_model, baseline)
-    metrics |= {"baseline_roc_auc": untuned["roc_auc"], "balanced_rows": rows.count, "settings": asdict(settings)}
+    metrics, plain = together(folder.spark, main_model, baseline)
+    metrics |= {"baseline_roc_auc": plain["roc_auc"], "balanced_rows": rows.count, "settings": asdict(settings)}
     folder.write_document("metrics", metrics)
     return metrics
 

@@ -61,7 +61,7 @@ def train_revenue_model(
     candidates = {"tuned": tuned, "default": DEFAULT_SETTINGS, "baseline": BASELINE_SETTINGS}
 
     def attempt(name: str) -> tuple[str, Ensemble, dict]:
-        model = rows.fit(GBTRegressor, candidates[name])
+        model = rows.fit(GBTRegressor, replace(candidates[name], min_gain=tuned.min_gain))
         return name, model, errors_of(model, examples.holdout) | {"trees": model.trees.getNumTrees}
 
     attempts = map_together(spark, attempt, candidates)

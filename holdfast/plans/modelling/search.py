@@ -79,16 +79,16 @@ def read_best_settings(folder: Folder) -> BoostSettings:
     return BoostSettings(**folder.read_document("best_settings")["best_settings"])
 
 
-def search_churn_settings(examples: Examples, count: int = CANDIDATES) -> Search:
-    """Score `count` random settings by cross-validated ROC-AUC."""
-    candidates = draw_settings(CHURN_SETTINGS, CHURN_GRID, count)
+def search_churn_settings(examples: Examples, base: BoostSettings, count: int = CANDIDATES) -> Search:
+    """Score `count` random variations of `base` by cross-validated ROC-AUC."""
+    candidates = draw_settings(base, CHURN_GRID, count)
     results = validate_churn(examples, candidates, SEARCH_FOLDS)
     return Search(list(CHURN_GRID), candidates, [[result.roc_auc for result in folds] for folds in results])
 
 
-def search_revenue_settings(examples: Examples, count: int = CANDIDATES) -> Search:
-    """Score `count` random settings by cross-validated R-squared."""
-    candidates = draw_settings(TUNED_SETTINGS, REVENUE_GRID, count)
+def search_revenue_settings(examples: Examples, base: BoostSettings, count: int = CANDIDATES) -> Search:
+    """Score `count` random variations of `base` by cross-validated R-squared."""
+    candidates = draw_settings(base, REVENUE_GRID, count)
     return Search(list(REVENUE_GRID), candidates, validate_revenue(examples, candidates, SEARCH_FOLDS))
 
 
@@ -97,8 +97,9 @@ def churn_parameter_search(
 ) -> DataFrame:
     """Twenty random settings for the churn model, by ROC-AUC over three folds that are each balanced on their own."""
     workspace = prepared_workspace(spark, source_dir, output_dir)
+    examples = churn_examples(read_modelling_table(workspace))
     with workspace.publish("churn_search") as folder:
-        return search_churn_settings(churn_examples(read_modelling_table(workspace)), count).write(folder)
+        return search_churn_settings(examples, CHURN_SETTINGS, count).write(folder)
 
 
 def revenue_parameter_search(
@@ -106,5 +107,6 @@ def revenue_parameter_search(
 ) -> DataFrame:
     """Twenty random settings for the revenue model, by R-squared over three folds."""
     workspace = prepared_workspace(spark, source_dir, output_dir)
+    examples = revenue_examples(read_modelling_table(workspace))
     with workspace.publish("revenue_search") as folder:
-        return search_revenue_settings(revenue_examples(read_modelling_table(workspace)), count).write(folder)
+        return search_revenue_settings(examples, TUNED_SETTINGS, count).write(folder)

@@ -1,6 +1,6 @@
 """The training stage: all three models from one modelling table, published together with their contract and metrics."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +37,14 @@ class TrainingOptions:
     validate: bool = True
     cross_check: bool = False
 
+    def with_all_trees(self) -> "TrainingOptions":
+        """The same options without early stopping."""
+        return replace(
+            self,
+            churn_settings=replace(self.churn_settings, min_gain=None),
+            revenue_settings=replace(self.revenue_settings, min_gain=None),
+        )
+
 
 def train(workspace: Workspace, options: TrainingOptions | None = None) -> Folder:
     """Train from the written modelling table. The models are independent, so they are fitted at the same time."""
@@ -81,7 +89,7 @@ def _train_churn(table: DataFrame, folder: Folder, options: TrainingOptions) ->
     examples, settings = churn.churn_examples(table), options.churn_settings
     report: dict = {"withheld_row_counts": ROW_COUNT_FEATURES}
     if options.search:
-        search = search_churn_settings(examples)
+        search = search_churn_settings(examples, settings)
         settings, report["search"] = search.best, search.summary()
 
     def main_model() -> dict:
@@ -102,7 +110,7 @@ def _train_churn(table: DataFrame, folder: Folder, options: TrainingOptions) ->
 def _train_revenue(table: DataFrame, folder: Folder, options: TrainingOptions) -> dict:
     examples, settings, report = revenue.revenue_examples(table), options.revenue_settings, {}
     if options.search:
-        search = search_revenue_settings(examples)
+        search = search_revenue_settings(examples, settings)
         settings, report["search"] = search.best, search.summary()
     return report | revenue.train_revenue_model(examples, folder / revenue.REVENUE_MODEL, settings, options.validate)
 

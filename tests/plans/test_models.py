@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from holdfast.errors import MissingColumnError
@@ -38,7 +39,11 @@ from holdfast.plans.modelling.splits import stratified_holdout_split
 from holdfast.plans.modelling.training import headline_metrics
 from holdfast.plans.preparation.accounts import business_context
 from holdfast.plans.preparation.modelling_table import prepared_workspace, read_modelling_table
-from holdfast.streaming.requests import stream_score_requests
+from holdfast.sources.folders import Folder
+from holdfast.sources.schemas import SCORE_REQUESTS
+from holdfast.streaming.feeds import Feed
+from holdfast.streaming.requests import follow_score_requests, stream_score_requests
+from tests.support.odd_extract import write_rows
 from tests.support.results import Results, frame
 
 JOBS = (
@@ -180,6 +185,17 @@ def test_each_request_is_answered_once_in_batch_and_stream_alike(results, scores
     assert results[stream_score_requests].drop(columns="requested_at").equals(answers)
 
 
+def test_a_restarted_stream_does_not_answer_a_retry_again(spark, sample_dir, results, workspace, tmp_path):
+    requests = pq.read_table(f"{sample_dir}/{SCORE_REQUESTS}.parquet").to_pylist()
+    feed = Feed(Folder(spark, str(tmp_path / "landing")), SCORE_REQUESTS, state_partitions=2)
+    for name, rows in (("early", requests[::2]), ("late", requests)):
+        write_rows(tmp_path / "landing" / f"{name}.parquet", SCORE_REQUESTS, rows)
+        answers = follow_score_requests(feed, prepared_workspace(spark, sample_dir), workspace)
+    assert frame(answers.drop("requested_at")).equals(results[answer_score_requests])
+    appended = spark.read.parquet(f"{workspace.root.path}/streamed_answers/*/rows")
+    assert appended.count() == answers.count()
+
+
 def test_profiles_fuse_scores_context_and_segments(profiles, scores, results):
     assert profiles["probability"].tolist() == pytest.approx(scores["churn_probability"].tolist(), abs=5.1e-5)
     assert profiles["revenue_at_risk_usd"].tolist() == pytest.approx(scores["exposure"].tolist(), abs=0.0051)

@@ -6,7 +6,7 @@ import pytest
 
 from holdfast.cli import main
 from holdfast.plans.modelling.training import TrainingOptions
-from holdfast.plans.stages import run_stages
+from holdfast.plans.stages import run_all_stages, run_stages
 from holdfast.sources.schemas import TRANSACTIONS
 from tests.support.odd_extract import CUSTOMER_IDS, odd_tables, write_rows
 
@@ -17,20 +17,19 @@ def file_times(folder: Path) -> dict:
 
 def test_stages_resume_and_follow_a_stage_that_was_run_alone(spark, odd_dir, workspace):
     output = workspace.root.path
-    first = run_stages(spark, odd_dir, output, stop_after="train", options=TrainingOptions(validate=False))
-    assert [(run.stage, run.reused) for run in first] == [("prepare", False), ("train", False)]
-    with pytest.raises(InterruptedError), workspace.publish("fused") as half_written:
-        half_written.write_document("quality", {})
-        raise InterruptedError
+    resumed = run_all_stages(spark, odd_dir, output, TrainingOptions(validate=False)).collect()
+    stages = [("prepare", 1, True), ("train", 2, True), ("fuse", 3, False), ("report", 4, False)]
+    assert resumed == [(*stage, len(CUSTOMER_IDS)) for stage in stages]
+
+    for name in ("trained", "reported"):
+        with pytest.raises(InterruptedError), workspace.publish(name) as half_written:
+            half_written.write_document("partial", {})
+            raise InterruptedError
     before = file_times(Path(output))
-
-    second = run_stages(spark, odd_dir, output)
-    assert [run.reused for run in second] == [True, True, False, False]
-    assert {run.accounts for run in second} == {len(CUSTOMER_IDS)}
-    assert before.items() <= file_times(Path(output)).items()
-
     main(["fuse", "--output", output], spark)
     assert [run.reused for run in run_stages(spark, odd_dir, output)] == [True, True, True, False]
+    assert before.items() <= file_times(Path(output)).items()
+
     main(["answer", "--source", odd_dir, "--output", output], spark)
     assert workspace.latest("answers").read_table("answers").count() == 600
     main(["export", "--output", output], spark)
