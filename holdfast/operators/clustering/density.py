@@ -17,6 +17,7 @@ from holdfast.functions.sql_text import array, number
 from holdfast.operators.components import with_components
 from holdfast.operators.joins import lookup_side
 from holdfast.operators.matrices import to_matrix
+from holdfast.operators.partitioning import salted_join
 from holdfast.operators.ranking import with_positions
 from holdfast.operators.spatial.blocks import near_pairs
 from holdfast.operators.spatial.neighbours import nearest_neighbours
@@ -41,7 +42,8 @@ def density_clusters(space: TiledPoints, radii: Sequence[float], min_points: int
     # A point is a core from the radius on that reaches the last of these neighbours.
     onsets = links.where(f"neighbour_rank = {min_points - 1}").selectExpr("id", "distance AS core_from")
     neighbour_onsets = onsets.toDF("neighbour_id", "neighbour_core_from")
-    links = pinned(links.join(neighbour_onsets, "neighbour_id").join(onsets, "id", "left"))
+    # All points at one place have the same few neighbours, whose ids are therefore hot.
+    links = pinned(salted_join(links, neighbour_onsets, ["neighbour_id"], "id", "inner").join(onsets, "id", "left"))
     links = links.selectExpr("*", each_radius).where("distance <= reach AND neighbour_core_from <= reach")
     points = space.table.join(onsets, "id", "left").selectExpr("*", each_radius)
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import lookup_side
+from holdfast.operators.partitioning import salted_join
 from holdfast.sources.scratch import pinned
 
 # Graphs that have shrunk to this many edges, 24 MB, are finished inside one task each.
@@ -34,11 +34,13 @@ def _lowest_linked(edges: DataFrame, small_graph_edges: int) -> DataFrame:
     # Every node merges into the lowest of itself and its neighbours.
     ends = edges.selectExpr("graph", "explode(array(a, b)) AS a", "b")
     merged_into = pinned(ends.groupBy("graph", "a").agg(F.min("b").alias("name")))
-    # Each join renames one end of the edges and swaps it with the other.
-    for _ in range(2):
-        edges = edges.join(merged_into, ["graph", "a"]).selectExpr("graph", "b AS a", "name AS b")
-    further = _lowest_linked(edges, small_graph_edges).selectExpr("graph", "a AS name", "name AS final")
-    resolved = merged_into.join(lookup_side(further), ["graph", "name"], "left")
+
+    def rename_and_swap(stored: DataFrame) -> DataFrame:
+        return salted_join(stored, merged_into, ["graph", "a"], "b", "inner").selectExpr("graph", "b AS a", "name AS b")
+
+    contracted = rename_and_swap(pinned(rename_and_swap(edges).distinct()))
+    further = _lowest_linked(contracted, small_graph_edges).selectExpr("graph", "a AS name", "name AS final")
+    resolved = salted_join(merged_into, further, ["graph", "name"], "a", "left")
     return resolved.selectExpr("graph", "a", "coalesce(final, name) AS name")
 
 

@@ -21,11 +21,7 @@ def lookup_side(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataF
 
 
 def enrich(table: DataFrame, attributes: DataFrame, key: str) -> DataFrame:
-    """Left-join attributes that are unique on `key`. Where both sides have a column, the table's own stands.
-
-    There is no broadcast hint: Spark broadcasts the attributes if it measures them as small, and otherwise
-    shuffles both sides and splits skewed partitions.
-    """
+    """Left-join attributes that are unique on `key`. Where both sides have a column, the table's own stands."""
     own = table.columns
     added = [column for column in attributes.columns if column not in own]
     return table.join(attributes.selectExpr(key, *added), key, "left").selectExpr(*own, *added)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.sampling import SEED
 from holdfast.session import shuffle_tasks
+from holdfast.sources.tables import small_table
 
 # Up to this many rows, a further shuffle costs less than looking for hot keys.
 SMALL_TABLE_ROWS = 2_000_000
@@ -35,14 +36,35 @@ def summarise_by_key(
     return summarise(table.where(~is_hot).repartition(key)).union(summarise(table.where(is_hot)))
 
 
-def hot_keys(table: DataFrame, key: str, rows: int) -> list[int]:
-    """The keys that would fill half a shuffle partition or more, so at most two per partition.
+def salted_join(
+    table: DataFrame, lookup: DataFrame, on: list[str], row_id: str, how: str, small_rows: int = SMALL_TABLE_ROWS
+) -> DataFrame:
+    """An inner or left join of a stored table whose keys may be hot, null too, with one that has one row per key.
+
+    The rows of a hot key are dealt into lanes by `row_id`, and its partner row is repeated in each of those lanes.
+    """
+    rows, hashed = table.count(), F.xxhash64(*on).alias("_key")
+    hot = hot_keys(table.select(hashed), "_key", rows) if rows > small_rows else {}
+    if not hot:
+        return table.join(lookup, on, how)
+
+    def with_lane(side: DataFrame, lane: str) -> DataFrame:
+        lanes = small_table(side.sparkSession, list(hot.items()), "_key bigint, _lanes bigint")
+        counted = side.select("*", hashed).join(F.broadcast(lanes), "_key", "left").fillna({"_lanes": 1})
+        return counted.selectExpr("*", f"{lane} AS _lane").drop("_key", "_lanes")
+
+    dealt = with_lane(table, f"pmod(xxhash64({row_id}), _lanes)")
+    return dealt.join(with_lane(lookup, "explode(sequence(0L, _lanes - 1))"), [*on, "_lane"], how).drop("_lane")
+
+
+def hot_keys(table: DataFrame, key: str, rows: int) -> dict[int, int]:
+    """The keys that would fill half a shuffle partition, so at most two per partition, and how many halves each fills.
 
     They are found in a sample. A key near the edge may land on either side, which does not change any result.
     """
     shares = max(MIN_SHARES, 2 * shuffle_tasks(table.sparkSession))
     drawn = table.select(key).sample(min(1.0, DRAWS_OF_A_HOT_KEY * shares / rows), SEED).groupBy(key).count()
-    return sorted(row[key] for row in drawn.where(F.col("count") >= DRAWS_OF_A_HOT_KEY).collect())
+    return dict(drawn.selectExpr(key, f"count DIV {DRAWS_OF_A_HOT_KEY} AS shares").where("shares > 0").collect())
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:

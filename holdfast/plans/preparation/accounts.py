@@ -19,6 +19,9 @@ KEY = "customer_id"
 CHURN = "churn"
 REVENUE = "next_quarter_revenue_usd"
 
+# A dimension whose files are larger than this is joined by a shuffle.
+MAX_BROADCAST_DIMENSION_BYTES = 8 << 20
+
 CONTEXT_COLUMNS = (
     "account_tier",
     "company_size",
@@ -60,7 +63,10 @@ def read_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 def with_dimensions(accounts: DataFrame, source: Source) -> DataFrame:
     """Add place, industry and product attributes. They are null for a null or unknown key."""
     for dimension in DIMENSION_TABLES:
-        accounts = enrich(accounts, first_records(source, dimension).drop("source_row"), TABLE_KEYS[dimension])
+        attributes = first_records(source, dimension).drop("source_row")
+        if source.location(dimension).size_in_bytes() <= MAX_BROADCAST_DIMENSION_BYTES:
+            attributes = F.broadcast(attributes)
+        accounts = enrich(accounts, attributes, TABLE_KEYS[dimension])
     return accounts
 
 

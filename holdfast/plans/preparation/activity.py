@@ -49,7 +49,7 @@ QUARTERLY_SUMMARY = {
     "quarterly_revenue_std": "stddev_samp(revenue)",
     "quarterly_revenue_max": "max(revenue)",
     "quarterly_revenue_min": "min(revenue)",
-    "active_quarters": "count(*)",
+    "active_quarters": "count(revenue)",
     "quarterly_revenue_last": "max_by(revenue, quarter_key)",
     "quarterly_revenue_growth_ratio": "try_divide(max_by(revenue, quarter_key), avg(revenue))",
 }
@@ -114,15 +114,11 @@ def summarise_transactions(transactions: DataFrame) -> DataFrame:
 
 def summarise_quarters(transactions: DataFrame) -> DataFrame:
     """Statistics over each customer's quarterly sums. A quarter without postings does not count as 0."""
-    quarters = (
-        transactions.distinct()
-        .groupBy(KEY, quarter_key(F.col("fiscal_quarter")).alias("quarter_key"))
-        .agg(*named({"revenue": "coalesce(sum(net_revenue_usd), 0)", "postings": "count(*)"}))
-    )
-    # Spark would push a filter on the quarter alone down to the scan. This one stays here, so that the shuffle of the
-    # postings is the same as in `summarise_transactions` and is shared with it.
-    dated = quarters.where("quarter_key IS NOT NULL OR postings = 0")
-    return dated.groupBy(KEY).agg(*named(QUARTERLY_SUMMARY))
+    # Undated postings are blanked rather than filtered, so that the scan and shuffle are shared with the other summary.
+    postings = transactions.distinct().withColumn("quarter_key", quarter_key(F.col("fiscal_quarter")))
+    revenue = F.expr("IF(quarter_key IS NULL, NULL, coalesce(sum(net_revenue_usd), 0)) AS revenue")
+    quarters = postings.groupBy(KEY, "quarter_key").agg(revenue)
+    return quarters.groupBy(KEY).agg(*named(QUARTERLY_SUMMARY)).where("active_quarters > 0")
 
 
 def summarise_revenue(transactions: DataFrame) -> DataFrame:

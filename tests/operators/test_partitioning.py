@@ -1,10 +1,11 @@
-"""The plan for large tables, forced onto small ones, gives what the plain plan gives with fewer shuffles."""
+"""The plans for large tables, forced onto small ones, give what the plain plans give."""
 
 import pytest
 
-from holdfast.operators.partitioning import hot_keys, summarise_by_key
+from holdfast.operators.partitioning import hot_keys, salted_join, summarise_by_key
 from holdfast.plans.preparation.activity import summarise_usage
 from holdfast.plans.preparation.customer_table import SUMMARIES
+from holdfast.session import session_settings
 from holdfast.sources.schemas import USAGE
 from holdfast.sources.tables import read_table
 from tests.support.compare import assert_same_rows
@@ -23,3 +24,15 @@ def test_ordinary_keys_are_shuffled_once(spark, odd_dir, capsys):
     usage = read_table(spark, odd_dir, USAGE).where(f"customer_id != {HOT_CUSTOMER} AND usage_id > 1")
     summarise_by_key(usage, "customer_id", summarise_usage, small_rows=0).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_hot_and_null_keys_and_loses_no_row(spark, how):
+    table = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k")
+    lookup = spark.range(20_000).selectExpr("id AS k", "-id AS partner")
+    always_shuffle = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, always_shuffle):
+        joined = salted_join(table, lookup, ["k"], "id", how, small_rows=0)
+        placed = joined.selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert_same_rows(placed.drop_columns("task"), table.join(lookup, "k", how).toArrow())
+    assert placed["task"].to_pandas().value_counts(normalize=True).max() < 0.25
