@@ -16,10 +16,15 @@ from holdfast.operators.reshape import melt_texts
 from holdfast.sources.folders import Folder
 from holdfast.sources.scratch import pinned
 
+# Columns with this many categories get indicators.
 ONE_HOT_CARDINALITIES = range(3, 13)
 # Columns with more categories than this keep them in a table that is joined, not in the query plan.
 MAX_LISTED_CATEGORIES = 256
 
+# What may not appear in the name of an encoded column.
+BRACKETS = re.compile(r"[\[\]<>]")
+OTHER_CHARACTERS = re.compile(r"[^0-9A-Za-z_]+")
+
 
 class EncodedFeature(NamedTuple):
     """A column of the encoded table. Only an indicator has a `category`."""
@@ -117,7 +122,7 @@ class CategoryEncoder:
 
 def safe_name(name: str) -> str:
     """A name of ASCII letters, digits and inner underscores. Brackets vanish; other characters separate words."""
-    return "_".join(re.findall(r"[0-9A-Za-z_]+", name.translate(str.maketrans("", "", "[]<>")))).strip("_")
+    return OTHER_CHARACTERS.sub("_", BRACKETS.sub("", name)).strip("_")
 
 
 def _distinct_names(wishes: Sequence[str], reserved: Iterable[str]) -> list[str]:

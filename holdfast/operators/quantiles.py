@@ -94,7 +94,8 @@ def medians(table: DataFrame, columns: Sequence[str]) -> dict[str, float | None]
 
 
 def _values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return table.selectExpr(f"posexplode({double_array(columns)}) AS (series, value)").where("value IS NOT NULL")
+    cells = table.selectExpr(f"posexplode({double_array(columns)}) AS (series, value)")
+    return cells.where("value IS NOT NULL AND NOT isnan(value)")
 
 
 def _histograms(values: DataFrame, group: str, bucket: str) -> dict[int, pd.DataFrame]:

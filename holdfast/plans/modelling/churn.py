@@ -24,6 +24,8 @@ from holdfast.sources.tables import small_table
 from holdfast.sources.workspace import Workspace
 
 CHURN_MODEL = "churn_model"
+
+# The default settings, and the untuned ones that the model is compared with.
 CHURN_SETTINGS = BoostSettings(max_trees=400, max_depth=5, learning_rate=0.05, row_share=0.9, feature_share=0.8)
 BASELINE_SETTINGS = BoostSettings(max_trees=100, max_depth=3, learning_rate=0.1)
 

@@ -22,6 +22,7 @@ REVENUE = "next_quarter_revenue_usd"
 # A dimension whose files are larger than this is joined by a shuffle.
 MAX_BROADCAST_DIMENSION_BYTES = 8 << 20
 
+# The readable attributes of an account: those of its record, then of its industry, place and product.
 CONTEXT_COLUMNS = (
     "account_tier",
     "company_size",

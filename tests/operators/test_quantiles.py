@@ -29,8 +29,8 @@ def test_positions_are_exact_when_many_passes_are_needed(spark):
         assert [found[name].at[position] for position in positions] == np.sort(values)[positions].tolist()
 
 
-def test_medians_skip_nulls_and_survive_infinities(spark):
-    rows = [(1, None, float("inf")), (None, None, 2.0), (4, None, float("-inf"))]
+def test_medians_skip_missing_values_and_survive_infinities(spark):
+    rows = [(1, None, float("inf")), (None, None, 2.0), (4, None, float("-inf")), (None, None, float("nan"))]
     table = small_table(spark, rows, "pair int, empty double, wild double")
     assert medians(table, table.columns) == {"pair": 2.5, "empty": None, "wild": 2.0}
     assert medians(table.limit(0), ["pair"]) == {"pair": None}

@@ -40,6 +40,16 @@ def test_upserts_replace_keys_and_apply_once(spark, workspace, max_parts):
     assert table.applied_loads() == ["first", "second", "third", "empty"]
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, workspace):
+    table = KeyedTable(workspace, "table", ["id"], max_parts=2)
+    table.upsert("first", spark.range(20_000).selectExpr("id", "0 AS load"))
+    first = workspace.latest("table").name
+    for load in (1, 2):
+        table.upsert(str(load), spark.range(load, load + 2, numPartitions=1).selectExpr("id", f"{load} AS load"))
+    assert workspace.latest("table").read_document("state")["parts"] == [first, workspace.latest("table").name]
+    assert sorted(table.read().where("id < 5").collect()) == [(0, 0), (1, 1), (2, 2), (3, 2), (4, 0)]
+
+
 def test_a_failed_upsert_leaves_the_table_readable(spark, workspace):
     table = KeyedTable(workspace, "table", ["id"])
     table.upsert("first", spark.range(3))
