@@ -34,7 +34,7 @@ _fit_slots = BoundedSemaphore(16)
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """Settings of a boosted ensemble, in which `max_trees` is an upper limit.
+    """Settings of a boosted ensemble, in which `max_trees` is an upper limit and every row weighs 1.
 
     Each tree costs one pass over the rows per level, so boosting ends once a tree lowers the loss by less than
     `min_gain` of it, or by less than a quarter of the learning rate if that is smaller. With `min_gain` None, all

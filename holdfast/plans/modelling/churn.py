@@ -25,8 +25,11 @@ from holdfast.sources.workspace import Workspace
 
 CHURN_MODEL = "churn_model"
 
-# The default settings, and the untuned ones that the model is compared with.
-CHURN_SETTINGS = BoostSettings(max_trees=400, max_depth=5, learning_rate=0.05, row_share=0.9, feature_share=0.8)
+# The default settings, and the untuned ones that the model is compared with. Twenty rows per leaf keep a single
+# churned account and its synthetic offspring from making a leaf of their own.
+CHURN_SETTINGS = BoostSettings(
+    max_trees=400, max_depth=5, learning_rate=0.05, row_share=0.9, feature_share=0.8, min_leaf_weight=20
+)
 BASELINE_SETTINGS = BoostSettings(max_trees=100, max_depth=3, learning_rate=0.1)
 
 

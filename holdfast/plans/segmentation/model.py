@@ -61,6 +61,10 @@ class SegmentModel:
         nearest = f"inline(array({nearest_centre_expression('point', self.centres)})) AS (centre_distance, cluster_id)"
         return self.space.with_point(table).selectExpr("*", nearest).drop("point")
 
+    def profile(self, table: DataFrame) -> DataFrame:
+        """Each cluster's size, mean behaviour and churn rate among the accounts of a table."""
+        return self.assign(table).groupBy("cluster_id").agg(*named(CLUSTER_PROFILE))
+
     def save(self, folder: Folder) -> None:
         self.space.save(folder)
         folder.write_document("centres", self.centres)
@@ -117,11 +121,10 @@ def train_segment_model(table: DataFrame, folder: Folder) -> tuple[dict, Points]
     model = SegmentModel(space, best.centres)
     model.save(folder)
 
-    profiles = model.assign(table).groupBy("cluster_id").agg(*named(CLUSTER_PROFILE))
     together(
         folder.spark,
         lambda: folder.write_table("sweep", small_table(folder.spark, sweep, SWEEP_COLUMNS)),
-        lambda: folder.write_table("cluster_profiles", profiles),
+        lambda: folder.write_table("cluster_profiles", model.profile(table)),
     )
     metrics = {
         "selected_k": best.k,

@@ -1,5 +1,6 @@
 """The stages and the other commands, end to end on the dirty extract."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -7,20 +8,33 @@ import pytest
 from holdfast.cli import main
 from holdfast.plans.modelling.training import TrainingOptions
 from holdfast.plans.stages import run_all_stages, run_stages
-from holdfast.sources.schemas import TRANSACTIONS
-from tests.support.odd_extract import CUSTOMER_IDS, odd_tables, write_rows
+from holdfast.sources.schemas import CUSTOMERS, TRANSACTIONS
+from tests.support.odd_extract import CUSTOMER_IDS, odd_tables, write_rows, write_tables
 
 
 def file_times(folder: Path) -> dict:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-def test_stages_resume_and_follow_a_stage_that_was_run_alone(spark, odd_dir, workspace):
-    output = workspace.root.path
-    resumed = run_all_stages(spark, odd_dir, output, TrainingOptions(validate=False)).collect()
+@pytest.fixture(scope="module")
+def drill(spark, odd_dir, tmp_path_factory) -> tuple[Path, list]:
+    """A folder that all stages have run in, with a stop after training, and what the second start did."""
+    output = tmp_path_factory.mktemp("stages")
+    return output, run_all_stages(spark, odd_dir, str(output), TrainingOptions(validate=False)).collect()
+
+
+@pytest.fixture
+def output(drill, workspace) -> str:
+    """The test's own workspace, as a copy of that folder."""
+    return shutil.copytree(drill[0], workspace.root.path)
+
+
+def test_a_second_start_resumes_after_the_finished_stages(drill):
     stages = [("prepare", 1, True), ("train", 2, True), ("fuse", 3, False), ("report", 4, False)]
-    assert resumed == [(*stage, len(CUSTOMER_IDS)) for stage in stages]
+    assert drill[1] == [(*stage, len(CUSTOMER_IDS)) for stage in stages]
+
 
+def test_half_written_outputs_are_ignored_and_later_stages_follow_one_run_alone(spark, odd_dir, workspace, output):
     for name in ("trained", "reported"):
         with pytest.raises(InterruptedError), workspace.publish(name) as half_written:
             half_written.write_document("partial", {})
@@ -30,12 +44,30 @@ def test_stages_resume_and_follow_a_stage_that_was_run_alone(spark, odd_dir, wor
     assert [run.reused for run in run_stages(spark, odd_dir, output)] == [True, True, True, False]
     assert before.items() <= file_times(Path(output)).items()
 
+
+def test_another_extract_is_scored_with_the_saved_models(spark, workspace, output, tmp_path):
+    tables, models = odd_tables(), workspace.latest("trained")
+    changes = {"churn": 0, "account_tier": "New"}
+    tables[CUSTOMERS] = [row | changes for row in tables[CUSTOMERS] if row["customer_id"] > 90]
+    main(["prepare", "--keep-recipe", "--source", write_tables(tmp_path / "later", tables), "--output", output], spark)
+    for command in ("fuse", "report"):
+        main([command, "--output", output], spark)
+    total = workspace.latest("reported").read_table("portfolio_report").where("segment = 'all'").first()
+    assert (total.accounts, total.churn_rate, workspace.latest("trained")) == (30, 0, models)
+
+
+def test_commands_on_a_finished_run(spark, odd_dir, workspace, output):
     main(["answer", "--source", odd_dir, "--output", output], spark)
     assert workspace.latest("answers").read_table("answers").count() == 600
     main(["export", "--output", output], spark)
     assert spark.read.csv((workspace.latest("csv") / "summary.csv").path, header=True).count() == len(CUSTOMER_IDS)
 
 
+def test_all_trees_switches_early_stopping_off():
+    options = TrainingOptions().with_all_trees()
+    assert options.churn_settings.tree_range(100) == options.revenue_settings.tree_range(100) == (400, 400)
+
+
 @pytest.mark.parametrize(("command", "needed"), [("train", "prepared"), ("score", "trained"), ("report", "trained")])
 def test_a_missing_input_ends_with_a_plain_message(spark, workspace, command, needed):
     with pytest.raises(SystemExit, match=f"No finished '{needed}'"):
