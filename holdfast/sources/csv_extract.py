@@ -3,14 +3,14 @@
 import csv
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from holdfast.errors import MissingColumnError, MissingInputError
-from holdfast.functions.sql_text import named
+from holdfast.functions.sql_text import named, quoted
 from holdfast.operators.ranking import with_row_numbers
 from holdfast.session import map_together
 from holdfast.sources.folders import CSV_DIALECT, Folder
-from holdfast.sources.schemas import EXTRACT_TABLES, SCHEMAS
+from holdfast.sources.schemas import EXTRACT_TABLES, SCHEMAS, STRING
 from holdfast.sources.tables import INGESTED_OUTPUT, Source
 from holdfast.sources.workspace import Workspace
 
@@ -22,19 +22,16 @@ BOOKKEEPING_COLUMNS = ("source_row", "usage_id", "loaded_at")
 def read_csv_table(extract: Folder, name: str) -> DataFrame:
     """A table under its declared schema. Columns are found by name, in any order and letter case.
 
-    Other columns are ignored, and a value that does not fit its type fails the job. A field may hold line breaks, so
-    a file cannot be split among tasks: deliver a large table as many files with the same header.
+    Other columns are ignored. A value that does not fit its type fails the job, and so do files whose headers differ.
+    A field may hold line breaks, so a file cannot be split among tasks: deliver a large table as many files.
     """
     location, declared = extract / f"{name}.csv", SCHEMAS[name]
     header, line_end = _header(location, name)
     absent = [column for column in declared.names if column not in header]
     if required := [column for column in absent if column not in BOOKKEEPING_COLUMNS]:
         raise MissingColumnError(f"Table {name} in {location.path} lacks the columns {', '.join(required)}")
-    fields = [
-        declared[column] if column in declared.names else StructField(f"_other{position}", StringType())
-        for position, column in enumerate(header)
-    ]
-    options = CSV_DIALECT | {"lineSep": line_end, "multiLine": "true", "mode": "FAILFAST"}
+    fields = [declared[column] if column in declared.names else StructField(column, STRING) for column in header]
+    options = CSV_DIALECT | {"lineSep": line_end, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
     rows = extract.spark.read.schema(StructType(fields)).options(**options).csv(location.path)
     return (_with_bookkeeping(rows, absent) if absent else rows).select(*declared.names)
 
@@ -56,12 +53,14 @@ def _with_bookkeeping(rows: DataFrame, absent: list[str]) -> DataFrame:
     Copies of an activity row would no longer be alike afterwards, and would count twice, so only the first is kept.
     """
     # One task reads a whole file, so the increasing id follows the order of that file's lines.
-    origin = {"_place": "struct(_metadata.file_path, monotonically_increasing_id())"}
-    origin["_arrival"] = "_metadata.file_modification_time"
+    origin = {
+        "_place": "struct(_metadata.file_path, monotonically_increasing_id())",
+        "_arrival": "_metadata.file_modification_time",
+    }
     located = rows.select("*", *named(origin))
     if "source_row" in absent:
         return with_row_numbers(located, ["_place"], "source_row")
-    firsts = located.groupBy(*rows.columns).agg(*named({name: f"min({name})" for name in origin}))
+    firsts = located.groupBy(*map(quoted, rows.columns)).agg(*named({name: f"min({name})" for name in origin}))
     if "usage_id" in absent:
         firsts = with_row_numbers(firsts, ["_place"], "usage_id")
     return firsts.withColumnRenamed("_arrival", "loaded_at") if "loaded_at" in absent else firsts

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from holdfast.errors import MissingInputError
 from holdfast.session import session_settings
 from holdfast.sources.folders import Folder
 from holdfast.sources.keyed_table import KeyedTable
@@ -82,6 +83,10 @@ class Feed:
         self, table: KeyedTable, updates: DataFrame, new_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
     ) -> DataFrame:
         """Catch up, upserting `new_rows` of each batch of `updates` exactly once, and return the table."""
+        checkpoint = table.workspace.root / f"{table.name}_checkpoint"
+        if table.applied_loads() and not checkpoint.exists():
+            # Batches would be numbered from 0 again and be taken for ones that were already applied.
+            raise MissingInputError(f"Table {table.name} cannot be continued without {checkpoint.path}")
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             load = f"batch {batch_id}"
@@ -91,6 +96,5 @@ class Feed:
             else:
                 table.upsert(load, new_rows(batch))
 
-        writer = updates.writeStream.outputMode("update").foreachBatch(apply)
-        self.catch_up(writer, table.workspace.root / f"{table.name}_checkpoint")
+        self.catch_up(updates.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
         return table.read()

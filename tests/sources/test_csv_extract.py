@@ -10,7 +10,7 @@ from holdfast.sources.schemas import EXTRACT_TABLES, INDUSTRY, USAGE, USAGE_MEAS
 from holdfast.sources.tables import Source
 from tests.support.compare import assert_same_rows
 
-HEADER = "Weight,Comment,Industry_ID,Industry,Domain,Business_Model,Regulatory_Complexity,Sector,Relative_Churn_Risk"
+HEADER = "Weight,No. 2,Industry_ID,Industry,Domain,Business_Model,Regulatory_Complexity,Sector,Relative_Churn_Risk"
 
 
 def contents(folder: Path) -> dict:
@@ -63,3 +63,12 @@ def test_faults_in_the_extract_are_named(spark, tmp_path):
         industry_file(spark, tmp_path, HEADER.replace("Sector", "Other"))
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         industry_file(spark, tmp_path, f"{HEADER}\nheavy,,51,,,,,,\n").collect()
+
+
+def test_files_of_one_table_must_have_the_same_header(spark, tmp_path):
+    (tmp_path / f"{INDUSTRY}.csv").mkdir()
+    swapped = HEADER.replace("Industry,Domain", "Domain,Industry")
+    for name, header in {"a": HEADER, "b": swapped}.items():
+        (tmp_path / f"{INDUSTRY}.csv" / name).write_text(f"{header}\n3,,51,x,y,,,,\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv_table(Folder(spark, str(tmp_path)), INDUSTRY).collect()

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from holdfast.errors import MissingInputError
 from holdfast.sources.folders import Folder
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import EVENTS, TRANSACTIONS, USAGE
@@ -49,3 +50,9 @@ def test_a_stop_between_upsert_and_commit_neither_loses_nor_repeats_rows(
 
     write_rows(tmp_path / "landing" / "late.parquet", table, rows[2::3] + rows[:50])
     assert_same_rows(follow(feed, workspace).toArrow(), run_sql(odd_dir, statement))
+
+
+def test_a_table_whose_checkpoint_is_gone_is_not_continued(spark, odd_dir, workspace):
+    KeyedTable(workspace, "usage_trend", ["id"]).upsert("batch 0", spark.range(1))
+    with pytest.raises(MissingInputError, match="usage_trend_checkpoint"):
+        activity.follow_usage_trend(Feed.replay(spark, odd_dir, USAGE), workspace)
