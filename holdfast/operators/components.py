@@ -44,13 +44,19 @@ def _lowest_linked(edges: DataFrame, small_graph_edges: int) -> DataFrame:
     return resolved.selectExpr("graph", "a", "coalesce(final, name) AS name")
 
 
-def _finish(edges: pa.Table) -> pa.Table:
-    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+def lowest_roots(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node of a small graph, numbered from 0, the lowest one that it is connected to. `ends` has two rows."""
+    root = np.arange(nodes)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
+    return root
+
+
+def _finish(edges: pa.Table) -> pa.Table:
+    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
+    root = lowest_roots(ends.reshape(2, -1), len(nodes))
     return pa.table({"graph": pa.repeat(edges["graph"][0], len(nodes)), "a": nodes, "name": nodes[root]})

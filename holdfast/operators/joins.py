@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import GrainError
+from holdfast.operators.partitioning import salted_join
 from holdfast.sources.scratch import pinned
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -16,8 +17,22 @@ def lookup_side(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataF
     a shuffle, and because it is pinned, adaptive execution is free to split the partitions of hot keys.
     """
     table = pinned(table)
-    size = table.selectExpr("coalesce(sum(octet_length(string(struct(*)))), 0)").first()[0]
-    return F.broadcast(table) if size <= max_bytes else table
+    return F.broadcast(table) if fits_broadcast(table, max_bytes) else table
+
+
+def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the rows of a stored table, as text, fit in `max_bytes`."""
+    return table.selectExpr("coalesce(sum(octet_length(string(struct(*)))), 0)").first()[0] <= max_bytes
+
+
+def lookup_join(
+    table: DataFrame, lookup: DataFrame, on: list[str], row_id: str, how: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """An inner or left join whose keys may be hot in `table`. A lookup that is too large to broadcast is salted."""
+    lookup = pinned(lookup)
+    if fits_broadcast(lookup, max_bytes):
+        return table.join(F.broadcast(lookup), on, how)
+    return salted_join(table, lookup, on, row_id, how)
 
 
 def enrich(table: DataFrame, attributes: DataFrame, key: str) -> DataFrame:

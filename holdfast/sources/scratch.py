@@ -38,3 +38,10 @@ def pinned(table: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage, so that every later pass sees the very same rows."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """Like `pinned`, but as Parquet, for a wide or long table of which later passes read only a part."""
+    path = scratch_folder(table.sparkSession, "table").path
+    table.write.parquet(path, compression="zstd")
+    return table.sparkSession.read.schema(table.schema).parquet(path)
