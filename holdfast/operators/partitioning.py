@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.sampling import SEED
 from holdfast.session import shuffle_tasks
 from holdfast.sources.tables import small_table
 
@@ -63,7 +62,7 @@ def hot_keys(table: DataFrame, key: str, rows: int) -> dict[int, int]:
     They are found in a sample. A key near the edge may land on either side, which does not change any result.
     """
     shares = max(MIN_SHARES, 2 * shuffle_tasks(table.sparkSession))
-    drawn = table.select(key).sample(min(1.0, DRAWS_OF_A_HOT_KEY * shares / rows), SEED).groupBy(key).count()
+    drawn = table.select(key).sample(min(1.0, DRAWS_OF_A_HOT_KEY * shares / rows), seed=0).groupBy(key).count()
     return dict(drawn.selectExpr(key, f"count DIV {DRAWS_OF_A_HOT_KEY} AS shares").where("shares > 0").collect())
 
 

@@ -51,6 +51,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name in the same folder."""
+        file_system, path = (self / name)._resolve()
+        if not file_system.rename(path, (self / new_name)._resolve()[1]):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.path}")
+
     def size_in_bytes(self) -> int:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
