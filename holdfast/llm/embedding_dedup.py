@@ -140,7 +140,7 @@ class _NeighbourGraph:
         return ranked.selectExpr("id", f"xxhash64(tree, rank DIV {self.descent.group_size}) AS group")
 
     def _neighbourhoods(self) -> DataFrame:
-        """Each vector with those it lists and those that list it, if the last round changed any. Large ones are split."""
+        """Each vector with those it lists and those that list it, if any are new. Large groups are split."""
         around = self.lists.selectExpr("round", "inline(arrays_zip(array(id, other, id), array(other, id, id)))")
         around = around.toDF("round", "group", "id")
         changed = around.where(F.col("round") == len(self.proposals)).select("group").distinct()

@@ -27,6 +27,7 @@ IMPLIED_ENDS = {
     "tbody": {"td", "th", "tr", "thead", "tbody"},
 }
 
+DIGITS = re.compile(r"\d+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # The standard parser raises on marked sections, which browsers take for comments, and on numbers of absurd length.
 MARKED_SECTION, OVERLONG_REFERENCE = "<![", re.compile(r"&#\d{100,};?")
@@ -34,7 +35,7 @@ MARKED_SECTION, OVERLONG_REFERENCE = "<![", re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. `names` holds its class, id, role and itemprop."""
+    """A block-level element. `names` holds its class, role and itemprop, and its id without any serial number."""
 
     tag: str
     names: str
@@ -110,8 +111,8 @@ class _BlockReader(HTMLParser):
         self.end_block()
         while self.current.tag == "p" or self.current.tag in HEADINGS or self.current.tag in IMPLIED_ENDS.get(tag, ()):
             self._close()
-        names = [attributes.get(name) for name in ("class", "id", "role", "itemprop")]
-        names.append("hidden" if _is_hidden(attributes) else None)
+        names = [attributes.get(name) for name in ("class", "role", "itemprop")]
+        names += [DIGITS.sub("", attributes.get("id") or ""), "hidden" if _is_hidden(attributes) else None]
         self.current = Element(tag, " ".join(filter(None, names)), self.current)
         self.elements.append(self.current)
         self.open_tags[tag] += 1

@@ -41,7 +41,6 @@ ARTICLE_NAMES = re.compile(r"\b(main|article|story|(article|post|entry|story|mai
 STATE_NAME = re.compile(r"(?<!\S)(has|no|is|tag|category)[-_]\S*|\S*\bwith(out)?[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？।؟،]")
-DIGITS = re.compile(r"\d+")
 
 
 @dataclass(eq=False)
@@ -118,39 +117,43 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, TagPath]:
     """The path of every element that is not marked as furniture, parents first."""
-    wrappers = _wrappers(elements, blocks)
+    wrappers, menus = _wrappers_and_menus(elements, blocks)
     path_of, known = {elements[0]: TagPath(None, LAYOUT_DECAY, False)}, {}
     for element in elements[1:]:
         parent = path_of.get(element.parent) or _past_article_header(element, path_of)
-        names = STATE_NAME.sub("", element.names)
-        if parent is None or _is_furniture(element.tag, names, element in wrappers):
+        tag, names = element.tag, STATE_NAME.sub("", element.names)
+        if parent is None or _is_furniture(tag, names, element in wrappers):
             continue
-        is_text = element.tag in TEXT_TAGS or element.tag in TABLE_TAGS and element not in wrappers
-        key = parent, element.tag, is_text, "" if element.tag in TEXT_TAGS else DIGITS.sub("", names)
+        key = parent, tag, "" if tag in TEXT_TAGS else names, element in wrappers, element in menus
         if key not in known:
-            is_article = element.tag in ARTICLE_TAGS or bool(ARTICLE_NAMES.search(names.lower()))
+            is_text = tag in TEXT_TAGS or tag in TABLE_TAGS and element not in wrappers
+            is_article = tag in ARTICLE_TAGS or bool(ARTICLE_NAMES.search(names.lower()))
             # Inside an article, sections and nameless divisions only group its paragraphs.
-            groups = parent.in_article and element.tag not in ARTICLE_TAGS
-            passes = is_text or groups and (is_article or element.tag == "section" or not names)
-            known[key] = TagPath(parent, 1.0 if passes else LAYOUT_DECAY, is_article or parent.in_article)
+            groups = parent.in_article and tag not in ARTICLE_TAGS and (is_article or tag == "section" or not names)
+            known[key] = TagPath(parent, 1.0 if is_text or groups else LAYOUT_DECAY, is_article or parent.in_article)
         path_of[element] = known[key]
     return path_of
 
 
-def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements that hold most of the page's prose, in several blocks. Whatever their names, they are layout."""
-    prose, counts = Counter(), Counter()
+def _wrappers_and_menus(elements: list[Element], blocks: list[Block]) -> tuple[set[Element], set[Element]]:
+    """Two kinds of element with several blocks, which have paths of their own even on a page without any names.
+
+    A wrapper holds the headline, if there is one, and most of the page's prose. A menu holds mostly links.
+    """
+    prose, links, counts = Counter(), Counter(), Counter()
     for block in blocks:
         prose[block.element] += len(block.text) - block.link_chars
-        counts[block.element] += block.link_chars == 0
+        links[block.element] += block.link_chars
+        counts[block.element] += 1
     has_headline = {element for element in elements if element.tag in ("h1", "main")}
     for element in elements[:0:-1]:
-        prose[element.parent] += prose[element]
-        counts[element.parent] += counts[element]
+        for totals in (prose, links, counts):
+            totals[element.parent] += totals[element]
         if element in has_headline:
             has_headline.add(element.parent)
-    large = (element for element in elements if counts[element] > 1 and 2 * prose[element] > prose[elements[0]])
-    return {element for element in large if element in has_headline or not has_headline}
+    several = [element for element in elements if counts[element] > 1]
+    large = {element for element in several if 2 * prose[element] > prose[elements[0]]}
+    return large & (has_headline or large), {element for element in several if links[element] > prose[element]}
 
 
 def _is_furniture(tag: str, names: str, is_wrapper: bool) -> bool:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import one_row_per_id, valid_text
-from holdfast.llm.licence_templates import TAGS, TEMPLATES
+from holdfast.llm.licence_templates import NO_GRANT, TAGS, TEMPLATES
 from holdfast.operators.joins import lookup_join
 from holdfast.sources.scratch import pinned
 
@@ -65,8 +65,8 @@ def match_notices(texts: DataFrame, templates: DataFrame, min_cosine: float, cue
 
     A term's weight is the logarithm of its count, plus one, times its rarity among the templates. The vectors stay
     sparse: rows of terms are joined with the templates that have them. Each passage takes its nearest template, and
-    of several passages the one that matches the most weight stands, so that a full grant beats "All rights reserved".
-    Remaining ties go to the first licence by name.
+    of several passages the one that matches the most weight stands. "All rights reserved", which often stands beside
+    a grant, counts only if there is none. Remaining ties go to the first licence by name.
     """
     templates = templates.where("licence IS NOT NULL").select("licence", "template").distinct()
     templates = pinned(templates.withColumn("template_id", F.xxhash64("licence", "template")))
@@ -89,8 +89,8 @@ def match_notices(texts: DataFrame, templates: DataFrame, min_cosine: float, cue
     products = lookup_join(terms, vectors, ["term"], "doc_id", "inner").groupBy(*passage, "licence", "template_id")
     scored = products.agg(F.expr("round(sum(weight * unit), 9) AS evidence")).join(lengths, passage)
     close = scored.withColumn("cosine", F.expr("round(evidence / norm, 6)")).where(F.col("cosine") >= min_cosine)
-    best = close.groupBy("doc_id").agg(F.expr("min(struct(-evidence, -cosine, licence, cosine)) AS best"))
-    return best.select("doc_id", "best.licence", "best.cosine")
+    best = F.expr(f"min(struct(licence = '{NO_GRANT}', -evidence, -cosine, licence, cosine)) AS best")
+    return close.groupBy("doc_id").agg(best).select("doc_id", "best.licence", "best.cosine")
 
 
 def _passages(texts: DataFrame, cues: tuple[str, ...]) -> DataFrame:

@@ -1,5 +1,7 @@
 """The customary wordings by which files declare common licences, under their SPDX identifiers."""
 
+NO_GRANT = "LicenseRef-All-Rights-Reserved"
+
 GNU_NOTICE = (
     "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
     "Public License as published by the Free Software Foundation, either version {version} of the License, or (at "
@@ -63,7 +65,7 @@ TEMPLATES = (
         "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    (NO_GRANT, "All rights reserved."),
     *(
         (licence, wording.format(work=work, name=name, version=version))
         for licence, (work, name, version) in GNU_LICENCES.items()
