@@ -1,18 +1,22 @@
 """Turning texts into the token ids of a `tokenizers` file, inside Spark tasks."""
 
 import os
-from itertools import batched, repeat
+from collections.abc import Callable, Sequence
+from itertools import batched, count, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from holdfast.llm.words import Words, bounds_of, ranges
 
 # A task forgets the words that it has encoded once it knows this many.
-MAX_KNOWN_WORDS = 1 << 19
+MAX_KNOWN_WORDS = 1 << 20
 WORDS_PER_CALL = 256
+# Composing and lower-casing leave the length of these words as it is.
+PLAIN_WORD = "^[!-~À-ÿ]+$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -24,6 +28,8 @@ class TextEncoder:
     """Encodes each text as a whole. Right for any tokenizer."""
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -40,6 +46,9 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
+        tokens, word_end = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+        self.token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self.token_bytes[list(tokens.values())] = [len(token.removesuffix(word_end)) for token in tokens]
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,21 +57,39 @@ class WordEncoder(TextEncoder):
         words = Words.of(texts)
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
         numbers = np.fromiter(map(self.numbers.get, vocabulary, repeat(-1)), np.int64, len(vocabulary))
-        numbers[numbers < 0] = self._learn(vocabulary[numbers < 0].tolist())
+        new = np.flatnonzero(numbers < 0)
+        is_plain = pc.match_substring_regex(words.vocabulary.take(new), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for some, encode in ((new[is_plain], self._encode_joined), (new[~is_plain], self._encode_apart)):
+            numbers[some] = self._learn(vocabulary[some].tolist(), encode)
         starts, lengths = self.bounds[numbers], self.bounds[numbers + 1] - self.bounds[numbers]
         return self.ids[ranges(starts[words.codes], lengths[words.codes])], bounds_of(words.sums(lengths))
 
-    def _learn(self, words: list[str]) -> range:
+    def _learn(self, words: list[str], encode: Callable) -> np.ndarray:
         """Encode new words, and return the numbers under which they are now known."""
-        numbers = range(len(self.numbers), len(self.numbers) + len(words))
-        self.numbers.update(zip(words, numbers, strict=True))
-        ids, lengths = [self.ids], [np.diff(self.bounds)]
-        for some in batched(words, WORDS_PER_CALL):
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        first, ids, lengths = len(self.numbers), [self.ids], [np.diff(self.bounds)]
+        self.numbers.update(zip(words, count(first)))
+        for own_ids, own_lengths in map(encode, batched(words, WORDS_PER_CALL)):
+            ids.append(own_ids)
+            lengths.append(own_lengths)
         self.ids, self.bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
-        return numbers
+        return np.arange(first, len(self.numbers))
+
+    def _encode_apart(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and how many each has."""
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(encoding.word_ids, np.int64)
+        return np.array(encoding.ids, np.uint32), np.bincount(owners, minlength=len(words))
+
+    def _encode_joined(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same in half the time, without the tokenizer's offsets, if the tokens spell the words byte for byte."""
+        joined = " ".join([*words, ""])
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        word_ends = np.flatnonzero(np.frombuffer(joined.encode(), np.uint8) == ord(" ")) - np.arange(len(words))
+        token_ends = bounds_of(self.token_bytes[ids])
+        cuts = token_ends.searchsorted(word_ends)
+        if cuts[-1] != len(ids) or (token_ends[cuts] != word_ends).any():
+            return self._encode_apart(words)
+        return ids, np.diff(cuts, prepend=0)
 
     def _forget(self) -> None:
         self.numbers, self.ids, self.bounds = {}, np.empty(0, np.uint32), np.zeros(1, np.int64)
