@@ -70,7 +70,8 @@ class TransactionLedger:
     def start(self, transactions: DataFrame) -> None:
         """Write the initial table, unless it exists."""
         rows = transactions.distinct().selectExpr("*", "'kept' AS merge_action", "bigint(NULL) AS line_id")
-        self.table.upsert("initial", rows)
+        if not self.table.exists():
+            self.table.upsert(rows)
 
     def merge(self, lines: DataFrame) -> None:
         """Merge the lines of one or more files. Lines that were merged before, or are outdated, change nothing."""
@@ -85,7 +86,7 @@ class TransactionLedger:
         newer = changes.join(stored, ID, "left").where("merged IS NULL OR struct(received_at, line_id) > merged")
         action = "IF(known, 'updated', 'inserted') AS merge_action"
         rows = newer.selectExpr(*POSTING_FIELDS, "received_at AS loaded_at", action, "line_id")
-        self.table.upsert(delivery.name, rows)
+        self.table.upsert(rows, progress=delivery.name)
 
     def read(self) -> DataFrame:
         """All postings as they now stand, with whether each was kept, updated or inserted."""

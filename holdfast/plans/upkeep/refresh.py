@@ -4,7 +4,7 @@ Copies of a row share their `loaded_at`, so they always come in the same load an
 keeps totals that can be added up, such as a sum and a count in place of a mean.
 """
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +22,6 @@ from holdfast.sources.tables import Source
 from holdfast.sources.workspace import Workspace
 
 FIRST_INCREMENTAL_MONTH = date(2025, 11, 1)
-EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # A customer's totals in one load of each table. The two sets hold calendar months and event types, not rows, so they
 # stay small however large the customer is.
@@ -54,7 +53,7 @@ COMBINED_TOTALS = {
 
 
 class CustomerSummary:
-    """Each applied load is labelled with its last `loaded_at`, so the last label tells which rows are new."""
+    """The store records the last `loaded_at` applied from each table, since the tables of a load land one by one."""
 
     def __init__(self, workspace: Workspace):
         self.table = KeyedTable(workspace, "customer_summary", [KEY])
@@ -62,22 +61,27 @@ class CustomerSummary:
     def refresh(self, source: Source, first_month: date = FIRST_INCREMENTAL_MONTH) -> None:
         """Apply the rows loaded since the last run: those from before `first_month` at once, then month by month."""
         facts = {name: source.table(name) for name in ACTIVITY_TABLES}
-        arrivals = reduce(DataFrame.union, (table.select("loaded_at") for table in facts.values()))
-        month = F.when(F.col("loaded_at") >= utc_midnight(first_month), utc_month(F.col("loaded_at")))
-        loads = arrivals.where(self._is_new()).groupBy(month).agg(F.unix_micros(F.max("loaded_at")))
-        for micros in sorted(last for _, last in loads.collect()):
-            self.apply(facts, EPOCH + timedelta(microseconds=micros))
-        if not self.table.applied_loads():
-            self.apply(facts, EPOCH)
-
-    def apply(self, facts: dict[str, DataFrame], through: datetime) -> None:
-        """Add the new rows that were loaded up to an instant to the customers that they touch."""
-        in_load = self._is_new() & (F.col("loaded_at") <= F.lit(through))
-        totals = _totals({name: table.where(in_load) for name, table in facts.items()})
-        if self.table.applied_loads():
+        new = (rows.select(F.lit(name).alias("name"), "loaded_at") for name, rows in self._unapplied(facts).items())
+        month = F.when(F.col("loaded_at") >= utc_midnight(first_month), utc_month(F.col("loaded_at"))).alias("month")
+        loads = reduce(DataFrame.union, new).groupBy(month).pivot("name", list(facts))
+        for _, *lasts in loads.agg(F.unix_micros(F.max("loaded_at"))).orderBy("month").collect():
+            self.apply(facts, {name: last for name, last in zip(facts, lasts, strict=True) if last is not None})
+        if not self.table.exists():
+            self.apply(facts, {})
+
+    def apply(self, facts: dict[str, DataFrame], through: dict[str, int]) -> None:
+        """Add each named table's new rows, up to a `loaded_at` in microseconds, to the customers that they touch."""
+
+        def in_load(name: str) -> Column:
+            return F.col("loaded_at") <= F.timestamp_micros(F.lit(through[name])) if name in through else F.lit(False)
+
+        totals = _totals({name: rows.where(in_load(name)) for name, rows in self._unapplied(facts).items()})
+        if self.table.exists():
             totals = pinned(totals)
             totals = totals.unionByName(self.table.lookup(totals))
-        self.table.upsert(through.isoformat(), totals.groupBy(KEY).agg(*named(COMBINED_TOTALS)))
+        marks = self.table.progress() or {}
+        marks |= {name: max(last, marks.get(name, last)) for name, last in through.items()}
+        self.table.upsert(totals.groupBy(KEY).agg(*named(COMBINED_TOTALS)), progress=marks)
 
     def read(self) -> DataFrame:
         """The summary as of the last applied load, with the totals turned into counts and means."""
@@ -93,9 +97,9 @@ class CustomerSummary:
             "last_loaded_at",
         )
 
-    def _is_new(self) -> Column:
-        applied = [datetime.fromisoformat(load) for load in self.table.applied_loads()]
-        return F.col("loaded_at") > F.lit(max(applied)) if applied else F.lit(True)
+    def _unapplied(self, facts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        marks = {name: F.timestamp_micros(F.lit(last)) for name, last in (self.table.progress() or {}).items()}
+        return facts | {name: facts[name].where(F.col("loaded_at") > mark) for name, mark in marks.items()}
 
 
 def refresh_customer_aggregates(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

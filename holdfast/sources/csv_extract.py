@@ -1,16 +1,20 @@
 """The CRM's CSV extract: one `<table>.csv` file, or folder of files, for each of the seven tables."""
 
 import csv
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from holdfast.errors import MissingColumnError, MissingInputError
 from holdfast.functions.sql_text import named, quoted
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.ranking import with_row_numbers
 from holdfast.session import map_together
 from holdfast.sources.folders import CSV_DIALECT, Folder
 from holdfast.sources.schemas import EXTRACT_TABLES, SCHEMAS, STRING
+from holdfast.sources.scratch import pinned
 from holdfast.sources.tables import INGESTED_OUTPUT, Source
 from holdfast.sources.workspace import Workspace
 
@@ -22,8 +26,9 @@ BOOKKEEPING_COLUMNS = ("source_row", "usage_id", "loaded_at")
 def read_csv_table(extract: Folder, name: str) -> DataFrame:
     """A table under its declared schema. Columns are found by name, in any order and letter case.
 
-    Other columns are ignored. A value that does not fit its type fails the job, and so do files whose headers differ.
-    A field may hold line breaks, so a file cannot be split among tasks: deliver a large table as many files.
+    Undeclared columns follow, as numbers if all their values are and otherwise as text. A value that does not fit its
+    declared type fails the job, and so do files whose headers differ. A field may hold line breaks, so a file cannot
+    be split among tasks: deliver a large table as many files.
     """
     location, declared = extract / f"{name}.csv", SCHEMAS[name]
     header, line_end = _header(location, name)
@@ -33,7 +38,9 @@ def read_csv_table(extract: Folder, name: str) -> DataFrame:
     fields = [declared[column] if column in declared.names else StructField(column, STRING) for column in header]
     options = CSV_DIALECT | {"lineSep": line_end, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
     rows = extract.spark.read.schema(StructType(fields)).options(**options).csv(location.path)
-    return (_with_bookkeeping(rows, absent) if absent else rows).select(*declared.names)
+    undeclared = [column for column in header if column not in declared.names]
+    rows = (_with_bookkeeping(rows, absent) if absent else rows).select(*map(quoted, [*declared.names, *undeclared]))
+    return _with_inferred_types(rows, undeclared)
 
 
 def ingest_extract(spark: SparkSession, extract_dir: str, output_dir: str) -> Source:
@@ -50,7 +57,7 @@ def ingest_extract(spark: SparkSession, extract_dir: str, output_dir: str) -> So
 def _with_bookkeeping(rows: DataFrame, absent: list[str]) -> DataFrame:
     """Number rows by file name and line, and date them by their file.
 
-    Copies of an activity row would no longer be alike afterwards, and would count twice, so only the first is kept.
+    All copies of an activity row get the number and date of the first, so that they stay copies and count once.
     """
     # One task reads a whole file, so the increasing id follows the order of that file's lines.
     origin = {
@@ -60,10 +67,18 @@ def _with_bookkeeping(rows: DataFrame, absent: list[str]) -> DataFrame:
     located = rows.select("*", *named(origin))
     if "source_row" in absent:
         return with_row_numbers(located, ["_place"], "source_row")
-    firsts = located.groupBy(*map(quoted, rows.columns)).agg(*named({name: f"min({name})" for name in origin}))
+    located = pinned(located.withColumn("_content", F.sha2(F.to_json(F.struct(*map(quoted, rows.columns))), 256)))
+    firsts = located.groupBy("_content").agg(*named({"_place": "min(_place)", "loaded_at": "min(_arrival)"}))
     if "usage_id" in absent:
         firsts = with_row_numbers(firsts, ["_place"], "usage_id")
-    return firsts.withColumnRenamed("_arrival", "loaded_at") if "loaded_at" in absent else firsts
+    return lookup_join(located, firsts.select("_content", *absent), ["_content"], "_place", "inner")
+
+
+def _with_inferred_types(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Turn those text columns into doubles whose every value is a number."""
+    checks = [f"every({c} IS NULL OR try_cast({c} AS double) IS NOT NULL)" for c in map(quoted, columns)]
+    numeric = compress(columns, rows.selectExpr(*checks).first()) if columns else ()
+    return rows.withColumns({column: F.col(quoted(column)).cast("double") for column in numeric})
 
 
 def _header(location: Folder, name: str) -> tuple[list[str], str]:

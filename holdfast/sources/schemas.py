@@ -36,12 +36,21 @@ PRODUCT = "dim_product"
 POSTING_LINES = "transaction_csv_lines"
 SCORE_REQUESTS = "score_requests"
 BRIEFINGS = "briefings"
+DEPARTURES = "customer_departures"
 
 ACTIVITY_TABLES = (TRANSACTIONS, USAGE, EVENTS)
 FACT_TABLES = (CUSTOMERS, *ACTIVITY_TABLES)
 DIMENSION_TABLES = (GEOGRAPHY, INDUSTRY, PRODUCT)
 EXTRACT_TABLES = (*FACT_TABLES, *DIMENSION_TABLES)
 
+# The stored tables behind each fact table of a later extract that was delivered as an addition to the first.
+LATER_EXTRACT_PARTS = {
+    CUSTOMERS: ("later_customers",),
+    TRANSACTIONS: (TRANSACTIONS, "later_transactions"),
+    USAGE: (USAGE, "later_usage_monthly"),
+    EVENTS: (EVENTS, "later_engagement_events"),
+}
+
 # What each table is meant to have one row for. The extract does not enforce it.
 TABLE_KEYS = {
     CUSTOMERS: "customer_id",
@@ -211,4 +220,5 @@ SCHEMAS = {
         profile_json=STRING,
         briefing_text=STRING,
     ),
+    DEPARTURES: schema(departure_id=BIGINT, customer_id=BIGINT, left_on=DATE, reason=STRING),
 }

@@ -1,16 +1,18 @@
 """Reading the typed source tables, and turning a few computed values into a table."""
 
-import hashlib
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
-from holdfast.errors import MissingInputError
+from holdfast.errors import MissingColumnError, MissingInputError
+from holdfast.functions.sql_text import quoted
 from holdfast.sources.folders import Folder
-from holdfast.sources.schemas import SCHEMAS, columns_of_type
+from holdfast.sources.schemas import EVENTS, LATER_EXTRACT_PARTS, SCHEMAS, TABLE_KEYS, columns_of_type
 from holdfast.sources.workspace import Workspace
 
 INGESTED_OUTPUT = "tables"
@@ -22,23 +24,50 @@ class Source:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Workspace(spark, path).find(INGESTED_OUTPUT) or Folder(spark, str(path))
+        self._stored_schema = cache(lambda stored: spark.read.parquet(self.location(stored).path).schema)
 
-    def location(self, name: str) -> Folder:
-        """Where a table is stored. Fails if it is not there."""
-        location = self.folder / f"{name}.parquet"
+    def parts(self, name: str) -> tuple[str, ...]:
+        """The stored tables that together make up a declared one."""
+        return (name,)
+
+    def location(self, stored: str) -> Folder:
+        """Where a stored table is. Fails if it is not there."""
+        location = self.folder / f"{stored}.parquet"
         if not location.exists():
-            raise MissingInputError(f"Table {name} is missing: no {location.path}")
+            raise MissingInputError(f"Table {stored} is missing: no {location.path}")
         return location
 
-    def table(self, name: str) -> DataFrame:
-        """A table under its declared schema, with NaN read as null: both mean that a value is missing."""
-        return nan_as_null(self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name).path))
+    def table(self, name: str, extra: Sequence[StructField] = ()) -> DataFrame:
+        """A table's declared columns, which must all be there, and the `extra` ones. NaN is read as null."""
+        for stored in self.parts(name):
+            present = {column.lower() for column in self._stored_schema(stored).names}
+            if absent := [column for column in SCHEMAS[name].names if column not in present]:
+                raise MissingColumnError(f"Table {stored} in {self.folder.path} lacks the columns {', '.join(absent)}")
+        paths = [self.location(stored).path for stored in self.parts(name)]
+        return nan_as_null(self.spark.read.schema(StructType([*SCHEMAS[name], *extra])).parquet(*paths))
+
+    def undeclared(self, name: str) -> list[StructField]:
+        """The columns that a table has beyond its declared ones."""
+        stored = {field.name.lower(): field for part in self.parts(name) for field in self._stored_schema(part)}
+        return [field for column, field in stored.items() if column not in SCHEMAS[name].names]
 
     def fingerprint(self, names: Iterable[str]) -> str:
-        """A short text that changes when any of the tables is moved or written again."""
-        locations = [self.location(name) for name in names]
-        state = [(location.path, location.size_in_bytes(), location.modified_at()) for location in locations]
-        return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+        """A short text that changes when any file of the tables is added, removed, moved or written again."""
+        paths = [self.location(stored).path for name in names for stored in self.parts(name)]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
+class LaterSource(Source):
+    """A later export that lies beside the first: all customers anew, the activity since, and the same dimensions."""
+
+    def parts(self, name: str) -> tuple[str, ...]:
+        return LATER_EXTRACT_PARTS.get(name, (name,))
+
+    def table(self, name: str, extra: Sequence[StructField] = ()) -> DataFrame:
+        rows = super().table(name, extra)
+        # Summaries take events with one id for copies, which holds only within an export. So the row becomes its id.
+        return rows.withColumn(TABLE_KEYS[name], F.xxhash64(F.to_json(F.struct("*")))) if name == EVENTS else rows
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -47,8 +76,9 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def nan_as_null(table: DataFrame) -> DataFrame:
-    doubles = columns_of_type(table.schema, DoubleType)
-    return table.selectExpr(*(f"nanvl({name}, NULL) AS {name}" if name in doubles else name for name in table.columns))
+    """Both mean that a value is missing."""
+    floats = set(map(quoted, columns_of_type(table.schema, DoubleType | FloatType)))
+    return table.selectExpr(*(f"nanvl({c}, NULL) AS {c}" if c in floats else c for c in map(quoted, table.columns)))
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:

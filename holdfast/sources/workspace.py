@@ -1,14 +1,17 @@
 """Named outputs that are replaced as a whole or not at all.
 
-Each time an output is produced it gets a new folder, `<workspace>/<output>/v000001-<tag>`, which counts only once
-its marker file is there. Readers take the newest finished one. A job that stops halfway therefore leaves the
-earlier result in force, and nothing is ever deleted or renamed, which also suits object stores.
+Each time an output is produced it gets a new folder, `<workspace>/<output>/v000001-<tag>`, which counts only once it
+has its marker file and the next entry of `<output>/_log` names it. A job that stops halfway therefore leaves the
+earlier result in force, and nothing is ever deleted or overwritten, which also suits object stores. The entries are
+numbered without gaps, so the last is found by bisection, however many versions a stream has left behind.
 """
 
 import logging
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,7 +22,10 @@ from holdfast.sources.folders import Folder
 log = logging.getLogger(__name__)
 
 FINISHED_MARKER = "_FINISHED"
-VERSION_NAME = re.compile(r"v(\d{6})-\w+")
+VERSION_LOG = "_log"
+VERSION_NAME = re.compile(r"v(\d+)-\w+")
+
+_appending = Lock()
 
 
 class Workspace:
@@ -35,16 +41,18 @@ class Workspace:
 
         `made_from` names the versions of its inputs, by which a later run can tell whether it is out of date.
         """
-        versions = self._versions(output)
-        number = int(VERSION_NAME.fullmatch(versions[-1].name)[1]) + 1 if versions else 1
-        folder = self.root / output / f"v{number:06d}-{uuid4().hex[:8]}"
+        current = self.find(output)
+        folder = self.root / output / f"v{_number(current.name) + 1 if current else 1:06d}-{uuid4().hex[:8]}"
         yield folder
         folder.write_text(FINISHED_MARKER, "\n".join(made_from))
+        entries = self.root / output / VERSION_LOG
+        with _appending:
+            entries.write_text(str(_count_entries(entries) + 1), folder.name)
         log.info("Published %s", folder.path)
 
     def find(self, output: str) -> Folder | None:
         """The current version of an output, if one was ever finished."""
-        return next((folder for folder in self._versions(output)[::-1] if (folder / FINISHED_MARKER).exists()), None)
+        return next((folder for folder in self._newest_first(output) if (folder / FINISHED_MARKER).exists()), None)
 
     def latest(self, output: str) -> Folder:
         """The current version of an output that must exist."""
@@ -58,6 +66,26 @@ class Workspace:
         folder = self.find(output)
         return folder if folder and set(folder.read_text(FINISHED_MARKER).split()) <= set(inputs) else None
 
-    def _versions(self, output: str) -> list[Folder]:
+    def _newest_first(self, output: str) -> Iterator[Folder]:
+        """The version that the log names. Only if that entry is missing or torn are all versions listed."""
         parent = self.root / output
-        return [parent / name for name in parent.children() if VERSION_NAME.fullmatch(name)]
+        with _appending:
+            last = _count_entries(parent / VERSION_LOG)
+        if last:
+            yield parent / (parent / VERSION_LOG).read_text(str(last))
+        for name in sorted(filter(VERSION_NAME.fullmatch, parent.children()), key=_number, reverse=True):
+            yield parent / name
+
+
+def _number(version: str) -> int:
+    return int(VERSION_NAME.fullmatch(version)[1])
+
+
+def _count_entries(entries: Folder) -> int:
+    def is_free(number: int) -> bool:
+        return not (entries / str(number)).exists()
+
+    free = 1
+    while not is_free(free):
+        free *= 2
+    return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1

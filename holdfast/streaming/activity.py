@@ -69,7 +69,7 @@ def follow_usage_trend(feed: Feed, workspace: Workspace) -> DataFrame:
     def merged(batch: DataFrame) -> DataFrame:
         snapshots = pinned(batch)
         totals = snapshots.groupBy(KEY).agg(*named(USAGE_TOTALS))
-        if table.applied_loads():
+        if table.exists():
             stored = table.lookup(snapshots)
             totals = totals.union(stored.select(KEY, *USAGE_TOTALS))
             totals = totals.groupBy(KEY).agg(*named({name: f"sum({name})" for name in USAGE_TOTALS}))

@@ -15,6 +15,7 @@ from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.scratch import scratch_folder
 from holdfast.sources.tables import Source, nan_as_null
+from holdfast.sources.workspace import Workspace
 
 # A copy may arrive any time after its original, so no watermark can bound the state. RocksDB keeps it off the heap,
 # and a changelog makes each batch save only what it changed.
@@ -83,18 +84,29 @@ class Feed:
         self, table: KeyedTable, updates: DataFrame, new_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
     ) -> DataFrame:
         """Catch up, upserting `new_rows` of each batch of `updates` exactly once, and return the table."""
-        checkpoint = table.workspace.root / f"{table.name}_checkpoint"
-        if table.applied_loads() and not checkpoint.exists():
-            # Batches would be numbered from 0 again and be taken for ones that were already applied.
-            raise MissingInputError(f"Table {table.name} cannot be continued without {checkpoint.path}")
+        checkpoint = _checkpoint_of(table.workspace, table.name, table.exists())
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            load = f"batch {batch_id}"
-            if load in table.applied_loads():
+            if table.progress() == batch_id:
                 # The last run stopped between its upsert and its commit. The batch must still run, to save its state.
                 batch.write.format("noop").mode("append").save()
             else:
-                table.upsert(load, new_rows(batch))
+                table.upsert(new_rows(batch), progress=batch_id)
 
         self.catch_up(updates.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
         return table.read()
+
+    def append(self, workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
+        """Catch up, appending each of `rows` exactly once to a Parquet table in the workspace, and return the table."""
+        folder = workspace.root / name
+        checkpoint = _checkpoint_of(workspace, name, folder.exists())
+        self.catch_up(rows.writeStream.format("parquet").option("path", folder.path), checkpoint)
+        return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def _checkpoint_of(workspace: Workspace, table: str, is_started: bool) -> Folder:
+    checkpoint = workspace.root / f"{table}_checkpoint"
+    if is_started and not checkpoint.exists():
+        # Batches would be numbered from 0 again and be taken for ones that were already applied.
+        raise MissingInputError(f"Table {table} cannot be continued without {checkpoint.path}")
+    return checkpoint

@@ -1,4 +1,5 @@
 from datetime import UTC, date, datetime
+from statistics import median_low
 
 import pytest
 
@@ -7,9 +8,10 @@ from holdfast.plans.upkeep.drift import stability_indices
 from holdfast.plans.upkeep.point_in_time import point_in_time_features
 from holdfast.plans.upkeep.refresh import CustomerSummary
 from holdfast.plans.upkeep.sql import MERGE_TRANSACTION_CORRECTIONS_SQL, REFRESH_CUSTOMER_AGGREGATES_SQL
-from holdfast.sources.schemas import ACTIVITY_TABLES, POSTING_LINES, TRANSACTIONS
+from holdfast.sources.schemas import ACTIVITY_TABLES, EVENTS, POSTING_LINES, TRANSACTIONS
 from holdfast.sources.tables import Source
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.odd_extract import odd_tables, write_tables
 
 
 def test_files_may_be_merged_in_any_order_and_twice(spark, odd_dir, workspace):
@@ -26,7 +28,7 @@ def test_a_refresh_resumes_in_mid_month_and_a_repeated_one_changes_nothing(spark
     source, summary = Source(spark, odd_dir), CustomerSummary(workspace)
     facts = {name: source.table(name) for name in ACTIVITY_TABLES}
     for day in (15, 15, 3):
-        summary.apply(facts, through=datetime(2025, 12, day, tzinfo=UTC))
+        summary.apply(facts, through=dict.fromkeys(facts, int(datetime(2025, 12, day, tzinfo=UTC).timestamp() * 1e6)))
 
     summary.refresh(source)
     finished = workspace.latest("customer_summary")
@@ -35,6 +37,15 @@ def test_a_refresh_resumes_in_mid_month_and_a_repeated_one_changes_nothing(spark
     assert_same_rows(summary.read().toArrow(), run_sql(odd_dir, REFRESH_CUSTOMER_AGGREGATES_SQL))
 
 
+def test_a_table_that_lands_after_the_others_were_refreshed_is_not_lost(spark, odd_dir, workspace, tmp_path):
+    tables, summary = odd_tables(), CustomerSummary(workspace)
+    middle = median_low(row["loaded_at"] for row in tables[EVENTS])
+    tables[EVENTS] = [row for row in tables[EVENTS] if row["loaded_at"] < middle]
+    for folder in (write_tables(tmp_path / "early", tables), odd_dir):
+        summary.refresh(Source(spark, folder), first_month=date(2030, 1, 1))
+    assert_same_rows(summary.read().toArrow(), run_sql(odd_dir, REFRESH_CUSTOMER_AGGREGATES_SQL))
+
+
 def test_only_a_shifted_measure_calls_for_retraining(spark):
     rows = spark.range(2000).selectExpr(
         "id < 1000 AS is_baseline", "id % 100 AS steady", "id AS shifted", "IF(id < 1000, NULL, id) AS new"

@@ -42,18 +42,24 @@ def test_every_value_survives_the_trip_through_csv(spark, odd_dir, tmp_path):
 
 
 def test_columns_are_found_by_name_in_a_spreadsheet_export(spark, tmp_path):
-    table = industry_file(spark, tmp_path, f'\ufeff{HEADER}\r\n3,ignored,51," Mills, Ltd ","two\r\nlines",,,,Low\r\n')
-    assert table.collect() == [(1, 51, " Mills, Ltd ", "two\r\nlines", None, None, None, "Low", 3)]
+    table = industry_file(spark, tmp_path, f'\ufeff{HEADER}\r\n3,extra,51," Mills, Ltd ","two\r\nlines",,,,Low\r\n')
+    assert table.collect() == [(1, 51, " Mills, Ltd ", "two\r\nlines", None, None, None, "Low", 3, "extra")]
 
 
-def test_rows_of_a_plain_export_are_numbered_in_file_order(spark, tmp_path):
+def test_rows_of_a_plain_export_all_survive_and_are_numbered_in_file_order(spark, tmp_path):
     header = ",".join(["customer_id", "workspace_no", "snapshot_month", *USAGE_MEASURES])
     (tmp_path / f"{USAGE}.csv").mkdir()
     for name, customers in {"a": [9, 3], "b": [5, 9, 1, 7]}.items():
         lines = [header, *(f"{customer},1,2025-01{',' * len(USAGE_MEASURES)}" for customer in customers)]
         (tmp_path / f"{USAGE}.csv" / name).write_text("\n".join(lines))
     usage = read_csv_table(Folder(spark, str(tmp_path)), USAGE).where("loaded_at IS NOT NULL")
-    assert sorted(usage.select("usage_id", "customer_id").collect()) == [(1, 9), (2, 3), (3, 5), (4, 1), (5, 7)]
+    assert sorted(usage.select("usage_id", "customer_id").collect()) == [(1, 9), (1, 9), (2, 3), (3, 5), (4, 1), (5, 7)]
+    assert usage.distinct().count() == 5
+
+
+def test_an_undeclared_column_of_numbers_is_kept_as_numbers(spark, tmp_path):
+    table = industry_file(spark, tmp_path, f"{HEADER}\n3,1.5,51,,,,,,\n3,,52,,,,,,\n")
+    assert [row[-1] for row in table.orderBy("source_row").collect()] == [1.5, None]
 
 
 def test_faults_in_the_extract_are_named(spark, tmp_path):

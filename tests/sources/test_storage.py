@@ -2,10 +2,12 @@ from pathlib import Path
 
 import pytest
 
-from holdfast.errors import MissingInputError
+from holdfast.errors import MissingColumnError, MissingInputError
+from holdfast.sources.folders import Folder
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.scratch import pinned, scratch_folder
-from holdfast.sources.tables import read_table, small_table
+from holdfast.sources.tables import Source, read_table, small_table
+from holdfast.sources.workspace import FINISHED_MARKER, VERSION_LOG
 
 
 def test_a_new_version_replaces_the_old_only_once_it_is_finished(workspace):
@@ -25,38 +27,61 @@ def test_a_new_version_replaces_the_old_only_once_it_is_finished(workspace):
     assert workspace.up_to_date("notes", ["a", "c"]) is None
 
 
+def test_the_current_version_is_found_without_listing_the_others(workspace, monkeypatch):
+    for number in range(1, 10):
+        with workspace.publish("notes") as folder:
+            monkeypatch.setattr(Folder, "children", None)
+        assert workspace.latest("notes") == folder and folder.name.startswith(f"v{number:06d}-")
+
+
+def test_version_one_million_is_read_back_even_after_a_torn_log_entry(workspace):
+    (workspace.root / "notes" / "v999999-old").write_text(FINISHED_MARKER, "")
+    with workspace.publish("notes") as folder:
+        assert folder.name.startswith("v1000000-")
+    assert workspace.latest("notes") == folder
+    (workspace.root / "notes" / VERSION_LOG).write_text("2", "")
+    assert workspace.latest("notes") == folder
+
+
 @pytest.mark.parametrize("max_parts", [2, 16], ids=["compacting", "stacking"])
-def test_upserts_replace_keys_and_apply_once(spark, workspace, max_parts):
+def test_upserts_replace_keys_and_record_only_the_last_progress(spark, workspace, max_parts):
     def upsert(load, rows):
-        KeyedTable(workspace, "table", ["k"], max_parts).upsert(load, small_table(spark, rows, "v string, k int"))
+        KeyedTable(workspace, "table", ["k"], max_parts).upsert(small_table(spark, rows, "v string, k int"), load)
 
     upsert("first", [("a", 1), ("also a", 1), ("b", 2), ("also b", 2)])
     upsert("second", [("new a", 1), ("c", 3)])
     upsert("third", [("newer a", 1), (None, 3)])
-    upsert("second", [("replayed", 1)])
     upsert("empty", [])
     table = KeyedTable(workspace, "table", ["k"])
     assert table.read().orderBy("k", "v").collect() == [("newer a", 1), ("also b", 2), ("b", 2), (None, 3)]
-    assert table.applied_loads() == ["first", "second", "third", "empty"]
+    assert table.progress() == "empty"
+
+
+def test_the_state_does_not_grow_with_the_upserts(spark, workspace):
+    table, sizes = KeyedTable(workspace, "table", ["id"], max_parts=2), []
+    for batch in range(6):
+        table.upsert(spark.range(1), batch)
+        sizes.append(len(workspace.latest("table").read_text("state.json")))
+    assert max(sizes) == max(sizes[:2])
 
 
 def test_small_changes_are_merged_without_rewriting_a_large_table(spark, workspace):
     table = KeyedTable(workspace, "table", ["id"], max_parts=2)
-    table.upsert("first", spark.range(20_000).selectExpr("id", "0 AS load"))
+    table.upsert(spark.range(20_000).selectExpr("id", "0 AS load"))
     first = workspace.latest("table").name
     for load in (1, 2):
-        table.upsert(str(load), spark.range(load, load + 2, numPartitions=1).selectExpr("id", f"{load} AS load"))
+        table.upsert(spark.range(load, load + 2, numPartitions=1).selectExpr("id", f"{load} AS load"))
     assert workspace.latest("table").read_document("state")["parts"] == [first, workspace.latest("table").name]
     assert sorted(table.read().where("id < 5").collect()) == [(0, 0), (1, 1), (2, 2), (3, 2), (4, 0)]
 
 
 def test_a_failed_upsert_leaves_the_table_readable(spark, workspace):
     table = KeyedTable(workspace, "table", ["id"])
-    table.upsert("first", spark.range(3))
+    table.upsert(spark.range(3))
     with pytest.raises(Exception, match="stopped"):
-        table.upsert("second", spark.range(9).selectExpr("IF(id = 8, raise_error('stopped'), id) AS id"))
+        table.upsert(spark.range(9).selectExpr("IF(id = 8, raise_error('stopped'), id) AS id"))
     assert table.read().count() == 3
-    table.upsert("second", spark.range(9))
+    table.upsert(spark.range(9))
     assert table.read().count() == 9
 
 
@@ -70,3 +95,19 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="dim_product"):
         read_table(spark, str(tmp_path), "dim_product")
+
+
+def test_a_missing_column_is_named(spark, odd_dir, tmp_path):
+    read_table(spark, odd_dir, "dim_product").drop("sku").write.parquet(str(tmp_path / "dim_product.parquet"))
+    with pytest.raises(MissingColumnError, match="sku"):
+        read_table(spark, str(tmp_path), "dim_product")
+
+
+def test_the_fingerprint_notices_a_nested_file_that_is_rewritten_at_the_same_size(spark, tmp_path):
+    file, source = tmp_path / "dim_product.parquet" / "year=2025" / "part.parquet", Source(spark, str(tmp_path))
+    file.parent.mkdir(parents=True)
+    file.write_text("before")
+    earlier = source.fingerprint(["dim_product"])
+    assert source.fingerprint(["dim_product"]) == earlier
+    file.write_text("after!")
+    assert source.fingerprint(["dim_product"]) != earlier

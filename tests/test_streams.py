@@ -37,9 +37,9 @@ def test_a_stop_between_upsert_and_commit_neither_loses_nor_repeats_rows(
     rows, upsert = odd_tables()[table], KeyedTable.upsert
     feed = Feed(Folder(spark, str(tmp_path / "landing")), table, files_per_batch=1, state_partitions=2)
 
-    def stop_after_the_second_upsert(self, load, changes):
-        upsert(self, load, changes)
-        if len(self.applied_loads()) == 2:
+    def stop_after_the_second_upsert(self, changes, progress):
+        upsert(self, changes, progress)
+        if progress == 1:
             raise InterruptedError
 
     for part in (0, 1):
@@ -53,6 +53,6 @@ def test_a_stop_between_upsert_and_commit_neither_loses_nor_repeats_rows(
 
 
 def test_a_table_whose_checkpoint_is_gone_is_not_continued(spark, odd_dir, workspace):
-    KeyedTable(workspace, "usage_trend", ["id"]).upsert("batch 0", spark.range(1))
+    KeyedTable(workspace, "usage_trend", ["id"]).upsert(spark.range(1), progress=0)
     with pytest.raises(MissingInputError, match="usage_trend_checkpoint"):
         activity.follow_usage_trend(Feed.replay(spark, odd_dir, USAGE), workspace)
