@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import array, number
 from holdfast.operators.components import with_components
-from holdfast.operators.joins import lookup_side
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.matrices import to_matrix
 from holdfast.operators.partitioning import salted_join
 from holdfast.operators.ranking import with_positions
@@ -49,7 +49,7 @@ def density_clusters(space: TiledPoints, radii: Sequence[float], min_points: int
 
     core_links = links.where(IS_CORE).selectExpr("graph", "id AS a", "neighbour_id AS b")
     cores = pinned(with_components(points.where(IS_CORE), "id", core_links).withColumnRenamed("component", "fragment"))
-    cores = cores.join(lookup_side(_clusters_of_fragments(space, cores, len(radii))), ["graph", "fragment"])
+    cores = lookup_join(cores, _clusters_of_fragments(space, cores, len(radii)), ["graph", "fragment"], "id", "inner")
 
     core_clusters = cores.selectExpr("graph", "id AS neighbour_id", "cluster_id")
     reached = links.where(f"NOT {IS_CORE}").join(core_clusters, ["graph", "neighbour_id"])

@@ -1,23 +1,28 @@
 """K-means for many values of k and many starts, all sharing the same passes over the points.
 
-Fitting each of them apart would read the points thousands of times. Here each start is warmed up on a pilot sample of
-its own, one pass over all points ranks the starts by inertia, and the best start of every k is iterated to
-convergence, again on all points and in shared passes.
+Fitting each of them apart would read the points thousands of times. As in k-means|| (Bahmani et al., 2012), a few
+passes over all points condense them into weighted micro-clusters, on which the starts are seeded. One more pass ranks
+the starts by their true inertia, and the best start of every k is iterated to convergence on all points.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.errors import NotEnoughDataError
 from holdfast.functions.sql_text import array, number
-from holdfast.operators.matrices import on_pilot_samples, squared_norms, sum_over_points
-from holdfast.operators.sampling import SEED
+from holdfast.operators.matrices import squared_distances, squared_norms, sum_over_points, to_matrix
+from holdfast.operators.sampling import SEED, unit_draw
+from holdfast.sources.scratch import pinned
 
 STARTS = 20
-PILOT_ROWS = 4096
+MICRO_CLUSTERS = 1024
+SEEDING_PASSES = 4
 # Iteration ends when no centre is farther than this from the mean of its members.
 TOLERANCE = 0.01
 MAX_ITERATIONS = 300
@@ -45,28 +50,69 @@ class Clustering:
 
 
 def fit_kmeans(
-    points: DataFrame, ks: Sequence[int], starts: int = STARTS, seed: int = SEED, pilot_rows: int = PILOT_ROWS
+    points: DataFrame, ks: Sequence[int], starts: int = STARTS, seed: int = SEED, micro_clusters: int = MICRO_CLUSTERS
 ) -> dict[int, Clustering]:
-    """The best clustering of pinned rows of `id` and `point` for each k that there are enough different points for."""
-
-    def warm_all(pilot: np.ndarray, start: int) -> list[np.ndarray]:
-        places = count_places(pilot)
-        return [warm_start(pilot, k, np.random.default_rng([seed, k, start])) for k in ks if k <= places]
-
-    warmed = on_pilot_samples(points, starts, pilot_rows, seed, warm_all)
-    if not warmed:
+    """The best clustering of pinned rows of `point` for each k that there are enough different points for."""
+    micro = condense(points, max(micro_clusters, *ks), seed)
+    randoms = {k: np.random.default_rng([seed, k]) for k in ks if k <= len(micro.centres)}
+    if not randoms:
         raise NotEnoughDataError(f"Too few different points for {min(ks)} clusters")
+    seeded = [warm_start(micro, k, random) for k, random in randoms.items() for _ in range(starts)]
 
     best: dict[int, Clustering] = {}
     # Starts that found the same clusters differ only by rounding; the first of them wins on every run.
-    for candidate in sorted(assign(points, warmed), key=lambda c: ((c.sizes == 0).any(), np.float32(c.inertia))):
+    for candidate in sorted(assign(points, seeded), key=lambda clustering: np.float32(clustering.inertia)):
         best.setdefault(len(candidate.centres), candidate)
-    for _ in range(MAX_ITERATIONS):
-        moving = [clustering.means for clustering in best.values() if clustering.drift > TOLERANCE]
+    return dict(zip(sorted(best), settle(points, [best[k] for k in sorted(best)], seed), strict=True))
+
+
+def condense(points: DataFrame, count: int, seed: int = SEED) -> Clustering:
+    """All points in `count` small clusters, none empty; or one for each place, if there are fewer places than that."""
+    places, centres = pinned(points.select("point").distinct()), None
+    for _ in range(SEEDING_PASSES):
+        drawn = draw_far_places(places, centres, ceil(count / SEEDING_PASSES), seed)
+        if not len(drawn):
+            break
+        centres = drawn if centres is None else np.vstack([centres, drawn])
+    if centres is None:
+        raise NotEnoughDataError("There are no points to cluster")
+    (micro,) = assign(points, [centres])
+    used = micro.sizes > 0
+    return Clustering(micro.centres[used], micro.sizes[used], micro.means[used], micro.inertia)
+
+
+def draw_far_places(places: DataFrame, centres: np.ndarray | None, count: int, seed: int) -> np.ndarray:
+    """Up to `count` of the distinct rows of `point`, by chances that follow their squared distance to the centres."""
+
+    @F.arrow_udf("double")
+    def squared_gap(column: pa.Array) -> pa.Array:
+        batch = to_matrix(column)
+        return pa.array(squared_norms(batch - centres[nearest_centres(batch, centres)]))
+
+    # Each place waits an exponential time at the rate of its weight, and the first to arrive are drawn.
+    wait = -F.log1p(-unit_draw("point", seed, f"centre {0 if centres is None else len(centres)}"))
+    timed = places.withColumn("wait", wait if centres is None else F.try_divide(wait, squared_gap("point")))
+    return to_matrix(timed.orderBy(F.asc_nulls_last("wait"), "point").limit(count).toArrow().drop_null()["point"])
+
+
+def settle(
+    points: DataFrame, clusterings: Sequence[Clustering], seed: int = SEED, passes: int = MAX_ITERATIONS
+) -> list[Clustering]:
+    """Lloyd's iteration on all points, in shared passes. A cluster that has emptied starts again at a far place."""
+
+    def next_centres(clustering: Clustering) -> np.ndarray:
+        kept, empty = clustering.means[clustering.sizes > 0], int((clustering.sizes == 0).sum())
+        if not empty:
+            return kept
+        return np.vstack([kept, draw_far_places(points.select("point").distinct(), kept, empty, seed)])
+
+    current = dict(enumerate(clusterings))
+    for _ in range(passes):
+        moving = {no: next_centres(c) for no, c in current.items() if c.drift > TOLERANCE or not c.sizes.all()}
         if not moving:
             break
-        best |= {len(clustering.centres): clustering for clustering in assign(points, moving)}
-    return dict(sorted(best.items()))
+        current.update(zip(moving, assign(points, list(moving.values())), strict=True))
+    return list(current.values())
 
 
 def assign(points: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:
@@ -76,20 +122,16 @@ def assign(points: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[Cluster
     return list(map(Clustering.from_sums, centre_sets, np.split(sums.reshape(ends[-1], -1), ends[:-1])))
 
 
-def count_places(points: np.ndarray) -> int:
-    """The number of different points, which limits the number of clusters."""
-    return len(np.unique(points, axis=0))
-
-
-def warm_start(pilot: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Centres seeded by k-means++ and settled on the pilot sample, ordered along the first coordinate."""
-    chosen, gaps = [], np.full(len(pilot), np.inf)
+def warm_start(micro: Clustering, k: int, random: np.random.Generator) -> np.ndarray:
+    """Centres seeded by k-means++ and settled on weighted micro-clusters, ordered along the first coordinate."""
+    chosen, gaps = [], np.full(len(micro.means), np.inf)
     for _ in range(k):
-        chosen.append(random.choice(len(pilot), p=gaps / gaps.sum() if chosen else None))
-        gaps = np.minimum(gaps, squared_norms(pilot - pilot[chosen[-1]]))
-    centres = pilot[chosen]
+        odds = micro.sizes * gaps if chosen else micro.sizes
+        chosen.append(random.choice(len(odds), p=odds / odds.sum()))
+        gaps = np.minimum(gaps, squared_norms(micro.means - micro.means[chosen[-1]]))
+    centres = micro.means[chosen]
     for _ in range(MAX_ITERATIONS):
-        step = Clustering.from_sums(centres, _cluster_sums(pilot, centres))
+        step = Clustering.from_sums(centres, _cluster_sums(micro.means, centres, micro.sizes))
         centres = step.means
         if step.drift <= TOLERANCE:
             break
@@ -98,7 +140,10 @@ def warm_start(pilot: np.ndarray, k: int, random: np.random.Generator) -> np.nda
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each point's nearest centre."""
-    return (points @ (-2 * centres.T) + squared_norms(centres)).argmin(axis=1)
+    nearest = np.empty(len(points), int)
+    for part, squares in squared_distances(points, centres):
+        nearest[part] = squares.argmin(axis=1)
+    return nearest
 
 
 def nearest_centre_expression(point: str, centres: Sequence[Sequence[float]]) -> str:
@@ -110,8 +155,8 @@ def nearest_centre_expression(point: str, centres: Sequence[Sequence[float]]) ->
     return f"array_min({array(f'struct({distance(c)} AS distance, {i} AS cluster)' for i, c in enumerate(centres))})"
 
 
-def _cluster_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _cluster_sums(points: np.ndarray, centres: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
     """Per centre: its members' number, their sum of squared distances to it, and their sum in each coordinate."""
     labels = nearest_centres(points, centres)
-    terms = [None, squared_norms(points - centres[labels]), *points.T]
-    return np.column_stack([np.bincount(labels, term, len(centres)) for term in terms])
+    terms = [np.ones(len(points)), squared_norms(points - centres[labels]), *points.T]
+    return np.column_stack([np.bincount(labels, weights * term, len(centres)) for term in terms])

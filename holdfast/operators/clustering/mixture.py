@@ -1,11 +1,9 @@
 """Soft clustering by a Gaussian mixture.
 
 Spark ML's mixture fails when a component closes in on many identical points, which filled-in data produces, and it
-does not return densities. This one adds a small ridge to each covariance. It starts on a pilot sample, so only the
-last few steps of expectation-maximisation have to read all points.
+does not return densities. This one adds a small ridge to each covariance. It starts from the k-means clusters.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.errors import NotEnoughDataError
-from holdfast.operators.clustering.kmeans import PILOT_ROWS, count_places, nearest_centres, warm_start
-from holdfast.operators.matrices import on_pilot_samples, squared_norms, sum_over_points, to_lists, to_matrix
+from holdfast.operators.clustering.kmeans import fit_kmeans, nearest_centres
+from holdfast.operators.matrices import squared_norms, sum_over_points, to_lists, to_matrix
 from holdfast.operators.sampling import SEED
 
 RIDGE = 1e-6
@@ -34,20 +31,14 @@ class Mixture:
 
     @classmethod
     def fit(cls, points: DataFrame, components: int, seed: int = SEED) -> "Mixture":
-        """Fit to pinned rows of `id` and `point`. Components are ordered by falling total membership."""
+        """Fit to pinned rows of `point`. Components are ordered by falling total membership."""
+        centres = fit_kmeans(points, [components], seed=seed)[components].centres
 
-        def pilot_moments(pilot: np.ndarray, _: int) -> list[np.ndarray]:
-            if count_places(pilot) < components:
-                return []
-            labels = nearest_centres(pilot, warm_start(pilot, components, np.random.default_rng(seed)))
-            hard = cls._from_moments(_moments(pilot, np.eye(components)[labels]))
-            memberships, _ = hard._iterate(lambda statistic: statistic(pilot)).evaluate(pilot)
-            return list(_moments(pilot, memberships))
+        def hard_moments(batch: np.ndarray) -> np.ndarray:
+            return _moments(batch, np.eye(components)[nearest_centres(batch, centres)])
 
-        moments = on_pilot_samples(points, 1, PILOT_ROWS, seed, pilot_moments)
-        if not moments:
-            raise NotEnoughDataError(f"Too few different points for {components} components")
-        return cls._from_moments(np.stack(moments))._iterate(lambda statistic: sum_over_points(points, statistic))
+        moments = sum_over_points(points, hard_moments).reshape(components, centres.shape[1] + 1, -1)
+        return cls._from_moments(moments)._iterate(points)
 
     def evaluate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's membership in each component, and its log density."""
@@ -82,12 +73,12 @@ class Mixture:
         memberships, log_density = self.evaluate(points)
         return np.append(_moments(points, memberships), log_density.sum())
 
-    def _iterate(self, total_of: Callable[[Callable], np.ndarray]) -> "Mixture":
-        """Expectation-maximisation over the points that `total_of` sums a statistic over."""
+    def _iterate(self, points: DataFrame) -> "Mixture":
+        """Expectation-maximisation, with one pass over all points per step."""
         following, earlier = self, -np.inf
         components, width = self.means.shape
         for _ in range(MAX_ITERATIONS):
-            mixture, sums = following, total_of(following._statistic)
+            mixture, sums = following, sum_over_points(points, following._statistic)
             moments = sums[:-1].reshape(components, width + 1, width + 1)
             likelihood = sums[-1] / moments[:, 0, 0].sum()
             if likelihood - earlier < TOLERANCE:

@@ -4,6 +4,8 @@ The input has one row per `scheme` and point: an int naming one way of segmentin
 unique `id` and the `point`. Many schemes are rated in the same passes, and they may have any number of segments.
 """
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import array, named
 from holdfast.operators.dedupe import top_per_key
-from holdfast.operators.joins import lookup_side
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.matrices import (
     PAGE_NUMBERS,
     fold_over_summaries,
@@ -42,30 +44,31 @@ class Segments:
             "centre": array(f"avg(point[{i}])" for i in range(width)),
             "variance": self._over_coordinates("var_pop(point[{i}])"),
         }
-        self.moments = lookup_side(self.members.groupBy(*SEGMENT).agg(*named(moments)))
+        self.moments = pinned(self.members.groupBy(*SEGMENT).agg(*named(moments)))
 
-    def silhouettes(self, seed: int = SEED) -> DataFrame:
+    def silhouettes(self, seed: int = SEED, landmarks_per_ring: int = LANDMARKS_PER_RING) -> DataFrame:
         """Per scheme and segment, `accounts` and their mean `silhouette`; null in a scheme with a single segment.
 
         Every point gets its silhouette, but from estimated mean distances, since exact ones need all pairs. Each
         segment is divided into rings around its centre, so that outliers are not missed, and each ring is stood for
-        by a bounded random choice of its members. The estimate is then corrected by the mean squared distance, which
+        by up to `landmarks_per_ring` random members. The estimate is then corrected by the mean squared distance, which
         is known exactly. Small segments come out exact, and large ones within a few thousandths.
         """
         unmeasured = self.members.selectExpr(*SEGMENT, "point", "0D AS own", "double('inf') AS other")
         numbers = F.expr(f"size(landmarks) * {self.width + 1}")
-        measured = fold_over_summaries(unmeasured, self._landmarks(seed), numbers, _measure, self.page_numbers)
+        landmarks = self._landmarks(seed, landmarks_per_ring)
+        measured = fold_over_summaries(unmeasured, landmarks, numbers, _measure, self.page_numbers)
         silhouette = "IF(other = double('inf'), NULL, coalesce(try_divide(other - own, greatest(own, other)), 0))"
         summary = {"accounts": "count(*)", "silhouette": f"avg({silhouette}) * int(count(*) > 1)"}
         return measured.groupBy(*SEGMENT).agg(*named(summary))
 
-    def mean_silhouettes(self, seed: int = SEED) -> dict[int, float | None]:
-        """The mean silhouette over all points of each scheme."""
-        return dict(self.silhouettes(seed).groupBy("scheme").agg(F.expr(MEAN_SILHOUETTE)).collect())
+    def mean_silhouettes(self, **estimation: int) -> dict[int, float | None]:
+        """The mean silhouette over all points of each scheme. It takes the options of `silhouettes`."""
+        return dict(self.silhouettes(**estimation).groupBy("scheme").agg(F.expr(MEAN_SILHOUETTE)).collect())
 
     def indices(self) -> DataFrame:
         """Per scheme, exactly: `accounts`, `segments`, `inertia`, `davies_bouldin` and `calinski_harabasz`."""
-        scatter = self._offsets().groupBy(*SEGMENT).agg(F.expr("avg(sqrt(squared_offset)) AS scatter"))
+        scatter = self._offsets.groupBy(*SEGMENT).agg(F.expr("avg(sqrt(squared_offset)) AS scatter"))
         segments = pinned(scatter.join(self.moments, SEGMENT).withColumn("overlap", F.lit(0.0)))
         compared = fold_over_summaries(segments, segments, F.lit(self.width + 6), _worst_overlap, self.page_numbers)
 
@@ -90,18 +93,20 @@ class Segments:
     def _over_coordinates(self, term: str) -> str:
         return " + ".join(term.format(i=i) for i in range(self.width))
 
+    @cached_property
     def _offsets(self) -> DataFrame:
         squared_offset = self._over_coordinates("pow(point[{i}] - centre[{i}], 2)")
-        return self.members.join(self.moments, SEGMENT).selectExpr("*", f"{squared_offset} AS squared_offset")
+        centred = lookup_join(self.members, self.moments, SEGMENT, "id", "inner")
+        return centred.selectExpr("*", f"{squared_offset} AS squared_offset")
 
-    def _landmarks(self, seed: int) -> DataFrame:
+    def _landmarks(self, seed: int, per_ring: int) -> DataFrame:
         """Per segment, weighted members that stand for it. Squared offsets double from ring to ring, and none exceeds
         the segment's size times its variance, so there are at most 64 rings."""
         ring = [*SEGMENT, "ring"]
         ring_number = f"ceil(log2(greatest(squared_offset / greatest(variance, {NEGLIGIBLE}), 1)))"
-        members = self._offsets().selectExpr(*SEGMENT, "id", "point", f"{ring_number} AS ring")
-        chosen = top_per_key(members, ring, [draw("id", seed, "landmark")], LANDMARKS_PER_RING)
-        landmark = F.expr(f"struct(point, count / least(count, {LANDMARKS_PER_RING}) AS weight)")
+        members = self._offsets.selectExpr(*SEGMENT, "id", "point", f"{ring_number} AS ring")
+        chosen = top_per_key(members, ring, [draw("id", seed, "landmark")], per_ring)
+        landmark = F.expr(f"struct(point, count / least(count, {per_ring}) AS weight)")
         landmarks = chosen.join(members.groupBy(*ring).count(), ring).groupBy(*SEGMENT)
         return landmarks.agg(F.collect_list(landmark).alias("landmarks")).join(self.moments, SEGMENT)
 
@@ -128,10 +133,8 @@ def _mean_distances(points: np.ndarray, segment: dict[str, pa.Scalar]) -> np.nda
     points, landmarks = points - centre, to_matrix(members.field("point")) - centre
     shares = members.field("weight").to_numpy() / segment["accounts"].as_py()
     estimate = np.empty(len(points))
-    # Where the landmarks are only a sample, its error dwarfs that of single precision, which is much faster.
-    kind = np.float32 if len(landmarks) < segment["accounts"].as_py() else np.float64
-    for part, squares in squared_distances(points.astype(kind), landmarks.astype(kind)):
-        estimate[part] = np.sqrt(np.abs(squares, out=squares), out=squares) @ shares.astype(kind)
+    for part, squares in squared_distances(points, landmarks):
+        estimate[part] = np.sqrt(np.abs(squares, out=squares), out=squares) @ shares
     true_square = squared_norms(points) + segment["variance"].as_py()
     estimated_square = squared_norms(points) - 2 * points @ (shares @ landmarks) + shares @ squared_norms(landmarks)
     corrected = estimate * np.sqrt(true_square / np.maximum(estimated_square, NEGLIGIBLE))

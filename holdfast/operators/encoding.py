@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import array, quoted, text
 from holdfast.operators.dedupe import top_per_key
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.ranking import with_positions
 from holdfast.operators.reshape import melt_texts
 from holdfast.sources.folders import Folder
 from holdfast.sources.scratch import pinned
+from holdfast.sources.tables import small_table
 
 # Columns with this many categories get indicators.
 ONE_HOT_CARDINALITIES = range(3, 13)
@@ -92,8 +94,10 @@ class CategoryEncoder:
                 codes[name] = F.expr(f"int(array_position({categories}, {quoted(column)})) - 1")
             else:
                 own = self.unlisted_codes.where(F.col("source_column") == column)
-                own = own.select(F.col("category").alias(column), F.col("code").alias(name))
-                table = table.join(own, column, "left")
+                own = own.select(F.col("category").alias("_category"), F.col("code").alias(name))
+                # Gaps were filled with the most frequent category, which is therefore likely to be hot.
+                keyed = pinned(table.withColumn("_category", F.col(quoted(column))))
+                table = lookup_join(keyed, own, ["_category"], "*", "left").drop("_category")
                 codes[name] = F.expr(f"coalesce({quoted(name)}, -1)")
         return table.withColumns(codes)
 
@@ -108,6 +112,16 @@ class CategoryEncoder:
 
         return self.with_codes(table, "_code_").selectExpr(*map(quoted, others), *map(encoded, self.plan(others)))
 
+    def unseen(self, table: DataFrame, key: str) -> DataFrame:
+        """A row of `key`, `source_column` and `category` for each value that was not seen in fitting."""
+        cells = melt_texts(table, [key], list(self.cardinalities))
+        listed = [(column, category) for column, categories in self.listed.items() for category in categories]
+        known = small_table(table.sparkSession, listed, "source_column string, category string")
+        if self.unlisted_codes is not None:
+            known = known.union(self.unlisted_codes.select(known.columns))
+        marked = lookup_join(cells, known.withColumn("seen", F.lit(True)), known.columns, key, "left")
+        return marked.where("seen IS NULL").select(cells.columns)
+
     def save(self, folder: Folder) -> None:
         folder.write_document("categories", {"cardinalities": self.cardinalities, "listed": self.listed})
         if self.unlisted_codes is not None:

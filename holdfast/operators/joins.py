@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import GrainError
+from holdfast.functions.sql_text import quoted
 from holdfast.operators.partitioning import salted_join
 from holdfast.sources.scratch import pinned
 
@@ -35,11 +36,16 @@ def lookup_join(
     return salted_join(table, lookup, on, row_id, how)
 
 
-def enrich(table: DataFrame, attributes: DataFrame, key: str) -> DataFrame:
-    """Left-join attributes that are unique on `key`. Where both sides have a column, the table's own stands."""
-    own = table.columns
-    added = [column for column in attributes.columns if column not in own]
-    return table.join(attributes.selectExpr(key, *added), key, "left").selectExpr(*own, *added)
+def enrich(table: DataFrame, attributes: DataFrame, key: str, row_id: str | None = None) -> DataFrame:
+    """Left-join attributes that are unique on `key`. Where both sides have a column, the table's own stands.
+
+    If many of the table's rows may share a key, name its `row_id`, by which they can be spread.
+    """
+    own = list(map(quoted, table.columns))
+    added = [column for column in map(quoted, attributes.columns) if column not in own]
+    attributes = attributes.selectExpr(key, *added)
+    joined = lookup_join(table, attributes, [key], row_id, "left") if row_id else table.join(attributes, key, "left")
+    return joined.selectExpr(*own, *added)
 
 
 def check_grain(expected_rows: int, actual_rows: int, step: str) -> None:

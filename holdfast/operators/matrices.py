@@ -1,6 +1,6 @@
 """Working on Arrow batches of points with NumPy inside Spark tasks."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
@@ -9,7 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.sampling import unit_draw
 from holdfast.sources.scratch import pinned
 
 # A distance matrix is computed this many cells at a time, which keeps it in the processor's cache.
@@ -50,29 +49,6 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[sli
     return ((part, left[part] @ right) for part in slices(len(left), ceil(SLICE_CELLS / right.shape[1])))
 
 
-def on_pilot_samples(
-    points: DataFrame, samples: int, size: int, seed: int, work: Callable[[np.ndarray, int], Iterable[np.ndarray]]
-) -> list[np.ndarray]:
-    """The small matrices that `work` makes of each of several random samples of about `size` points.
-
-    This finds starting values cheaply. The samples are worked on in parallel, and `work` is told their number.
-    """
-    share = size / max(points.count(), 1)
-    pool_share = min(1.0, samples * share)
-    pool = points.where(unit_draw("id", seed, "pool") < pool_share)
-    drawn = pool.selectExpr(f"explode(sequence(1, {samples})) AS sample", "id", "point")
-    drawn = drawn.where(unit_draw(F.struct("sample", "id"), seed, "pilot") < share / pool_share)
-
-    def run(rows: pa.Table) -> pa.Table:
-        number = rows["sample"][0].as_py()
-        made = [matrix.tolist() for matrix in work(to_matrix(rows.sort_by("id")["point"]), number)]
-        return pa.table({"sample": [number], "made": pa.array([made], pa.list_(pa.list_(pa.list_(pa.float64()))))})
-
-    groups = drawn.repartitionById(min(samples, points.sparkSession.sparkContext.defaultParallelism), "sample")
-    results = groups.groupBy("sample").applyInArrow(run, "sample bigint, made array<array<array<double>>>")
-    return [np.array(matrix) for _, made in sorted(results.collect()) for matrix in made]
-
-
 def sum_over_points(points: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """One pass that adds up a fixed-length statistic of batches of `point`. Spark merges the tasks' sums."""
 
@@ -101,8 +77,10 @@ def fold_over_summaries(
     pages = ceil((summaries.agg(F.sum(numbers)).first()[0] or 0) / page_numbers)
     for number in range(pages):
         page = rows.sparkSession.sparkContext.broadcast(summaries.where(F.pmod("_line", pages) == number).toArrow())
-        rows = rows if number == 0 else pinned(rows)
         rows = rows.mapInArrow(lambda batches, page=page: (update(b, page.value) for b in batches), rows.schema)
+        if number < pages - 1:
+            rows = pinned(rows)
+            page.destroy()
     return rows
 
 

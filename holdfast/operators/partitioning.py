@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.sql_text import quoted
 from holdfast.session import shuffle_tasks
 from holdfast.sources.tables import small_table
 
@@ -38,11 +39,11 @@ def summarise_by_key(
 def salted_join(
     table: DataFrame, lookup: DataFrame, on: list[str], row_id: str, how: str, small_rows: int = SMALL_TABLE_ROWS
 ) -> DataFrame:
-    """An inner or left join of a stored table whose keys may be hot, null too, with one that has one row per key.
+    """An inner or left join of a stored table whose keys may be hot, null too, with one that has few rows per key.
 
-    The rows of a hot key are dealt into lanes by `row_id`, and its partner row is repeated in each of those lanes.
+    The rows of a hot key are dealt into lanes by `row_id`, and its partners are repeated in each of those lanes.
     """
-    rows, hashed = table.count(), F.xxhash64(*on).alias("_key")
+    rows, hashed = table.count(), F.xxhash64(*map(quoted, on)).alias("_key")
     hot = hot_keys(table.select(hashed), "_key", rows) if rows > small_rows else {}
     if not hot:
         return table.join(lookup, on, how)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import array, double_array, named, quoted
-from holdfast.operators.joins import lookup_side
+from holdfast.operators.joins import lookup_join
 from holdfast.session import shuffle_tasks
 from holdfast.sources.scratch import pinned
 
@@ -45,7 +45,8 @@ def with_positions(table: DataFrame, group: str, order: str, name: str) -> DataF
     """Number the rows of each group from 0 along `order`. A group may be of any size."""
     numbered = with_row_numbers(table, [group, order], "_number")
     firsts = numbered.groupBy(group).agg(F.min("_number").alias("_first"))
-    return numbered.join(lookup_side(firsts), group).selectExpr(*table.columns, f"_number - _first AS {name}")
+    joined = lookup_join(numbered, firsts, [group], "_number", "inner")
+    return joined.selectExpr(*table.columns, f"_number - _first AS {name}")
 
 
 def top_rows(table: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:

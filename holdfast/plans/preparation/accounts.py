@@ -4,13 +4,16 @@ The extract repeats customers and dimension keys, sometimes with other values. T
 that comes first in the source file stands, and an *account* is a customer's first record.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from holdfast.functions.sql_text import named
 from holdfast.operators.dedupe import first_per_key
-from holdfast.operators.joins import check_grain, enrich
-from holdfast.session import together
+from holdfast.operators.joins import check_grain, enrich, fits_broadcast
+from holdfast.session import map_together, together
 from holdfast.sources.schemas import CUSTOMERS, DIMENSION_TABLES, TABLE_KEYS
 from holdfast.sources.scratch import pinned
 from holdfast.sources.tables import Source, read_table
@@ -19,9 +22,6 @@ KEY = "customer_id"
 CHURN = "churn"
 REVENUE = "next_quarter_revenue_usd"
 
-# A dimension whose files are larger than this is joined by a shuffle.
-MAX_BROADCAST_DIMENSION_BYTES = 8 << 20
-
 # The readable attributes of an account: those of its record, then of its industry, place and product.
 CONTEXT_COLUMNS = (
     "account_tier",
@@ -47,9 +47,9 @@ CONTEXT_COLUMNS = (
 )
 
 
-def first_records(source: Source, table: str) -> DataFrame:
+def first_records(source: Source, table: str, extra: Sequence[StructField] = ()) -> DataFrame:
     """The first record of each key of the customer table or of a dimension."""
-    return first_per_key(source.table(table), [TABLE_KEYS[table]], ["source_row"])
+    return first_per_key(source.table(table, extra), [TABLE_KEYS[table]], ["source_row"])
 
 
 def accounts_of(source: Source) -> DataFrame:
@@ -63,11 +63,13 @@ def read_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def with_dimensions(accounts: DataFrame, source: Source) -> DataFrame:
     """Add place, industry and product attributes. They are null for a null or unknown key."""
-    for dimension in DIMENSION_TABLES:
-        attributes = first_records(source, dimension).drop("source_row")
-        if source.location(dimension).size_in_bytes() <= MAX_BROADCAST_DIMENSION_BYTES:
-            attributes = F.broadcast(attributes)
-        accounts = enrich(accounts, attributes, TABLE_KEYS[dimension])
+    are_small = map_together(source.spark, lambda name: fits_broadcast(source.table(name)), DIMENSION_TABLES)
+    for dimension, is_small in zip(DIMENSION_TABLES, are_small, strict=True):
+        attributes, key = first_records(source, dimension).drop("source_row"), TABLE_KEYS[dimension]
+        if is_small:
+            accounts = enrich(accounts, F.broadcast(attributes), key)
+        else:
+            accounts = enrich(pinned(accounts), attributes, key, row_id=KEY)
     return accounts
 
 

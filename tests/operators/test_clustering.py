@@ -2,10 +2,11 @@ import numpy as np
 import pytest
 
 from holdfast.errors import NotEnoughDataError
-from holdfast.operators.clustering.hierarchy import ward_cuts
-from holdfast.operators.clustering.kmeans import fit_kmeans
+from holdfast.operators.clustering.hierarchy import ward_cuts, with_nested_clusters
+from holdfast.operators.clustering.kmeans import assign, fit_kmeans, settle
 from holdfast.operators.clustering.mixture import Mixture
 from holdfast.operators.clustering.quality import Segments
+from holdfast.sources.scratch import pinned
 from holdfast.sources.tables import small_table
 from tests.support import brute_force
 from tests.support.brute_force import awkward_points, points_table
@@ -18,9 +19,9 @@ def segments_of(spark, points: np.ndarray, schemes: list[np.ndarray], **options)
     return Segments(members, points.shape[1], **options)
 
 
-def test_kmeans_converges_on_all_points_from_a_small_pilot(spark):
+def test_kmeans_converges_on_all_points_from_few_micro_clusters(spark):
     points = awkward_points(2000, 3)[:-1]
-    for k, found in fit_kmeans(points_table(spark, points), [2, 3, 5], pilot_rows=100).items():
+    for k, found in fit_kmeans(points_table(spark, points), [2, 3, 5], micro_clusters=40).items():
         squares = np.square(points[:, None] - found.centres).sum(axis=2)
         labels = squares.argmin(axis=1)
         assert found.sizes.tolist() == np.bincount(labels).tolist() and found.sizes.all()
@@ -35,6 +36,22 @@ def test_kmeans_makes_no_more_clusters_than_there_are_places(spark):
         fit_kmeans(points, [4])
 
 
+def test_thirty_rare_points_among_a_hundred_thousand_equal_ones_all_count(spark):
+    points = pinned(spark.range(100_000).selectExpr("id", "IF(id < 30, array(sin(id), id), array(0D, -1D)) AS point"))
+    sweep = fit_kmeans(points, range(2, 11))
+    assert list(sweep) == list(range(2, 11))
+    assert all(np.count_nonzero(found.sizes) == k and found.sizes.sum() == 100_000 for k, found in sweep.items())
+    cuts = np.concatenate(with_nested_clusters(points, range(2, 11)).select("cluster_ids").distinct().collect())
+    assert len(cuts) == 10 and [set(cut) for cut in cuts.T] == [set(range(k)) for k in range(2, 11)]
+    assert Mixture.fit(points, 2).transform(points).select("cluster_id").distinct().count() == 2
+
+
+def test_an_emptied_cluster_is_seeded_again(spark):
+    points = points_table(spark, np.repeat([[0.0], [1.0], [5.0]], 20, axis=0))
+    (settled,) = settle(points, assign(points, [np.array([[0.4], [5.0], [99.0]])]))
+    assert settled.sizes.tolist() == [20, 20, 20]
+
+
 def test_ward_weighs_clusters_by_size():
     means = np.array([[0.0], [1.0], [10.0], [13.0]])
     assert ward_cuts(means, np.array([1, 1, 1, 1]), [2, 3]).T.tolist() == [[0, 0, 1, 1], [0, 0, 1, 2]]
