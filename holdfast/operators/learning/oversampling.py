@@ -10,9 +10,11 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.partitioning import salted_join
 from holdfast.operators.sampling import SEED, draw, unit_draw, with_shuffled_positions
 from holdfast.operators.spatial.neighbours import nearest_neighbours
-from holdfast.operators.spatial.tiles import TiledPoints
+from holdfast.operators.spatial.tiles import TILE_ROWS, TiledPoints
+from holdfast.sources.scratch import pinned
 
 NEIGHBOURS = 5
 DRAWS_PER_TASK = 1_000_000
@@ -47,11 +49,14 @@ class ClassSizes:
         return self.negatives + self.positives + self.synthetic_rows
 
 
-def minority_neighbours(examples: DataFrame, sizes: ClassSizes, thoroughness: float = 1.0) -> DataFrame:
-    """The five nearest minority rows of each minority row. A feature without a value counts as 0."""
+def minority_neighbours(examples: DataFrame, sizes: ClassSizes, probes: int | None = None) -> DataFrame:
+    """The five nearest minority rows of each minority row. A feature without a value counts as 0.
+
+    With `probes`, each row searches only that many tiles of a fixed size, so the work is linear in the rows.
+    """
     minority = examples.where(f"label = {sizes.minority_label}")
-    space = TiledPoints.of(minority.selectExpr("id", "transform(features, x -> coalesce(x, 0)) AS point"))
-    return nearest_neighbours(space, NEIGHBOURS, thoroughness=thoroughness)
+    points = minority.selectExpr("id", "transform(features, x -> coalesce(x, 0)) AS point")
+    return nearest_neighbours(TiledPoints.of(points, TILE_ROWS if probes else None), NEIGHBOURS, probes=probes)
 
 
 def synthesise(examples: DataFrame, sizes: ClassSizes, seed: int = SEED) -> DataFrame:
@@ -72,7 +77,9 @@ def synthesise(examples: DataFrame, sizes: ClassSizes, seed: int = SEED) -> Data
     positions = with_shuffled_positions(minority.select("id"), "id", seed=seed)
     pairs = draws.join(positions, "position").join(minority_neighbours(examples, sizes), ["id", "neighbour_rank"])
     far_ends = minority.selectExpr("id AS neighbour_id", "features AS far_end")
-    return pairs.join(minority, "id").join(far_ends, "neighbour_id").selectExpr(
+    # Identical rows all have the same few neighbours, whose ids are therefore hot.
+    lines = salted_join(pinned(pairs), far_ends, ["neighbour_id"], "synthetic_no", "inner")
+    return lines.join(minority, "id").selectExpr(
         "synthetic_no",
         "label",
         "id AS base_id",

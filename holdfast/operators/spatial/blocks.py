@@ -1,6 +1,7 @@
 """Comparing two bounded blocks of points inside one task.
 
-A matrix product gives all their distances quickly but not exactly. It decides the clear cases, and a pair whose
+One block is halved again and again, and a point of the other goes on only into the boxes that its reach cuts through.
+There, a matrix product gives the distances quickly but not exactly. It decides the clear cases, and a pair whose
 distance is returned, or lies close to the limit, is measured directly.
 """
 
@@ -12,6 +13,7 @@ from holdfast.operators.matrices import squared_distances, squared_norms
 
 # Relative allowance for rounding error wherever an estimate, rather than a true distance, decides about a point.
 SLACK = 1e-11
+BOX_ROWS = 256
 
 
 def near_pairs(
@@ -21,35 +23,73 @@ def near_pairs(
 
     With `nearest`, pairs that cannot be among a left row's that many nearest may be left out.
     """
-    for part, rough, error in _estimates(left, right):
-        shortlist = rough <= reach[part, None] ** 2 + error
-        if nearest and np.count_nonzero(shortlist) > 4 * nearest * len(rough):
-            shortlist &= rough <= np.partition(rough, nearest - 1, axis=1)[:, [nearest - 1]] + error
-        yield _measure(left, right, reach, part, shortlist)
+    for own, box, _ in _boxes_in_reach(left, right, reach):
+        near, far, limit = left[own], right[box], reach[own]
+        for part, rough, error in _estimates(near, far):
+            shortlist = rough <= limit[part, None] ** 2 + error
+            if nearest and np.count_nonzero(shortlist) > 4 * nearest * len(rough):
+                shortlist &= rough <= np.partition(rough, nearest - 1, axis=1)[:, [nearest - 1]] + error
+            rows, others, distances = _measure(near, far, limit, part, shortlist)
+            yield own[rows], box[others], distances
 
 
 def weight_within(left: np.ndarray, right: np.ndarray, reach: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """For each left row, the sum of the whole-number weights of the right rows within its reach."""
-    totals, unusual = np.zeros(len(left), dtype=np.int64), np.flatnonzero(weights != 1)
-    for part, rough, error in _estimates(left, right):
-        limit = reach[part, None] ** 2
-        certain = rough < limit - error
-        totals[part] = np.count_nonzero(certain, axis=1) + certain[:, unusual] @ (weights[unusual] - 1)
-        rows, others, _ = _measure(left, right, reach, part, certain ^ (rough <= limit + error))
-        np.add.at(totals, rows, weights[others])
+    totals = np.zeros(len(left), dtype=np.int64)
+    for own, box, is_covered in _boxes_in_reach(left, right, reach):
+        if is_covered:
+            totals[own] += weights[box].sum()
+            continue
+        near, far, limit, unusual = left[own], right[box], reach[own], np.flatnonzero(weights[box] != 1)
+        for part, rough, error in _estimates(near, far):
+            certain, possible = rough < limit[part, None] ** 2 - error, rough <= limit[part, None] ** 2 + error
+            totals[own[part]] += np.count_nonzero(certain, axis=1) + certain[:, unusual] @ (weights[box[unusual]] - 1)
+            rows, others, _ = _measure(near, far, limit, part, certain ^ possible)
+            np.add.at(totals, own[rows], weights[box[others]])
     return totals
 
 
+def boxes(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows in compact groups of at most `BOX_ROWS`, and at least half as many if there are that many."""
+    if len(rows) <= BOX_ROWS:
+        yield rows
+    else:
+        for half in _halves(points[rows]):
+            yield from boxes(points, rows[half])
+
+
 def closest(rows: np.ndarray, other_ids: np.ndarray, distances: np.ndarray, count: int) -> np.ndarray:
     """Positions of each row's `count` closest pairs, in order, with ties going to the lower id."""
     order = np.lexsort((other_ids, distances, rows))
     return order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < count]
 
 
+def _halves(points: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(points[:, points.var(axis=0).argmax()].argsort(kind="stable"), 2)
+
+
+def _boxes_in_reach(
+    left: np.ndarray, right: np.ndarray, reach: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """(left rows, right rows, whether all of these are within reach of all of those), covering each near pair once."""
+    pending = [(np.arange(len(left)), np.arange(len(right)))] if len(right) else []
+    while pending:
+        rows, box = pending.pop()
+        points, content = left[rows], right[box]
+        below, above = content.min(axis=0) - points, points - content.max(axis=0)
+        covers = squared_norms(np.minimum(below, above)) < reach[rows] ** 2 * (1 - SLACK)
+        touches = squared_norms(np.maximum(below, above).clip(0)) <= reach[rows] ** 2 * (1 + SLACK)
+        if covers.any():
+            yield rows[covers], box, True
+        if len(rows := rows[touches & ~covers]):
+            if len(box) <= BOX_ROWS:
+                yield rows, box, False
+            else:
+                pending += [(rows, box[half]) for half in _halves(content)]
+
+
 def _estimates(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Some left rows at a time: estimated squared distances, and by how much they may be off in each row."""
-    if not len(left) or not len(right):
-        return
     left, right = left - right.mean(axis=0), right - right.mean(axis=0)
     error = SLACK * (squared_norms(left) + squared_norms(right).max())
     for part, rough in squared_distances(left, right):

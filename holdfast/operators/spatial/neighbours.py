@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.dedupe import top_per_key
 from holdfast.operators.matrices import to_lists, to_matrix
-from holdfast.operators.spatial.blocks import closest, near_pairs, weight_within
+from holdfast.operators.partitioning import salted_join
+from holdfast.operators.spatial.blocks import boxes, closest, near_pairs, weight_within
 from holdfast.operators.spatial.tiles import TiledPoints
 from holdfast.sources.scratch import pinned
 
@@ -16,19 +17,19 @@ LINK_COLUMNS = "id bigint, neighbour_id bigint, distance double"
 BOUND_COLUMNS = "id bigint, point array<double>, bound double"
 
 
-def nearest_neighbours(space: TiledPoints, count: int, radius: float = np.inf, thoroughness: float = 1.0) -> DataFrame:
+def nearest_neighbours(space: TiledPoints, count: int, radius: float = np.inf, probes: int | None = None) -> DataFrame:
     """Each point's `count` nearest other points within `radius`: `id`, `neighbour_rank`, `neighbour_id`, `distance`.
 
     A point first finds that many neighbours in its own tile. No true neighbour is farther than the last of those, so
-    only the tiles within that distance are searched, and the result is exact. A `thoroughness` below 1 searches only
-    the tiles within that share of the distance: distances stay true, but a neighbour may be passed over.
+    only the tiles within that distance are searched, and the result is exact. With `probes`, only that many of them are
+    searched, which bounds a point's candidates: distances stay true, but a neighbour may be passed over.
     """
     if space.tiling is None:
         visitors = space.table.withColumn("bound", F.lit(radius))
     else:
         bounded = space.in_blocks(lambda block: _with_bounds(block, count), BOUND_COLUMNS)
         visitors = pinned(bounded).withColumn("bound", F.least("bound", F.lit(radius)))
-    visits = space.visits(visitors.withColumn("reach", F.col("bound") * thoroughness))
+    visits = space.visits(visitors.withColumn("reach", F.col("bound")), probes=probes)
 
     def compare(guests: pa.Table, hosts: pa.Table) -> pa.Table:
         return _nearest_links(guests, hosts, guests["bound"].to_numpy(), count)
@@ -41,19 +42,16 @@ def nearest_neighbours(space: TiledPoints, count: int, radius: float = np.inf, t
 def count_neighbours(space: TiledPoints, radius: float) -> DataFrame:
     """Per `id`, the exact number of points within `radius`, itself included, and the nearest other one among them.
 
-    Pairs are counted inside the tasks and never become rows. Points at one place are compared once, with a weight.
+    Pairs never become rows, and a box of points that lies wholly within the radius counts by its weight unmeasured.
+    Points at one place are worked out once.
     """
-    # Two points stand for a place, so that either has a nearest other one. The first carries the weight of the rest.
-    crowds = space.table.groupBy("point").agg(F.min("id").alias("id"), (F.count("*") - 1).alias("weight"))
-    crowds = crowds.where("weight > 1").drop("point")
-    residents = pinned(_lowest_ids(space, 2).join(crowds, "id", "left").fillna({"weight": 1}))
-    visits = space.visits(space.table.withColumn("reach", F.lit(float(radius))))
-    partial = space.meet(visits, residents, _count_in_block, f"{LINK_COLUMNS}, neighbours bigint")
-    nearest = F.min(F.when(F.col("neighbour_id").isNotNull(), F.struct("distance", "neighbour_id")))
-    return partial.groupBy("id").agg(
-        F.sum("neighbours").alias("neighbours"),
-        nearest["neighbour_id"].alias("nearest_id"),
-        nearest["distance"].alias("nearest_distance"),
+    places = space.table.groupBy("tile", "point").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
+    places = pinned(places.withColumn("reach", F.lit(float(radius))))
+    partial = space.meet(space.visits(places.drop("weight")), places, _count_in_block, "id bigint, neighbours bigint")
+    counts = partial.groupBy("id").agg(F.sum("neighbours").alias("neighbours")).join(places, "id")
+    counted = salted_join(space.table, counts.select("point", "neighbours"), ["point"], "id", "inner")
+    return counted.join(nearest_neighbours(space, 1, radius), "id", "left").selectExpr(
+        "id", "neighbours", "neighbour_id AS nearest_id", "distance AS nearest_distance"
     )
 
 
@@ -66,12 +64,13 @@ def _with_bounds(block: pa.Table, count: int) -> pa.Table:
     """Add a distance within which each point has `count` others of its block. Each place is worked out once."""
     points = to_matrix(block["point"])
     places, place_of, copies = np.unique(points, axis=0, return_inverse=True, return_counts=True)
-    candidates = places.repeat(np.minimum(copies, count + 1), axis=0)
     bounds = np.full(len(places), np.inf)
-    if len(candidates) > count:
-        for rows, others, distances in near_pairs(places, candidates, bounds.copy(), nearest=count + 1):
-            last = closest(rows, others, distances, count + 1)[count :: count + 1]
-            bounds[rows[last]] = distances[last]
+    for box in boxes(places, np.arange(len(places))):
+        candidates = places[box].repeat(np.minimum(copies[box], count + 1), axis=0)
+        if len(candidates) > count:
+            for rows, others, distances in near_pairs(places[box], candidates, bounds[box], nearest=count + 1):
+                last = closest(rows, others, distances, count + 1)[count :: count + 1]
+                bounds[box[rows[last]]] = distances[last]
     return pa.table({"id": block["id"], "point": to_lists(points), "bound": bounds[place_of]})
 
 
@@ -87,6 +86,4 @@ def _nearest_links(guests: pa.Table, hosts: pa.Table, bounds: np.ndarray, count:
 def _count_in_block(guests: pa.Table, hosts: pa.Table) -> pa.Table:
     reach, weights = guests["reach"].to_numpy(), hosts["weight"].to_numpy()
     counts = weight_within(to_matrix(guests["point"]), to_matrix(hosts["point"]), reach, weights)
-    reached = counts > 0
-    found = pa.table({"id": guests["id"], "neighbours": counts}).filter(reached)
-    return found.join(_nearest_links(guests.filter(reached), hosts, reach[reached], 1), "id", use_threads=False)
+    return pa.table({"id": guests["id"], "neighbours": counts}).filter(counts > 0)

@@ -12,20 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from holdfast.operators.matrices import slices, squared_norms, to_matrix
-from holdfast.operators.sampling import pilot_sample
-from holdfast.operators.spatial.blocks import SLACK
+from holdfast.operators.sampling import SEED, pilot_sample, unit_draw
+from holdfast.operators.spatial.blocks import SLACK, closest
 from holdfast.session import shuffle_tasks
 from holdfast.sources.scratch import pinned
 from holdfast.sources.tables import small_table
 
+# A point is shuffled once per tile in its reach, and tasks prune further by themselves. So tiles are as large as
+# leaves every core one, from this many rows up to 4 MB.
 TILE_ROWS = 1024
+TILE_NUMBERS = 1 << 19
 # A tile that holds more than this many times its planned rows is handled by several tasks.
 CROWDING = 8
-# The cuts are placed on a pilot sample of at most 64 MB and make at most 65,536 tiles.
-PILOT_NUMBERS = 1 << 23
+# Each pass cuts every tile so far, in a task of its own, by this many more levels on a sample of its points.
+LEVELS_PER_PASS = 8
 PILOT_ROWS_PER_TILE = 64
 MIN_PILOT_PLACES_PER_TILE = 16
-MAX_DEPTH = 16
+# The whole tree goes to every task. At this depth it takes 64 MB, and its tiles hold 8 TB before they must grow.
+MAX_DEPTH = 21
 MAX_AXES = 16
 # Routing bounds its memory by taking this many points at a time, and handing on this many of their visits.
 ROUTED_POINTS = 512
@@ -51,15 +55,17 @@ class Tiling:
     high: np.ndarray
 
     @classmethod
-    def fit(cls, pilot: np.ndarray, tiles: int) -> "Tiling":
-        """About `tiles` tiles that each hold equally many different points of the sample."""
-        pilot = np.unique(pilot, axis=0)
-        depth = min(ceil(log2(tiles)), int(log2(max(len(pilot) // MIN_PILOT_PLACES_PER_TILE, 1))), MAX_DEPTH)
-        centred = pilot - pilot.mean(axis=0)
+    def fit(cls, points: DataFrame, rows: int, tiles: int) -> "Tiling":
+        """About `tiles` tiles that each hold equally many different points of a pinned table of `rows`."""
+        depth = min(ceil(log2(tiles)), MAX_DEPTH)
+        levels = min(depth, LEVELS_PER_PASS)
+        pilot = pilot_sample(points, "id", rows, PILOT_ROWS_PER_TILE << levels)
+        places = np.unique(to_matrix(pilot.toArrow()["point"]), axis=0)
+        centred = places - places.mean(axis=0)
         axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -MAX_AXES:]
-        tiling = cls(depth, axes, np.zeros(2**depth, dtype=int), *np.zeros((3, 2**depth)))
-        unbounded = np.full(axes.shape[1], np.inf)
-        tiling._divide(1, pilot @ axes, -unbounded, unbounded)
+        tiling = cls._of_cuts(axes, *_median_cuts(places @ axes, levels))
+        while tiling.depth < depth:
+            tiling = tiling._deepened(points, rows, min(depth - tiling.depth, LEVELS_PER_PASS))
         return tiling
 
     @property
@@ -73,8 +79,19 @@ class Tiling:
             nodes = 2 * nodes + (placed[rows, self.axis[nodes]] > self.cut[nodes])
         return nodes - self.tiles
 
-    def within(self, points: np.ndarray, reach: np.ndarray, admit: Admission | None) -> tuple[np.ndarray, np.ndarray]:
-        """(row, tile) for every tile that comes within a point's reach."""
+    def with_homes(self, points: DataFrame) -> DataFrame:
+        """Add the `tile` that each `point` lies in."""
+
+        @F.arrow_udf("int")
+        def home(point: pa.Array) -> pa.Array:
+            return pa.array(self.home(to_matrix(point)), pa.int32())
+
+        return points.withColumn("tile", home("point"))
+
+    def within(
+        self, points: np.ndarray, reach: np.ndarray, admit: Admission | None, probes: int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """(row, tile) for every tile that comes within a point's reach, or only for the nearest `probes` of them."""
         placed, rows, nodes = points @ self.axes, np.arange(len(points)), np.ones(len(points), dtype=np.int32)
         limit = (reach + SLACK * (reach + np.sqrt(squared_norms(points)))) ** 2
         squared_gap = np.zeros(len(points))
@@ -87,22 +104,55 @@ class Tiling:
             rows = np.concatenate([rows, rows])
             nodes = np.concatenate([2 * nodes + (beyond > 0), 2 * nodes + (beyond <= 0)])
             squared_gap = np.concatenate([squared_gap, squared_gap - outside**2 + beyond**2])
-            keep = squared_gap <= limit[rows]
+            keep = (squared_gap <= limit[rows]) & np.isfinite(squared_gap)
             if admit:
                 keep &= admit(rows, nodes)
+            if probes:
+                keep = np.flatnonzero(keep)
+                keep = keep[closest(rows[keep], keep, squared_gap[keep], probes)]
             rows, nodes, squared_gap = rows[keep], nodes[keep], squared_gap[keep]
         return rows, nodes - self.tiles
 
-    def _divide(self, node: int, placed: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
-        if node >= self.tiles:
-            return
-        axis = int(placed.var(axis=0).argmax())
-        placed, half = placed[placed[:, axis].argsort()], len(placed) // 2
-        cut = placed[half - 1 : half + 1, axis].mean()
-        self.axis[node], self.cut[node], self.low[node], self.high[node] = axis, cut, low[axis], high[axis]
-        on_axis = np.arange(len(low)) == axis
-        self._divide(2 * node, placed[:half], low, np.where(on_axis, cut, high))
-        self._divide(2 * node + 1, placed[half:], np.where(on_axis, cut, low), high)
+    @classmethod
+    def _of_cuts(cls, axes: np.ndarray, axis: np.ndarray, cut: np.ndarray) -> "Tiling":
+        depth, below = len(axis).bit_length() - 1, np.arange(len(axis))
+        low, high = np.full(len(axis), -np.inf), np.full(len(axis), np.inf)
+        for _ in range(depth):
+            above, is_upper = np.divmod(below, 2)
+            bounding = (above > 0) & (axis[above] == axis)
+            np.maximum(low, cut[above], out=low, where=bounding & (is_upper == 1))
+            np.minimum(high, cut[above], out=high, where=bounding & (is_upper == 0))
+            below = above
+        return cls(depth, axes, axis, cut, low, high)
+
+    def _deepened(self, points: DataFrame, rows: int, levels: int) -> "Tiling":
+        def subtree(places: pa.Table) -> pa.Table:
+            axis, cut = _median_cuts(np.unique(to_matrix(places["point"]), axis=0) @ self.axes, levels)
+            root = self.tiles + places["tile"][0].as_py()
+            nodes = np.concatenate([(root << level) + np.arange(1 << level) for level in range(levels)])
+            return pa.table({"node": nodes, "axis": axis[1:], "cut": cut[1:]})
+
+        tiles = self.tiles << levels
+        drawn = points.where(unit_draw("id", SEED, f"cuts {tiles}") < PILOT_ROWS_PER_TILE * tiles / rows)
+        by_tile = self.with_homes(drawn.select("point").distinct()).groupBy("tile")
+        found = by_tile.applyInArrow(subtree, "node bigint, axis bigint, cut double").toArrow()
+        axis, cut = np.zeros(tiles, dtype=int), np.full(tiles, np.inf)
+        axis[: self.tiles], cut[: self.tiles] = self.axis, self.cut
+        axis[found["node"]], cut[found["node"]] = found["axis"], found["cut"]
+        return self._of_cuts(self.axes, axis, cut)
+
+
+def _median_cuts(placed: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
+    """The axis and cut of each node of a small tree. A node with few places hands them all to its lower child."""
+    axis, cut, parts = np.zeros(1 << levels, dtype=int), np.full(1 << levels, np.inf), {1: placed}
+    for node in range(1, 1 << levels):
+        part = parts.pop(node, ())
+        if len(part) >= 2 * MIN_PILOT_PLACES_PER_TILE:
+            axis[node], half = part.var(axis=0).argmax(), len(part) // 2
+            part = part[part[:, axis[node]].argsort()]
+            cut[node] = part[half - 1 : half + 1, axis[node]].mean()
+            parts[2 * node], parts[2 * node + 1] = part[:half], part[half:]
+    return axis, cut
 
 
 @dataclass(frozen=True)
@@ -114,24 +164,23 @@ class TiledPoints:
     tile_rows: int
 
     @classmethod
-    def of(cls, points: DataFrame, tile_rows: int = TILE_ROWS) -> "TiledPoints":
-        """Tile rows of a bigint `id` and an array `point` without nulls."""
-        points = pinned(points.select("id", "point"))
-        rows, width = points.selectExpr("count(*)", "max(size(point))").first()
+    def of(cls, points: DataFrame, tile_rows: int | None = None) -> "TiledPoints":
+        """Tile rows of a bigint `id` and an array `point` without nulls. The size of a tile changes no exact result."""
+        points, cores = pinned(points.select("id", "point")), points.sparkSession.sparkContext.defaultParallelism
+        rows, width = points.selectExpr("count(*)", "coalesce(max(size(point)), 1)").first()
+        tile_rows = tile_rows or max(TILE_ROWS, min(ceil(rows / cores), TILE_NUMBERS // width))
         if rows <= tile_rows:
             return cls(points.withColumn("tile", F.lit(0)), None, tile_rows)
-        tiles = ceil(rows / tile_rows)
-        pilot = pilot_sample(points, "id", rows, min(tiles * PILOT_ROWS_PER_TILE, PILOT_NUMBERS // width))
-        tiling = Tiling.fit(to_matrix(pilot.toArrow()["point"]), tiles)
-
-        @F.arrow_udf("int")
-        def home(point: pa.Array) -> pa.Array:
-            return pa.array(tiling.home(to_matrix(point)), pa.int32())
-
-        return cls(pinned(points.withColumn("tile", home("point"))), tiling, tile_rows)
-
-    def visits(self, visitors: DataFrame, admission: Callable[[pa.RecordBatch], Admission] | None = None) -> DataFrame:
-        """Each row with a `point` and a `reach`, once for every `tile` within that reach."""
+        tiling = Tiling.fit(points, rows, ceil(rows / tile_rows))
+        return cls(pinned(tiling.with_homes(points)), tiling, tile_rows)
+
+    def visits(
+        self,
+        visitors: DataFrame,
+        admission: Callable[[pa.RecordBatch], Admission] | None = None,
+        probes: int | None = None,
+    ) -> DataFrame:
+        """Each row with a `point` and a `reach`, once for every `tile` within that reach, or the nearest `probes`."""
         visitors, tiling = visitors.drop("tile"), self.tiling
         if tiling is None:
             return visitors.withColumn("tile", F.lit(0))
@@ -140,11 +189,11 @@ class TiledPoints:
             for batch in batches:
                 for part in (batch[some] for some in slices(batch.num_rows, ROUTED_POINTS)):
                     admit = admission(part) if admission else None
-                    rows, tiles = tiling.within(to_matrix(part["point"]), part["reach"].to_numpy(), admit)
+                    rows, tiles = tiling.within(to_matrix(part["point"]), part["reach"].to_numpy(), admit, probes)
                     for some in slices(len(rows), VISITS_PER_BATCH):
                         yield part.take(rows[some]).append_column("tile", pa.array(tiles[some], pa.int32()))
 
-        return visitors.mapInArrow(route, StructType([*visitors.schema, StructField("tile", IntegerType())]))
+        return pinned(visitors.mapInArrow(route, StructType([*visitors.schema, StructField("tile", IntegerType())])))
 
     def in_blocks(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply `work` to each tile's points; a crowded tile is divided at random into blocks."""
@@ -187,4 +236,5 @@ class TiledPoints:
             return []
         rows = reduce(DataFrame.union, (table.selectExpr("tile", f"'{side}' AS side") for side, table in sides.items()))
         needed = [f"greatest(1, ceil(count_if(side = '{side}') / {self.tile_rows * CROWDING}))" for side in sides]
-        return [row for row in rows.groupBy("tile").agg(*map(F.expr, needed)).collect() if max(row[1:]) > 1]
+        lanes = rows.groupBy("tile").agg(*map(F.expr, needed)).toDF("tile", *sides)
+        return lanes.where(" OR ".join(f"{side} > 1" for side in sides)).collect()

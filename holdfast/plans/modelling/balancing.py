@@ -18,8 +18,8 @@ from holdfast.sources.tables import Source
 from holdfast.sources.workspace import Workspace
 
 TRAINING_SETS = "training_sets"
-# Searching only the tiles within half the safe distance still finds almost every true neighbour.
-APPROXIMATE_THOROUGHNESS = 0.5
+# Searching only an account's nearest few tiles, of about a thousand accounts each, finds almost every true neighbour.
+APPROXIMATE_PROBES = 8
 
 
 def measured_accounts(source: Source) -> tuple[DataFrame, ClassSizes]:
@@ -37,7 +37,7 @@ def minority_nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFra
 def approx_minority_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five near accounts of the smaller churn class for each account in it, from a narrower search."""
     examples, sizes = measured_accounts(Source(spark, source_dir))
-    return minority_neighbours(examples, sizes, APPROXIMATE_THOROUGHNESS).withColumnRenamed("id", KEY)
+    return minority_neighbours(examples, sizes, APPROXIMATE_PROBES).withColumnRenamed("id", KEY)
 
 
 def smote_oversample(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

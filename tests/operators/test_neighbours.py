@@ -5,8 +5,10 @@ import pytest
 
 from holdfast.operators.clustering.density import density_clusters
 from holdfast.operators.components import with_components
+from holdfast.operators.spatial import blocks, tiles
 from holdfast.operators.spatial.neighbours import count_neighbours, nearest_neighbours
 from holdfast.operators.spatial.tiles import TiledPoints
+from holdfast.plans.modelling.balancing import APPROXIMATE_PROBES
 from holdfast.sources.tables import small_table
 from tests.support import brute_force
 from tests.support.brute_force import awkward_points, points_table
@@ -54,11 +56,31 @@ def test_wide_unscaled_points_far_from_the_origin(spark):
     space, truth = TiledPoints.of(points_table(spark, points), 32), brute_force.nearest(points, 5)
     exact = frame(nearest_neighbours(space, 5), "id", "neighbour_rank")
     assert exact["neighbour_id"].tolist() == truth.ravel().tolist()
-    quick = frame(nearest_neighbours(space, 5, thoroughness=0.5), "id", "neighbour_rank")
+    quick = frame(nearest_neighbours(space, 5, probes=APPROXIMATE_PROBES), "id", "neighbour_rank")
     assert len(quick) == len(exact)
     assert (truth[quick["id"]] == quick[["neighbour_id"]].to_numpy()).any(axis=1).mean() >= 0.9
 
 
+def test_tiles_of_wide_points_are_cut_further_in_tasks_and_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "LEVELS_PER_PASS", 2)
+    points = np.random.default_rng(5).lognormal(size=(4000, 159)) * 0.5 ** np.arange(159)
+    space = TiledPoints.of(points_table(spark, points), 125)
+    sizes = frame(space.table.groupBy("tile").count())["count"]
+    assert len(sizes) == 32 and sizes.max() < 250
+    found = frame(nearest_neighbours(space, 1))["neighbour_id"]
+    assert all(found[i] == np.square(points - points[i]).sum(axis=1).argsort()[1] for i in range(0, 4000, 10))
+    assert space.visits(space.table.selectExpr("*", "1e9 AS reach"), probes=3).count() == 3 * 4000
+
+
+def test_boxes_within_the_radius_are_counted_without_being_measured(monkeypatch):
+    points, measured, estimates = np.random.default_rng(6).random((20_000, 2)), [], blocks._estimates
+    monkeypatch.setattr(blocks, "_estimates", lambda a, b: measured.append(len(a) * len(b)) or estimates(a, b))
+    weights = np.arange(20_000) % 3
+    counts = blocks.weight_within(points[:200], points, np.full(200, 0.7), weights)
+    assert counts.tolist() == [weights[np.linalg.norm(points - point, axis=1) <= 0.7].sum() for point in points[:200]]
+    assert sum(measured) < counts.sum() / 4
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_points_than_neighbours(spark, count):
     space = TiledPoints.of(points_table(spark, POINTS[:count]))
