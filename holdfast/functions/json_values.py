@@ -15,7 +15,11 @@ UNSIGNED_NUMBER_TOKEN = r"[0-9][0-9.eE+-]*"
 
 
 def with_json_object(table: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the parsed text as `name`; it is null unless the text is exactly one complete JSON object."""
+    """Add the parsed text as `name`; it is null unless the text is exactly one complete JSON object.
+
+    Of members with the same name, the last stands. Spark offers that only as a setting of the session, which is set.
+    """
+    table.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores whatever follows the first value. Parsing the text as the first item of an array, with its
     # checksum as the second, exposes any remainder. Each `explode` keeps later filters from parsing it again.
     wrapped = f"try_parse_json(concat('[', {column}, ',', crc32({column}), ']'))"

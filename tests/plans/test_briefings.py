@@ -79,3 +79,8 @@ def test_publishing_writes_the_report_the_prompts_and_the_audit(spark, sample_di
     assert f"${chosen['revenue_at_risk_usd'].sum():,.0f}" in report
     assert audit["currency_figures_quoted"] == sum(entry["currency_figures_quoted"] for entry in audit["briefings"])
     assert spark.read.json(str(tmp_path / "prompts")).count() == audit["briefings_audited"] == 5
+
+
+def test_of_members_with_the_same_name_the_last_stands(spark):
+    table = small_table(spark, [('{"a": 1, "b": {"c": 2, "c": 3}, "a": 4}',)], "profile_json string")
+    assert with_profile(table).selectExpr("to_json(profile)").first()[0] == '{"a":4,"b":{"c":3}}'
