@@ -1,12 +1,12 @@
-"""Spark ML's gradient-boosted trees, with named features, a stopping rule and repeatable fits."""
+"""Spark ML's gradient-boosted trees, with named features and fits that are the same on any cluster."""
 
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 from itertools import product
 from math import ceil
-from threading import BoundedSemaphore
+from threading import Condition
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,29 +17,48 @@ from pyspark.sql import functions as F
 from holdfast.errors import NotEnoughDataError
 from holdfast.functions.sql_text import array, quoted
 from holdfast.operators.reshape import require_columns
-from holdfast.operators.sampling import SEED, unit_draw
+from holdfast.operators.sampling import SEED
 from holdfast.sources.folders import Folder
 from holdfast.sources.scratch import pinned
 
-# Training takes one more core for every 16 MB of feature values, and gives no task more than 256 MB.
+# Rows are subsampled by partition, so the partitions follow from the rows alone: one for every 16 MB of feature values
+# up to this many, and beyond that as few as hold 256 MB each.
 MIN_VALUES_PER_TASK = 1 << 21
+MAX_SMALL_TASKS = 64
 MAX_VALUES_PER_TASK = 1 << 25
-# The loss that decides when to stop is followed on about this many of the training rows.
-MONITORED_ROWS = 50_000
-MIN_TREES = 10
-ROWS_PER_LEAF = 2
-# Every running fit caches its own binned copy of the rows.
-_fit_slots = BoundedSemaphore(16)
+# Every running fit caches its own binned copy of the rows. Fits run side by side while those copies fit in 8 GB.
+MAX_CACHED_VALUES = 1 << 31
+MAX_CONCURRENT_FITS = 16
+# Every job of a fit ships the trees since the last checkpoint of the rows' running predictions.
+TREES_PER_CHECKPOINT = 5
+
+
+class _CacheBudget:
+    """Makes a fit wait until there is room for its copy of the rows. One that is too large for that runs alone."""
+
+    def __init__(self):
+        self.free, self.changed = MAX_CACHED_VALUES, Condition()
+
+    @contextmanager
+    def reserved(self, values: int) -> Iterator[None]:
+        needed = min(max(values, MAX_CACHED_VALUES // MAX_CONCURRENT_FITS), MAX_CACHED_VALUES)
+        with self.changed:
+            self.changed.wait_for(lambda: self.free >= needed)
+            self.free -= needed
+        try:
+            yield
+        finally:
+            with self.changed:
+                self.free += needed
+                self.changed.notify_all()
+
+
+_cache_budget = _CacheBudget()
 
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """Settings of a boosted ensemble, in which `max_trees` is an upper limit and every row weighs 1.
-
-    Each tree costs one pass over the rows per level, so boosting ends once a tree lowers the loss by less than
-    `min_gain` of it, or by less than a quarter of the learning rate if that is smaller. With `min_gain` None, all
-    `max_trees` are grown.
-    """
+    """Settings of a boosted ensemble in which every row weighs 1."""
 
     max_trees: int
     max_depth: int
@@ -48,22 +67,15 @@ class BoostSettings:
     feature_share: float = 1.0
     min_leaf_weight: float = 1.0
     bins: int = 32
-    min_gain: float | None = 0.01
-
-    def tree_range(self, rows: int) -> tuple[int, int]:
-        """The fewest and the most trees to grow on a number of rows.
 
-        There is never more than one leaf for every two rows. The fewest trees add up to one full step, because on
-        noisy labels even useful trees gain only a small share of the loss.
-        """
-        if self.min_gain is None:
-            return self.max_trees, self.max_trees
-        most = min(self.max_trees, max(MIN_TREES, rows // (ROWS_PER_LEAF * 2**self.max_depth)))
-        return min(most, max(MIN_TREES, ceil(1 / self.learning_rate))), most
+    def limited(self, trees: int | None) -> "BoostSettings":
+        """The same settings with no more than that many trees, for a trial run."""
+        return replace(self, max_trees=min(self.max_trees, trees or self.max_trees))
 
     def parameters(self) -> dict:
-        """The shape of the trees in Spark ML's terms."""
+        """The settings in Spark ML's terms."""
         return {
+            "maxIter": self.max_trees,
             "maxDepth": self.max_depth,
             "stepSize": self.learning_rate,
             "subsamplingRate": self.row_share,
@@ -95,34 +107,33 @@ class TrainingRows:
     features: list[str]
 
     @classmethod
-    def of(cls, examples: DataFrame, count: int, features: Sequence[str]) -> "TrainingRows":
-        """From `count` rows of `id`, `label` and the array `features`. Few rows may share an id."""
+    def of(
+        cls, examples: DataFrame, count: int, features: Sequence[str], watched: DataFrame | None = None
+    ) -> "TrainingRows":
+        """From `count` rows of `id`, `label` and the array `features`. Few rows may share an id.
+
+        A fit grows all its trees, unless `watched` examples are given. No tree is fitted on those, and the fit ends
+        before the first tree that raises their loss.
+        """
         if not count:
             raise NotEnoughDataError("There are no rows to train on")
-        values, cores = count * len(features), examples.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(ceil(values / MIN_VALUES_PER_TASK), cores), ceil(values / MAX_VALUES_PER_TASK))
-        ordered = examples.repartition(tasks, "id").sortWithinPartitions("id", "label", "features")
-        vectors = ordered.select(
-            F.col("label").cast("double"),
-            array_to_vector("features").alias("features"),
-            (unit_draw("id", SEED, "monitor") < MONITORED_ROWS / count).alias("monitor"),
-        )
+        columns = ("id", "double(label) AS label", "features")
+        rows = examples.selectExpr(*columns, "false AS watched")
+        if is_watched := watched is not None and not watched.isEmpty():
+            rows = rows.union(watched.selectExpr(*columns, "true"))
+        values = count * len(features)
+        tasks = max(min(ceil(values / MIN_VALUES_PER_TASK), MAX_SMALL_TASKS), ceil(values / MAX_VALUES_PER_TASK))
+        ordered = rows.repartition(tasks, "id").sortWithinPartitions("id", "label", "features")
+        vectors = ordered.select("label", array_to_vector("features").alias("features"), *["watched"] * is_watched)
         return cls(pinned(vectors), count, list(features))
 
     def fit(self, learner: type[GBTClassifier | GBTRegressor], settings: BoostSettings, seed: int = SEED) -> "Ensemble":
         """Fit a classifier or regressor. Several threads may call this at once."""
-        fewest, most = settings.tree_range(self.count)
-        estimator, trees = partial(learner, seed=seed, **settings.parameters()), None
-        with _fit_slots:
-            if fewest < most:
-                # Spark ML does not fit on the rows that it monitors, so these go in twice.
-                rows = self.table.withColumn("monitor", F.expr("explode(array_distinct(array(false, monitor)))"))
-                gain = min(settings.min_gain, settings.learning_rate / 4)
-                trees = estimator(maxIter=most, validationIndicatorCol="monitor", validationTol=gain).fit(rows)
-            # Its stopping rule knows no lower limit, and a fit cannot be continued.
-            if trees is None or trees.getNumTrees < fewest:
-                trees = estimator(maxIter=fewest).fit(self.table)
-        return Ensemble(trees, self.features, settings)
+        estimator = learner(seed=seed, checkpointInterval=TREES_PER_CHECKPOINT, **settings.parameters())
+        if "watched" in self.table.columns:
+            estimator.setParams(validationIndicatorCol="watched", validationTol=0.0)
+        with _cache_budget.reserved(self.count * len(self.features)):
+            return Ensemble(estimator.fit(self.table), self.features, settings)
 
 
 @dataclass(frozen=True)

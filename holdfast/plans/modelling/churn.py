@@ -5,14 +5,14 @@ see that row in training, and every score would come out too high.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.learning.boosting import BoostSettings, Ensemble, TrainingRows
-from holdfast.operators.learning.metrics import DECISION_THRESHOLD, rate_classifier, mean_and_deviation
+from holdfast.operators.learning.metrics import DECISION_THRESHOLD, mean_and_deviation, rate_classifier
 from holdfast.operators.learning.oversampling import ClassSizes, balance
 from holdfast.plans.modelling.contract import ROW_COUNT_FEATURES, FeatureContract
 from holdfast.plans.modelling.splits import IS_TEST, VALIDATION_FOLDS, Examples, scored
@@ -34,13 +34,14 @@ BASELINE_SETTINGS = BoostSettings(max_trees=100, max_depth=3, learning_rate=0.1)
 
 
 class FoldResult(NamedTuple):
-    """A fold's real accounts by class, the rows fitted on without it, and the score on it."""
+    """A fold's real accounts by class, the rows fitted on without it, the score on it, and the trees grown."""
 
     fold: int
     validation_retained: int
     validation_churned: int
     balanced_rows: int
     roc_auc: float | None
+    trees: int
 
 
 def churn_examples(table: DataFrame, with_row_counts: bool = False) -> Examples:
@@ -49,10 +50,10 @@ def churn_examples(table: DataFrame, with_row_counts: bool = False) -> Examples:
     return Examples.of(table, CHURN, [*features, *ROW_COUNT_FEATURES] if with_row_counts else features)
 
 
-def balanced_rows(rows: DataFrame, features: Sequence[str]) -> TrainingRows:
+def balanced_rows(rows: DataFrame, features: Sequence[str], watched: DataFrame | None = None) -> TrainingRows:
     """These examples together with synthetic ones that are made from them alone."""
     sizes = ClassSizes.of(rows)
-    return TrainingRows.of(balance(rows, sizes), sizes.balanced_rows, features)
+    return TrainingRows.of(balance(rows, sizes), sizes.balanced_rows, features, watched)
 
 
 def holdout_metrics(model: Ensemble, examples: Examples) -> dict:
@@ -70,7 +71,9 @@ def holdout_metrics(model: Ensemble, examples: Examples) -> dict:
     }
 
 
-def train_churn_model(examples: Examples, folder: Folder, settings: BoostSettings = CHURN_SETTINGS) -> dict:
+def train_churn_model(
+    examples: Examples, folder: Folder, settings: BoostSettings = CHURN_SETTINGS, trial_trees: int | None = None
+) -> dict:
     """Write the model, every account's score from the reloaded model, and the hold-out metrics, which are returned."""
     rows = balanced_rows(examples.training, examples.features)
 
@@ -88,8 +91,7 @@ def train_churn_model(examples: Examples, folder: Folder, settings: BoostSetting
         return holdout_metrics(model, examples)
 
     def baseline() -> dict:
-        untuned = replace(BASELINE_SETTINGS, min_gain=settings.min_gain)
-        return holdout_metrics(rows.fit(GBTClassifier, untuned), examples)
+        return holdout_metrics(rows.fit(GBTClassifier, BASELINE_SETTINGS.limited(trial_trees)), examples)
 
     metrics, plain = together(folder.spark, main_model, baseline)
     metrics |= {"baseline_roc_auc": plain["roc_auc"], "balanced_rows": rows.count, "settings": asdict(settings)}
@@ -111,17 +113,23 @@ def churn_holdout(model_folder: Folder) -> DataFrame:
     return scores.selectExpr(KEY, f"{CHURN} AS label", "churn_probability AS score")
 
 
-def validate_churn(examples: Examples, candidates: Sequence[BoostSettings], folds: int) -> list[list[FoldResult]]:
-    """For each candidate, its result on each fold. A fold is balanced once and serves all candidates."""
+def validate_churn(
+    examples: Examples, candidates: Sequence[BoostSettings], folds: int, stop_early: bool = False
+) -> list[list[FoldResult]]:
+    """For each candidate, its result on each fold. A fold is balanced once and serves all candidates.
+
+    With `stop_early`, a fit ends when it no longer gains on the real accounts of the fold that it is scored on.
+    """
     spark = examples.table.sparkSession
 
     def on_fold(fold: int) -> list[FoldResult]:
         outside, inside = examples.fold(fold, folds)
-        rows = balanced_rows(outside, examples.features)
+        rows = balanced_rows(outside, examples.features, inside if stop_early else None)
 
         def result(settings: BoostSettings) -> FoldResult:
-            roc_auc, confusion = rate_classifier(scored(rows.fit(GBTClassifier, settings), inside))
-            return FoldResult(fold, confusion.negatives, confusion.positives, rows.count, roc_auc)
+            model = rows.fit(GBTClassifier, settings)
+            roc_auc, counts = rate_classifier(scored(model, inside))
+            return FoldResult(fold, counts.negatives, counts.positives, rows.count, roc_auc, model.trees.getNumTrees)
 
         return map_together(spark, result, candidates)
 
@@ -164,7 +172,7 @@ def churn_cross_validation(
     overall = mean_and_deviation([result.roc_auc for result in results])
     columns = """fold int, validation_retained bigint, validation_churned bigint, balanced_rows bigint,
                  roc_auc double, roc_auc_mean double, roc_auc_std double"""
-    return small_table(spark, [(*result, *overall) for result in results], columns)
+    return small_table(spark, [(*result[:-1], *overall) for result in results], columns)
 
 
 def leakage_ablation(

@@ -17,6 +17,7 @@ from holdfast.sources.folders import Folder
 from holdfast.sources.workspace import Workspace
 
 REVENUE_MODEL = "revenue_model"
+UNVALIDATED_REVENUE_MODEL = "unvalidated_revenue_model"
 
 # Revenue has a long tail. Fine bins tell the large accounts apart, and five rows per leaf keep one from deciding it.
 BASELINE_SETTINGS = BoostSettings(max_trees=100, max_depth=3, learning_rate=0.1, min_leaf_weight=5, bins=128)
@@ -36,24 +37,34 @@ def errors_of(model: Ensemble, rows: DataFrame) -> dict:
     return regression_metrics(scored(model, rows), len(model.features)).first().asDict()
 
 
-def validate_revenue(examples: Examples, candidates: Sequence[BoostSettings], folds: int) -> list[list[float | None]]:
-    """For each candidate, its R-squared on each fold of the training split."""
+def validate_revenue(
+    examples: Examples, candidates: Sequence[BoostSettings], folds: int, stop_early: bool = False
+) -> list[list[tuple[float | None, int]]]:
+    """For each candidate, its R-squared and number of trees on each fold of the training split.
+
+    With `stop_early`, a fit ends when it no longer gains on the fold that it is scored on.
+    """
     spark = examples.table.sparkSession
 
-    def on_fold(fold: int) -> list[float | None]:
+    def on_fold(fold: int) -> list[tuple[float | None, int]]:
         outside, inside = examples.fold(fold, folds)
-        rows = TrainingRows.of(outside, outside.count(), examples.features)
+        rows = TrainingRows.of(outside, outside.count(), examples.features, inside if stop_early else None)
 
-        def r_squared(settings: BoostSettings) -> float | None:
-            return errors_of(rows.fit(GBTRegressor, settings), inside)["r2"]
+        def result(settings: BoostSettings) -> tuple[float | None, int]:
+            model = rows.fit(GBTRegressor, settings)
+            return errors_of(model, inside)["r2"], model.trees.getNumTrees
 
-        return map_together(spark, r_squared, candidates)
+        return map_together(spark, result, candidates)
 
     return [list(scores) for scores in zip(*map_together(spark, on_fold, range(folds)), strict=True)]
 
 
 def train_revenue_model(
-    examples: Examples, folder: Folder, tuned: BoostSettings = TUNED_SETTINGS, cross_validate: bool = True
+    examples: Examples,
+    folder: Folder,
+    tuned: BoostSettings = TUNED_SETTINGS,
+    cross_validate: bool = True,
+    trial_trees: int | None = None,
 ) -> dict:
     """Write the best candidate, every account's forecast, and the metrics of all three, which are returned."""
     spark = folder.spark
@@ -61,7 +72,7 @@ def train_revenue_model(
     candidates = {"tuned": tuned, "default": DEFAULT_SETTINGS, "baseline": BASELINE_SETTINGS}
 
     def attempt(name: str) -> tuple[str, Ensemble, dict]:
-        model = rows.fit(GBTRegressor, replace(candidates[name], min_gain=tuned.min_gain))
+        model = rows.fit(GBTRegressor, candidates[name].limited(trial_trees))
         return name, model, errors_of(model, examples.holdout) | {"trees": model.trees.getNumTrees}
 
     attempts = map_together(spark, attempt, candidates)
@@ -93,12 +104,16 @@ def train_revenue_model(
 
 
 def publish_revenue_model(
-    workspace: Workspace, tuned: BoostSettings = TUNED_SETTINGS, cross_validate: bool = True
+    workspace: Workspace,
+    tuned: BoostSettings = TUNED_SETTINGS,
+    cross_validate: bool = True,
+    trial_trees: int | None = None,
 ) -> Folder:
-    """Train the revenue model apart from the training stage, as an output of its own."""
+    """Train the revenue model apart from the training stage. Without cross-validation, its output says so by name."""
     prepared = workspace.latest(PREPARED)
-    with workspace.publish(REVENUE_MODEL, [prepared.name]) as folder:
-        train_revenue_model(revenue_examples(prepared.read_table("modelling_table")), folder, tuned, cross_validate)
+    examples = revenue_examples(prepared.read_table("modelling_table"))
+    with workspace.publish(REVENUE_MODEL if cross_validate else UNVALIDATED_REVENUE_MODEL, [prepared.name]) as folder:
+        train_revenue_model(examples, folder, tuned, cross_validate, trial_trees)
     return folder
 
 
@@ -109,12 +124,18 @@ def revenue_holdout(model_folder: Folder) -> DataFrame:
 
 
 def train_revenue_regressor(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, tuned: BoostSettings = TUNED_SETTINGS
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    tuned: BoostSettings = TUNED_SETTINGS,
+    trial_trees: int | None = None,
 ) -> DataFrame:
     """Train, choose and save the revenue model. Returns every account's split, forecast and residual."""
-    return publish_revenue_model(prepared_workspace(spark, source_dir, output_dir), tuned).read_table("scores")
+    workspace = prepared_workspace(spark, source_dir, output_dir)
+    return publish_revenue_model(workspace, tuned, trial_trees=trial_trees).read_table("scores")
 
 
 def _cross_validated_r2(examples: Examples, settings: BoostSettings) -> dict:
-    mean, deviation = mean_and_deviation(validate_revenue(examples, [settings], VALIDATION_FOLDS)[0])
+    (results,) = validate_revenue(examples, [settings], VALIDATION_FOLDS)
+    mean, deviation = mean_and_deviation([score for score, _ in results])
     return {"cv_r2_mean": mean, "cv_r2_std": deviation}

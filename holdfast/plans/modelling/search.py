@@ -1,4 +1,8 @@
-"""Random searches for the settings of both models, by cross-validation on the training split alone."""
+"""Random searches for the settings of both models, by cross-validation on the training split alone.
+
+Here `max_trees` is an upper limit: each fit ends once a tree raises the loss on its validation fold. The models that
+are then trained with the best settings grow all their trees, and are judged on a hold-out that no search has seen.
+"""
 
 from dataclasses import asdict, dataclass
 
@@ -35,11 +39,15 @@ REVENUE_GRID = {
 
 @dataclass(frozen=True)
 class Search:
-    """The names of the settings that were varied, the candidates, and each candidate's score on each fold."""
+    """The names of the settings that were varied, the candidates, and each one's score and trees on each fold."""
 
     searched: list[str]
     candidates: list[BoostSettings]
-    fold_scores: list[list[float | None]]
+    results: list[list[tuple[float | None, int]]]
+
+    @property
+    def fold_scores(self) -> list[list[float | None]]:
+        return [[score for score, _ in folds] for folds in self.results]
 
     @property
     def mean_scores(self) -> list[float | None]:
@@ -56,7 +64,11 @@ class Search:
         return self.candidates[self.best_index]
 
     def summary(self) -> dict:
-        return {"best_settings": asdict(self.best), "best_score": self.mean_scores[self.best_index]}
+        return {
+            "best_settings": asdict(self.best),
+            "best_score": self.mean_scores[self.best_index],
+            "trees_grown": [[trees for _, trees in folds] for folds in self.results],
+        }
 
     def write(self, folder: Folder) -> DataFrame:
         """Write the best settings and the table of all candidates. Spark ML's trees have no L2 penalty to search."""
@@ -79,17 +91,21 @@ def read_best_settings(folder: Folder) -> BoostSettings:
     return BoostSettings(**folder.read_document("best_settings")["best_settings"])
 
 
-def search_churn_settings(examples: Examples, base: BoostSettings, count: int = CANDIDATES) -> Search:
+def search_churn_settings(
+    examples: Examples, base: BoostSettings, count: int = CANDIDATES, trial_trees: int | None = None
+) -> Search:
     """Score `count` random variations of `base` by cross-validated ROC-AUC."""
-    candidates = draw_settings(base, CHURN_GRID, count)
-    results = validate_churn(examples, candidates, SEARCH_FOLDS)
-    return Search(list(CHURN_GRID), candidates, [[result.roc_auc for result in folds] for folds in results])
+    candidates = [settings.limited(trial_trees) for settings in draw_settings(base, CHURN_GRID, count)]
+    results = validate_churn(examples, candidates, SEARCH_FOLDS, stop_early=True)
+    return Search(list(CHURN_GRID), candidates, [[(fold.roc_auc, fold.trees) for fold in folds] for folds in results])
 
 
-def search_revenue_settings(examples: Examples, base: BoostSettings, count: int = CANDIDATES) -> Search:
+def search_revenue_settings(
+    examples: Examples, base: BoostSettings, count: int = CANDIDATES, trial_trees: int | None = None
+) -> Search:
     """Score `count` random variations of `base` by cross-validated R-squared."""
-    candidates = draw_settings(base, REVENUE_GRID, count)
-    return Search(list(REVENUE_GRID), candidates, validate_revenue(examples, candidates, SEARCH_FOLDS))
+    candidates = [settings.limited(trial_trees) for settings in draw_settings(base, REVENUE_GRID, count)]
+    return Search(list(REVENUE_GRID), candidates, validate_revenue(examples, candidates, SEARCH_FOLDS, stop_early=True))
 
 
 def churn_parameter_search(

@@ -43,9 +43,9 @@ class Examples:
 
     @classmethod
     def of(cls, modelling_table: DataFrame, label: str, features: Sequence[str]) -> "Examples":
-        """Split by class when the label is churn, and plainly otherwise."""
+        """Split by class when the label is churn, and plainly otherwise. Accounts without the label are left out."""
         rows = modelling_table.selectExpr(KEY, label, f"{feature_array(features)} AS features")
-        split = with_split(rows, by_class=label == CHURN)
+        split = with_split(rows.where(f"{label} IS NOT NULL"), by_class=label == CHURN)
         return cls(pinned(split.withColumnsRenamed({KEY: "id", label: "label"})), list(features))
 
     @property

@@ -1,6 +1,6 @@
 """The training stage: all three models from one modelling table, published together with their contract and metrics."""
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from holdfast.plans.modelling import churn, revenue
 from holdfast.plans.modelling.contract import ROW_COUNT_FEATURES, FeatureContract
 from holdfast.plans.modelling.importance import LEADING_FEATURES, rank_churn_drivers
 from holdfast.plans.modelling.search import search_churn_settings, search_revenue_settings
-from holdfast.plans.preparation.modelling_table import PREPARED, prepared_workspace
+from holdfast.plans.preparation.modelling_table import PREPARED, Recipe, prepared_workspace
 from holdfast.plans.segmentation.cross_checks import cross_check_segments
 from holdfast.plans.segmentation.model import SEGMENT_MODEL, train_segment_model
 from holdfast.session import together
@@ -24,26 +24,28 @@ HEADLINE_METRICS = {
     "revenue_regression": ("rmse", "mae", "r2", "adjusted_r2", "n_features"),
     "segmentation": ("selected_k", "silhouette", "davies_bouldin", "calinski_harabasz", "pca_components"),
 }
+HIERARCHY_METRICS = ("silhouette", "davies_bouldin")
+DENSITY_METRICS = ("eps", "clusters_found", "noise_rate", "silhouette")
+METRIC_COLUMNS = "model string, metric string, value double"
 
 
 @dataclass(frozen=True)
 class TrainingOptions:
-    """`search` replaces both models' settings by the best of a random search. The other switches only add to the
-    report: `validate` cross-validation and the leakage ablation, `cross_check` hierarchical and density clustering."""
+    """`search` replaces both models' settings by the best of a random search. `validate` adds cross-validation and the
+    leakage ablation to the report, and `cross_check` hierarchical and density clustering. Every model grows all its
+    trees, unless a quick trial run is asked for with `trial_trees`."""
 
     churn_settings: BoostSettings = churn.CHURN_SETTINGS
     revenue_settings: BoostSettings = revenue.TUNED_SETTINGS
     search: bool = False
     validate: bool = True
-    cross_check: bool = False
-
-    def with_all_trees(self) -> "TrainingOptions":
-        """The same options without early stopping."""
-        return replace(
-            self,
-            churn_settings=replace(self.churn_settings, min_gain=None),
-            revenue_settings=replace(self.revenue_settings, min_gain=None),
-        )
+    cross_check: bool = True
+    trial_trees: int | None = None
+
+    def met_by(self, trained: Folder) -> bool:
+        """Whether a finished training run had these settings and did at least the work that is asked for here."""
+        done = trained.read_document("options")
+        return all(done[name] == wanted or wanted is False for name, wanted in asdict(self).items())
 
 
 def train(workspace: Workspace, options: TrainingOptions | None = None) -> Folder:
@@ -53,6 +55,8 @@ def train(workspace: Workspace, options: TrainingOptions | None = None) -> Folde
     table = prepared.read_table("modelling_table")
     with workspace.publish(TRAINED, [prepared.name]) as folder:
         FeatureContract.of(table.columns).save(folder)
+        Recipe.load(prepared).save(folder)
+        folder.write_document("options", asdict(options))
         reports = together(
             workspace.spark,
             lambda: _train_churn(table, folder, options),
@@ -67,17 +71,29 @@ def headline_metrics(trained: Folder) -> DataFrame:
     """The main figures of a written metrics report, one row per model and metric."""
     report = trained.read_document("model_metrics")
     rows = [(model, metric, report[model][metric]) for model, metrics in HEADLINE_METRICS.items() for metric in metrics]
-    return small_table(trained.spark, rows, "model string, metric string, value double")
+    return small_table(trained.spark, rows, METRIC_COLUMNS)
+
+
+def scoring_workspace(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> Workspace:
+    """The workspace for a source, with a current modelling table that suits its trained models, if it has any."""
+    return prepared_workspace(spark, source_dir, output_dir, recipe_of=TRAINED)
 
 
 def trained_workspace(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> Workspace:
-    """The workspace for a source, after training the three models if they are missing or out of date."""
-    workspace = prepared_workspace(spark, source_dir, output_dir)
-    if not workspace.up_to_date(TRAINED, [workspace.latest(PREPARED).name]):
-        train(workspace, TrainingOptions(validate=False))
+    """A `scoring_workspace`, after fitting the three models if there are none. Saved models are never replaced."""
+    workspace = scoring_workspace(spark, source_dir, output_dir)
+    if not workspace.find(TRAINED):
+        train(workspace, TrainingOptions(validate=False, cross_check=False))
     return workspace
 
 
+def serving_workspace(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> Workspace:
+    """The workspace in `output_dir` just as it is, if it has trained models; the extract is then not even opened."""
+    if output_dir and Workspace(spark, output_dir).find(TRAINED):
+        return Workspace(spark, output_dir)
+    return trained_workspace(spark, source_dir, output_dir)
+
+
 def train_all_models(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, options: TrainingOptions | None = None
 ) -> DataFrame:
@@ -85,15 +101,41 @@ def train_all_models(
     return headline_metrics(train(prepared_workspace(spark, source_dir, output_dir), options))
 
 
+def train_tuned_models(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the training stage with both searches, and return the figures of its report, cross-checks included."""
+    return tuned_metrics(train(prepared_workspace(spark, source_dir, output_dir), TrainingOptions(search=True)))
+
+
+def tuned_metrics(trained: Folder) -> DataFrame:
+    """The headline figures of a run with searches and all checks, and what those found."""
+    report, rows = trained.read_document("model_metrics"), []
+    for model, measure in (("churn_classification", "roc_auc"), ("revenue_regression", "r2")):
+        figures = {
+            "search_score": report[model]["search"]["best_score"],
+            "max_trees": report[model]["settings"]["max_trees"],
+            "trees_grown": report[model]["trees"],
+            "cv_mean": report[model][f"cv_{measure}_mean"],
+            "cv_std": report[model][f"cv_{measure}_std"],
+        }
+        rows += [(model, *figure) for figure in figures.items()]
+    ablation, checks = report["churn_classification"]["leakage_ablation"], report["segmentation"]["cross_checks"]
+    best = next((entry for entry in checks["density"] if entry["best"]), {})
+    rows.append(("churn_classification", "ablation_roc_auc", ablation["roc_auc"]))
+    rows += [("segmentation", f"hierarchy_{name}", checks["hierarchical"][name]) for name in HIERARCHY_METRICS]
+    rows += [("segmentation", f"dbscan_{name}", best.get(name)) for name in DENSITY_METRICS]
+    return headline_metrics(trained).union(small_table(trained.spark, rows, METRIC_COLUMNS))
+
+
 def _train_churn(table: DataFrame, folder: Folder, options: TrainingOptions) -> dict:
-    examples, settings = churn.churn_examples(table), options.churn_settings
+    examples, settings = churn.churn_examples(table), options.churn_settings.limited(options.trial_trees)
     report: dict = {"withheld_row_counts": ROW_COUNT_FEATURES}
     if options.search:
-        search = search_churn_settings(examples, settings)
+        search = search_churn_settings(examples, settings, trial_trees=options.trial_trees)
+        search.write(folder / "churn_search")
         settings, report["search"] = search.best, search.summary()
 
     def main_model() -> dict:
-        metrics = churn.train_churn_model(examples, folder / churn.CHURN_MODEL, settings)
+        metrics = churn.train_churn_model(examples, folder / churn.CHURN_MODEL, settings, options.trial_trees)
         ranking = folder.write_table("driver_importance", rank_churn_drivers(table, folder / churn.CHURN_MODEL))
         leaders = ranking.orderBy("importance_rank").take(LEADING_FEATURES)
         return metrics | {"leading_drivers": [row.asDict() for row in leaders]}
@@ -110,9 +152,11 @@ def _train_churn(table: DataFrame, folder: Folder, options: TrainingOptions) ->
 def _train_revenue(table: DataFrame, folder: Folder, options: TrainingOptions) -> dict:
     examples, settings, report = revenue.revenue_examples(table), options.revenue_settings, {}
     if options.search:
-        search = search_revenue_settings(examples, settings)
+        search = search_revenue_settings(examples, settings, trial_trees=options.trial_trees)
+        search.write(folder / "revenue_search")
         settings, report["search"] = search.best, search.summary()
-    return report | revenue.train_revenue_model(examples, folder / revenue.REVENUE_MODEL, settings, options.validate)
+    folder = folder / revenue.REVENUE_MODEL
+    return report | revenue.train_revenue_model(examples, folder, settings, options.validate, options.trial_trees)
 
 
 def _train_segments(table: DataFrame, folder: Folder, options: TrainingOptions) -> dict:

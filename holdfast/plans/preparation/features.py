@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.calendar import strict_date
-from holdfast.functions.sql_text import mentioned
+from holdfast.functions.sql_text import mentioned, quoted
 from holdfast.operators.imputation import FillValues, fill, fit_fill_values
 from holdfast.operators.quantiles import medians
 from holdfast.plans.preparation import activity
@@ -68,13 +68,18 @@ class InputStatistics:
         """Fill values for `columns` of a pinned table, and its latest contract end if it has contract dates."""
         return cls(*together(table.sparkSession, lambda: fit_fill_values(table, columns), lambda: _last_end(table)))
 
+    def dated_by(self, table: DataFrame) -> "InputStatistics":
+        """The same fill values, with the latest contract end of other accounts."""
+        return InputStatistics(self.fill_values, _last_end(table))
+
     def derive(self, table: DataFrame, features: Sequence[str]) -> DataFrame:
         """Fill the inputs and add `features`, which are null where they are undefined."""
         filled = fill(table, self.fill_values)
         if _has_dates(table):
             dates = {name: strict_date(F.col(column)) for name, column in DATE_INPUTS.items()}
             filled = filled.withColumns({**dates, "as_of": F.lit(self.as_of).cast("date")})
-        return filled.selectExpr(*table.columns, *(f"double({DERIVED_FEATURES[name]}) AS {name}" for name in features))
+        formulas = (f"double({DERIVED_FEATURES[name]}) AS {name}" for name in features)
+        return filled.selectExpr(*map(quoted, table.columns), *formulas)
 
 
 def feature_table(source: Source, features: Sequence[str], unfilled: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,7 @@
 """The preparation stage: aggregate, join, fill, derive and encode, and keep what is needed to do it again."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
@@ -12,6 +13,7 @@ from holdfast.operators.reshape import melt_numbers
 from holdfast.plans.preparation.accounts import CONTEXT_COLUMNS, KEY
 from holdfast.plans.preparation.audit import count_missing_cells, count_repeated_keys
 from holdfast.plans.preparation.customer_table import IDENTIFIER_COLUMNS, fillable_columns, wide_table
+from holdfast.plans.preparation.extra_columns import ExtraColumn, adoptable, undeclared_columns, with_extra_columns
 from holdfast.plans.preparation.features import DERIVED_FEATURES, InputStatistics
 from holdfast.session import together
 from holdfast.sources.folders import Folder
@@ -25,14 +27,19 @@ PREPARED = "prepared"
 
 @dataclass(frozen=True)
 class Recipe:
-    """Everything that preparation learns from the accounts. Applying it to other accounts gives the same columns."""
+    """Everything that preparation learns from the accounts. Applying it to other accounts gives the same columns.
+
+    `adopted` maps the columns that came from undeclared ones to their origin, and `tag` tells one fit from another.
+    """
 
     inputs: InputStatistics
     feature_fill_values: FillValues
     encoder: CategoryEncoder
+    adopted: dict[str, ExtraColumn]
+    tag: str
 
     @classmethod
-    def fit(cls, wide: DataFrame) -> "Recipe":
+    def fit(cls, wide: DataFrame, adopted: dict[str, ExtraColumn] | None = None) -> "Recipe":
         """Learn from rows of the wide table: all of them, or only a training split."""
         inputs = InputStatistics.fit(wide, fillable_columns(wide))
         derived = inputs.derive(wide, list(DERIVED_FEATURES)).drop(*IDENTIFIER_COLUMNS)
@@ -41,41 +48,61 @@ class Recipe:
             lambda: medians(derived, list(DERIVED_FEATURES)),
             lambda: CategoryEncoder.fit(derived, columns_of_type(derived.schema, StringType)),
         )
-        return cls(inputs, feature_fill_values, encoder)
+        return cls(inputs, feature_fill_values, encoder, adopted or {}, uuid4().hex)
 
     def transform(self, wide: DataFrame) -> DataFrame:
         """Turn rows of the wide table into rows of the modelling table."""
         derived = self.inputs.derive(wide, list(DERIVED_FEATURES)).drop(*IDENTIFIER_COLUMNS)
         return self.encoder.transform(fill(derived, self.feature_fill_values))
 
+    def unseen_categories(self, wide: DataFrame) -> DataFrame:
+        """A row for each account and column whose value, after filling, was not seen in fitting."""
+        return self.encoder.unseen(fill(wide, self.inputs.fill_values), KEY)
+
     def save(self, folder: Folder) -> None:
-        folder.write_document("fill_values", {"inputs": asdict(self.inputs), "features": self.feature_fill_values})
+        saved = {"inputs": asdict(self.inputs), "features": self.feature_fill_values}
+        folder.write_document("fill_values", saved | {"adopted": self.adopted, "tag": self.tag})
         self.encoder.save(folder)
 
     @classmethod
     def load(cls, folder: Folder) -> "Recipe":
-        saved = folder.read_document("fill_values")
-        return cls(InputStatistics(**saved["inputs"]), saved["features"], CategoryEncoder.load(folder))
+        saved, encoder = folder.read_document("fill_values"), CategoryEncoder.load(folder)
+        adopted = {name: ExtraColumn(*origin) for name, origin in saved["adopted"].items()}
+        return cls(InputStatistics(**saved["inputs"]), saved["features"], encoder, adopted, saved["tag"])
 
 
-def prepare(source: Source, workspace: Workspace, recipe: Recipe | None = None) -> Folder:
+def prepare(
+    source: Source, workspace: Workspace, recipe: Recipe | None = None, adopt: bool = False, output: str = PREPARED
+) -> Folder:
     """Write the modelling table, the accounts' readable context, the recipe and a report on the data's condition.
 
-    Pass the `recipe` of an earlier run to prepare a newer extract for models that are already trained.
+    Pass the `recipe` of an earlier run to prepare a newer extract for models that are already trained. Only its
+    reference date moves on, and the categories that it has not seen are written too. Otherwise, `adopt` turns the
+    undeclared columns of the customers and dimensions into features. They are always reported.
     """
-    spark, extract = source.spark, source.fingerprint(EXTRACT_TABLES)
-    wide, repeated = together(spark, lambda: wide_table(source), lambda: count_repeated_keys(source))
-    with workspace.publish(PREPARED, [extract]) as folder:
+    spark = source.spark
+    wide, repeated, extract = together(
+        spark,
+        lambda: wide_table(source),
+        lambda: count_repeated_keys(source),
+        lambda: source.fingerprint(EXTRACT_TABLES),
+    )
+    adopted = recipe.adopted if recipe else adoptable(source, [*wide.columns, *DERIVED_FEATURES]) if adopt else {}
+    wide = with_extra_columns(wide, source, adopted)
+    report = {"dropped_duplicate_keys": repeated, "undeclared_columns": undeclared_columns(source, adopted)}
+    with workspace.publish(output, [extract]) as folder:
 
         def write_modelling_table() -> DataFrame:
-            fitted = recipe or Recipe.fit(wide)
+            fitted = replace(recipe, inputs=recipe.inputs.dated_by(wide)) if recipe else Recipe.fit(wide, adopted)
             fitted.save(folder)
             return folder.write_table("modelling_table", fitted.transform(wide))
 
         context = wide.selectExpr(KEY, *CONTEXT_COLUMNS)
         table, _ = together(spark, write_modelling_table, lambda: folder.write_table("business_context", context))
-        report = {"dropped_duplicate_keys": repeated, "missing_cells_after_filling": count_missing_cells(table)}
-        folder.write_document("report", report)
+        if recipe:
+            unseen = folder.write_table("unseen_categories", recipe.unseen_categories(wide))
+            report["accounts_with_unseen_categories"] = dict(sorted(unseen.groupBy("source_column").count().collect()))
+        folder.write_document("report", report | {"missing_cells_after_filling": count_missing_cells(table)})
     return folder
 
 
@@ -92,17 +119,29 @@ def workspace_for(source: Source, output_dir: str | None = None) -> Workspace:
     return Workspace(source.spark, output_dir or default.path)
 
 
-def prepared_workspace(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> Workspace:
-    """The workspace for a source, after building the modelling table if it is missing or out of date."""
+def prepared_workspace(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, recipe_of: str | None = None
+) -> Workspace:
+    """The workspace for a source, after building the modelling table if it is missing or out of date.
+
+    If the workspace has the output `recipe_of`, the table follows the recipe that is saved there.
+    """
     source = Source(spark, source_dir)
     workspace = workspace_for(source, output_dir)
-    if not workspace.up_to_date(PREPARED, [source.fingerprint(EXTRACT_TABLES)]):
-        prepare(source, workspace)
+    prepared = workspace.up_to_date(PREPARED, [source.fingerprint(EXTRACT_TABLES)])
+    holder = workspace.find(recipe_of) if recipe_of else None
+    recipe = Recipe.load(holder) if holder else None
+    if not prepared or recipe and recipe.tag != Recipe.load(prepared).tag:
+        prepare(source, workspace, recipe)
     return workspace
 
 
+def in_long_form(table: DataFrame) -> DataFrame:
+    """A modelling table as one row per account and feature."""
+    return melt_numbers(table, [KEY], [column for column in table.columns if column != KEY])
+
+
 def build_modelling_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run preparation and return the written modelling table, one row per account and feature."""
     source = Source(spark, source_dir)
-    table = prepare(source, workspace_for(source, output_dir)).read_table("modelling_table")
-    return melt_numbers(table, [KEY], [column for column in table.columns if column != KEY])
+    return in_long_form(prepare(source, workspace_for(source, output_dir)).read_table("modelling_table"))

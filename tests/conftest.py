@@ -40,8 +40,8 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def trained(spark, sample_dir) -> Folder:
-    """The output of a full training stage with the default settings. Jobs on `sample_dir` use these models."""
-    train_all_models(spark, sample_dir, options=TrainingOptions(cross_check=True))
+    """A trial run of the whole training stage, searches and checks included. Jobs on `sample_dir` use its models."""
+    train_all_models(spark, sample_dir, options=TrainingOptions(search=True, trial_trees=30))
     return prepared_workspace(spark, sample_dir).latest(TRAINED)
 
 

@@ -20,7 +20,7 @@ from tests.support.results import frame
 EXAMPLE_COLUMNS = "id bigint, label int, features array<double>"
 SCORE_COLUMNS = "id int, label double, score double"
 FEATURES = ["d", "b", "constant", "a"]
-SETTINGS = BoostSettings(max_trees=3, max_depth=4, learning_rate=0.3, row_share=0.8, min_gain=None)
+SETTINGS = BoostSettings(max_trees=3, max_depth=4, learning_rate=0.3, row_share=0.8)
 
 
 @pytest.fixture(scope="module")
@@ -92,11 +92,19 @@ def test_a_fit_does_not_depend_on_row_order_or_column_order(examples, saved):
         again.predict(table.drop("constant"), "p")
 
 
-def test_boosting_stops_early_but_not_before_one_full_step(examples):
-    solved = TrainingRows.of(examples.selectExpr("id", "label", "array(double(label)) AS features"), 400, ["x"])
-    settings = BoostSettings(max_trees=400, max_depth=1, learning_rate=0.08)
-    assert settings.tree_range(400) == (13, 100) and settings.tree_range(10**9) == (13, 400)
-    assert solved.fit(GBTRegressor, settings).trees.getNumTrees == 13
+def test_few_rows_and_a_flat_loss_do_not_limit_the_trees(examples):
+    solved = examples.limit(20).selectExpr("id", "label", "array(double(label)) AS features")
+    settings = BoostSettings(max_trees=120, max_depth=8, learning_rate=0.08)
+    assert TrainingRows.of(solved, 20, ["x"]).fit(GBTRegressor, settings).trees.getNumTrees == 120
+
+
+def test_watched_rows_end_a_fit_but_are_not_fitted_on(examples):
+    fitted, watched = examples.where("id < 300"), examples.where("id >= 300")
+    settings = BoostSettings(max_trees=500, max_depth=3, learning_rate=0.3)
+    stopped = TrainingRows.of(fitted, 300, FEATURES, watched).fit(GBTRegressor, settings)
+    plain = TrainingRows.of(fitted, 300, FEATURES).fit(GBTRegressor, settings.limited(stopped.trees.getNumTrees))
+    assert 1 < stopped.trees.getNumTrees < 500
+    assert frame(stopped.predict(as_columns(examples), "y")).equals(frame(plain.predict(as_columns(examples), "y")))
 
 
 def test_drawn_settings_are_different_and_repeatable():

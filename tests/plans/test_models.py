@@ -8,13 +8,20 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.errors import MissingColumnError
 from holdfast.plans.briefings.prompts import priority_account_prompts
 from holdfast.plans.exploration.figures import export_figure_data
 from holdfast.plans.exploration.report import exploration_report
 from holdfast.plans.fusion.profile_schema import OBJECT_BLOCKS, PROFILE_BLOCKS
-from holdfast.plans.fusion.profiles import FUSED, fuse_customer_profiles, fusion_quality, fusion_summary
+from holdfast.plans.fusion.profiles import (
+    FUSED,
+    assess_profiles,
+    fuse_customer_profiles,
+    fusion_quality,
+    fusion_summary,
+)
 from holdfast.plans.fusion.report import build_portfolio_report
 from holdfast.plans.fusion.scores import engagement_levels
 from holdfast.plans.fusion.scoring import SavedModels, answer_score_requests, score_all_accounts
@@ -36,7 +43,7 @@ from holdfast.plans.modelling.explanations import (
 from holdfast.plans.modelling.revenue import REVENUE_MODEL, train_revenue_regressor
 from holdfast.plans.modelling.search import churn_parameter_search, read_best_settings, revenue_parameter_search
 from holdfast.plans.modelling.splits import stratified_holdout_split
-from holdfast.plans.modelling.training import headline_metrics
+from holdfast.plans.modelling.training import headline_metrics, tuned_metrics
 from holdfast.plans.preparation.accounts import business_context
 from holdfast.plans.preparation.modelling_table import prepared_workspace, read_modelling_table
 from holdfast.sources.folders import Folder
@@ -127,6 +134,25 @@ def test_the_report_has_its_headline_figures_and_cross_checks(trained):
     assert len(segmentation["cross_checks"]["density"]) == 6
 
 
+@pytest.mark.parametrize(
+    ("model", "search", "floor"),
+    [("churn_classification", "churn_search", 0.7), ("revenue_regression", "revenue_search", 0.6)],
+)
+def test_twenty_settings_are_searched_and_the_final_model_grows_all_its_trees(trained, model, search, floor):
+    candidates = frame((trained / search).read_table("candidates"))
+    assert candidates["candidate_no"].tolist() == list(range(1, 21)) and candidates["selected"].sum() == 1
+    figures = frame(tuned_metrics(trained)).set_index(["model", "metric"], verify_integrity=True)["value"]
+    assert len(figures) == 33
+    assert figures[model, "search_score"] == candidates["mean_score"].max() >= floor
+    assert figures[model, "trees_grown"] == figures[model, "max_trees"] and figures[model, "cv_mean"] >= floor
+
+
+def test_the_saved_classifier_has_the_settings_that_the_search_selected(trained):
+    model = SavedModels.load(trained).churn
+    assert model.settings == read_best_settings(trained / "churn_search")
+    assert model.trees.getNumTrees == model.settings.max_trees
+
+
 def test_no_model_sees_a_label_or_a_leaking_column(results, trained, table):
     lists = results[feature_contract].groupby("list_name")["feature"].agg(list)
     withheld = {"customer_id", "churn", "next_quarter_revenue_usd", *(c for c in table.columns if "cluster_label" in c)}
@@ -192,7 +218,7 @@ def test_a_restarted_stream_does_not_answer_a_retry_again(spark, sample_dir, res
         write_rows(tmp_path / "landing" / f"{name}.parquet", SCORE_REQUESTS, rows)
         answers = follow_score_requests(feed, prepared_workspace(spark, sample_dir), workspace)
     assert frame(answers.drop("requested_at")).equals(results[answer_score_requests])
-    appended = spark.read.parquet(f"{workspace.root.path}/streamed_answers/*/rows")
+    appended = spark.read.parquet(f"{workspace.root.path}/streamed_answers/*.parquet")
     assert appended.count() == answers.count()
 
 
@@ -234,6 +260,17 @@ def test_the_summary_and_the_quality_check_agree_with_the_profiles(results, prof
     assert quality["high_risk_share_of_revenue_at_risk"] == pytest.approx(np.average(high, weights=scores["exposure"]))
 
 
+def test_damaged_profiles_lower_completeness_and_consistency(spark, sample_dir, profiles):
+    fused = prepared_workspace(spark, sample_dir).latest(FUSED)
+    checked = fused.read_table("profiles").join(fused.read_table("summary"), "customer_id")
+    first, second, third = (checked.where(f"customer_id = {key}") for key in profiles["customer_id"][:3])
+    emptied = F.from_json(F.lit("{}"), OBJECT_BLOCKS["segmentation"])
+    overstated = F.col("revenue_forecast").withField("revenue_at_risk_usd", F.lit(1e9))
+    damaged = first.withColumn("segmentation", emptied).union(second.withColumn("revenue_forecast", overstated))
+    quality = assess_profiles(damaged.union(third), None).first()
+    assert (quality.completeness, quality.exposure_consistency) == (2 / 3, 2 / 3)
+
+
 def test_prompts_carry_the_most_exposed_profiles(results, profiles):
     prompts = results[priority_account_prompts]
     carried = [json.loads(block.removeprefix("```json").removesuffix("```")) for block in prompts["profile_block"]]
@@ -304,7 +341,7 @@ def test_training_and_validation_on_a_dirty_extract(spark, odd_dir):
     assert (honest.roc_auc_gain, leaky.roc_auc_gain) == (0, leaky.roc_auc - honest.roc_auc)
     assert honest.holdout_rows == leaky.holdout_rows == len(scored) - retained - churned
 
-    forecasts = frame(train_revenue_regressor(spark, odd_dir))
+    forecasts = frame(train_revenue_regressor(spark, odd_dir, trial_trees=10))
     assert forecasts["residual_usd"].equals(forecasts["actual_usd"] - forecasts["predicted_usd"])
 
 
