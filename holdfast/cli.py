@@ -17,10 +17,14 @@ from holdfast.plans.fusion.profiles import fuse
 from holdfast.plans.fusion.report import report
 from holdfast.plans.fusion.scoring import write_answers, write_scores
 from holdfast.plans.modelling.balancing import write_training_sets
-from holdfast.plans.modelling.training import TrainingOptions, train
-from holdfast.plans.preparation.modelling_table import PREPARED, Recipe, prepare
+from holdfast.plans.modelling.churn import CHURN_MODEL, CHURN_SETTINGS
+from holdfast.plans.modelling.training import TRAINED, TrainingOptions, train
+from holdfast.plans.preparation.modelling_table import Recipe, prepare
 from holdfast.plans.stages import STAGE_OUTPUTS, run_stages
+from holdfast.plans.upkeep.backtest import backtest_churn_model
 from holdfast.plans.upkeep.corrections import merge_transaction_corrections
+from holdfast.plans.upkeep.new_extract import rescore
+from holdfast.plans.upkeep.promotion import challenge, appoint_first_champion
 from holdfast.plans.upkeep.refresh import CustomerSummary
 from holdfast.session import build_session
 from holdfast.sources import schemas
@@ -44,9 +48,10 @@ OPTIONS = {
     "--source": {"required": True, "help": "folder of the source tables"},
     "--stop-after": {"choices": list(STAGE_OUTPUTS), "default": "report"},
     "--search": {"action": "store_true", "help": "search the settings of both models first"},
-    "--cross-check": {"action": "store_true", "help": "add hierarchical and density clustering to the report"},
-    "--all-trees": {"action": "store_true", "help": "never stop boosting early: slower, and somewhat more accurate"},
-    "--keep-recipe": {"action": "store_true", "help": "fill and encode as last time, for the models already trained"},
+    "--skip-checks": {"action": "store_true", "help": "leave out cross-validation, ablation and other clusterings"},
+    "--trial-trees": {"type": int, "help": "for a quick trial run, grow no more trees than this in any model"},
+    "--adopt-columns": {"action": "store_true", "help": "use undeclared customer and dimension columns as features"},
+    "--keep-recipe": {"action": "store_true", "help": "fill and encode as the trained models expect"},
     "--first-month": {"type": date.fromisoformat, "required": True, "help": "loads from this day on go month by month"},
     "--table": {"choices": list(STREAMS), "required": True, "help": "the table whose files arrive"},
     "--landing": {"required": True, "help": "folder in which the Parquet files arrive"},
@@ -69,8 +74,8 @@ class Commands:
 
     def prepare(self) -> None:
         """Build the modelling table."""
-        recipe = Recipe.load(self.workspace.latest(PREPARED)) if self.arguments.keep_recipe else None
-        prepare(self._source(), self.workspace, recipe)
+        recipe = Recipe.load(self.workspace.latest(TRAINED)) if self.arguments.keep_recipe else None
+        prepare(self._source(), self.workspace, recipe, self.arguments.adopt_columns)
 
     def train(self) -> None:
         """Train the churn, revenue and segmentation models."""
@@ -92,6 +97,21 @@ class Commands:
         """Score every account with the saved models."""
         write_scores(self.workspace)
 
+    def rescore(self) -> None:
+        """Score a newer extract with the saved models, leaving every earlier output as it is."""
+        rescore(self._source(), self.workspace)
+
+    def challenge(self) -> None:
+        """Retrain the churn model on a newer extract, and make it the champion if it is better."""
+        trained = self.workspace.latest(TRAINED)
+        appoint_first_champion(self.workspace, trained / CHURN_MODEL, Recipe.load(trained))
+        challenge(self._source(), self.workspace, CHURN_SETTINGS.limited(self.arguments.trial_trees))
+
+    def backtest(self) -> None:
+        """Train a churn model on past quarters and test it on who left in the next."""
+        settings = CHURN_SETTINGS.limited(self.arguments.trial_trees)
+        backtest_churn_model(self.spark, self.arguments.source, self.arguments.output, settings)
+
     def answer(self) -> None:
         """Answer the scoring requests in the source folder."""
         write_answers(self.workspace, self._source().table(schemas.SCORE_REQUESTS))
@@ -133,20 +153,23 @@ class Commands:
         return Source(self.spark, self.arguments.source)
 
     def _options(self) -> TrainingOptions:
-        options = TrainingOptions(search=self.arguments.search, cross_check=self.arguments.cross_check)
-        return options.with_all_trees() if self.arguments.all_trees else options
+        checks = dict.fromkeys(["validate", "cross_check"], not self.arguments.skip_checks)
+        return TrainingOptions(search=self.arguments.search, trial_trees=self.arguments.trial_trees, **checks)
 
 
 # Each command and the options that it takes besides --output.
 COMMANDS = {
     Commands.ingest: ["--source"],
-    Commands.run: ["--source", "--stop-after", "--search", "--cross-check", "--all-trees"],
-    Commands.prepare: ["--source", "--keep-recipe"],
-    Commands.train: ["--search", "--cross-check", "--all-trees"],
+    Commands.run: ["--source", "--stop-after", "--search", "--skip-checks", "--trial-trees"],
+    Commands.prepare: ["--source", "--keep-recipe", "--adopt-columns"],
+    Commands.train: ["--search", "--skip-checks", "--trial-trees"],
     Commands.fuse: [],
     Commands.report: [],
     Commands.split: [],
     Commands.score: [],
+    Commands.rescore: ["--source"],
+    Commands.challenge: ["--source", "--trial-trees"],
+    Commands.backtest: ["--source", "--trial-trees"],
     Commands.answer: ["--source"],
     Commands.figures: [],
     Commands.explore: ["--source"],

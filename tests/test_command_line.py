@@ -1,16 +1,22 @@
 """The stages and the other commands, end to end on the dirty extract."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from holdfast.cli import main
+from holdfast.plans import stages
+from holdfast.plans.fusion.scoring import answer_score_requests, score_all_accounts
 from holdfast.plans.modelling.training import TrainingOptions
+from holdfast.plans.preparation.modelling_table import read_modelling_table
 from holdfast.plans.stages import run_all_stages, run_stages
-from holdfast.sources.schemas import CUSTOMERS, TRANSACTIONS
+from holdfast.sources.schemas import CUSTOMERS, SCORE_REQUESTS, TRANSACTIONS
 from tests.support.odd_extract import CUSTOMER_IDS, odd_tables, write_rows, write_tables
 
+QUICK = TrainingOptions(validate=False, cross_check=False, trial_trees=10)
+
 
 def file_times(folder: Path) -> dict:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
@@ -20,7 +26,7 @@ def file_times(folder: Path) -> dict:
 def drill(spark, odd_dir, tmp_path_factory) -> tuple[Path, list]:
     """A folder that all stages have run in, with a stop after training, and what the second start did."""
     output = tmp_path_factory.mktemp("stages")
-    return output, run_all_stages(spark, odd_dir, str(output), TrainingOptions(validate=False)).collect()
+    return output, run_all_stages(spark, odd_dir, str(output), QUICK).collect()
 
 
 @pytest.fixture
@@ -41,7 +47,7 @@ def test_half_written_outputs_are_ignored_and_later_stages_follow_one_run_alone(
             raise InterruptedError
     before = file_times(Path(output))
     main(["fuse", "--output", output], spark)
-    assert [run.reused for run in run_stages(spark, odd_dir, output)] == [True, True, True, False]
+    assert [run.reused for run in run_stages(spark, odd_dir, output, options=QUICK)] == [True, True, True, False]
     assert before.items() <= file_times(Path(output)).items()
 
 
@@ -63,9 +69,27 @@ def test_commands_on_a_finished_run(spark, odd_dir, workspace, output):
     assert spark.read.csv((workspace.latest("csv") / "summary.csv").path, header=True).count() == len(CUSTOMER_IDS)
 
 
-def test_all_trees_switches_early_stopping_off():
-    options = TrainingOptions().with_all_trees()
-    assert options.churn_settings.tree_range(100) == options.revenue_settings.tree_range(100) == (400, 400)
+def test_a_reduced_training_run_is_not_taken_for_a_fuller_one(spark, odd_dir, workspace, output, monkeypatch):
+    trained = workspace.latest("trained")
+    fuller = [{"validate": True}, {"cross_check": True}, {"search": True}, {"trial_trees": None}]
+    assert QUICK.met_by(trained) and not any(replace(QUICK, **more).met_by(trained) for more in fuller)
+    monkeypatch.setattr(stages, "train", lambda workspace, options: trained)
+    assert [run.reused for run in run_stages(spark, odd_dir, output, stop_after="train")] == [True, False]
+
+
+def test_requests_are_answered_without_the_extract(spark, output, tmp_path):
+    only_requests = write_tables(tmp_path / "requests", {SCORE_REQUESTS: odd_tables()[SCORE_REQUESTS]})
+    assert answer_score_requests(spark, only_requests, output).count() == 600
+
+
+def test_a_changed_extract_never_retrains_and_is_prepared_as_the_models_expect(spark, workspace, output, tmp_path):
+    tables, models, columns = odd_tables(), workspace.latest("trained"), read_modelling_table(workspace).columns
+    tables[CUSTOMERS] = [row | {"account_tier": "New"} for row in tables[CUSTOMERS]]
+    changed = write_tables(tmp_path / "changed", tables)
+    main(["prepare", "--source", changed, "--output", output], spark)
+    assert read_modelling_table(workspace).columns != columns
+    assert score_all_accounts(spark, changed, output).count() == len(CUSTOMER_IDS)
+    assert (workspace.latest("trained"), read_modelling_table(workspace).columns) == (models, columns)
 
 
 @pytest.mark.parametrize(("command", "needed"), [("train", "prepared"), ("score", "trained"), ("report", "trained")])
