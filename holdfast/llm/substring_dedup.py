@@ -81,7 +81,7 @@ def repeated_spans(texts: DataFrame, window: int, bucket_bytes: int = BUCKET_BYT
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return count_bucket(batches, window, 2 * bucket_bytes)
 
-    parcels = texts.mapInArrow(packer.parcels, PARCELS).repartition(shuffle_tasks(spark), "bucket")
+    parcels = texts.mapInArrow(packer.parcels, PARCELS).repartitionById(shuffle_tasks(spark), "bucket")
     findings = pinned(parcels.groupBy("bucket").applyInArrow(count, FINDINGS))
     settled, handed_on = findings.where("window IS NULL"), findings.where("window IS NOT NULL")
     if handed_on.isEmpty():

@@ -16,7 +16,7 @@ import zstandard
 
 from holdfast.llm.words import Words, bounds_of, changes, mixed, span_hashes, text_slices, to_bytes
 
-PARCELS = "bucket bigint, entries int, packed binary"
+PARCELS = "bucket int, entries int, packed binary"
 # The words from `start` to `stop` are repeated, or, if `window` is given, are so if that text comes up twice.
 FINDINGS = "doc_id bigint, start int, stop int, window binary"
 
@@ -48,7 +48,7 @@ class Packer:
             strings = np.where(is_first, np.array(strings, object), b"")
             keys = np.where(is_first, keys, origins["doc_id"].astype(np.uint64))
 
-            buckets = (mixed(keys) % np.uint64(self.buckets)).astype(np.int64)
+            buckets = (mixed(keys) % np.uint64(self.buckets)).astype(np.int32)
             order = np.argsort(buckets, kind="stable")
             firsts = np.flatnonzero(changes(buckets[order]))
             parts = np.split(order, firsts[1:])
