@@ -51,19 +51,19 @@ class Block:
     element: Element
 
 
-def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
-    """The elements, each after its parent, and the blocks of a page, both in page order."""
+def read_blocks(html: str) -> tuple[str, list[Element], list[Block]]:
+    """A page's title, its elements, each after its parent, and its blocks in page order."""
     reader = _BlockReader()
     reader.feed(OVERLONG_REFERENCE.sub("�", html.replace(MARKED_SECTION, "<! [")))
     reader.close()
     reader.end_block()
-    return reader.elements, reader.blocks
+    return " ".join(reader.title.split()), reader.elements, reader.blocks
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.elements, self.blocks = [Element("body", "", None)], []
+        self.title, self.elements, self.blocks = "", [Element("body", "", None)], []
         self.current, self.open_tags = self.elements[0], Counter()
         self.pieces, self.link_chars, self.in_link, self.after_break = [], 0, False, False
         self.silent_tag, self.silent_open = None, Counter()
@@ -97,7 +97,9 @@ class _BlockReader(HTMLParser):
             self.in_link = False
 
     def handle_data(self, data: str) -> None:
-        if not self.silent_tag:
+        if self.silent_tag == "title":
+            self.title = self.title or data
+        elif not self.silent_tag:
             self.pieces.append(data)
             self.after_break = self.after_break and data.isspace()
             self.link_chars += len(data.strip()) if self.in_link else 0

@@ -7,7 +7,7 @@ Each page is judged by itself, so the work is one pass without a shuffle.
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,11 +23,17 @@ THRESHOLD = 0.45
 LAYOUT_DECAY = 0.4
 # The weight of paths outside the article, on a page that marks its article.
 OUTSIDE_ARTICLE = 0.02
+# The weight of the paths beside a headline with which the page's title begins.
+BESIDE_HEADLINE = 4.0
+# A score is divided by the number of containers that the path's blocks are spread over, to this power.
+SCATTER_PENALTY = 0.5
+# An element with a furniture's name is taken for the page's frame only if it holds at least this much prose.
+MIN_FRAME_CHARS = 200
 # Blocks on a path with more of its text in links than this are a menu, wherever they stand.
 MAX_LINK_SHARE = 0.5
 
 # Tags, and words in class, id and role names, by which pages mark what surrounds an article, and the article itself.
-FURNITURE_TAGS = {"nav", "menu", "header", "footer", "aside", "form"}
+FURNITURE_TAGS = {"nav", "menu", "header", "footer", "aside"}
 LAYOUT_WORDS = set("header masthead footer sidebar side aside nav navbar navigation menu widget widgets form".split())
 NOISE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent gdpr notice "
@@ -54,10 +60,12 @@ class TagPath:
     chars: int = 0
     link_chars: int = 0
     punctuation: int = 0
+    containers: set[Element | None] = field(default_factory=set)
     score: float = 0.0
 
     def add(self, block: Block) -> None:
         self.nodes += 1
+        self.containers.add(block.element.parent)
         self.chars += len(block.text)
         self.link_chars += 0 if block.element.tag == "h1" else block.link_chars
         self.punctuation += len(PUNCTUATION.findall(block.text))
@@ -67,24 +75,33 @@ class TagPath:
         return self.link_chars < MAX_LINK_SHARE * self.chars
 
     def fused_ratios(self) -> float:
-        """The geometric mean of text and punctuation, each in total and per node."""
+        """The geometric mean of text and punctuation, each in total and per node.
+
+        An article's blocks stand together. Those of comments and teasers are scattered over many like containers.
+        """
         if not self.is_prose:
             return 0.0
         text, punctuation = self.chars - self.link_chars, self.punctuation + 1
-        return (text * (text / self.nodes) * punctuation * (punctuation / self.nodes)) ** 0.25
+        fused = (text * (text / self.nodes) * punctuation * (punctuation / self.nodes)) ** 0.25
+        return fused / len(self.containers) ** SCATTER_PENALTY
 
 
 def main_text(html: str) -> str:
     """The content blocks of a page in their order, joined by empty lines."""
-    elements, blocks = read_blocks(html)
-    path_of = _tag_paths(elements, blocks)
+    title, elements, blocks = read_blocks(html)
+    path_of = _tag_paths(elements, _Outline(elements, blocks))
     paths, blocks = list(dict.fromkeys(path_of.values())), [block for block in blocks if block.element in path_of]
     for block in blocks:
         path_of[block.element].add(block)
 
     outside = OUTSIDE_ARTICLE if any(path.in_article and path.is_prose for path in paths) else 1.0
+    headlines = (block.element for block in blocks if block.element.tag in HEADINGS and title.startswith(block.text))
+    headed = {path_of[element].parent for element in headlines}
     for path in paths:
-        path.score = path.fused_ratios() * (1.0 if path.in_article else outside)
+        if path.parent in headed and path.decay == 1:
+            headed.add(path)
+        weight = (1.0 if path.in_article else outside) * (BESIDE_HEADLINE if path in headed else 1.0)
+        path.score = weight * path.fused_ratios()
     # Smoothing over the tree, up and then down, lifts the headings, lists and short lines among the paragraphs.
     for path in paths[:0:-1]:
         path.parent.score = max(path.parent.score, path.score * path.decay)
@@ -115,18 +132,51 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, TagPath]:
-    """The path of every element that is not marked as furniture, parents first."""
-    wrappers, menus = _wrappers_and_menus(elements, blocks)
+class _Outline:
+    """What each element of a page holds in all. That tells some apart even on a page without any names."""
+
+    def __init__(self, elements: list[Element], blocks: list[Block]):
+        self.page, self.prose, self.links, self.blocks = elements[0], Counter(), Counter(), Counter()
+        self.headlines = Counter(element for element in elements if element.tag == "h1")
+        self.articles = Counter(element for element in elements if element.tag in ARTICLE_TAGS)
+        for block in blocks:
+            self.prose[block.element] += len(block.text) - block.link_chars
+            self.links[block.element] += block.link_chars
+            self.blocks[block.element] += 1
+        for totals in (self.prose, self.links, self.blocks, self.headlines, self.articles):
+            for element in elements[:0:-1]:
+                totals[element.parent] += totals[element]
+
+    def is_bulk(self, element: Element) -> bool:
+        return self.blocks[element] > 1 and 2 * self.prose[element] > self.prose[self.page]
+
+    def is_menu(self, element: Element) -> bool:
+        return self.blocks[element] > 1 and self.links[element] > self.prose[element]
+
+    def is_furniture(self, element: Element, names: str) -> bool:
+        """Whether its tag or names mark an element as no part of the article, and it does not merely frame that."""
+        words = {word.lower() for word in NAME_WORD.findall(names)}
+        may_frame = self.is_bulk(element) and (self.prose[element] >= MIN_FRAME_CHARS or self.articles[element] > 0)
+        if element.tag in FURNITURE_TAGS or "hidden" in words:
+            return True
+        if may_frame and self.headlines[element]:
+            return False
+        is_layout = element.tag == "form" or element.tag not in HEADINGS and bool(words & LAYOUT_WORDS)
+        is_whole_page = may_frame and self.blocks[element] == self.blocks[self.page]
+        return bool(words & NOISE_WORDS) or is_layout and not is_whole_page
+
+
+def _tag_paths(elements: list[Element], outline: _Outline) -> dict[Element, TagPath]:
+    """The path of every element that is not furniture, parents first."""
     path_of, known = {elements[0]: TagPath(None, LAYOUT_DECAY, False)}, {}
     for element in elements[1:]:
         parent = path_of.get(element.parent) or _past_article_header(element, path_of)
         tag, names = element.tag, STATE_NAME.sub("", element.names)
-        if parent is None or _is_furniture(tag, names, element in wrappers):
+        if parent is None or outline.is_furniture(element, names):
             continue
-        key = parent, tag, "" if tag in TEXT_TAGS else names, element in wrappers, element in menus
-        if key not in known:
-            is_text = tag in TEXT_TAGS or tag in TABLE_TAGS and element not in wrappers
+        shape = outline.is_bulk(element), outline.is_menu(element), outline.headlines[element] > 0
+        if (key := (parent, tag, "" if tag in TEXT_TAGS else names, shape)) not in known:
+            is_text = tag in TEXT_TAGS or tag in TABLE_TAGS and (parent.in_article or not any(shape))
             is_article = tag in ARTICLE_TAGS or bool(ARTICLE_NAMES.search(names.lower()))
             # Inside an article, sections and nameless divisions only group its paragraphs.
             groups = parent.in_article and tag not in ARTICLE_TAGS and (is_article or tag == "section" or not names)
@@ -135,34 +185,6 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, Ta
     return path_of
 
 
-def _wrappers_and_menus(elements: list[Element], blocks: list[Block]) -> tuple[set[Element], set[Element]]:
-    """Two kinds of element with several blocks, which have paths of their own even on a page without any names.
-
-    A wrapper holds the headline, if there is one, and most of the page's prose. A menu holds mostly links.
-    """
-    prose, links, counts = Counter(), Counter(), Counter()
-    for block in blocks:
-        prose[block.element] += len(block.text) - block.link_chars
-        links[block.element] += block.link_chars
-        counts[block.element] += 1
-    has_headline = {element for element in elements if element.tag in ("h1", "main")}
-    for element in elements[:0:-1]:
-        for totals in (prose, links, counts):
-            totals[element.parent] += totals[element]
-        if element in has_headline:
-            has_headline.add(element.parent)
-    several = [element for element in elements if counts[element] > 1]
-    large = {element for element in several if 2 * prose[element] > prose[elements[0]]}
-    return large & (has_headline or large), {element for element in several if links[element] > prose[element]}
-
-
-def _is_furniture(tag: str, names: str, is_wrapper: bool) -> bool:
-    words = {word.lower() for word in NAME_WORD.findall(names)}
-    if tag in FURNITURE_TAGS - {"form"} or words & NOISE_WORDS:
-        return True
-    return not is_wrapper and tag not in HEADINGS and (tag == "form" or bool(words & LAYOUT_WORDS))
-
-
 def _past_article_header(element: Element, path_of: dict[Element, TagPath]) -> TagPath | None:
     """The article's path, for a headline that stands in the article's own header."""
     header = element.parent

@@ -16,6 +16,7 @@ BODY = f"<h1>Flood</h1><p>{FIRST}<h2>Rescue</h2><p>Yes.</p><ul><li>blankets<li>s
 MENU = "<ul>" + "".join(f"<li><a href='/{name}'>{name}</a>" for name in ("Home", "World", "Sport")) + "</ul>"
 NOISE = "Buy now, pay later. Offer ends soon!"
 COMMENTS = f"<div><b>Reader</b><p>{'I disagree, strongly. ' * 30}</p></div>" * 5
+REMARKS = f"<div><b>Reader</b><p>{FIRST} {SECOND}</p></div>" * 8
 
 LAYOUTS = {
     "semantic": f"<header><h1>Daily</h1><nav>{MENU}</nav></header><main><article>{BODY}</article><aside><p>{NOISE}"
@@ -28,6 +29,9 @@ LAYOUTS = {
     "table": f"<table><tr><td colspan=2>Daily<tr><td>{MENU}{NOISE}<td>{BODY}<tr><td>© Daily</table>",
     "one form": f"<form><div>{MENU}</div><div>{BODY}<form><label>Mail</label><button>Go</button></form></div></form>",
     "unmarked comments": f"<article>{BODY}</article><div>{COMMENTS}</div>",
+    "nameless comments": f"<div>{MENU}</div><div>{BODY}</div><div>{REMARKS}</div><div>{NOISE}</div>",
+    "misnamed frame": f"<div class='page comments-open'><div class=sidebar>{NOISE}</div><div>{BODY}</div></div>",
+    "long sidebar": f"<div>{BODY}</div><div id=sidebar>{f'<p>{NOISE * 5}' * 5}</div>",
     "own header": "<article><header><h1>Flood</h1><p>By A. Writer</p></header>" + BODY.removeprefix("<h1>Flood</h1>"),
     "hidden": f"<div>{BODY}<p hidden>{NOISE}</p><span style='display: none'>{NOISE}</span>{MENU}</div>",
 }
