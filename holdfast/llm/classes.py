@@ -11,6 +11,9 @@ from holdfast.sources.scratch import pinned
 
 # What is kept of the links found in a tile. `root` is connected to `id`, which is all that the classes need.
 LINK_SUMMARY = "id bigint, root bigint, links bigint"
+# The blocks that a block meets: all that it must, or only the two next to it in a ring.
+ALL_BLOCKS = "sequence(0L, blocks - 1)"
+ADJACENT_BLOCKS = "array_distinct(array(pmod(block - 1, blocks), pmod(block + 1, blocks)))"
 
 
 def with_leaders(rows: DataFrame) -> DataFrame:
@@ -24,16 +27,26 @@ def with_leaders(rows: DataFrame) -> DataFrame:
     return pinned(joined.withColumn("leader", F.coalesce("leader", "id")).fillna({"copies": 1}))
 
 
-def with_blocks(members: DataFrame, cost: Column, block_cost: int) -> DataFrame:
-    """Deal the stored rows of each `group` by `id` into as many `blocks` as keep a `block` near `block_cost`."""
-    sizes = members.groupBy("group").agg(F.ceil(F.sum(cost) / block_cost).alias("blocks"))
-    sized = lookup_join(members, sizes.where("blocks > 1"), ["group"], "id", "left").fillna({"blocks": 1})
-    return sized.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+def with_blocks(members: DataFrame, cost: Column, block_cost: int, settled: str = "false") -> DataFrame:
+    """Deal the stored rows of each `group` by `id` into a `block` of about `block_cost`, to meet the first `blocks`.
+
+    Rows for which `settled` holds need not meet each other. They fill the last blocks, and meet only those before.
+    """
+    sizes = members.groupBy("group").agg(
+        F.ceil(F.sum(cost * F.expr(f"int(NOT {settled})")) / block_cost).alias("open"),
+        F.ceil(F.sum(cost * F.expr(f"int({settled})")) / block_cost).alias("closed"),
+    )
+    sized = lookup_join(members, sizes.where("open > 1 OR closed > 0"), ["group"], "id", "left")
+    return sized.fillna({"open": 1, "closed": 0}).where("open > 0").selectExpr(
+        *members.columns,
+        f"IF({settled}, open + pmod(xxhash64(id), closed), pmod(xxhash64(id), open)) AS block",
+        f"IF({settled}, open, open + closed) AS blocks",
+    )
 
 
-def in_tiles(members: DataFrame) -> DataFrame:
+def in_tiles(members: DataFrame, others: str = ALL_BLOCKS) -> DataFrame:
     """Repeat each row of `with_blocks` for every `tile` it takes part in. A tile is one block or two of one group."""
-    meetings = members.selectExpr("*", "explode(sequence(0L, blocks - 1)) AS other")
+    meetings = members.selectExpr("*", f"explode({others}) AS other")
     tile = F.struct("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     return meetings.withColumn("tile", tile).drop("group", "blocks", "other")
 

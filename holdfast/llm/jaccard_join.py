@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.classes import (
+    ADJACENT_BLOCKS,
+    ALL_BLOCKS,
     LINK_SUMMARY,
     component_ids,
     in_tiles,
@@ -34,7 +36,7 @@ from holdfast.llm.classes import (
 from holdfast.llm.corpus import document_texts
 from holdfast.llm.prefix_tree import PrefixTree
 from holdfast.llm.words import Words, bounds_of, changes, ranges, span_hashes, text_slices
-from holdfast.operators.joins import lookup_side
+from holdfast.operators.joins import lookup_join, lookup_side
 from holdfast.operators.matrices import slices
 from holdfast.operators.partitioning import salted_join
 from holdfast.session import shuffle_tasks
@@ -44,9 +46,9 @@ from holdfast.sources.scratch import pinned
 HASH_BITS = 56
 UNCOUNTED_CLASS = 127
 
-# A block holds about this many shingles. Each set is charged extra, so that a block has at most a thousand or so.
+# A block holds about this many shingles, and no more than about this many sets.
 BLOCK_SHINGLES = 1 << 18
-SET_CHARGE = 256
+MAX_BLOCK_SETS = 128
 # The most cells in the table of which probe holds which shingle.
 PROBE_CELLS = 1 << 25
 
@@ -120,7 +122,11 @@ class Shingling:
 
 
 def jaccard_classes(
-    documents: DataFrame, width: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES
+    documents: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    count_links: bool = True,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Link the documents whose shingle sets are at least `percent` similar, and group those that links connect.
 
@@ -130,6 +136,9 @@ def jaccard_classes(
 
     Returns one row per document: `doc_id`, `n_shingles`, `component_id` (the lowest doc_id that links reach) and
     `n_links` (other documents linked directly). The result is exact, short of a collision of 56-bit hashes.
+
+    Counting the links among many different near copies takes time in the square of their number. Without
+    `count_links` there is no `n_links`, and copies that are already known to be connected are not compared.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs at least one word, and the similarity must be from 1 to 100 percent")
@@ -138,11 +147,22 @@ def jaccard_classes(
     members = with_leaders(pinned(fingerprints))
     sets = _ordered_sets(texts, members.where("id = leader AND size > 0").drop("leader"), shingling)
 
-    groups = with_blocks(_groups(sets, shingling), F.col("size") + SET_CHARGE, block_shingles)
-    tiles = in_tiles(groups.drop("size").join(sets, "id")).repartition(shuffle_tasks(texts.sparkSession), "tile")
-    links = pinned(tiles.groupBy("tile").applyInArrow(lambda tile: shingling.join_tile(tile), LINK_SUMMARY))
+    def in_blocks(rows: DataFrame, settled: str = "false") -> DataFrame:
+        return with_blocks(rows, F.col("size") + block_shingles // MAX_BLOCK_SETS, block_shingles, settled)
+
+    def links_in(blocks: DataFrame, others: str) -> DataFrame:
+        tiles = in_tiles(blocks.drop("size").join(sets, "id"), others)
+        by_tile = tiles.repartition(shuffle_tasks(sets.sparkSession), "tile").groupBy("tile")
+        return pinned(by_tile.applyInArrow(lambda tile: shingling.join_tile(tile), LINK_SUMMARY))
+
+    groups = in_blocks(_groups(sets, shingling))
+    links = links_in(groups, ALL_BLOCKS if count_links else ADJACENT_BLOCKS)
+    unfinished = groups.where("blocks > 1").drop("block", "blocks")
+    if not count_links and not unfinished.isEmpty():
+        marked = _with_main_component(unfinished, component_ids(links))
+        links = links.union(links_in(in_blocks(marked, settled="in_main"), ALL_BLOCKS))
     classes = with_classes(members, component_ids(links), links)
-    return classes.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
+    return classes.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def _ordered_sets(texts: DataFrame, leaders: DataFrame, shingling: Shingling) -> DataFrame:
@@ -176,6 +196,15 @@ def _groups(sets: DataFrame, shingling: Shingling) -> DataFrame:
     return pinned(routed.groupBy("id", "size", "group").agg(F.collect_list("shingle").alias("openers")))
 
 
+def _with_main_component(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Add whether each member is `in_main`, the component that has most members in its group."""
+    members = pinned(members.join(components, "id", "left"))
+    sizes = members.where("component_id IS NOT NULL").groupBy("group", "component_id").count()
+    mains = sizes.groupBy("group").agg(F.expr("max(struct(count, component_id)).component_id AS main"))
+    joined = lookup_join(members, mains, ["group"], "id", "left")
+    return joined.withColumn("in_main", F.expr("(component_id = main) IS TRUE")).drop("component_id", "main")
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     bounds = bounds_of(np.array([len(array) for array in arrays]))
     return pa.ListArray.from_arrays(bounds.astype(np.int32), np.concatenate(arrays))

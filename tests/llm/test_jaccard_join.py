@@ -5,6 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from holdfast.llm import jaccard_join
+from holdfast.llm.classes import in_tiles
 from holdfast.llm.jaccard_join import jaccard_classes
 from holdfast.llm.prefix_tree import PrefixTree
 from tests.llm.support import (
@@ -50,10 +52,26 @@ def families(seed):
 @pytest.mark.parametrize(("width", "percent", "block"), [(3, 90, 1 << 18), (5, 80, 4000), (1, 45, 9000), (2, 100, 999)])
 def test_classes_and_link_counts_equal_brute_force(spark, width, percent, block):
     texts = families(width)
-    found = jaccard_classes(untidy(documents(spark, texts)), width, percent, block)
+    found = jaccard_classes(untidy(documents(spark, texts)), width, percent, block_shingles=block)
     assert by_id(found, "n_shingles", "component_id", "n_links") == all_pairs(texts, width, percent)
 
 
+def test_classes_alone_are_exact_and_take_fewer_comparisons_in_a_large_group(spark, monkeypatch):
+    chance, shipped = random.Random(11), []
+    original = random_words(chance, 150)
+    texts = [" ".join([*original, f"variant{number}"]) for number in range(500)] + families(5)
+    texts += [" ".join(edited(chance, original, edits)) for edits in (3, 4, 5, 6) for _ in range(6)]
+
+    def counted_tiles(*arguments):
+        shipped.append(in_tiles(*arguments).count())
+        return in_tiles(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "in_tiles", counted_tiles)
+    found = by_id(jaccard_classes(documents(spark, texts), count_links=False, block_shingles=3000), "component_id")
+    assert found == {number: component for number, (_, component, _) in all_pairs(texts, 5, 80).items()}
+    assert sum(shipped) < 10 * len(texts)
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{number}" for number in range(12)]
     found = jaccard_classes(documents(spark, [" ".join(words[:length]) for length in (12, 11, 10)]), 3, 90)
