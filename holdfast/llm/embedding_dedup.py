@@ -2,13 +2,14 @@
 
 Random-projection leaves give every vector a first list of neighbours. Each round then compares the neighbours of a
 vector with each other, since a neighbour's neighbour is likely a neighbour. A list that is saturated with links
-doubles. Vectors that saturate even the longest list form a crowd, whose links are counted exactly, tile by tile,
-and never listed. Brute force on a sample audits the recall, and the search goes on with new leaves until it suffices.
+doubles. Vectors that saturate even the longest list form a crowd, whose links are counted exactly and never
+listed. Brute force on a sample audits the recall, and the search goes on with new leaves until it suffices.
 """
 
 import logging
 from dataclasses import dataclass
 from functools import partial, reduce
+from math import sqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.classes import LINK_SUMMARY, component_ids, in_tiles, with_blocks, with_classes, with_leaders
 from holdfast.llm.corpus import one_row_per_id
 from holdfast.llm.cosine_groups import PROPOSALS, Comparison, hyperplane_codes
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.partitioning import salted_join
 from holdfast.operators.ranking import with_row_numbers
 from holdfast.operators.sampling import SEED, pilot_sample
@@ -24,6 +26,7 @@ from holdfast.sources.scratch import pinned
 
 log = logging.getLogger(__name__)
 
+ROUNDING = 1e-9
 USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
             AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -124,12 +127,31 @@ class _NeighbourGraph:
         """Rows of `id` and `links`, which add up to the number of different vectors and their copies linked with it."""
         ends = self.links().selectExpr("inline(array(struct(a AS own, b AS id), struct(b AS own, a AS id)))")
         listed = salted_join(ends, self.points.select("id", "copies"), ["id"], "own", "inner")
-        crowded = self.lists.where(self.is_crowded).select("id")
-        crowds = pinned(components.join(crowded, "id", "left_semi").withColumnRenamed("component_id", "group"))
-        tiles = in_tiles(with_blocks(crowds, F.lit(1), self.descent.group_size).join(self.points, "id"))
-        tiles, comparison = tiles.repartition(shuffle_tasks(tiles.sparkSession), "tile"), self.comparison
-        counted = tiles.groupBy("tile").applyInArrow(lambda tile: comparison.count_tile(tile), LINK_SUMMARY)
-        return listed.selectExpr("own AS id", "copies AS links").union(counted.select("id", "links"))
+        crowds, comparison = self._crowds(components), self.comparison
+        cores = crowds.where("in_core").select("group", "id", "copies")
+        sized = lookup_join(cores, cores.groupBy("group").agg(F.sum("copies").alias("total")), ["group"], "id", "inner")
+        tiles = in_tiles(with_blocks(crowds, F.lit(1), self.descent.group_size, settled="in_core"))
+        by_tile = tiles.repartition(shuffle_tasks(tiles.sparkSession), "tile").groupBy("tile")
+        counted = by_tile.applyInArrow(lambda tile: comparison.count_tile(tile), LINK_SUMMARY).select("id", "links")
+        return counted.union(sized.selectExpr("id", "total - copies")).union(listed.select("own", "copies"))
+
+    def _crowds(self, components: DataFrame) -> DataFrame:
+        """The crowded vectors, with their component as `group`.
+
+        Those `in_core` are within half the threshold's angle of the component's first, so all linked with each other.
+        """
+
+        def dot(left: str, right: str) -> str:
+            return f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * double(y)), 0D, (s, x) -> s + x)"
+
+        crowded = components.join(self.lists.where(self.is_crowded), "id", "left_semi").toDF("id", "group")
+        firsts = self.points.selectExpr("id AS group", "vector AS centre")
+        centres = firsts.join(crowded.select("group").distinct(), "group", "left_semi")
+        joined = lookup_join(crowded.join(self.points, "id"), centres, ["group"], "id", "inner")
+        lengths = f"sqrt({dot('vector', 'vector')} * {dot('centre', 'centre')})"
+        least = sqrt((1 + self.comparison.threshold) / 2) + ROUNDING
+        cosine = F.expr(f"coalesce(try_divide({dot('vector', 'centre')}, {lengths}), 0)")
+        return pinned(joined.withColumn("in_core", cosine.between(least, 1 + ROUNDING)).drop("centre"))
 
     def _leaves(self, attempt: int) -> DataFrame:
         """Groups of vectors that follow each other by a tree's codes. Their size is fixed, even in a crowd."""
