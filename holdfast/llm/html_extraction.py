@@ -125,8 +125,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     @F.arrow_udf("string")
     def extract(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            parts = bounded_parts(column) or [slice(0)]
-            yield pa.concat_arrays([pa.array(map(main_text, column[part].to_pylist()), pa.string()) for part in parts])
+            pages = (column[part].to_pylist() for part in bounded_parts(column))
+            yield pa.concat_arrays([pa.array(map(main_text, some), pa.string()) for some in pages])
 
     extracted = pages.withColumn("text", extract(F.expr(valid_text("html")))).drop("html")
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -34,6 +34,7 @@ from holdfast.llm.classes import (
     with_leaders,
 )
 from holdfast.llm.corpus import document_texts
+from holdfast.llm.memory import releasing_memory
 from holdfast.llm.prefix_tree import PrefixTree
 from holdfast.llm.words import Words, bounds_of, changes, ranges, span_hashes, text_slices
 from holdfast.operators.joins import lookup_join, lookup_side
@@ -81,6 +82,7 @@ class Shingling:
         in_order = (np.sort(hashes[start:stop]) for start, stop in pairwise(bounds_of(shingles).tolist()))
         return [values[changes(values)] for values in in_order]
 
+    @releasing_memory
     def fingerprints(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = self.sets(batch["text"])
@@ -90,6 +92,7 @@ class Shingling:
     def split_sets(self, texts: DataFrame, with_uncounted: bool) -> DataFrame:
         """Each text's `counted` shingles and, if they are needed, its `uncounted` ones."""
 
+        @releasing_memory
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
                 sets = self.sets(batch["text"])

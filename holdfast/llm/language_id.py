@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import valid_text
+from holdfast.llm.memory import releasing_memory
 from holdfast.llm.suffix_automaton import MAX_REFERENCE_BYTES, PADDING, SuffixAutomaton
 from holdfast.llm.words import bounded_parts, bounds_of
 from holdfast.sources.scratch import pinned
@@ -71,10 +72,11 @@ class LanguageModel:
         shared = spark.sparkContext.broadcast({name: (a.slots, a.reference_bytes) for name, a in self.automata.items()})
 
         @F.arrow_udf(PREDICTION)
+        @releasing_memory
         def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = LanguageModel({name: SuffixAutomaton(*parts) for name, parts in shared.value.items()})
             for texts in columns:
-                yield pa.concat_arrays([model.predict(texts[part]) for part in bounded_parts(texts) or [slice(0)]])
+                yield pa.concat_arrays([model.predict(texts[part]) for part in bounded_parts(texts)])
 
         return predict(F.expr(valid_text(text)))
 

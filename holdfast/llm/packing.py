@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.bin_slack import fill_patterns
 from holdfast.llm.corpus import document_texts
+from holdfast.llm.memory import releasing_memory
 from holdfast.llm.tokenizing import TextEncoder
 from holdfast.llm.words import bounds_of, ranges, text_slices
 from holdfast.operators.joins import lookup_side
@@ -34,6 +35,7 @@ def cut_documents(
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition.value).encode
         for batch in text_slices(batches):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from holdfast.llm.corpus import document_texts, one_row_per_id, valid_text
+from holdfast.llm.memory import releasing_memory
 from holdfast.llm.spans import merged_spans
 from holdfast.llm.super_kmers import FINDINGS, PARCELS, Packer, count_bucket
 from holdfast.llm.words import Words, bounded_parts, span_hashes, text_slices
@@ -107,18 +108,21 @@ def _cut(text: Column, spans: Column) -> Column:
     """A struct of the `text` that is left and the `n_words` that there were."""
 
     @F.arrow_udf("text string, n_words bigint")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        parts = []
-        for part in bounded_parts(texts) or [slice(0)]:
-            whole = texts[part].cast(pa.large_binary()).to_pylist()
-            kept = [_without(text, own) if own else text for text, own in zip(whole, spans[part].to_pylist())]
-            columns = [pa.array(kept, pa.string()), pa.array([len(text.split()) for text in whole], pa.int64())]
-            parts.append(pa.StructArray.from_arrays(columns, ["text", "n_words"]))
-        return pa.concat_arrays(parts)
+    @releasing_memory
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spans in batches:
+            yield pa.concat_arrays([_cut_texts(texts[part], spans[part]) for part in bounded_parts(texts)])
 
     return cut(text, spans)
 
 
+def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
+    whole = texts.cast(pa.large_binary()).to_pylist()
+    kept = [_without(text, own) if own else text for text, own in zip(whole, spans.to_pylist(), strict=True)]
+    columns = [pa.array(kept, pa.string()), pa.array([len(text.split()) for text in whole], pa.int64())]
+    return pa.StructArray.from_arrays(columns, ["text", "n_words"])
+
+
 def _without(text: bytes, spans: list[dict]) -> bytes:
     """The text less the words in `spans` and the white space after them."""
     is_space = IS_SPACE[np.frombuffer(b" " + text, np.uint8)]

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
+from holdfast.llm.memory import releasing_memory
 from holdfast.llm.words import Words, bounds_of, changes, mixed, span_hashes, text_slices, to_bytes
 
 PARCELS = "bucket int, entries int, packed binary"
@@ -35,6 +36,7 @@ class Packer:
     buckets: int
     frequent: np.ndarray
 
+    @releasing_memory
     def parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=1).compress
         for batch in text_slices(batches):
@@ -81,6 +83,7 @@ class Packer:
         return origins, [text[a:b] for a, b in zip(offsets[starts].tolist(), ends.tolist())], minimisers[firsts]
 
 
+@releasing_memory
 def count_bucket(batches: Iterator[pa.RecordBatch], window: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The `FINDINGS` of one bucket.
 

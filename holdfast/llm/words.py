@@ -20,13 +20,13 @@ HASH_BASE = 0x9E3779B97F4A7C15
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `SLICE_BYTES` of text, none empty. A text is never divided."""
     for batch in batches:
-        yield from (batch[part] for part in bounded_parts(batch[column]))
+        yield from (batch[part] for part in bounded_parts(batch[column]) if batch.num_rows)
 
 
 def bounded_parts(texts: pa.Array) -> list[slice]:
     """Consecutive ranges of texts, none of them null, that start within `SLICE_BYTES` of each other."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
-    firsts = np.flatnonzero(changes(starts // SLICE_BYTES)).tolist()
+    firsts = np.flatnonzero(changes(starts // SLICE_BYTES)).tolist() or [0]
     return [slice(first, stop) for first, stop in pairwise([*firsts, len(texts)])]
 
 
