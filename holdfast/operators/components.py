@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.partitioning import salted_join
-from holdfast.sources.scratch import pinned
+from holdfast.sources.scratch import pinned_slim
 
 # Graphs that have shrunk to this many edges, 24 MB, are finished inside one task each.
 SMALL_GRAPH_EDGES = 1_000_000
@@ -27,18 +27,19 @@ def with_components(
 
 def _lowest_linked(edges: DataFrame, small_graph_edges: int) -> DataFrame:
     """For each node `a` that has a neighbour, the `name` of the lowest node it is connected to."""
-    edges = pinned(edges.where("a != b").selectExpr("graph", "greatest(a, b) AS a", "least(a, b) AS b").distinct())
+    edges = edges.where("a != b").selectExpr("graph", "greatest(a, b) AS a", "least(a, b) AS b")
+    edges = pinned_slim(edges.distinct())
     if edges.count() <= small_graph_edges:
         return edges.groupBy("graph").applyInArrow(_finish, "graph int, a bigint, name bigint")
 
     # Every node merges into the lowest of itself and its neighbours.
     ends = edges.selectExpr("graph", "explode(array(a, b)) AS a", "b")
-    merged_into = pinned(ends.groupBy("graph", "a").agg(F.min("b").alias("name")))
+    merged_into = pinned_slim(ends.groupBy("graph", "a").agg(F.min("b").alias("name")))
 
     def rename_and_swap(stored: DataFrame) -> DataFrame:
         return salted_join(stored, merged_into, ["graph", "a"], "b", "inner").selectExpr("graph", "b AS a", "name AS b")
 
-    contracted = rename_and_swap(pinned(rename_and_swap(edges).distinct()))
+    contracted = rename_and_swap(pinned_slim(rename_and_swap(edges).distinct()))
     further = _lowest_linked(contracted, small_graph_edges).selectExpr("graph", "a AS name", "name AS final")
     resolved = salted_join(merged_into, further, ["graph", "name"], "a", "left")
     return resolved.selectExpr("graph", "a", "coalesce(final, name) AS name")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import GrainError
 from holdfast.functions.sql_text import quoted
 from holdfast.operators.partitioning import salted_join
-from holdfast.sources.scratch import pinned
+from holdfast.sources.scratch import pinned_slim
 
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -17,7 +17,7 @@ def lookup_side(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataF
     Spark would find that out too, but only after it has begun to shuffle the other side. A larger table is joined by
     a shuffle, and because it is pinned, adaptive execution is free to split the partitions of hot keys.
     """
-    table = pinned(table)
+    table = pinned_slim(table)
     return F.broadcast(table) if fits_broadcast(table, max_bytes) else table
 
 
@@ -30,7 +30,7 @@ def lookup_join(
     table: DataFrame, lookup: DataFrame, on: list[str], row_id: str, how: str, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """An inner or left join whose keys may be hot in `table`. A lookup that is too large to broadcast is salted."""
-    lookup = pinned(lookup)
+    lookup = pinned_slim(lookup)
     if fits_broadcast(lookup, max_bytes):
         return table.join(F.broadcast(lookup), on, how)
     return salted_join(table, lookup, on, row_id, how)

@@ -6,11 +6,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.session import shuffle_tasks
 from holdfast.sources.folders import Folder
 from holdfast.sources.workspace import Workspace
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
+PARTITIONS_PER_SLIM_FILE = 32
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -40,6 +42,16 @@ def pinned(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def pinned_slim(table: DataFrame, after_heavy_work: bool = False) -> DataFrame:
+    """`pinned` for ids, counts and other tables far smaller than their source: one file per core, not thousands.
+
+    The last step then runs in that few tasks too, unless it is heavy enough to be worth a shuffle of its result.
+    """
+    spark = table.sparkSession
+    files = max(spark.sparkContext.defaultParallelism, shuffle_tasks(spark) // PARTITIONS_PER_SLIM_FILE)
+    return pinned(table.repartition(files) if after_heavy_work else table.coalesce(files))
+
+
 def stored(table: DataFrame) -> DataFrame:
     """Like `pinned`, but as Parquet, for a wide or long table of which later passes read only a part."""
     path = scratch_folder(table.sparkSession, "table").path
