@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.components import lowest_roots, with_components
 from holdfast.operators.joins import lookup_join
-from holdfast.sources.scratch import pinned
+from holdfast.sources.scratch import pinned_slim
 
 # What is kept of the links found in a tile. `root` is connected to `id`, which is all that the classes need.
 LINK_SUMMARY = "id bigint, root bigint, links bigint"
@@ -24,7 +24,7 @@ def with_leaders(rows: DataFrame) -> DataFrame:
     groups = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint")
     repeated = groups.agg(F.min("id").alias("leader"), F.count("*").alias("copies")).where("copies > 1")
     joined = lookup_join(rows, repeated, ["fingerprint"], "id", "left").drop("fingerprint")
-    return pinned(joined.withColumn("leader", F.coalesce("leader", "id")).fillna({"copies": 1}))
+    return pinned_slim(joined.withColumn("leader", F.coalesce("leader", "id")).fillna({"copies": 1}))
 
 
 def with_blocks(members: DataFrame, cost: Column, block_cost: int, settled: str = "false") -> DataFrame:
@@ -70,7 +70,7 @@ def summarise_links(tile: pa.Table, linked: np.ndarray) -> pa.Table:
 def component_ids(edges: DataFrame) -> DataFrame:
     """For every `id` among stored edges of `id` and `root`, the lowest id connected to it, as `component_id`."""
     nodes = edges.selectExpr("0 AS graph", "explode(array(id, root)) AS id").distinct()
-    named = pinned(with_components(nodes, "id", edges.selectExpr("0 AS graph", "id AS a", "root AS b")))
+    named = pinned_slim(with_components(nodes, "id", edges.selectExpr("0 AS graph", "id AS a", "root AS b")))
     lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     return lookup_join(named, lowest, ["component"], "id", "inner").select("id", "component_id")
 

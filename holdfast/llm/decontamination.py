@@ -7,7 +7,7 @@ from holdfast.llm.corpus import document_texts, valid_text
 from holdfast.llm.positional_index import PositionalIndex, phrase_terms
 from holdfast.llm.spans import merged_spans
 from holdfast.operators.joins import lookup_join
-from holdfast.sources.scratch import pinned
+from holdfast.sources.scratch import pinned_slim
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
@@ -21,10 +21,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     Returns one row per document: `doc_id`, `n_words`, `n_hit`, the hit `spans` as word positions from 0 with an
     exclusive stop, the sorted `item_ids` that occur, and `contaminated`. Other columns are ignored.
     """
-    windows = pinned(benchmark_windows(benchmark, window))
-    phrases = pinned(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
+    windows = pinned_slim(benchmark_windows(benchmark, window))
+    phrases = pinned_slim(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
     index = PositionalIndex.build(document_texts(documents), terms=phrases.selectExpr("explode(terms) AS term"))
-    matches = pinned(index.search(phrases, slack))
+    matches = pinned_slim(index.search(phrases, slack))
 
     sources = lookup_join(windows, phrases, ["terms"], "item_id", "inner").select("phrase_id", "item_id")
     occurring = lookup_join(matches, sources, ["phrase_id"], "doc_id", "inner").select("doc_id", "item_id").distinct()

@@ -22,7 +22,7 @@ from holdfast.operators.partitioning import salted_join
 from holdfast.operators.ranking import with_row_numbers
 from holdfast.operators.sampling import SEED, pilot_sample
 from holdfast.session import shuffle_tasks
-from holdfast.sources.scratch import pinned
+from holdfast.sources.scratch import pinned, pinned_slim
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +82,7 @@ def find_near_duplicates(embeddings: DataFrame, threshold: float, descent: Desce
     else:
         log.warning("The search stopped at a recall of %.3f; raise the trees or the attempts", recall)
 
-    components = pinned(component_ids(graph.connections()))
+    components = pinned_slim(component_ids(graph.connections()))
     classes = with_classes(members, components, graph.link_counts(components))
     classes = classes.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
     return NearDuplicates(classes, graph.links(), recall)
@@ -115,7 +115,7 @@ class _NeighbourGraph:
     def connections(self) -> DataFrame:
         """Edges of `id` and `root` that span all links ever seen."""
         spanning = reduce(DataFrame.union, self.proposals).where("cosine IS NULL")
-        return pinned(spanning.selectExpr("id", "other AS root").distinct())
+        return pinned_slim(spanning.selectExpr("id", "other AS root").distinct())
 
     def links(self) -> DataFrame:
         """The links that have an end outside any crowd: `a` below `b`, and their `cosine`."""
@@ -151,7 +151,7 @@ class _NeighbourGraph:
         lengths = f"sqrt({dot('vector', 'vector')} * {dot('centre', 'centre')})"
         least = sqrt((1 + self.comparison.threshold) / 2) + ROUNDING
         cosine = F.expr(f"coalesce(try_divide({dot('vector', 'centre')}, {lengths}), 0)")
-        return pinned(joined.withColumn("in_core", cosine.between(least, 1 + ROUNDING)).drop("centre"))
+        return pinned_slim(joined.withColumn("in_core", cosine.between(least, 1 + ROUNDING)).drop("centre"))
 
     def _leaves(self, attempt: int) -> DataFrame:
         """Groups of vectors that follow each other by a tree's codes. Their size is fixed, even in a crowd."""
@@ -166,7 +166,7 @@ class _NeighbourGraph:
         around = self.lists.selectExpr("round", "inline(arrays_zip(array(id, other, id), array(other, id, id)))")
         around = around.toDF("round", "group", "id")
         changed = around.where(F.col("round") == len(self.proposals)).select("group").distinct()
-        members = pinned(salted_join(around, changed, ["group"], "id", "inner").select("group", "id").distinct())
+        members = pinned_slim(salted_join(around, changed, ["group"], "id", "inner").select("group", "id").distinct())
         blocks = with_blocks(members, F.lit(1), self.descent.group_size)
         return blocks.selectExpr("id", "xxhash64(group, block) AS group")
 
@@ -174,14 +174,15 @@ class _NeighbourGraph:
         """Compare the members of each group and merge what they find into the lists. Returns the links listed."""
         floors = self.lists.groupBy("id").agg(F.max("floor").alias("floor"))
         points = self.points.drop("copies").join(floors, "id", "left").fillna({"floor": -2.0})
-        members = salted_join(pinned(groups), points, ["id"], "group", "inner")
+        members = salted_join(pinned_slim(groups), points, ["id"], "group", "inner")
         gathered = members.repartition(shuffle_tasks(groups.sparkSession), "space", "group").groupBy("space", "group")
         rows = gathered.agg(F.expr("collect_list(struct(id, vector, floor)) AS members")).select("members")
-        self.proposals.append(pinned(rows.mapInArrow(self.comparison.local_joins, PROPOSALS)))
+        proposed = rows.mapInArrow(self.comparison.local_joins, PROPOSALS)
+        self.proposals.append(pinned_slim(proposed, after_heavy_work=True))
 
         offered = self.proposals[-1].where("cosine IS NOT NULL").withColumn("round", F.lit(len(self.proposals)))
         known = self.lists.select(offered.columns).union(offered).groupBy("id", "other")
-        self.lists = pinned(self._best(known.agg(F.max("cosine").alias("cosine"), F.min("round").alias("round"))))
+        self.lists = pinned_slim(self._best(known.agg(F.max("cosine").alias("cosine"), F.min("round").alias("round"))))
         return self.lists.where(self.is_link).count()
 
     def _best(self, candidates: DataFrame) -> DataFrame:
@@ -202,4 +203,4 @@ class _NeighbourGraph:
         counts = self.points.mapInArrow(
             lambda batches: comparison.count_probe_links(batches, probes.value), "id bigint, true_links bigint"
         )
-        return pinned(counts.groupBy("id").agg(F.sum("true_links").alias("true_links")))
+        return pinned_slim(counts.groupBy("id").agg(F.sum("true_links").alias("true_links")))

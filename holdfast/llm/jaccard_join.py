@@ -41,7 +41,7 @@ from holdfast.operators.joins import lookup_join, lookup_side
 from holdfast.operators.matrices import slices
 from holdfast.operators.partitioning import salted_join
 from holdfast.session import shuffle_tasks
-from holdfast.sources.scratch import pinned
+from holdfast.sources.scratch import pinned, pinned_slim
 
 # A shingle is a hash of this many bits. Its place in the global order is that hash below its frequency class.
 HASH_BITS = 56
@@ -156,7 +156,8 @@ def jaccard_classes(
     def links_in(blocks: DataFrame, others: str) -> DataFrame:
         tiles = in_tiles(blocks.drop("size").join(sets, "id"), others)
         by_tile = tiles.repartition(shuffle_tasks(sets.sparkSession), "tile").groupBy("tile")
-        return pinned(by_tile.applyInArrow(lambda tile: shingling.join_tile(tile), LINK_SUMMARY))
+        summaries = by_tile.applyInArrow(lambda tile: shingling.join_tile(tile), LINK_SUMMARY)
+        return pinned_slim(summaries, after_heavy_work=True)
 
     groups = in_blocks(_groups(sets, shingling))
     links = links_in(groups, ALL_BLOCKS if count_links else ADJACENT_BLOCKS)
@@ -195,8 +196,9 @@ def _groups(sets: DataFrame, shingling: Shingling) -> DataFrame:
     prefix = f"slice(ordered, 1, int(size(ordered) - {shingling.least_overlap} + 1))"
     postings = sets.selectExpr("id", "size", f"explode({prefix}) AS shingle")
     holders = postings.groupBy("shingle").agg(F.min("id").alias("group"), F.count("*").alias("holders"))
-    routed = salted_join(postings, pinned(holders.where("holders > 1").drop("holders")), ["shingle"], "id", "inner")
-    return pinned(routed.groupBy("id", "size", "group").agg(F.collect_list("shingle").alias("openers")))
+    shared = pinned_slim(holders.where("holders > 1").drop("holders"))
+    routed = salted_join(postings, shared, ["shingle"], "id", "inner")
+    return pinned_slim(routed.groupBy("id", "size", "group").agg(F.collect_list("shingle").alias("openers")))
 
 
 def _with_main_component(members: DataFrame, components: DataFrame) -> DataFrame:

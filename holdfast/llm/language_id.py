@@ -17,7 +17,7 @@ from holdfast.llm.corpus import valid_text
 from holdfast.llm.memory import releasing_memory
 from holdfast.llm.suffix_automaton import MAX_REFERENCE_BYTES, PADDING, SuffixAutomaton
 from holdfast.llm.words import bounded_parts, bounds_of
-from holdfast.sources.scratch import pinned
+from holdfast.sources.scratch import pinned_slim
 
 UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double, phrase_bytes double, has_letter boolean"
@@ -58,7 +58,7 @@ class LanguageModel:
         excerpts = starts.selectExpr("lang", f"substring(bytes, start, {EXCERPT_BYTES}) AS excerpt")
         hashed = excerpts.withColumn("draw", F.xxhash64("excerpt"))
         slots = hashed.groupBy("lang", F.pmod("draw", F.lit(reference_bytes // EXCERPT_BYTES)).alias("slot"))
-        drawn = pinned(slots.agg(F.min_by("excerpt", "draw").alias("excerpt"), F.count("*").alias("offered")))
+        drawn = pinned_slim(slots.agg(F.min_by("excerpt", "draw").alias("excerpt"), F.count("*").alias("offered")))
 
         largest = drawn.groupBy("lang").agg(F.sum("offered").alias("offered")).orderBy(F.desc("offered"), "lang")
         references = drawn.join(F.broadcast(largest.limit(max_languages)), "lang", "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.corpus import one_row_per_id, valid_text
 from holdfast.llm.licence_templates import NO_GRANT, TAGS, TEMPLATES
 from holdfast.operators.joins import lookup_join
-from holdfast.sources.scratch import pinned
+from holdfast.sources.scratch import pinned_slim
 
 MIN_COSINE = 0.7
 
@@ -45,7 +45,7 @@ def scan_licences(
     notices = match_notices(files.selectExpr("doc_id", f"{valid_text('text')} AS text"), templates, min_cosine, cues)
     folders = "array_remove(array_remove(split(regexp_replace(path, '[^/]*$', ''), '/'), ''), '.') AS folders"
     placed = files.selectExpr("doc_id", "repository", "path", folders).join(notices, "doc_id", "left")
-    placed = pinned(placed.withColumn("is_licence_file", F.col("path").rlike(LICENCE_FILE)))
+    placed = pinned_slim(placed.withColumn("is_licence_file", F.col("path").rlike(LICENCE_FILE)))
 
     resolved = lookup_join(placed, _nearest_declarations(placed), ["repository", "folders"], "doc_id", "left")
     return resolved.selectExpr(
@@ -69,7 +69,7 @@ def match_notices(texts: DataFrame, templates: DataFrame, min_cosine: float, cue
     a grant, counts only if there is none. Remaining ties go to the first licence by name.
     """
     templates = templates.where("licence IS NOT NULL").select("licence", "template").distinct()
-    templates = pinned(templates.withColumn("template_id", F.xxhash64("licence", "template")))
+    templates = pinned_slim(templates.withColumn("template_id", F.xxhash64("licence", "template")))
     template_terms, total = _term_weights(templates, ["licence", "template_id"], "template"), templates.count()
 
     def rarity(holders: Column) -> Column:
@@ -81,7 +81,7 @@ def match_notices(texts: DataFrame, templates: DataFrame, min_cosine: float, cue
     vectors = weighted.join(norms, "template_id").selectExpr("term", "licence", "template_id", "weight / norm AS unit")
 
     passage = ["doc_id", "passage"]
-    terms = pinned(_term_weights(_passages(texts, cues), passage, "text"))
+    terms = pinned_slim(_term_weights(_passages(texts, cues), passage, "text"))
     terms = lookup_join(terms, rarities, ["term"], "doc_id", "left")
     # A term of no template, such as an author's name, weighs as much as one that a quarter of them have.
     terms = terms.withColumn("weight", F.col("weight") * F.coalesce("rarity", rarity(F.lit(total / 4))))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import fits_broadcast, lookup_join, lookup_side
-from holdfast.sources.scratch import pinned, scratch_folder
+from holdfast.sources.scratch import pinned_slim, scratch_folder
 
 # Terms lie between runs of ASCII characters other than letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -83,7 +83,7 @@ class PositionalIndex:
             "phrase_id", "doc_id", "position - offset AS origin", "position AS start", "position + 1 AS stop"
         )
         for steps in ("slice(plan, 2, 1)", "slice(plan, 3, size(plan))"):
-            matches = self._intersect(pinned(matches), plans.selectExpr("phrase_id", f"{steps} AS steps"), slack)
+            matches = self._intersect(pinned_slim(matches), plans.selectExpr("phrase_id", f"{steps} AS steps"), slack)
         return matches.select("phrase_id", "doc_id", "start", "stop")
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ class PositionalIndex:
         frequencies = _narrowed(self.postings, wanted.select("term")).groupBy("term").count()
         counted = lookup_join(wanted, frequencies, ["term"], "phrase_id", "left").fillna({"count": 0})
         plan = F.expr("sort_array(collect_list(struct(count, offset, term))) AS plan")
-        return pinned(counted.groupBy("phrase_id").agg(plan).where("plan[0].count > 0"))
+        return pinned_slim(counted.groupBy("phrase_id").agg(plan).where("plan[0].count > 0"))
 
     def _intersect(self, matches: DataFrame, steps: DataFrame, slack: int) -> DataFrame:
         """The matches that also have each term of their phrase's `steps` in its place."""
@@ -113,5 +113,5 @@ class PositionalIndex:
 
 def _narrowed(postings: DataFrame, terms: DataFrame) -> DataFrame:
     """Postings that include those of `terms`. Too many terms to broadcast narrow nothing, which spares a shuffle."""
-    terms = pinned(terms.distinct())
+    terms = pinned_slim(terms.distinct())
     return postings.join(F.broadcast(terms), "term", "left_semi") if fits_broadcast(terms) else postings

@@ -24,7 +24,8 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by 80% of its five-word shingles, keep the lowest doc_id. Wordless texts all stay."""
     docs = one_row_per_id(docs, "doc_id")
-    return without_ids(docs, jaccard_classes(docs, width=5, percent=80).where("doc_id != component_id"), "doc_id")
+    classes = jaccard_classes(docs, width=5, percent=80, count_links=False)
+    return without_ids(docs, classes.where("doc_id != component_id"), "doc_id")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

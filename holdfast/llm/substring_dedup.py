@@ -18,7 +18,7 @@ from holdfast.operators.joins import lookup_side
 from holdfast.operators.partitioning import salted_join
 from holdfast.operators.sampling import SEED
 from holdfast.session import shuffle_tasks
-from holdfast.sources.scratch import pinned
+from holdfast.sources.scratch import pinned_slim
 
 MINIMISER_WORDS = 5
 # A bucket is meant to hold this much text, and is sorted in one go up to twice as much.
@@ -83,7 +83,7 @@ def repeated_spans(texts: DataFrame, window: int, bucket_bytes: int = BUCKET_BYT
         return count_bucket(batches, window, 2 * bucket_bytes)
 
     parcels = texts.mapInArrow(packer.parcels, PARCELS).repartitionById(shuffle_tasks(spark), "bucket")
-    findings = pinned(parcels.groupBy("bucket").applyInArrow(count, FINDINGS))
+    findings = pinned_slim(parcels.groupBy("bucket").applyInArrow(count, FINDINGS), after_heavy_work=True)
     settled, handed_on = findings.where("window IS NULL"), findings.where("window IS NOT NULL")
     if handed_on.isEmpty():
         return settled.drop("window")
