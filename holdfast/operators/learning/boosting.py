@@ -113,7 +113,7 @@ class TrainingRows:
         """From `count` rows of `id`, `label` and the array `features`. Few rows may share an id.
 
         A fit grows all its trees, unless `watched` examples are given. No tree is fitted on those, and the fit ends
-        before the first tree that raises their loss.
+        before the first tree that raises their loss, but has at least one over the learning rate.
         """
         if not count:
             raise NotEnoughDataError("There are no rows to train on")
@@ -130,10 +130,15 @@ class TrainingRows:
     def fit(self, learner: type[GBTClassifier | GBTRegressor], settings: BoostSettings, seed: int = SEED) -> "Ensemble":
         """Fit a classifier or regressor. Several threads may call this at once."""
         estimator = learner(seed=seed, checkpointInterval=TREES_PER_CHECKPOINT, **settings.parameters())
-        if "watched" in self.table.columns:
-            estimator.setParams(validationIndicatorCol="watched", validationTol=0.0)
         with _cache_budget.reserved(self.count * len(self.features)):
-            return Ensemble(estimator.fit(self.table), self.features, settings)
+            if "watched" not in self.table.columns:
+                return Ensemble(estimator.fit(self.table), self.features, settings)
+            trees = estimator.copy().setParams(validationIndicatorCol="watched", validationTol=0.0).fit(self.table)
+            # Spark ML's rule has no patience, so one unlucky tree can end a fit before its steps add up to a whole one.
+            one_step = min(settings.max_trees, ceil(1 / settings.learning_rate))
+            if trees.getNumTrees < one_step:
+                trees = estimator.setMaxIter(one_step).fit(self.table.where("NOT watched"))
+            return Ensemble(trees, self.features, settings)
 
 
 @dataclass(frozen=True)

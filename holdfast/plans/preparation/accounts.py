@@ -15,7 +15,7 @@ from holdfast.operators.dedupe import first_per_key
 from holdfast.operators.joins import check_grain, enrich, fits_broadcast
 from holdfast.session import map_together, together
 from holdfast.sources.schemas import CUSTOMERS, DIMENSION_TABLES, TABLE_KEYS
-from holdfast.sources.scratch import pinned
+from holdfast.sources.scratch import pinned, stored
 from holdfast.sources.tables import Source, read_table
 
 KEY = "customer_id"
@@ -74,9 +74,9 @@ def with_dimensions(accounts: DataFrame, source: Source) -> DataFrame:
 
 
 def pinned_per_account(table: DataFrame, source: Source, step: str) -> DataFrame:
-    """Compute a table once, and fail unless it has exactly as many rows as the extract has customers."""
+    """Store a table by column, and fail unless it has exactly as many rows as the extract has customers."""
     customers = source.table(CUSTOMERS).select(KEY).distinct()
-    table, expected = together(source.spark, lambda: pinned(table), customers.count)
+    table, expected = together(source.spark, lambda: stored(table), customers.count)
     check_grain(expected, table.count(), step)
     return table
 
