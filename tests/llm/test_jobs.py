@@ -18,6 +18,7 @@ from holdfast.llm.tokenizing import tokenizer_file
 from holdfast.sources.tables import small_table
 from tests.llm.support import by_id, documents, invented_prose, untidy
 from tests.support.compare import assert_same_rows
+from tests.test_lost_work import lose_everything
 
 
 @pytest.mark.parametrize(
@@ -63,6 +64,14 @@ def test_the_packing_plan_has_the_checksums_of_the_tokenizer(spark, sample_dir):
     assert sum(row.length for row in plan) > 0.99 * 2048 * len({row.sequence_id for row in plan})
 
 
+@pytest.mark.parametrize("job", [queries.similar_documents, queries.packing_plan], ids=lambda job: job.__name__)
+def test_a_result_is_the_same_after_the_executor_has_lost_all_it_held(spark, sample_dir, job):
+    result = job(spark, sample_dir)
+    before = result.toArrow()
+    assert lose_everything(spark) > 0
+    assert_same_rows(result.toArrow(), before)
+
+
 def test_of_rows_that_share_an_id_the_greatest_stands(spark):
     table = small_table(spark, [(1, "a"), (1, "b"), (1, None), (2, None), (None, "c")], "doc_id bigint, text string")
     assert by_id(one_row_per_id(table, "doc_id"), "text") == {1: "b", 2: None}
