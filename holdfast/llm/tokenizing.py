@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Callable, Sequence
-from itertools import batched, count, repeat
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from holdfast.llm.words import Words, bounds_of, ranges
+from holdfast.llm.words import Words, bounds_of, ranges, to_bytes
+from holdfast.operators.matrices import slices
 
 # A task forgets the words that it has encoded once it knows this many.
 MAX_KNOWN_WORDS = 1 << 20
@@ -49,30 +49,32 @@ class WordEncoder(TextEncoder):
         tokens, word_end = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
         self.token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
         self.token_bytes[list(tokens.values())] = [len(token.removesuffix(word_end)) for token in tokens]
+        spelled, plain = (self.tokenizer.encode(text).ids for text in ("Yes, It is.", "yes , it is ."))
+        self.ignores_spelling = spelled == plain
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.numbers) > MAX_KNOWN_WORDS:
+        if len(self.known) > MAX_KNOWN_WORDS:
             self._forget()
-        words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self.numbers.get, vocabulary, repeat(-1)), np.int64, len(vocabulary))
+        words = Words.of(_with_fewer_spellings(texts) if self.ignores_spelling else texts)
+        numbers = np.array(pc.index_in(words.vocabulary, self.known).fill_null(-1))
         new = np.flatnonzero(numbers < 0)
         is_plain = pc.match_substring_regex(words.vocabulary.take(new), PLAIN_WORD).to_numpy(zero_copy_only=False)
         for some, encode in ((new[is_plain], self._encode_joined), (new[~is_plain], self._encode_apart)):
-            numbers[some] = self._learn(vocabulary[some].tolist(), encode)
+            numbers[some] = self._learn(words.vocabulary.take(some), encode)
         starts, lengths = self.bounds[numbers], self.bounds[numbers + 1] - self.bounds[numbers]
         return self.ids[ranges(starts[words.codes], lengths[words.codes])], bounds_of(words.sums(lengths))
 
-    def _learn(self, words: list[str], encode: Callable) -> np.ndarray:
+    def _learn(self, words: pa.Array, encode: Callable) -> np.ndarray:
         """Encode new words, and return the numbers under which they are now known."""
-        first, ids, lengths = len(self.numbers), [self.ids], [np.diff(self.bounds)]
-        self.numbers.update(zip(words, count(first)))
-        for own_ids, own_lengths in map(encode, batched(words, WORDS_PER_CALL)):
+        first, ids, lengths = len(self.known), [self.ids], [np.diff(self.bounds)]
+        for part in slices(len(words), WORDS_PER_CALL):
+            own_ids, own_lengths = encode(words[part].to_numpy(zero_copy_only=False).tolist())
             ids.append(own_ids)
             lengths.append(own_lengths)
+        self.known = pa.concat_arrays([self.known, words.cast(self.known.type)])
         self.ids, self.bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
-        return np.arange(first, len(self.numbers))
+        return np.arange(first, len(self.known))
 
     def _encode_apart(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some words, and how many each has."""
@@ -92,4 +94,15 @@ class WordEncoder(TextEncoder):
         return ids, np.diff(cuts, prepend=0)
 
     def _forget(self) -> None:
-        self.numbers, self.ids, self.bounds = {}, np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.known, self.ids, self.bounds = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """The texts with "Word," as "word ,", which leaves a third fewer different words."""
+    data, bounds = to_bytes(texts)
+    data, is_small = data.copy(), (data >= ord("a")) & (data <= ord("z"))
+    capitals = np.flatnonzero((data[1:-1] >= ord("A")) & (data[1:-1] <= ord("Z")) & is_small[2:]) + 1
+    data[capitals[data[capitals - 1] <= ord(" ")]] += ord("a") - ord("A")
+    marks = np.flatnonzero(((data[1:] == ord(".")) | (data[1:] == ord(","))) & is_small[:-1]) + 1
+    spaced, bounds = np.insert(data, marks, ord(" ")), bounds + marks.searchsorted(bounds)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(spaced))

@@ -45,7 +45,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_KNOWN_WORDS", 500)
     definition, chance = tokenizer_file("word_bpe_49k.json").read_text(), random.Random(7)
     whole, by_word = TextEncoder(definition), WordEncoder(definition)
-    parts = [*"aBs.,'!1İΣé中  \n\t\x00\x1c\x85 ́ \U0001f600", "'ll", "the", "<|endoftext|>"]
+    parts = [*"aBs.,'!1İΣé中  \n\t\x00\x1c\x85 ́ \U0001f600", "'ll", "the", " The", "<|endoftext|>"]
     for _ in range(10):
         texts = pa.array(["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(200)])
         assert all(map(np.array_equal, whole.encode(texts), by_word.encode(texts)))
