@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.corpus import one_row_per_id, valid_text
 from holdfast.llm.licence_templates import NO_GRANT, TAGS, TEMPLATES
 from holdfast.operators.joins import lookup_join
-from holdfast.sources.scratch import pinned_slim
+from holdfast.sources.scratch import pinned, pinned_slim
 
 MIN_COSINE = 0.7
 
@@ -63,10 +63,22 @@ def scan_licences(
 def match_notices(texts: DataFrame, templates: DataFrame, min_cosine: float, cues: tuple[str, ...]) -> DataFrame:
     """`doc_id`, `licence` and `cosine` of the texts in which a passage is at least `min_cosine` like a template.
 
+    Most headers recur in many files, and each is compared once. Of a text's passages, the one that matches the most
+    weight stands. "All rights reserved", which often stands beside a grant, counts only if there is none. Remaining
+    ties go to the first licence by name.
+    """
+    passages = pinned(_passages(texts, cues).withColumn("passage", F.unhex(F.md5("text"))))
+    cosines = _cosines(passages.select("passage", "text").distinct(), templates).where(F.col("cosine") >= min_cosine)
+    best = F.expr(f"min(struct(licence = '{NO_GRANT}', -evidence, -cosine, licence, cosine)) AS best")
+    matched = lookup_join(passages.drop("text"), cosines.groupBy("passage").agg(best), ["passage"], "doc_id", "inner")
+    return matched.groupBy("doc_id").agg(F.min("best").alias("best")).select("doc_id", "best.licence", "best.cosine")
+
+
+def _cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
+    """For each `passage` and template that share a term: the `licence`, the `cosine` and the matched `evidence`.
+
     A term's weight is the logarithm of its count, plus one, times its rarity among the templates. The vectors stay
-    sparse: rows of terms are joined with the templates that have them. Each passage takes its nearest template, and
-    of several passages the one that matches the most weight stands. "All rights reserved", which often stands beside
-    a grant, counts only if there is none. Remaining ties go to the first licence by name.
+    sparse: rows of terms are joined with the templates that have them.
     """
     templates = templates.where("licence IS NOT NULL").select("licence", "template").distinct()
     templates = pinned_slim(templates.withColumn("template_id", F.xxhash64("licence", "template")))
@@ -80,17 +92,14 @@ def match_notices(texts: DataFrame, templates: DataFrame, min_cosine: float, cue
     norms = weighted.groupBy("template_id").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
     vectors = weighted.join(norms, "template_id").selectExpr("term", "licence", "template_id", "weight / norm AS unit")
 
-    passage = ["doc_id", "passage"]
-    terms = pinned_slim(_term_weights(_passages(texts, cues), passage, "text"))
-    terms = lookup_join(terms, rarities, ["term"], "doc_id", "left")
+    terms = pinned_slim(_term_weights(passages, ["passage"], "text"))
     # A term of no template, such as an author's name, weighs as much as one that a quarter of them have.
-    terms = terms.withColumn("weight", F.col("weight") * F.coalesce("rarity", rarity(F.lit(total / 4))))
-    lengths = terms.groupBy(passage).agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    products = lookup_join(terms, vectors, ["term"], "doc_id", "inner").groupBy(*passage, "licence", "template_id")
-    scored = products.agg(F.expr("round(sum(weight * unit), 9) AS evidence")).join(lengths, passage)
-    close = scored.withColumn("cosine", F.expr("round(evidence / norm, 6)")).where(F.col("cosine") >= min_cosine)
-    best = F.expr(f"min(struct(licence = '{NO_GRANT}', -evidence, -cosine, licence, cosine)) AS best")
-    return close.groupBy("doc_id").agg(best).select("doc_id", "best.licence", "best.cosine")
+    weight = F.col("weight") * F.coalesce("rarity", rarity(F.lit(total / 4)))
+    terms = lookup_join(terms, rarities, ["term"], "passage", "left").withColumn("weight", weight)
+    lengths = terms.groupBy("passage").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
+    products = lookup_join(terms, vectors, ["term"], "passage", "inner").groupBy("passage", "licence", "template_id")
+    scored = products.agg(F.expr("round(sum(weight * unit), 9) AS evidence")).join(lengths, "passage")
+    return scored.withColumn("cosine", F.expr("round(evidence / norm, 6)"))
 
 
 def _passages(texts: DataFrame, cues: tuple[str, ...]) -> DataFrame:
@@ -106,7 +115,7 @@ def _passages(texts: DataFrame, cues: tuple[str, ...]) -> DataFrame:
         F.filter(F.split("text", PARAGRAPH_BREAK), has_cue).alias("paragraphs"),
     )
     passages = "array_distinct(concat(lines, paragraphs, array(array_join(paragraphs, ' '))))"
-    return parts.selectExpr("doc_id", f"posexplode({passages}) AS (passage, text)")
+    return parts.selectExpr("doc_id", f"explode({passages}) AS text")
 
 
 def _term_weights(table: DataFrame, keys: list[str], text: str) -> DataFrame:
