@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from holdfast.llm.html_names import ADVERT_WORDS, LAYOUT_WORDS, NOISE_WORDS, name_words, own_names
+
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that structure running text, and elements that lay out a page. Both end a block.
 TEXT_TAGS = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption details summary".split())
@@ -13,7 +15,8 @@ LAYOUT_TAGS = set("div section article main center hgroup address header footer
 BLOCK_TAGS = TEXT_TAGS | TABLE_TAGS | LAYOUT_TAGS
 # Elements whose content is not text for the reader, and elements that have no content.
 SILENT_TAGS = set(
-    "script style title noscript template iframe object svg canvas audio video select textarea button dialog".split()
+    "script style title noscript template iframe object svg canvas audio video dialog "
+    "select datalist textarea button label legend".split()
 )
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, where HTML lets their end tags be left out.
@@ -77,9 +80,9 @@ class _BlockReader(HTMLParser):
         elif tag == "br":
             self.pieces.append(" ")
             self.after_break = True
-        elif tag in BLOCK_TAGS:
+        elif tag in BLOCK_TAGS or _is_custom_furniture(tag):
             self._open(tag, attributes)
-        elif tag in SILENT_TAGS or tag not in VOID_TAGS | {"html", "body"} and _is_hidden(attributes):
+        elif tag in SILENT_TAGS or tag not in VOID_TAGS | {"html", "body"} and _is_unread(attributes):
             self.silent_tag, self.silent_open = tag, Counter([tag])
         elif tag == "a":
             self.in_link = "href" in attributes
@@ -113,9 +116,7 @@ class _BlockReader(HTMLParser):
         self.end_block()
         while self.current.tag == "p" or self.current.tag in HEADINGS or self.current.tag in IMPLIED_ENDS.get(tag, ()):
             self._close()
-        names = [attributes.get(name) for name in ("class", "role", "itemprop")]
-        names += [DIGITS.sub("", attributes.get("id") or ""), "hidden" if _is_hidden(attributes) else None]
-        self.current = Element(tag, " ".join(filter(None, names)), self.current)
+        self.current = Element(tag, _names(tag, attributes), self.current)
         self.elements.append(self.current)
         self.open_tags[tag] += 1
 
@@ -125,6 +126,26 @@ class _BlockReader(HTMLParser):
         return closed.tag
 
 
+def _names(tag: str, attributes: dict[str, str | None]) -> str:
+    identifier = DIGITS.sub("", attributes.get("id") or "")
+    # A heading's id, such as "search-and-rescue", spells out its text for links to point at.
+    is_anchor = tag in HEADINGS and "-" in identifier
+    names = [*map(attributes.get, ("class", "role", "itemprop")), None if is_anchor else identifier]
+    names += [None if tag in BLOCK_TAGS else tag, "hidden" if _is_hidden(attributes) else None]
+    return own_names(" ".join(filter(None, names)))
+
+
+def _is_custom_furniture(tag: str) -> bool:
+    """Whether a tag of the page's own making, such as `site-footer`, names a part of its layout."""
+    return "-" in tag and bool(name_words(tag) & (LAYOUT_WORDS | NOISE_WORDS))
+
+
+def _is_unread(attributes: dict[str, str | None]) -> bool:
+    """Whether an inline element is hidden or an advert."""
+    names = attributes.get("class")
+    return _is_hidden(attributes) or bool(names and name_words(own_names(names)) & ADVERT_WORDS)
+
+
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True

@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import valid_text
 from holdfast.llm.html_blocks import HEADINGS, TABLE_TAGS, TEXT_TAGS, Block, Element, read_blocks
+from holdfast.llm.html_names import (
+    ARTICLE_NAMES,
+    ARTICLE_TAGS,
+    ARTICLE_WORDS,
+    FURNITURE_TAGS,
+    LAYOUT_WORDS,
+    LEAD_WORDS,
+    NOISE_WORDS,
+    name_words,
+)
 from holdfast.llm.words import bounded_parts
 
 # A path is content if its smoothed score reaches this share of the page's best.
@@ -23,7 +33,7 @@ THRESHOLD = 0.45
 LAYOUT_DECAY = 0.4
 # The weight of paths outside the article, on a page that marks its article.
 OUTSIDE_ARTICLE = 0.02
-# The weight of the paths beside a headline with which the page's title begins.
+# The weight of the paths beside a headline with which the page's title begins or ends.
 BESIDE_HEADLINE = 4.0
 # A score is divided by the number of containers that the path's blocks are spread over, to this power.
 SCATTER_PENALTY = 0.5
@@ -32,20 +42,8 @@ MIN_FRAME_CHARS = 200
 # Blocks on a path with more of its text in links than this are a menu, wherever they stand.
 MAX_LINK_SHARE = 0.5
 
-# Tags, and words in class, id and role names, by which pages mark what surrounds an article, and the article itself.
-FURNITURE_TAGS = {"nav", "menu", "header", "footer", "aside"}
-LAYOUT_WORDS = set("header masthead footer sidebar side aside nav navbar navigation menu widget widgets form".split())
-NOISE_WORDS = set(
-    "ad ads advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent gdpr notice "
-    "alert disclaimer popup modal newsletter subscribe signup login search share sharing social related recommended "
-    "breadcrumb breadcrumbs pagination pager toolbar tags byline copyright contentinfo complementary hidden "
-    "comment comments commentlist reply replies respond responses discussion".split()
-)
-ARTICLE_TAGS = {"article", "main"}
-ARTICLE_NAMES = re.compile(r"\b(main|article|story|(article|post|entry|story|main)[-_]?(body|content|text))(?![-\w])")
-# Names such as "has-sidebar" or "tag-social" describe a page's state or topic, not the element.
-STATE_NAME = re.compile(r"(?<!\S)(has|no|is|tag|category)[-_]\S*|\S*\bwith(out)?[-_]\S*")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Pages wrap these in a division of their own, only to style them.
+INSET_TAGS = {"pre", "table", "figure", "blockquote"}
 PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？।؟،]")
 
 
@@ -56,6 +54,8 @@ class TagPath:
     parent: "TagPath | None"
     decay: float
     in_article: bool
+    # The body of an article passes all its score up to that, whatever it is named.
+    is_body: bool = False
     nodes: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -63,9 +63,9 @@ class TagPath:
     containers: set[Element | None] = field(default_factory=set)
     score: float = 0.0
 
-    def add(self, block: Block) -> None:
+    def add(self, block: Block, container: Element | None) -> None:
         self.nodes += 1
-        self.containers.add(block.element.parent)
+        self.containers.add(container)
         self.chars += len(block.text)
         self.link_chars += 0 if block.element.tag == "h1" else block.link_chars
         self.punctuation += len(PUNCTUATION.findall(block.text))
@@ -89,28 +89,18 @@ class TagPath:
 def main_text(html: str) -> str:
     """The content blocks of a page in their order, joined by empty lines."""
     title, elements, blocks = read_blocks(html)
-    path_of = _tag_paths(elements, _Outline(elements, blocks))
+    outline = _Outline(title, elements, blocks)
+    path_of = _tag_paths(elements, outline)
     paths, blocks = list(dict.fromkeys(path_of.values())), [block for block in blocks if block.element in path_of]
     for block in blocks:
-        path_of[block.element].add(block)
-
-    outside = OUTSIDE_ARTICLE if any(path.in_article and path.is_prose for path in paths) else 1.0
-    headlines = (block.element for block in blocks if block.element.tag in HEADINGS and title.startswith(block.text))
-    headed = {path_of[element].parent for element in headlines}
-    for path in paths:
-        if path.parent in headed and path.decay == 1:
-            headed.add(path)
-        weight = (1.0 if path.in_article else outside) * (BESIDE_HEADLINE if path in headed else 1.0)
-        path.score = weight * path.fused_ratios()
-    # Smoothing over the tree, up and then down, lifts the headings, lists and short lines among the paragraphs.
-    for path in paths[:0:-1]:
-        path.parent.score = max(path.parent.score, path.score * path.decay)
-    for path in paths[1:]:
-        path.score = max(path.score, path.parent.score * path.decay)
+        path_of[block.element].add(block, outline.containers[block.element])
+    _fuse(paths, {path_of[heading].parent for heading in outline.titled if heading in path_of})
+    _smooth(paths)
 
     least = THRESHOLD * max(path.score for path in paths)
     content = {path for path in paths if path.is_prose and path.score >= least}
-    return "\n\n".join(block.text for block in blocks if path_of[block.element] in content)
+    chosen = [number for number, block in enumerate(blocks) if path_of[block.element] in content]
+    return "\n\n".join(block.text for block in _with_own_headings(blocks, chosen, outline))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -132,12 +122,31 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _fuse(paths: list[TagPath], headed: set[TagPath]) -> None:
+    """Score each path by its ratios and its place. `headed` are the paths that directly hold the headline."""
+    outside = OUTSIDE_ARTICLE if any(path.in_article and path.is_prose for path in paths) else 1.0
+    for path in paths:
+        if path.parent in headed and path.decay == 1:
+            headed.add(path)
+        weight = (1.0 if path.in_article else outside) * (BESIDE_HEADLINE if path in headed else 1.0)
+        path.score = weight * path.fused_ratios()
+
+
+def _smooth(paths: list[TagPath]) -> None:
+    """Pass scores up the tree and then down, which lifts the headings, lists and short lines among the paragraphs."""
+    for path in paths[:0:-1]:
+        path.parent.score = max(path.parent.score, path.score * (1.0 if path.is_body else path.decay))
+    for path in paths[1:]:
+        path.score = max(path.score, path.parent.score * path.decay)
+
+
 class _Outline:
     """What each element of a page holds in all. That tells some apart even on a page without any names."""
 
-    def __init__(self, elements: list[Element], blocks: list[Block]):
+    def __init__(self, title: str, elements: list[Element], blocks: list[Block]):
         self.page, self.prose, self.links, self.blocks = elements[0], Counter(), Counter(), Counter()
-        self.headlines = Counter(element for element in elements if element.tag == "h1")
+        self.titled = _titled_headings(title, blocks)
+        self.headlines = Counter(element for element in elements if element.tag == "h1" or element in self.titled)
         self.articles = Counter(element for element in elements if element.tag in ARTICLE_TAGS)
         for block in blocks:
             self.prose[block.element] += len(block.text) - block.link_chars
@@ -146,6 +155,20 @@ class _Outline:
         for totals in (self.prose, self.links, self.blocks, self.headlines, self.articles):
             for element in elements[:0:-1]:
                 totals[element.parent] += totals[element]
+        # An element's container is the nearest one around it that is an article or holds any other block.
+        self.containers, self.inset_wrappers = {self.page: None}, set()
+        for element in elements[1:]:
+            is_wrapped = self.is_alone(element) and element.parent.tag not in ARTICLE_TAGS
+            self.containers[element] = self.containers[element.parent] if is_wrapped else element.parent
+        for element in elements[:0:-1]:
+            if (element.tag in INSET_TAGS or element in self.inset_wrappers) and self.is_alone(element):
+                self.inset_wrappers.add(element.parent)
+
+    def is_alone(self, element: Element) -> bool:
+        return self.blocks[element] == self.blocks[element.parent]
+
+    def is_whole_page(self, element: Element) -> bool:
+        return self.blocks[element] == self.blocks[self.page]
 
     def is_bulk(self, element: Element) -> bool:
         return self.blocks[element] > 1 and 2 * self.prose[element] > self.prose[self.page]
@@ -153,42 +176,91 @@ class _Outline:
     def is_menu(self, element: Element) -> bool:
         return self.blocks[element] > 1 and self.links[element] > self.prose[element]
 
-    def is_furniture(self, element: Element, names: str) -> bool:
+    def is_furniture(self, element: Element, words: set[str]) -> bool:
         """Whether its tag or names mark an element as no part of the article, and it does not merely frame that."""
-        words = {word.lower() for word in NAME_WORD.findall(names)}
         may_frame = self.is_bulk(element) and (self.prose[element] >= MIN_FRAME_CHARS or self.articles[element] > 0)
         if element.tag in FURNITURE_TAGS or "hidden" in words:
             return True
         if may_frame and self.headlines[element]:
             return False
         is_layout = element.tag == "form" or element.tag not in HEADINGS and bool(words & LAYOUT_WORDS)
-        is_whole_page = may_frame and self.blocks[element] == self.blocks[self.page]
-        return bool(words & NOISE_WORDS) or is_layout and not is_whole_page
+        return bool(words & NOISE_WORDS) or is_layout and not (may_frame and self.is_whole_page(element))
+
+    def is_own_header(self, element: Element, words: set[str], in_article: bool) -> bool:
+        """Whether an element is the header of the article, and not that of the site."""
+        if element.tag != "header" and "header" not in words or words & NOISE_WORDS:
+            return False
+        heads_the_prose = self.is_bulk(element.parent) and not self.is_whole_page(element.parent)
+        has_only_headline = self.headlines[element] == self.headlines[self.page] and not self.links[element]
+        return in_article or bool(words & ARTICLE_WORDS) or heads_the_prose and has_only_headline
+
+
+def _titled_headings(title: str, blocks: list[Block]) -> set[Element]:
+    """The longest of the headings with which the page's title begins or ends. A shorter one names the site."""
+    headings = (block for block in blocks if block.element.tag in HEADINGS)
+    quoted = [block for block in headings if title.startswith(block.text) or title.endswith(block.text)]
+    longest = max((len(block.text) for block in quoted), default=0)
+    return {block.element for block in quoted if len(block.text) == longest}
 
 
 def _tag_paths(elements: list[Element], outline: _Outline) -> dict[Element, TagPath]:
-    """The path of every element that is not furniture, parents first."""
-    path_of, known = {elements[0]: TagPath(None, LAYOUT_DECAY, False)}, {}
+    """The path of every element that is not furniture, parents first.
+
+    Of the article's own header only the headings count, as if they stood in its place.
+    """
+    path_of, known, past_header = {elements[0]: TagPath(None, LAYOUT_DECAY, False)}, {}, {}
     for element in elements[1:]:
-        parent = path_of.get(element.parent) or _past_article_header(element, path_of)
-        tag, names = element.tag, STATE_NAME.sub("", element.names)
-        if parent is None or outline.is_furniture(element, names):
+        tag, names, parent = element.tag, element.names, path_of.get(element.parent) or past_header.get(element.parent)
+        if parent is None:
+            continue
+        if outline.is_furniture(element, words := name_words(names)):
+            if outline.is_own_header(element, words, parent.in_article):
+                past_header[element] = parent
+            continue
+        if element.parent in past_header and tag not in HEADINGS:
+            past_header[element] = parent
             continue
         shape = outline.is_bulk(element), outline.is_menu(element), outline.headlines[element] > 0
         if (key := (parent, tag, "" if tag in TEXT_TAGS else names, shape)) not in known:
-            is_text = tag in TEXT_TAGS or tag in TABLE_TAGS and (parent.in_article or not any(shape))
+            is_inset = tag in TABLE_TAGS or element in outline.inset_wrappers
+            is_text = tag in TEXT_TAGS or is_inset and (parent.in_article or not any(shape))
             is_article = tag in ARTICLE_TAGS or bool(ARTICLE_NAMES.search(names.lower()))
-            # Inside an article, sections and nameless divisions only group its paragraphs.
-            groups = parent.in_article and tag not in ARTICLE_TAGS and (is_article or tag == "section" or not names)
-            known[key] = TagPath(parent, 1.0 if is_text or groups else LAYOUT_DECAY, is_article or parent.in_article)
+            # Inside an article, its lead, sections and nameless divisions only group its paragraphs.
+            is_part = is_article or tag == "section" or not names or bool(words & LEAD_WORDS)
+            groups = parent.in_article and tag not in ARTICLE_TAGS and is_part
+            decay = 1.0 if is_text or groups else LAYOUT_DECAY
+            is_body = element.parent.tag == "article" and outline.is_bulk(element)
+            known[key] = TagPath(parent, decay, is_article or parent.in_article, is_body)
         path_of[element] = known[key]
     return path_of
 
 
-def _past_article_header(element: Element, path_of: dict[Element, TagPath]) -> TagPath | None:
-    """The article's path, for a headline that stands in the article's own header."""
-    header = element.parent
-    if element.tag == "h1" and (header.tag == "header" or "header" in header.names):
-        article = path_of.get(header.parent)
-        return article if article and article.in_article else None
-    return None
+def _with_own_headings(blocks: list[Block], chosen: list[int], outline: _Outline) -> list[Block]:
+    """The chosen blocks, after judging headings by what they head, since their own ratios say little.
+
+    The headline joins an article that begins without one. A last heading goes if its container was otherwise rejected.
+    """
+    article = [blocks[number] for number in chosen]
+    if not article:
+        return article
+    last, container = article[-1].element, outline.containers[article[-1].element]
+    if len(article) > 1 and last.tag in HEADINGS and not _is_within(article[-2].element, container):
+        article.pop()
+    if any(block.element.tag == "h1" or block.element in outline.titled for block in article):
+        return article
+    before = [block for block in blocks[: chosen[0]] if block.element.tag in HEADINGS]
+    titled = [block for block in before if block.element in outline.titled]
+    nearest = [block for block in before if block.element.tag == "h1"][-1:]
+    return (nearest if nearest and _heads(nearest[0], article[0], outline) else titled[-1:]) + article
+
+
+def _heads(heading: Block, block: Block, outline: _Outline) -> bool:
+    """Whether the two stand together in a part of the page."""
+    container = outline.containers[heading.element]
+    return bool(container) and _is_within(block.element, container) and container is not outline.page
+
+
+def _is_within(element: Element | None, container: Element | None) -> bool:
+    while element is not None and element is not container:
+        element = element.parent
+    return element is container

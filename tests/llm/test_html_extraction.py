@@ -16,6 +16,7 @@ BODY = f"<h1>Flood</h1><p>{FIRST}<h2>Rescue</h2><p>Yes.</p><ul><li>blankets<li>s
 MENU = "<ul>" + "".join(f"<li><a href='/{name}'>{name}</a>" for name in ("Home", "World", "Sport")) + "</ul>"
 NOISE = "Buy now, pay later. Offer ends soon!"
 COMMENTS = f"<div><b>Reader</b><p>{'I disagree, strongly. ' * 30}</p></div>" * 5
+HEADLINE, TEXT = "<h1>Flood</h1>", BODY.removeprefix("<h1>Flood</h1>")
 REMARKS = f"<div><b>Reader</b><p>{FIRST} {SECOND}</p></div>" * 8
 
 LAYOUTS = {
@@ -32,8 +33,20 @@ LAYOUTS = {
     "nameless comments": f"<div>{MENU}</div><div>{BODY}</div><div>{REMARKS}</div><div>{NOISE}</div>",
     "misnamed frame": f"<div class='page comments-open'><div class=sidebar>{NOISE}</div><div>{BODY}</div></div>",
     "long sidebar": f"<div>{BODY}</div><div id=sidebar>{f'<p>{NOISE * 5}' * 5}</div>",
-    "own header": "<article><header><h1>Flood</h1><p>By A. Writer</p></header>" + BODY.removeprefix("<h1>Flood</h1>"),
+    "own header": f"<article><header>{HEADLINE}<p>By A. Writer</p></header>{TEXT}",
     "hidden": f"<div>{BODY}<p hidden>{NOISE}</p><span style='display: none'>{NOISE}</span>{MENU}</div>",
+    "headline beside the text": f"{MENU}<div class=a>{HEADLINE}<div class=b>{TEXT}</div></div><div>{NOISE}</div>",
+    "wrapped headline": f"{MENU}<div class=a><div class=t>{HEADLINE}</div><div class=b>{TEXT}</div></div>",
+    "headline before the article": f"<div>{HEADLINE}<article>{TEXT}</article></div>",
+    "named own header": f"<div class=post-header>{HEADLINE}</div><div class=post-content>{TEXT}</div>",
+    "deep own header": f"<article><header><div class=wrap><h2>Flood</h2>{MENU}</div></header>{TEXT}</article>",
+    "nameless own header": f"{MENU}<div><header>{HEADLINE}</header>{TEXT}</div>",
+    "site name as heading": f"<div class=t><h1>Daily</h1></div>{MENU}<div class=a><h2>Flood</h2>{TEXT}</div>",
+    "frame named sidebar": f"<div class=sidebar-right><div><h2>Flood</h2>{TEXT}</div></div><footer>{NOISE}</footer>",
+    "inline adverts": f"<article>{BODY}<span class=ad>{NOISE}</span><ins class=adsbygoogle>{NOISE}</ins></article>",
+    "loose form fields": f"<article>{BODY}<div><label>Your mail</label><input></div></article>",
+    "custom elements": f"<site-header>{NOISE}</site-header><cookie-banner><p>{NOISE}</cookie-banner>{BODY}",
+    "comments as articles": f"<article>{BODY}<section><h2>Talk</h2>{f'<article><p>{FIRST}</article>' * 3}</section>",
 }
 
 
@@ -43,6 +56,22 @@ def test_exactly_the_article_is_found(layout):
     assert main_text(f"{head}<body><!-- <p>{NOISE} -->{LAYOUTS[layout]}</body>").split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    ("article", "blocks"),
+    [
+        (f"<div class=part><p>{FIRST}</p></div>" * 9, [FIRST] * 9),
+        (f"<p>{FIRST}<div class=code><div><pre>x = 1</pre></div></div><p>{SECOND}", [FIRST, "x = 1", SECOND]),
+        (f"<article><div class=lead>Wet.</div><div class=b>{f'<p>{FIRST}' * 9}</article>", ["Wet.", *[FIRST] * 9]),
+        (f"<p>{FIRST}<h2 id=search-and-rescue>Search</h2><p>{SECOND}", [FIRST, "Search", SECOND]),
+        (f"<p>{FIRST}<p>{SECOND}<h2>The end</h2>", [FIRST, SECOND, "The end"]),
+    ],
+    ids=["wrapped paragraphs", "wrapped code", "lead", "anchored heading", "closing heading"],
+)
+def test_no_part_of_an_article_is_lost_to_its_wrapping(article, blocks):
+    page = f"<title>Sun | Flood</title><div><h1>Sun</h1></div>{MENU}<div class=a>{HEADLINE}{article}</div>"
+    assert main_text(f"{page}<div class=c>{NOISE}</div>").split("\n\n") == ["Flood", *blocks]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
