@@ -12,17 +12,21 @@ from holdfast.operators.joins import lookup_join
 from holdfast.sources.scratch import pinned, pinned_slim
 
 MIN_COSINE = 0.7
+# A passage this much like a template quotes it. One that is less so may only mention the licence.
+QUOTING_COSINE = 0.9
+# The most paragraphs that one notice is spread over, as when each of its conditions has its own.
+NOTICE_PARAGRAPHS = 4
 
 LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-._][^/]*)?$"
 # Every licence wording has one of these, so text without any is not compared. Other templates need their own.
-LEGAL_CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain")
+LEGAL_CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain", "cc0")
 TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)*"
 # Paragraphs lie between lines without a letter or digit, such as the empty lines of a comment.
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 
 
 def builtin_templates(spark: SparkSession) -> DataFrame:
-    """Rows of `licence` and `template` for about twenty common licences."""
+    """Rows of `licence` and `template` for over thirty common licences."""
     rows = [F.struct(F.lit(name).alias("licence"), F.lit(text).alias("template")) for name, text in TEMPLATES + TAGS]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
@@ -63,15 +67,27 @@ def scan_licences(
 def match_notices(texts: DataFrame, templates: DataFrame, min_cosine: float, cues: tuple[str, ...]) -> DataFrame:
     """`doc_id`, `licence` and `cosine` of the texts in which a passage is at least `min_cosine` like a template.
 
-    Most headers recur in many files, and each is compared once. Of a text's passages, the one that matches the most
-    weight stands. "All rights reserved", which often stands beside a grant, counts only if there is none. Remaining
-    ties go to the first licence by name.
+    Most headers recur in many files, and each is compared once. Of overlapping passages, the notice is the one with
+    the most matched weight times cosine, and a tie goes to the first licence by name. A text's first notice stands,
+    since a licence file goes on to list the licences of what is bundled. But one that quotes a template comes before
+    one that resembles it, and "All rights reserved", which often stands beside a grant, counts only if there is none.
     """
     passages = pinned(_passages(texts, cues).withColumn("passage", F.unhex(F.md5("text"))))
     cosines = _cosines(passages.select("passage", "text").distinct(), templates).where(F.col("cosine") >= min_cosine)
-    best = F.expr(f"min(struct(licence = '{NO_GRANT}', -evidence, -cosine, licence, cosine)) AS best")
+    best = F.expr(f"min(struct(licence = '{NO_GRANT}' AS no_grant, -evidence * cosine, licence, cosine)) AS best")
     matched = lookup_join(passages.drop("text"), cosines.groupBy("passage").agg(best), ["passage"], "doc_id", "inner")
-    return matched.groupBy("doc_id").agg(F.min("best").alias("best")).select("doc_id", "best.licence", "best.cosine")
+    first = F.expr(f"min_by(best, struct(best.no_grant, closest < {QUOTING_COSINE}, start)) AS best")
+    return _notices(matched).groupBy("doc_id").agg(first).select("doc_id", "best.licence", "best.cosine")
+
+
+def _notices(matched: DataFrame) -> DataFrame:
+    """The passages that are the `best` in each of their paragraphs, with the `closest` cosine to a grant in those."""
+    covered = matched.repartition("doc_id").selectExpr("*", "explode(sequence(start, stop - 1)) AS paragraph")
+    contests = covered.groupBy("doc_id", "paragraph").agg(
+        F.expr("min(struct(best, start, stop)) AS winner"), F.expr("max(IF(best.no_grant, 0, best.cosine)) AS closest")
+    )
+    winners = contests.groupBy("doc_id", "winner").agg(F.count("*").alias("won"), F.max("closest").alias("closest"))
+    return winners.select("doc_id", "winner.*", "won", "closest").where("won = stop - start")
 
 
 def _cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -103,19 +119,23 @@ def _cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _passages(texts: DataFrame, cues: tuple[str, ...]) -> DataFrame:
-    """What may be a notice: each line and each paragraph that has a cue, and a text's such paragraphs joined."""
+    """What may be a notice: each line that has a cue, and each short run of the paragraphs that have one.
+
+    `start` and the exclusive `stop` count those paragraphs.
+    """
 
     def has_cue(text: Column) -> Column:
         return F.greatest(F.lit(False), *(text.contains(cue) for cue in cues))
 
     legal = texts.select("doc_id", F.lower("text").alias("text")).where(has_cue(F.col("text")))
-    parts = legal.select(
-        "doc_id",
-        F.filter(F.split("text", "\n"), has_cue).alias("lines"),
-        F.filter(F.split("text", PARAGRAPH_BREAK), has_cue).alias("paragraphs"),
-    )
-    passages = "array_distinct(concat(lines, paragraphs, array(array_join(paragraphs, ' '))))"
-    return parts.selectExpr("doc_id", f"explode({passages}) AS text")
+    parts = legal.select("doc_id", F.filter(F.split("text", PARAGRAPH_BREAK), has_cue).alias("paragraphs"))
+    following = f"transform(paragraphs, (paragraph, start) -> slice(paragraphs, start + 1, {NOTICE_PARAGRAPHS}))"
+    opened = parts.selectExpr("doc_id", f"posexplode_outer({following}) AS (start, following)")
+    runs = opened.selectExpr("*", "explode(sequence(1, array_size(following))) AS length")
+    whole = F.expr("array(array_join(slice(following, 1, length), ' '))")
+    lines = F.filter(F.split(F.col("following")[0], "\n"), has_cue)
+    passages = F.explode(F.when(F.col("length") == 1, F.array_union(whole, lines)).otherwise(whole))
+    return runs.select("doc_id", "start", F.expr("start + length AS stop"), passages.alias("text"))
 
 
 def _term_weights(table: DataFrame, keys: list[str], text: str) -> DataFrame:

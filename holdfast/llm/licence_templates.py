@@ -7,12 +7,33 @@ GNU_NOTICE = (
     "Public License as published by the Free Software Foundation, either version {version} of the License, or (at "
     "your option) any later version."
 )
+GNU_WORDINGS = (
+    GNU_NOTICE,
+    "GNU {name} Public License Version {version}, {date}",
+    "This work is licensed under the GNU {name} Public License, version {version}.",
+)
 GNU_LICENCES = {
-    "GPL-2.0": ("program", "General", "2"),
-    "GPL-3.0": ("program", "General", "3"),
-    "LGPL-2.1": ("library", "Lesser General", "2.1"),
-    "LGPL-3.0": ("library", "Lesser General", "3"),
-    "AGPL-3.0": ("program", "Affero General", "3"),
+    "GPL-1.0": ("program", "General", "1", "February 1989"),
+    "GPL-2.0": ("program", "General", "2", "June 1991"),
+    "GPL-3.0": ("program", "General", "3", "29 June 2007"),
+    "LGPL-2.0": ("library", "Library General", "2", "June 1991"),
+    "LGPL-2.1": ("library", "Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": ("library", "Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": ("program", "Affero General", "3", "19 November 2007"),
+}
+# The headings with which the full texts of other licences begin.
+TITLES = {
+    "Artistic-1.0": 'The "Artistic License"',
+    "Artistic-2.0": "The Artistic License 2.0",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CDDL-1.0": "Common Development and Distribution License (CDDL) Version 1.0",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "PSF-2.0": "Python Software Foundation License Version 2",
 }
 CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -31,6 +52,7 @@ BSD_CONDITIONS = (
 )
 
 TEMPLATES = (
+    *TITLES.items(),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     (
@@ -64,12 +86,18 @@ TEMPLATES = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ),
+    (
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely, subject to the following restrictions:",
+    ),
+    ("CC0-1.0", "CC0 1.0 Universal"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     (NO_GRANT, "All rights reserved."),
     *(
-        (licence, wording.format(work=work, name=name, version=version))
-        for licence, (work, name, version) in GNU_LICENCES.items()
-        for wording in (GNU_NOTICE, "This work is licensed under the GNU {name} Public License, version {version}.")
+        (licence, wording.format(work=work, name=name, version=version, date=date))
+        for licence, (work, name, version, date) in GNU_LICENCES.items()
+        for wording in GNU_WORDINGS
     ),
     *(
         (f"CC-{code}-4.0", wording)

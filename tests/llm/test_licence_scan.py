@@ -52,6 +52,23 @@ def test_files_inherit_from_the_nearest_recognised_licence_file(spark):
     assert scan_licences(files.limit(0), builtin_templates(spark)).count() == 0
 
 
+def test_a_long_licence_file_is_named_by_its_own_notice_not_by_what_it_bundles_or_mentions(spark):
+    clauses = WORDING["BSD-3-Clause"].replace(": ", ":\n\n").replace(". ", ".\n\n")
+    terms = "\n\n".join(f"{number}. Nothing in this section of the license binds a carrier." for number in range(9))
+    cases = [
+        ("BSD-3-Clause", f"BSD 3-Clause License\n\nCopyright 2020 Example Ltd.\n\n{clauses}\n\n{terms}"),
+        ("BSD-2-Clause", clauses.rpartition("\n\n")[0] + f"\n\n{terms}"),
+        ("Apache-2.0", f"Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\n{terms}"),
+        ("GPL-1.0", f"GNU GENERAL PUBLIC LICENSE\n Version 1, February 1989\n\n{terms}"),
+        ("LGPL-3.0", f"GNU LESSER GENERAL PUBLIC LICENSE\r\nVersion 3, 29 June 2007\r\n\r\n{terms}"),
+        ("CC0-1.0", f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{terms}"),
+        ("ISC", f"Not under the GNU General Public License.\n\n{terms}\n\n{WORDING['ISC']}\n\n{terms}"),
+    ]
+    rows = [(number, str(number), "LICENSE", f"{text}\n\n{WORDING['MIT']}") for number, (_, text) in enumerate(cases)]
+    found = scan_licences(small_table(spark, rows, FILE_COLUMNS), builtin_templates(spark))
+    assert by_id(found, "licence") == {number: licence for number, (licence, _) in enumerate(cases)}
+
+
 def test_cosines_equal_those_of_dense_vectors(spark):
     chance = random.Random(9)
     vocabulary = [f"w{letter}" for letter in ascii_lowercase]
