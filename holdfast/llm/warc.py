@@ -14,18 +14,29 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.llm.corpus import one_row_per_id
-from holdfast.llm.warc_format import SKIPPABLE_MAGIC, DamagedArchiveError, Record, decode_archive, encode_archive
+from holdfast.llm.http_messages import payload_text
+from holdfast.llm.warc_format import (
+    MAX_RECORD_BYTES,
+    SKIPPABLE_MAGIC,
+    DamagedArchiveError,
+    Record,
+    decode_archive,
+    encode_archive,
+)
 from holdfast.llm.words import SLICE_BYTES, text_slices
 from holdfast.operators.joins import lookup_join, lookup_side
+from holdfast.operators.partitioning import salted_join
 from holdfast.session import map_together, shuffle_tasks
 from holdfast.sources.folders import Folder
-from holdfast.sources.scratch import pinned
+from holdfast.sources.scratch import pinned, stored
 
 EXTENSION = ".warc.zst"
 RECORDS = (
     "file string, offset bigint, record_type string, record_id string, target_uri string, date string, "
-    "refers_to string, payload_digest string, payload_bytes bigint, payload binary, error string"
+    "refers_to string, status int, content_type string, content_encoding string, "
+    "payload_digest string, payload_bytes bigint, payload binary, error string"
 )
+PAGES = "record_id string, url string, date string, refers_to string, html binary"
 RECORD_ID = "<urn:page:{}>"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -82,8 +93,9 @@ def read_archives(
 ) -> DataFrame:
     """One row of `RECORDS` for each record of the `.warc.zst` files at or below `path`.
 
-    A revisit has a null `payload`, and its `payload_bytes` is the length that its HTTP headers state. A damaged record
-    fails the job if `strict`. Otherwise it gives a row with only `file`, `offset` and `error`, and reading goes on.
+    The `payload` is freed of chunking, but not of its `content_encoding`. A revisit has none, and its `payload_bytes`
+    is the length that its HTTP headers state. A damaged record fails the job if `strict`. Otherwise it gives a row
+    with only `file`, `offset` and `error`, and reading goes on.
     """
     schema = StructType.fromDDL(RECORDS)
     arrow_schema = to_arrow_schema(schema)
@@ -100,6 +112,38 @@ def read_archives(
     return files.where(is_small).select("path", "content").union(large).mapInArrow(decode, schema)
 
 
+def pages_of(records: DataFrame) -> DataFrame:
+    """`record_id`, `url`, `date` and decoded `html` of every response or revisit among `RECORDS` that is a web page.
+
+    That is one with status 200 and an HTML content type, or that states neither. A revisit gets the text of the record
+    that it refers to. The html is null if that record is missing or if the payload cannot be uncompressed.
+    """
+    schema = StructType.fromDDL(PAGES)
+    arrow_schema = to_arrow_schema(schema)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages = (_page(row) for batch in batches for row in batch.to_pylist())
+        for group in _by_size(((page, 512 + len(page["html"] or b"")) for page in pages), SLICE_BYTES):
+            yield pa.RecordBatch.from_pylist(group, arrow_schema)
+
+    fetched = records.where("record_type IN ('response', 'revisit') AND coalesce(status, 200) = 200")
+    pages = stored(fetched.where("coalesce(content_type, 'html') ILIKE '%html%'").mapInArrow(decode, schema))
+    responses, revisits = pages.where("refers_to IS NULL"), pages.where("refers_to IS NOT NULL").drop("html")
+    wanted = lookup_side(revisits.select("refers_to").distinct())
+    originals = responses.selectExpr("record_id AS refers_to", "html").join(wanted, "refers_to", "left_semi")
+    originals = originals.groupBy("refers_to").agg(F.max("html").alias("html"))
+    resolved = responses.unionByName(salted_join(revisits, originals, ["refers_to"], "record_id", "left"))
+    return resolved.selectExpr("record_id", "url", "date", "string(html) AS html")
+
+
+def _page(record: dict) -> dict:
+    page = {"record_id": record["record_id"], "url": record["target_uri"], "date": record["date"], "html": None}
+    if record["record_type"] == "revisit":
+        return page | {"refers_to": record["refers_to"]}
+    text = payload_text(record["payload"], record["content_type"], record["content_encoding"], MAX_RECORD_BYTES)
+    return page if text is None else page | {"html": text.encode(errors="replace")}
+
+
 def _page_record(stamp: str, page_id: int, url: bytes, payload: bytes, digest: str, refers_to: int | None) -> Record:
     headers = {
         "WARC-Type": "response",
@@ -133,7 +177,7 @@ def _open(address: str) -> io.BufferedReader:
 
 
 def _columns(record: Record) -> dict:
-    headers, (http, payload) = record.headers, record.message()
+    headers, http, payload = record.headers, record.message.headers, record.message.payload
     length = len(payload)
     if headers["warc-type"] == "revisit":
         stated = http.get("content-length", "")
@@ -144,6 +188,9 @@ def _columns(record: Record) -> dict:
         "target_uri": headers.get("warc-target-uri"),
         "date": headers["warc-date"],
         "refers_to": headers.get("warc-refers-to"),
+        "status": record.message.status,
+        "content_type": http.get("content-type"),
+        "content_encoding": http.get("content-encoding"),
         "payload_digest": headers.get("warc-payload-digest"),
         "payload_bytes": length,
         "payload": payload,

@@ -2,19 +2,25 @@
 
 import base64
 import hashlib
+import re
 import struct
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import BinaryIO
 
 import zstandard
 
 from holdfast.errors import HoldfastError
+from holdfast.llm.http_messages import Message, parse_head
 
 # The magic numbers of RFC 8878, and the skippable frame that the WARC convention reserves for the dictionary.
 FRAME_MAGIC, SKIPPABLE_MAGIC, DICTIONARY_MAGIC = 0xFD2FB528, 0x184D2A50, 0x184D2A5D
 VERSIONS = (b"WARC/1.0", b"WARC/1.1")
 MANDATORY_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
+DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
+# A record with one of these headers holds only part of the payload that its digest is of.
+PARTIAL_HEADERS = ("warc-truncated", "warc-segment-number")
 BLANK_LINE = b"\r\n\r\n"
 
 DICTIONARY_BYTES = 32 << 10
@@ -39,34 +45,31 @@ class Record:
 
     @classmethod
     def parse(cls, content: bytes) -> "Record":
-        """Read exactly one record, checking its version, mandatory headers, length and digests."""
+        """Read exactly one record, checking its version, mandatory headers, date, length and digests."""
         head, _, rest = content.partition(BLANK_LINE)
         version, headers = parse_head(head)
         if version not in VERSIONS:
             raise DamagedArchiveError(f"Not a WARC version: {version[:20]!r}")
         if missing := [name for name in MANDATORY_HEADERS if not headers.get(name)]:
             raise DamagedArchiveError(f"Missing headers: {', '.join(missing)}")
+        if not DATE.fullmatch(headers["warc-date"]):
+            raise DamagedArchiveError(f"Not a WARC date: {headers['warc-date'][:40]}")
         if not rest.endswith(BLANK_LINE) or headers["content-length"].lstrip("0") != str(len(rest) - 4).lstrip("0"):
             raise DamagedArchiveError(f"Content-Length {headers['content-length'][:20]} does not match the block")
         record = cls(headers, rest[:-4])
         _check_digest(headers.get("warc-block-digest"), record.block)
-        if headers["warc-type"] != "revisit":
-            _check_digest(headers.get("warc-payload-digest"), record.message()[1])
+        if headers["warc-type"] != "revisit" and headers.keys().isdisjoint(PARTIAL_HEADERS):
+            # Crawlers differ in whether the digest covers the chunking.
+            _check_digest(headers.get("warc-payload-digest"), record.message.payload, record.message.body)
         return record
 
-    def message(self) -> tuple[dict[str, str], bytes]:
-        """The HTTP headers, if the block has any, and the payload."""
-        if not self.headers.get("content-type", "").startswith("application/http"):
-            return {}, self.block
-        head, _, payload = self.block.partition(BLANK_LINE)
-        return parse_head(head)[1], payload
-
-
-def parse_head(head: bytes) -> tuple[bytes, dict[str, str]]:
-    """The first line and the named fields of a WARC or HTTP head. A line that starts with a blank continues a field."""
-    first, *lines = head.replace(b"\r\n ", b" ").replace(b"\r\n\t", b" ").split(b"\r\n")
-    fields = (line.decode(errors="replace").partition(":") for line in lines)
-    return first, {name.strip().lower(): value.strip() for name, _, value in fields}
+    @cached_property
+    def message(self) -> Message:
+        """The block's HTTP message. Any other block is a body of the record's own content type."""
+        kind = self.headers.get("content-type", "")
+        if kind.lower().startswith("application/http"):
+            return Message.parse(self.block)
+        return Message(None, {"content-type": kind} if kind else {}, self.block)
 
 
 def encode_archive(records: Sequence[bytes], samples: int = 512) -> bytes:
@@ -146,10 +149,11 @@ def _read(stream: BinaryIO, length: int) -> bytes:
     return content
 
 
-def _check_digest(stated: str | None, content: bytes) -> None:
-    """Digests are `algorithm:value`, in hexadecimal or base 32. Those of an unknown algorithm pass."""
+def _check_digest(stated: str | None, *readings: bytes) -> None:
+    """One of the readings must have the digest, `algorithm:value` in hexadecimal or base 32, if that is a known one."""
     algorithm, _, value = (stated or "").lower().partition(":")
     if algorithm in ("md5", "sha1", "sha256", "sha512"):
-        digest = hashlib.new(algorithm, content).digest()
-        if value != digest.hex() and value.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
+        digests = (hashlib.new(algorithm, content).digest() for content in readings)
+        spellings = (text for digest in digests for text in (digest.hex(), base64.b32encode(digest).decode().lower()))
+        if not any(value.rstrip("=") == text.rstrip("=") for text in spellings):
             raise DamagedArchiveError(f"The {algorithm} digest does not match")

@@ -1,14 +1,17 @@
 """The pages and archives here are made up for the tests, and some are damaged on purpose."""
 
+import gzip
 import hashlib
 import io
 import struct
+import zlib
 
 import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from holdfast.llm.warc import read_archives, write_archives
+from holdfast.llm.http_messages import payload_text
+from holdfast.llm.warc import pages_of, read_archives, write_archives
 from holdfast.llm.warc_format import DICTIONARY_MAGIC, Record, decode_archive, encode_archive
 from holdfast.sources.tables import small_table
 from tests.llm.support import by_id, untidy
@@ -16,6 +19,13 @@ from tests.llm.support import by_id, untidy
 PAGE_COLUMNS = "page_id bigint, url string, html string"
 HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2020-01-01T00:00:00Z"}
 GOOD = Record(HEADERS, b"hello").to_bytes()
+CHUNKED = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+CHUNKS = b"2;note=x\r\nhe\r\n3\r\nllo\r\n0\r\n\r\n"
+
+
+def response(block, number=1, extra=None):
+    own = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:x:{number}>", "Content-Type": "application/http"}
+    return Record(HEADERS | own | (extra or {}), block).to_bytes()
 
 
 def outcomes(archive):
@@ -74,6 +84,8 @@ def test_an_uncompressed_dictionary_and_none_at_all_are_both_read():
     [
         (zstandard.compress(GOOD.replace(b"WARC/1.1", b"WARC/9")), "version"),
         (zstandard.compress(GOOD.replace(b"WARC-Date", b"Date")), "warc-date"),
+        (zstandard.compress(GOOD.replace(b"2020-01-01T", b"noon ")), "Not a WARC date"),
+        (zstandard.compress(response(CHUNKED + CHUNKS, extra={"WARC-Payload-Digest": "md5:00"})), "digest"),
         (zstandard.compress(GOOD.replace(b"Length: 5", b"Length: 4")), "Content-Length"),
         (zstandard.compress(GOOD + GOOD), "Content-Length"),
         (zstandard.compress(Record(HEADERS | {"WARC-Block-Digest": "sha1:AAAA"}, b"").to_bytes()), "digest"),
@@ -93,3 +105,58 @@ def test_a_cut_off_archive_fails_the_job_or_gives_an_error_row(spark, tmp_path):
     assert (first.payload, first.error, second.offset) == (b"hello", None, len(frame))
     with pytest.raises(PythonException, match="cut off"):
         read_archives(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize(
+    ("block", "extra", "digested", "payload"),
+    [
+        (CHUNKED + CHUNKS, {}, b"hello", b"hello"),
+        (CHUNKED + CHUNKS, {}, CHUNKS, b"hello"),
+        (CHUNKED + b"hello", {}, b"hello", b"hello"),
+        (b"HTTP/1.0 200 OK\nServer: old\n\nhello", {}, b"hello", b"hello"),
+        (b"HTTP/1.1 200 OK\r\n\r\nhel", {"WARC-Truncated": "length"}, b"hello", b"hel"),
+        (b"HTTP/1.1 200 OK\r\n\r\nhel", {"WARC-Segment-Number": "1"}, b"hello", b"hel"),
+    ],
+    ids=["chunked", "digest of the chunks", "already joined", "bare line feeds", "truncated", "first segment"],
+)
+def test_sound_records_of_other_crawlers_pass_their_digest(block, extra, digested, payload):
+    digest = {"WARC-Payload-Digest": f"sha1:{hashlib.sha1(digested).hexdigest()}"}
+    assert Record.parse(response(block, extra=extra | digest)).message.payload == payload
+
+
+@pytest.mark.parametrize(
+    ("payload", "content_type", "encoding", "text"),
+    [
+        (gzip.compress("é".encode()), None, "GZIP", "é"),
+        (zlib.compress("да".encode("koi8-r")), "text/html; charset=KOI8-R", "deflate", "да"),
+        (zstandard.compress(b"<meta charset='latin1'>\x80"), "text/html", "zstd", "<meta charset='latin1'>€"),
+        ("é".encode("utf-16"), "text/html; charset=utf-8", None, "é"),
+        (b"a\xff", "text/html; charset=hex", None, "a\ufffd"),
+        (b"plain", None, "gzip", None),
+        (b"plain", None, "unheard-of", None),
+        (gzip.compress(b"x" * 101), None, "gzip", None),
+    ],
+    ids=["gzip", "stated charset", "own charset", "byte order mark", "no charset", "broken", "unknown", "too large"],
+)
+def test_a_payload_is_uncompressed_and_read_in_its_charset(payload, content_type, encoding, text):
+    assert payload_text(payload, content_type, encoding, max_bytes=100) == text
+
+
+def test_pages_are_the_html_responses_and_the_revisits_of_them(spark, tmp_path):
+    page = response(b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n" + gzip.compress("<p>é".encode()), 1)
+    records = [
+        page,
+        page,
+        response(b"", 2, {"WARC-Type": "revisit", "WARC-Refers-To": "<urn:x:1>"}),
+        response(b"", 3, {"WARC-Type": "revisit", "WARC-Refers-To": "<urn:x:lost>"}),
+        response(b"HTTP/1.1 200 OK\r\nContent-Type: Text/HTML\r\n\r\n", 4),
+        response(b"HTTP/1.1 404 Not Found\r\n\r\n<p>gone", 5),
+        response(b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n\x89PNG", 6),
+        response(b"example.org. 60 IN A 192.0.2.1", 7, {"Content-Type": "text/dns"}),
+        GOOD,
+    ]
+    (tmp_path / "crawl.warc.zst").write_bytes(encode_archive(records))
+    read = read_archives(spark, str(tmp_path))
+    found = pages_of(read).orderBy("record_id").collect()
+    assert [row.html for row in found] == ["<p>é", "<p>é", "<p>é", None, ""]
+    assert pages_of(read.limit(0)).count() == 0
