@@ -111,3 +111,15 @@ def test_the_fingerprint_notices_a_nested_file_that_is_rewritten_at_the_same_siz
     assert source.fingerprint(["dim_product"]) == earlier
     file.write_text("after!")
     assert source.fingerprint(["dim_product"]) != earlier
+
+
+def test_a_lookup_hands_the_range_of_its_keys_to_the_scan_of_every_part(spark, workspace, capsys):
+    table = KeyedTable(workspace, "table", ["id"])
+    for load, stop in enumerate([100, 42, 41]):
+        table.upsert(spark.range(stop).selectExpr("id", f"{load} AS load"))
+    found = table.lookup(small_table(spark, [(40,), (41,), (43,), (None,)], "id bigint"))
+    found.explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert len(pushed) >= 3 and all("GreaterThanOrEqual(id,40), LessThanOrEqual(id,43)" in line for line in pushed)
+    assert sorted(found.collect()) == [(40, 2), (41, 1), (43, 0)]
+    assert table.lookup(spark.range(0)).isEmpty()
