@@ -17,7 +17,9 @@ QUOTING_COSINE = 0.9
 # The most paragraphs that one notice is spread over, as when each of its conditions has its own.
 NOTICE_PARAGRAPHS = 4
 
-LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-._][^/]*)?$"
+# Names such as LICENSE, COPYING.md and MIT-LICENSE, but not those of programs that deal with licences.
+PROGRAM_ENDINGS = "c|cc|cpp|cs|go|h|java|js|json|kt|php|py|rb|rs|scala|sh|ts|ya?ml"
+LICENCE_FILE = rf"(?i)(^|[/_-])(un)?(licen[cs]e|copying)([-._][^/]*)?$(?<!\.({PROGRAM_ENDINGS}))"
 # Every licence wording has one of these, so text without any is not compared. Other templates need their own.
 LEGAL_CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain", "cc0")
 TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)*"

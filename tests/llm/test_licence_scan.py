@@ -45,6 +45,9 @@ def test_files_inherit_from_the_nearest_recognised_licence_file(spark):
         ("r", None, "pass", (None, None, "none")),
         (None, "LICENSE", WORDING["MIT"], ("MIT", 12, "licence_file")),
         (None, "main.c", "", (None, None, "none")),
+        ("tool", "MIT-LICENSE", WORDING["MIT"], ("MIT", 14, "licence_file")),
+        ("tool", "src/license.py", WORDING["ISC"], ("ISC", 15, "header")),
+        ("tool", "src/main.py", "", ("MIT", 14, "inherited")),
     ]
     files = small_table(spark, [(number, *case[:3]) for number, case in enumerate(cases)], FILE_COLUMNS)
     found = scan_licences(untidy(files), builtin_templates(spark))
