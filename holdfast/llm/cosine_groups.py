@@ -15,7 +15,11 @@ from holdfast.operators.matrices import slices, to_lists, to_matrix
 
 # `other` is a good neighbour of `id`, or, with a null cosine, is merely connected to it by links.
 PROPOSALS = "id bigint, other bigint, cosine double"
+# No vector of block `id` of a crowd is further than the angle `radius` from `vector`.
+BALLS = "id bigint, space bigint, crowd bigint, vector array<double>, radius double"
 CODE_BITS = 48
+# More than the rounding error of a few angles, which is largest for cosines near 1.
+ANGLE_SLACK = 1e-5
 
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -36,6 +40,19 @@ def hyperplane_codes(batches: Iterator[pa.RecordBatch], trees: int, seed: tuple[
             yield rows.select(["id", "space"]).append_column("codes", to_lists(sides @ (1 << np.arange(CODE_BITS))))
 
 
+def enclosing_ball(block: pa.Table) -> pa.Table:
+    """The row of `BALLS` for the vectors of one block, around their mean direction if they have one."""
+    units = unit_vectors(block["vector"])
+    mean = units.mean(axis=0)
+    centre = mean / length if (length := np.linalg.norm(mean)) > ANGLE_SLACK else units[0]
+    names = {"id": block["block"][:1], "space": block["space"][:1], "crowd": block["group"][:1]}
+    return pa.table({**names, "vector": [centre.tolist()], "radius": [_angles(units @ centre).max()]})
+
+
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
 @dataclass(frozen=True)
 class Comparison:
     """What counts as a link, and how long a neighbour list is at first and at most."""
@@ -65,18 +82,28 @@ class Comparison:
         linked[np.ix_(left, right)] = units[left] @ units[right].T >= self.threshold
         return summarise_links(tile, linked)
 
+    def balls_in_reach(self, tile: pa.Table) -> pa.Table:
+        """The pairs in a tile of `BALLS` that are of different crowds and, by the triangle inequality, may link."""
+        ids, crowds, radii = (tile[name].to_numpy() for name in ("id", "crowd", "radius"))
+        centres, (left, right) = unit_vectors(tile["vector"]), tile_sides(tile)
+        gaps = _angles(centres[left] @ centres[right].T) - radii[left, None] - radii[right]
+        near = (gaps <= _angles(self.threshold) + ANGLE_SLACK) & (crowds[left, None] != crowds[right])
+        rows, columns = np.nonzero(np.triu(near) if np.array_equal(left, right) else near)
+        a, b = ids[left[rows]], ids[right[columns]]
+        return pa.table({"low": np.minimum(a, b), "high": np.maximum(a, b)})
+
     def count_probe_links(self, batches: Iterator[pa.RecordBatch], probes: pa.Table) -> Iterator[pa.RecordBatch]:
-        """By brute force, how many of a task's other vectors each probe is linked with."""
+        """By brute force, how many of a task's other vectors and their copies each probe is linked with."""
         probe_ids, probe_spaces = probes["id"].to_numpy(), probes["space"].to_numpy()
         links = np.zeros(len(probes), np.int64)
         for batch in batches:
-            ids, spaces = batch["id"].to_numpy(), batch["space"].to_numpy()
+            ids, spaces, copies = (batch[name].to_numpy() for name in ("id", "space", "copies"))
             for space in np.intersect1d(spaces, probe_spaces):
                 asking, rows = np.flatnonzero(probe_spaces == space), np.flatnonzero(spaces == space)
                 queries, units = unit_vectors(probes["vector"].take(asking)), unit_vectors(batch["vector"].take(rows))
                 for part in slices(len(rows), 512):
                     is_other = probe_ids[asking, None] != ids[rows[part]]
-                    links[asking] += ((queries @ units[part].T >= self.threshold) & is_other).sum(axis=1)
+                    links[asking] += ((queries @ units[part].T >= self.threshold) & is_other) @ copies[rows[part]]
         yield pa.record_batch({"id": probe_ids[links > 0], "true_links": links[links > 0]})
 
     def _propose(self, ids: np.ndarray, units: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, ...]:

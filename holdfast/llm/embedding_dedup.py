@@ -2,21 +2,24 @@
 
 Random-projection leaves give every vector a first list of neighbours. Each round then compares the neighbours of a
 vector with each other, since a neighbour's neighbour is likely a neighbour. A list that is saturated with links
-doubles. Vectors that saturate even the longest list form a crowd, whose links are counted exactly and never
-listed. Brute force on a sample audits the recall, and the search goes on with new leaves until it suffices.
+doubles. Vectors that saturate even the longest list form a crowd, whose links, also those to other crowds, are
+counted exactly and never listed. Brute force on a sample audits the recall, and the search goes on with new leaves
+until it suffices.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import sqrt
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.classes import LINK_SUMMARY, component_ids, in_tiles, with_blocks, with_classes, with_leaders
 from holdfast.llm.corpus import one_row_per_id
-from holdfast.llm.cosine_groups import PROPOSALS, Comparison, hyperplane_codes
+from holdfast.llm.cosine_groups import BALLS, PROPOSALS, Comparison, enclosing_ball, hyperplane_codes
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.partitioning import salted_join
 from holdfast.operators.ranking import with_row_numbers
@@ -77,13 +80,13 @@ def find_near_duplicates(embeddings: DataFrame, threshold: float, descent: Desce
     graph, recall = _NeighbourGraph(points, threshold, descent), 0.0
     for attempt in range(descent.max_attempts):
         graph.descend(attempt)
-        if (recall := graph.audit()) >= descent.target_recall:
+        components, counts = graph.settle()
+        if (recall := graph.audit(points, counts)) >= descent.target_recall:
             break
     else:
         log.warning("The search stopped at a recall of %.3f; raise the trees or the attempts", recall)
 
-    components = pinned_slim(component_ids(graph.connections()))
-    classes = with_classes(members, components, graph.link_counts(components))
+    classes = with_classes(members, components, counts)
     classes = classes.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
     return NearDuplicates(classes, graph.links(), recall)
 
@@ -97,7 +100,6 @@ class _NeighbourGraph:
         self.is_link, self.is_crowded = F.col("cosine") >= threshold, F.col("links") >= descent.max_neighbours
         columns = "id", "id AS other", "0D AS cosine", "0 AS round", "0L AS links", "0D AS floor"
         self.lists, self.proposals = points.selectExpr(*columns).limit(0), []
-        self.truth = self._brute_force()
 
     def descend(self, attempt: int) -> None:
         """Add the neighbours from a new set of leaves, then join neighbours of neighbours while that finds links."""
@@ -105,12 +107,27 @@ class _NeighbourGraph:
         while before is None or after > before * (1 + self.descent.min_gain):
             before, after = after, self._refine(self._neighbourhoods())
 
-    def audit(self) -> float:
-        """The mean, over the probes that have links, of the share found. A crowd's will all be counted."""
-        found = self.lists.groupBy("id").agg(F.max("links").alias("links"))
+    def audit(self, among: DataFrame, counts: DataFrame) -> float:
+        """The mean share of their links that `counts` has, over probes that are drawn `among` points and have any."""
+        if not (size := among.count()):
+            return 1.0
+        found = counts.groupBy("id").agg(F.sum("links").alias("links"))
         share = F.least(F.lit(1), F.coalesce("links", F.lit(0)) / F.col("true_links"))
-        recall = F.coalesce(F.avg(F.when(self.is_crowded, 1).otherwise(share)), F.lit(1.0))
-        return self.truth.join(found, "id", "left").agg(recall).first()[0]
+        recall = F.coalesce(F.avg(share), F.lit(1.0))
+        return self._brute_force(among, size).join(found, "id", "left").agg(recall).first()[0]
+
+    def settle(self) -> tuple[DataFrame, DataFrame]:
+        """The components, and counts like `listed_counts`, once all links between crowded vectors are added."""
+        components = pinned_slim(component_ids(self.connections()))
+        if self.lists.where(self.is_crowded).isEmpty():
+            return components, self.listed_counts()
+        crowds = self._crowds(components)
+        between = pinned_slim(self._links_between(crowds), after_heavy_work=True)
+        if not between.isEmpty():
+            edges = between.select("id", "root").union(components).distinct()
+            components = pinned_slim(component_ids(pinned_slim(edges)))
+        counts = self._links_within(crowds).union(between.select("id", "links")).union(self.listed_counts())
+        return components, pinned_slim(counts.groupBy("id").agg(F.sum("links").alias("links")))
 
     def connections(self) -> DataFrame:
         """Edges of `id` and `root` that span all links ever seen."""
@@ -123,17 +140,31 @@ class _NeighbourGraph:
         pairs = listed.groupBy(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
         return pairs.agg(F.max("cosine").alias("cosine"))
 
-    def link_counts(self, components: DataFrame) -> DataFrame:
-        """Rows of `id` and `links`, which add up to the number of different vectors and their copies linked with it."""
+    def listed_counts(self) -> DataFrame:
+        """Rows of `id` and `links`, which add up to the different vectors and their copies that `links` joins to it."""
         ends = self.links().selectExpr("inline(array(struct(a AS own, b AS id), struct(b AS own, a AS id)))")
         listed = salted_join(ends, self.points.select("id", "copies"), ["id"], "own", "inner")
-        crowds, comparison = self._crowds(components), self.comparison
+        return listed.selectExpr("own AS id", "copies AS links")
+
+    def _links_within(self, crowds: DataFrame) -> DataFrame:
+        """Rows of `id` and `links` for all links inside each crowd."""
         cores = crowds.where("in_core").select("group", "id", "copies")
         sized = lookup_join(cores, cores.groupBy("group").agg(F.sum("copies").alias("total")), ["group"], "id", "inner")
         tiles = in_tiles(with_blocks(crowds, F.lit(1), self.descent.group_size, settled="in_core"))
-        by_tile = tiles.repartition(shuffle_tasks(tiles.sparkSession), "tile").groupBy("tile")
-        counted = by_tile.applyInArrow(lambda tile: comparison.count_tile(tile), LINK_SUMMARY).select("id", "links")
-        return counted.union(sized.selectExpr("id", "total - copies")).union(listed.select("own", "copies"))
+        counted = _apply_to_each(tiles, "tile", self.comparison.count_tile, LINK_SUMMARY)
+        return counted.select("id", "links").union(sized.selectExpr("id", "total - copies"))
+
+    def _links_between(self, crowds: DataFrame) -> DataFrame:
+        """The `LINK_SUMMARY` of all links between crowds. Two blocks meet unless the balls around them rule it out."""
+        size, comparison = self.descent.group_size, self.comparison
+        blocks = with_blocks(crowds, F.lit(1), size).withColumn("block", F.xxhash64("group", "block"))
+        balls = _apply_to_each(blocks, "block", enclosing_ball, BALLS).withColumnRenamed("space", "group")
+        balls = in_tiles(with_blocks(pinned_slim(balls, after_heavy_work=True), F.lit(1), size))
+        pairs = _apply_to_each(balls, "tile", comparison.balls_in_reach, "low bigint, high bigint")
+        meetings = pairs.selectExpr("struct(low, high) AS tile", "explode(array(low, high)) AS block")
+        meetings = pinned_slim(meetings, after_heavy_work=True)
+        tiles = salted_join(meetings, blocks.select("block", "id", "vector", "copies"), ["block"], "tile", "inner")
+        return _apply_to_each(tiles, "tile", comparison.count_tile, LINK_SUMMARY)
 
     def _crowds(self, components: DataFrame) -> DataFrame:
         """The crowded vectors, with their component as `group`.
@@ -196,11 +227,17 @@ class _NeighbourGraph:
         floor = F.when(self.is_crowded, 2.0).when(F.col("rank") == length, F.col("cosine")).otherwise(-2.0)
         return counted.where(F.col("rank") <= length).withColumn("floor", floor).drop("rank")
 
-    def _brute_force(self) -> DataFrame:
-        """The `true_links` of a bounded sample of vectors, each compared with all the others."""
-        sample = pilot_sample(self.points, "id", self.points.count(), self.descent.audit_probes, self.descent.seed)
+    def _brute_force(self, among: DataFrame, size: int) -> DataFrame:
+        """The `true_links` of a bounded sample from `size` points, each compared with all other vectors."""
+        sample = pilot_sample(among, "id", size, self.descent.audit_probes, self.descent.seed)
         probes, comparison = self.points.sparkSession.sparkContext.broadcast(sample.toArrow()), self.comparison
         counts = self.points.mapInArrow(
             lambda batches: comparison.count_probe_links(batches, probes.value), "id bigint, true_links bigint"
         )
         return pinned_slim(counts.groupBy("id").agg(F.sum("true_links").alias("true_links")))
+
+
+def _apply_to_each(rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Do `work` on the rows of each `key`, on all cores however few bytes there are."""
+    groups = rows.repartition(shuffle_tasks(rows.sparkSession), key).groupBy(key)
+    return groups.applyInArrow(lambda group: work(group), schema)

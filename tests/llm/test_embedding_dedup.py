@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from holdfast.llm.embedding_dedup import Descent, find_near_duplicates
 from holdfast.sources.tables import small_table
@@ -61,3 +62,20 @@ def test_unusable_vectors_and_other_labels_link_with_nothing(spark):
     found = by_id(find_near_duplicates(untidy(table, "vec_id"), 0.93).classes, "component_id", "n_links")
     assert found == {number: (0, 2) if number < 3 else (number, 0) for number in range(20)}
     assert find_near_duplicates(table.limit(0), 0.93).classes.count() == 0
+
+
+def test_links_between_crowds_that_share_no_leaf_are_all_counted(spark):
+    chance, vectors = np.random.default_rng(3), []
+    for cosine in [0.94] * 8 + [0.93] * 10 + [0.9] * 2:
+        centre, across = np.linalg.qr(chance.normal(size=(64, 2)))[0].T
+        for middle in (centre, cosine * centre + np.sqrt(1 - cosine**2) * across):
+            vectors.extend(middle + 0.001 * chance.normal(size=(80, 64)))
+    vectors = np.array(vectors + vectors[::50], np.float32)
+    labels = np.zeros(len(vectors), int)
+    result = find_near_duplicates(table_of(spark, vectors, labels), 0.93, Descent(trees=2, group_size=160))
+    found, truth = by_id(result.classes, "component_id", "n_links"), true_links(vectors, labels)
+    # A vector that meets none of its own crowd is an ordinary miss of the search, which the audit must report.
+    missed = {i for i in truth if not found[i][1]}
+    assert len(missed) <= 1
+    assert found == classes_of({i: set() if i in missed else others - missed for i, others in truth.items()})
+    assert result.recall == pytest.approx(np.mean([found[i][1] / len(truth[i]) for i in range(3200)]), abs=1e-6)
