@@ -42,7 +42,7 @@ class Descent:
     max_neighbours: int = 32
     trees: int = 8
     group_size: int = 512
-    # A descent ends with the first round that adds no more than this share of links.
+    # A descent ends with the first round that adds no more than this share of the links outside crowds.
     min_gain: float = 0.001
     audit_probes: int = 4096
     target_recall: float = 0.97
@@ -62,9 +62,10 @@ class NearDuplicates:
 def find_near_duplicates(embeddings: DataFrame, threshold: float, descent: Descent = Descent()) -> NearDuplicates:
     """Link the rows of `vec_id`, `embedding` and `label` that have the same label and a cosine of `threshold` or more.
 
-    No link is below the threshold, and the audited share of those above it that were found is `recall`. A null label,
-    and a vector that is null, zero or has a null or non-finite component, links with nothing; nor do vectors of
-    different lengths. Rows that repeat a `vec_id` are one, rows without one are left out, other columns are ignored.
+    No link is below the threshold, and the audited share of those above it that were found is `recall`: that of the
+    crowded vectors or that of the others, whichever is lower. A null label, and a vector that is null, zero or has a
+    null or non-finite component, links with nothing; nor do vectors of different lengths. Rows that repeat a `vec_id`
+    are one, rows without one are left out, other columns are ignored.
 
     `classes` has `vec_id`, `n_links`, `component_id` (the lowest vec_id that links reach) and `kept`.
     """
@@ -80,8 +81,12 @@ def find_near_duplicates(embeddings: DataFrame, threshold: float, descent: Desce
     graph, recall = _NeighbourGraph(points, threshold, descent), 0.0
     for attempt in range(descent.max_attempts):
         graph.descend(attempt)
+        # Crowded vectors are audited apart from the others, whose misses a large crowd would outweigh.
+        recall = graph.audit(graph.uncrowded(), graph.listed_counts())
+        if recall < descent.target_recall and attempt + 1 < descent.max_attempts:
+            continue
         components, counts = graph.settle()
-        if (recall := graph.audit(points, counts)) >= descent.target_recall:
+        if (recall := min(recall, graph.audit(graph.crowded(), counts))) >= descent.target_recall:
             break
     else:
         log.warning("The search stopped at a recall of %.3f; raise the trees or the attempts", recall)
@@ -103,9 +108,18 @@ class _NeighbourGraph:
 
     def descend(self, attempt: int) -> None:
         """Add the neighbours from a new set of leaves, then join neighbours of neighbours while that finds links."""
-        before, after = None, self._refine(self._leaves(attempt))
-        while before is None or after > before * (1 + self.descent.min_gain):
-            before, after = after, self._refine(self._neighbourhoods())
+        self._refine(self._leaves(attempt))
+        self._refine(self._neighbourhoods())
+        while self._is_gaining():
+            self._refine(self._neighbourhoods())
+
+    def crowded(self) -> DataFrame:
+        """The points that saturate the longest list."""
+        return self.points.join(self.lists.where(self.is_crowded), "id", "left_semi")
+
+    def uncrowded(self) -> DataFrame:
+        """All other points, also those without a list."""
+        return self.points.join(self.lists.where(self.is_crowded), "id", "left_anti")
 
     def audit(self, among: DataFrame, counts: DataFrame) -> float:
         """The mean share of their links that `counts` has, over probes that are drawn `among` points and have any."""
@@ -201,8 +215,8 @@ class _NeighbourGraph:
         blocks = with_blocks(members, F.lit(1), self.descent.group_size)
         return blocks.selectExpr("id", "xxhash64(group, block) AS group")
 
-    def _refine(self, groups: DataFrame) -> int:
-        """Compare the members of each group and merge what they find into the lists. Returns the links listed."""
+    def _refine(self, groups: DataFrame) -> None:
+        """Compare the members of each group and merge what they find into the lists."""
         floors = self.lists.groupBy("id").agg(F.max("floor").alias("floor"))
         points = self.points.drop("copies").join(floors, "id", "left").fillna({"floor": -2.0})
         members = salted_join(pinned_slim(groups), points, ["id"], "group", "inner")
@@ -214,7 +228,12 @@ class _NeighbourGraph:
         offered = self.proposals[-1].where("cosine IS NOT NULL").withColumn("round", F.lit(len(self.proposals)))
         known = self.lists.select(offered.columns).union(offered).groupBy("id", "other")
         self.lists = pinned_slim(self._best(known.agg(F.max("cosine").alias("cosine"), F.min("round").alias("round"))))
-        return self.lists.where(self.is_link).count()
+
+    def _is_gaining(self) -> bool:
+        """Whether the last comparisons added more than `min_gain` to the links in the lists that are not crowded."""
+        listed, is_new = self.lists.where(self.is_link & ~self.is_crowded), F.col("round") == len(self.proposals)
+        new, known = listed.agg(F.count_if(is_new), F.count_if(~is_new)).first()
+        return new > known * self.descent.min_gain
 
     def _best(self, candidates: DataFrame) -> DataFrame:
         """Cut each list to the first length in the doubling series that its links do not saturate."""

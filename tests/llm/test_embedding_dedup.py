@@ -79,3 +79,12 @@ def test_links_between_crowds_that_share_no_leaf_are_all_counted(spark):
     assert len(missed) <= 1
     assert found == classes_of({i: set() if i in missed else others - missed for i, others in truth.items()})
     assert result.recall == pytest.approx(np.mean([found[i][1] / len(truth[i]) for i in range(3200)]), abs=1e-6)
+
+
+def test_a_large_crowd_does_not_end_the_search_for_the_other_vectors(spark):
+    vectors, labels = planted(4, [(1, 2000, 0.02), (1500, 1, 0), (80, 2, 0.22)])
+    pairs = {(a, b) for a, others in true_links(vectors, labels).items() if len(others) == 1 for b in others if a < b}
+    descent = Descent(2, trees=1, group_size=64, min_gain=0.5, target_recall=0.9)
+    result = find_near_duplicates(table_of(spark, vectors, labels), 0.93, descent)
+    recall = len(pairs & {(a, b) for a, b, _ in result.links.collect()}) / len(pairs)
+    assert 0.9 <= result.recall <= recall
