@@ -25,6 +25,8 @@ LEGAL_CUES = ("licen", "copyright", "rights reserved", "permission", "redistribu
 TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)*"
 # Paragraphs lie between lines without a letter or digit, such as the empty lines of a comment.
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+# A sentence ends with its line, at a full stop that no number follows (as in "v. 2.0"), or at the edge of a comment.
+SENTENCE_BREAK = r"\n|[.!?]\s++(?!\p{N})|/\*|\*/|<!--|-->"
 
 
 def builtin_templates(spark: SparkSession) -> DataFrame:
@@ -73,11 +75,13 @@ def match_notices(texts: DataFrame, templates: DataFrame, min_cosine: float, cue
     the most matched weight times cosine, and a tie goes to the first licence by name. A text's first notice stands,
     since a licence file goes on to list the licences of what is bundled. But one that quotes a template comes before
     one that resembles it, and "All rights reserved", which often stands beside a grant, counts only if there is none.
+    A window that is cut out of running text counts only if it quotes a template.
     """
-    passages = pinned(_passages(texts, cues).withColumn("passage", F.unhex(F.md5("text"))))
+    passages = pinned(_passages(texts, templates, cues).withColumn("passage", F.unhex(F.md5("text"))))
     cosines = _cosines(passages.select("passage", "text").distinct(), templates).where(F.col("cosine") >= min_cosine)
     best = F.expr(f"min(struct(licence = '{NO_GRANT}' AS no_grant, -evidence * cosine, licence, cosine)) AS best")
     matched = lookup_join(passages.drop("text"), cosines.groupBy("passage").agg(best), ["passage"], "doc_id", "inner")
+    matched = matched.where(f"NOT is_window OR best.cosine >= {QUOTING_COSINE}")
     first = F.expr(f"min_by(best, struct(best.no_grant, closest < {QUOTING_COSINE}, start)) AS best")
     return _notices(matched).groupBy("doc_id").agg(first).select("doc_id", "best.licence", "best.cosine")
 
@@ -120,8 +124,8 @@ def _cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
     return scored.withColumn("cosine", F.expr("round(evidence / norm, 6)"))
 
 
-def _passages(texts: DataFrame, cues: tuple[str, ...]) -> DataFrame:
-    """What may be a notice: each line that has a cue, and each short run of the paragraphs that have one.
+def _passages(texts: DataFrame, templates: DataFrame, cues: tuple[str, ...]) -> DataFrame:
+    """What may be a notice: each line, sentence and window with a cue, and each short run of the paragraphs with one.
 
     `start` and the exclusive `stop` count those paragraphs.
     """
@@ -135,13 +139,52 @@ def _passages(texts: DataFrame, cues: tuple[str, ...]) -> DataFrame:
     opened = parts.selectExpr("doc_id", f"posexplode_outer({following}) AS (start, following)")
     runs = opened.selectExpr("*", "explode(sequence(1, array_size(following))) AS length")
     whole = F.expr("array(array_join(slice(following, 1, length), ' '))")
-    lines = F.filter(F.split(F.col("following")[0], "\n"), has_cue)
-    passages = F.explode(F.when(F.col("length") == 1, F.array_union(whole, lines)).otherwise(whole))
-    return runs.select("doc_id", "start", F.expr("start + length AS stop"), passages.alias("text"))
+    paragraph = F.when(F.col("length") == 1, F.col("following")[0]).otherwise("")
+    lines, sentences = (F.filter(F.split(paragraph, end), has_cue) for end in ("\n", SENTENCE_BREAK))
+    delimited = F.array_distinct(F.concat(whole, lines, sentences)).alias("delimited")
+    runs = runs.select("doc_id", "start", F.expr("start + length AS stop"), delimited, _terms(paragraph).alias("terms"))
+
+    def marked(passages: Column, is_window: bool) -> Column:
+        return F.transform(passages, lambda text: F.struct(text.alias("text"), F.lit(is_window).alias("is_window")))
+
+    passages = F.concat(marked(F.col("delimited"), False), marked(_windows(F.col("terms"), F.col("shapes")), True))
+    shaped = runs.crossJoin(F.broadcast(_window_shapes(templates, cues)))
+    return shaped.select("doc_id", "start", "stop", F.inline(passages))
+
+
+def _window_shapes(templates: DataFrame, cues: tuple[str, ...]) -> DataFrame:
+    """One row of `shapes`: by the term of a template's first cue, where its `first` and `last` terms lie from there."""
+
+    def opens_cue(term: Column) -> Column:
+        return F.greatest(F.lit(False), *(term.contains(F.regexp_extract(F.lit(cue), TERM, 0)) for cue in cues))
+
+    worded = templates.select(_terms(F.col("template")).alias("terms"))
+    anchored = worded.withColumn("anchor", F.get(F.filter("terms", opens_cue), 0)).where("anchor IS NOT NULL")
+    placed = anchored.selectExpr("anchor", "int(1 - array_position(terms, anchor)) AS first", "size(terms) AS length")
+    shapes = placed.groupBy("anchor").agg(F.expr("collect_set(struct(first, first + length - 1 AS last)) AS shapes"))
+    return shapes.agg(F.expr("map_from_entries(collect_list(struct(anchor, shapes))) AS shapes"))
+
+
+def _windows(terms: Column, shapes: Column) -> Column:
+    """Around each cue among `terms`, the very stretches that the templates would fill if they were quoted there."""
+
+    def around(term: Column, place: Column) -> Column:
+        def window(shape: Column) -> Column:
+            # Unlike `slice`, this does not copy all the terms for each window.
+            places = F.sequence(place + shape["first"], place + shape["last"])
+            return F.array_join(F.transform(places, lambda index: F.get(terms, index)), " ")
+
+        return F.transform(F.try_element_at(shapes, term), window)
+
+    return F.array_distinct(F.flatten(F.array_compact(F.transform(terms, around))))
+
+
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
 
 
 def _term_weights(table: DataFrame, keys: list[str], text: str) -> DataFrame:
-    terms = table.select(*keys, F.explode(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)).alias("term"))
+    terms = table.select(*keys, F.explode(_terms(F.col(text))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("weight"))
 
 

@@ -92,3 +92,20 @@ def test_cosines_equal_those_of_dense_vectors(spark):
     table = small_table(spark, rows, "licence string, template string")
     found = match_notices(documents(spark, map(" ".join, texts)), table, 0.0, ("w",))
     assert by_id(found, "licence", "cosine") == dict(enumerate(map(nearest, texts)))
+
+
+def test_a_notice_is_recognised_amid_other_text_on_its_line(spark):
+    other = "var width = height * scale; function draw(canvas) { return canvas.fill(red, green, blue) }"
+    cases = [(licence, f"{other} {text.rstrip('.')} {other}") for licence, text in TEMPLATES + TAGS]
+    cases += [
+        ("MIT", f"/*! Released under the MIT License */{other * 2000}"),
+        ("MIT", f"{other} released under the\nMIT license {other}"),
+        ("MIT", f"{other}. This library is released under the terms of the MIT License. {other}"),
+        ("ISC", " ".join(as_comment(WORDING["ISC"]).split()) + other),
+        (None, f"{other} ask us about a license for your fleet {other}"),
+        (None, "My driving licence is under the sofa. The public needs no permission to read version 2.0 at MIT."),
+    ]
+    rows = [(number, "r", f"{number}.js", text) for number, (_, text) in enumerate(cases)]
+    found = by_id(scan_licences(small_table(spark, rows, FILE_COLUMNS), builtin_templates(spark)), "licence")
+    wrong = [(licence, found[number]) for number, (licence, _) in enumerate(cases) if found[number] != licence]
+    assert not wrong, f"{len(wrong)} of {len(cases)}"
