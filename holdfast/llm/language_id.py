@@ -23,7 +23,6 @@ UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double, phrase_bytes double, has_letter boolean"
 
 REFERENCE_BYTES = 1 << 17
-MAX_LANGUAGES = 128
 EXCERPT_BYTES = 256
 # Texts are parsed in blocks of this length side by side, so that a long one does not hold up a batch.
 BLOCK_BYTES = 256
@@ -41,13 +40,11 @@ class LanguageModel:
     automata: dict[str, SuffixAutomaton]
 
     @classmethod
-    def fit(
-        cls, labelled: DataFrame, reference_bytes: int = REFERENCE_BYTES, max_languages: int = MAX_LANGUAGES
-    ) -> "LanguageModel":
+    def fit(cls, labelled: DataFrame, reference_bytes: int = REFERENCE_BYTES) -> "LanguageModel":
         """Learn from the `text` of the rows that have a `lang`.
 
-        The model is bounded: a language's reference is a sample of about `reference_bytes` of different excerpts,
-        drawn by their hashes from the whole of all its texts, and only the `max_languages` with most text are learned.
+        Every language is learned, so the model grows with their number, but not with the corpus: a reference is a
+        sample of about `reference_bytes` of different excerpts, drawn by their hashes from the whole of all its texts.
         It depends on neither the order of the rows nor how often a text is repeated.
         """
         if not EXCERPT_BYTES <= reference_bytes <= MAX_REFERENCE_BYTES:
@@ -60,9 +57,7 @@ class LanguageModel:
         slots = hashed.groupBy("lang", F.pmod("draw", F.lit(reference_bytes // EXCERPT_BYTES)).alias("slot"))
         drawn = pinned_slim(slots.agg(F.min_by("excerpt", "draw").alias("excerpt"), F.count("*").alias("offered")))
 
-        largest = drawn.groupBy("lang").agg(F.sum("offered").alias("offered")).orderBy(F.desc("offered"), "lang")
-        references = drawn.join(F.broadcast(largest.limit(max_languages)), "lang", "left_semi")
-        references = references.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "lang")
+        references = drawn.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "lang")
         built = references.groupBy("lang").applyInArrow(_automaton, "lang string, slots binary, length bigint")
         rows = sorted(built.where("length > 0").collect())
         return cls({lang: SuffixAutomaton(np.frombuffer(slots, np.int32), length) for lang, slots, length in rows})

@@ -67,3 +67,12 @@ def test_the_filter_rejects_unknown_scripts_and_keeps_rows_as_they_are(spark, mo
     assert keep_identified(table, model).collect() == table.where("doc_id = 0").collect()
     unlearned = LanguageModel.fit(documents(spark, []))
     assert {row.doc_id for row in keep_identified(table, unlearned).collect()} == {0, 1}
+
+
+def test_every_label_is_learned_however_many_have_more_text(spark):
+    common = spark.range(260).selectExpr("id AS doc_id", "'the other one' AS text", "string(id DIV 2) AS lang")
+    rare = documents(spark, ["ελληνικά κείμενα"], "rare").select(common.columns)
+    model = LanguageModel.fit(common.union(rare))
+    assert len(model.automata) == 131
+    assert identify_languages(rare, model).first().lang_pred == "rare"
+    assert keep_identified(rare, model).count() == 1
