@@ -9,7 +9,7 @@ from pyspark.ml.regression import GBTRegressor
 
 from holdfast.errors import MissingColumnError
 from holdfast.functions.normal import normal_quantile
-from holdfast.operators.learning.boosting import BoostSettings, Ensemble, TrainingRows, draw_settings
+from holdfast.operators.learning.boosting import BoostSettings, Ensemble, TrainingRows, draw_settings, fit_tasks
 from holdfast.operators.learning.metrics import rate_classifier, normal_qq_points, regression_metrics, spearman
 from holdfast.operators.learning.oversampling import ClassSizes, balance, synthesise
 from holdfast.operators.learning.shapley import Explainer
@@ -107,6 +107,12 @@ def test_watched_rows_end_a_fit_but_are_not_fitted_on(examples):
     assert frame(stopped.predict(as_columns(examples), "y")).equals(frame(plain.predict(as_columns(examples), "y")))
 
 
+def test_a_fit_has_few_tasks_until_memory_calls_for_more(examples):
+    assert TrainingRows.of(examples, 50_000_000, FEATURES).table.rdd.getNumPartitions() == 36
+    assert [fit_tasks(rows, 159) for rows in (1, 14_000, 140_000, 1_400_000, 8_400_000)] == [1, 2, 4, 12, 48]
+    assert 10**9 * 159 / fit_tasks(10**9, 159) <= 2**25
+
+
 def test_drawn_settings_are_different_and_repeatable():
     grid = {"max_depth": (3, 4, 5), "learning_rate": (0.1, 0.2)}
     assert len(set(draw_settings(SETTINGS, grid, 6))) == 6
