@@ -1,7 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from holdfast.errors import NotEnoughDataError
+from holdfast.operators.clustering import quality
 from holdfast.operators.clustering.hierarchy import ward_cuts, with_nested_clusters
 from holdfast.operators.clustering.kmeans import assign, fit_kmeans, settle
 from holdfast.operators.clustering.mixture import Mixture
@@ -91,3 +93,16 @@ def test_silhouettes_of_large_segments_are_close_despite_an_outlier(spark):
     found = frame(segments_of(spark, points, [labels]).silhouettes(), "segment")
     exact = brute_force.silhouettes(points, labels)
     assert found["silhouette"].tolist() == pytest.approx([exact[labels == label].mean() for label in (0, 1)], abs=0.01)
+
+
+def test_a_silhouette_does_not_measure_segments_that_cannot_be_the_nearest(monkeypatch):
+    clumps, measured, distances = np.arange(50)[:, None] * 10.0 + [-1, 1], [], quality.squared_distances
+    monkeypatch.setattr(quality, "squared_distances", lambda a, b: measured.append(len(a)) or distances(a, b))
+    rows, page = [], []
+    for segment, clump in enumerate(clumps.tolist()):
+        name, landmarks = {"scheme": 0, "segment": segment}, [{"point": [x], "weight": 1.0} for x in clump]
+        rows += [name | {"point": [x], "own": 0.0, "other": np.inf} for x in clump]
+        page.append(name | {"accounts": 2, "centre": [10.0 * segment], "variance": 1.0, "landmarks": landmarks})
+    found = quality._measure(pa.RecordBatch.from_pylist(rows), pa.Table.from_pylist(page))
+    assert found["own"].to_pylist() == [2] * 100 and found["other"].to_pylist() == [11, *[9] * 98, 11]
+    assert sum(measured) <= 3 * len(rows)

@@ -1,8 +1,10 @@
 """Tiny tiles make a few hundred points go through routing and through the salting of crowded tiles."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from holdfast.operators.clustering import density
 from holdfast.operators.clustering.density import density_clusters
 from holdfast.operators.components import with_components
 from holdfast.operators.spatial import blocks, tiles
@@ -50,6 +52,21 @@ def test_clumps_that_no_nearest_neighbour_links_still_form_one_cluster(spark):
     assert found["cluster_id"].tolist() == brute_force.dbscan(clumps, 1.1, 4)[0].tolist() == [0] * 180 + [1] * 168
 
 
+def test_touching_fragments_are_joined_without_measuring_all_their_pairs(monkeypatch):
+    points, measured, estimates = np.random.default_rng(7).random((4000, 2)), [], blocks._estimates
+    monkeypatch.setattr(blocks, "_estimates", lambda a, b: measured.append(len(a) * len(b)) or estimates(a, b))
+    rows = [{"graph": 0, "reach": 0.5, "fragment": i // 20, "point": point} for i, point in enumerate(points.tolist())]
+    bridges = density._touching_fragments(pa.Table.from_pylist(rows), pa.Table.from_pylist(rows))
+    assert bridges.num_rows == 199 and {*bridges["a"].to_pylist(), *bridges["b"].to_pylist()} == set(range(200))
+    assert sum(measured) < 100 * len(points)
+
+
+def test_cells_that_touch_only_away_from_their_first_points_form_one_cluster(spark):
+    points = np.repeat([0.01, 1.99, 0.9, 1.8, 3.0], 5)[:, None]
+    found = frame(density_clusters(TiledPoints.of(points_table(spark, points)), [1.0], 4), "id")
+    assert found["cluster_id"].tolist() == brute_force.dbscan(points, 1.0, 4)[0].tolist() == [0] * 20 + [1] * 5
+
+
 def test_wide_unscaled_points_far_from_the_origin(spark):
     random = np.random.default_rng(4)
     points = 1e9 + random.lognormal(size=(600, 40)) * np.logspace(-2, 4, 40)
