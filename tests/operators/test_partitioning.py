@@ -2,6 +2,7 @@
 
 import pytest
 
+from holdfast.operators import partitioning
 from holdfast.operators.partitioning import hot_keys, salted_join, summarise_by_key
 from holdfast.plans.preparation.activity import summarise_usage
 from holdfast.plans.preparation.customer_table import SUMMARIES
@@ -26,6 +27,14 @@ def test_ordinary_keys_are_shuffled_once(spark, odd_dir, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_a_longer_table_is_summarised_in_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "SUMMARY_ROWS_PER_TASK", 1000)
+    table = spark.range(40_000).selectExpr("id DIV 4 AS k")
+    counts = summarise_by_key(table, "k", lambda rows: rows.groupBy("k").count(), small_rows=0)
+    sizes = frame(counts.selectExpr("*", "spark_partition_id() AS task")).groupby("task")["count"].sum()
+    assert sizes.sum() == 40_000 and sizes.max() < 1500
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_spreads_hot_and_null_keys_and_loses_no_row(spark, how):
     table = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k")
