@@ -78,3 +78,12 @@ def test_files_of_one_table_must_have_the_same_header(spark, tmp_path):
         (tmp_path / f"{INDUSTRY}.csv" / name).write_text(f"{header}\n3,,51,x,y,,,,\n")
     with pytest.raises(Exception, match="header does not conform"):
         read_csv_table(Folder(spark, str(tmp_path)), INDUSTRY).collect()
+
+
+def test_a_long_partition_is_written_as_files_that_several_tasks_can_read(spark, tmp_path):
+    rows = spark.range(250_000, numPartitions=1).selectExpr("id", "concat('two', chr(10), 'lines') AS note")
+    Folder(spark, str(tmp_path)).write_csv("notes.csv", rows)
+    loaded = spark.read.csv(str(tmp_path / "notes.csv"), rows.schema, header=True, multiLine=True)
+    sizes = [size for _, size in loaded.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 250_000 > max(sizes) and len(loaded.inputFiles()) == 3
+    assert rows.exceptAll(loaded).isEmpty()
