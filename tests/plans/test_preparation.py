@@ -1,12 +1,17 @@
+from datetime import UTC, datetime
+from threading import Barrier
+
 import pytest
 
 from holdfast.errors import GrainError
+from holdfast.plans.preparation import activity, modelling_table
 from holdfast.plans.preparation.accounts import accounts_of, pinned_per_account
 from holdfast.plans.preparation.modelling_table import Recipe, prepare, workspace_for
-from holdfast.sources.schemas import CUSTOMERS, GEOGRAPHY
-from holdfast.sources.tables import Source
+from holdfast.plans.upkeep import new_extract
+from holdfast.sources.schemas import CUSTOMERS, EVENTS, GEOGRAPHY, LATER_EXTRACT_PARTS, USAGE
+from holdfast.sources.tables import LaterSource, Source
 from tests.support.compare import assert_same_rows
-from tests.support.odd_extract import CUSTOMER_IDS, odd_tables, write_tables
+from tests.support.odd_extract import CUSTOMER_IDS, odd_tables, write_rows, write_tables
 
 
 def test_a_saved_recipe_prepares_other_accounts_the_same_way(spark, odd_dir, workspace, tmp_path):
@@ -28,3 +33,34 @@ def test_a_join_that_multiplies_accounts_is_refused(spark, odd_dir):
     careless = accounts_of(source).join(source.table(GEOGRAPHY).select("geo_id"), "geo_id", "left")
     with pytest.raises(GrainError, match="120 accounts"):
         pinned_per_account(careless, source, "The join")
+
+
+@pytest.mark.parametrize(
+    ("name", "summarise"), [(USAGE, activity.summarise_usage), (EVENTS, activity.summarise_engagement)]
+)
+def test_counting_months_and_event_types_needs_no_shuffle_of_its_own(spark, odd_dir, capsys, name, summarise):
+    summarise(Source(spark, odd_dir).table(name)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
+def test_events_of_two_exports_are_copies_only_if_every_cell_is_equal(spark, tmp_path):
+    noon = datetime(2025, 3, 1, 12, tzinfo=UTC)
+    event = {"engagement_event_id": 1, "customer_id": 1, "event_at": noon, "loaded_at": noon, "score": 2.0}
+    others = [event | {"event_at": noon.replace(microsecond=1)}, event | {"score": None, "resolution_days": 2.0}]
+    for stored, rows in zip(LATER_EXTRACT_PARTS[EVENTS], ([event], [event, *others]), strict=True):
+        write_rows(tmp_path / f"{stored}.parquet", EVENTS, rows)
+    summary = activity.summarise_engagement(LaterSource(spark, str(tmp_path)).table(EVENTS)).first()
+    assert (summary.eng_event_count, summary.eng_distinct_event_types) == (3, 0)
+
+
+def test_the_first_and_the_later_extract_are_summarised_side_by_side(spark, odd_dir, workspace, monkeypatch):
+    both_summarising = Barrier(2, timeout=120)
+
+    def meet_the_other(source):
+        both_summarising.wait()
+        raise InterruptedError
+
+    for module in (modelling_table, new_extract):
+        monkeypatch.setattr(module, "wide_table", meet_the_other)
+    with pytest.raises(InterruptedError):
+        new_extract.prepare_new_extract(spark, odd_dir, workspace.root.path)
