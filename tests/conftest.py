@@ -2,7 +2,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from holdfast.operators.learning.boosting import Ensemble
 from holdfast.plans.modelling.training import TRAINED, TrainingOptions, train_all_models
 from holdfast.plans.preparation.modelling_table import prepared_workspace
 from holdfast.session import build_session
@@ -48,3 +50,21 @@ def trained(spark, sample_dir) -> Folder:
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))
+
+
+@pytest.fixture
+def rows_scored(spark, monkeypatch):
+    """Starts counting the rows that go through the trees of models with the given settings."""
+
+    def count_for(settings):
+        rows, predict_array = spark.sparkContext.accumulator(0), Ensemble.predict_array
+        counted = F.udf(lambda score: rows.add(1) or score, "double").asNondeterministic()
+
+        def predict_and_count(model, table, features, name):
+            scores = predict_array(model, table, features, name)
+            return scores.withColumn(name, counted(name)) if model.settings == settings else scores
+
+        monkeypatch.setattr(Ensemble, "predict_array", predict_and_count)
+        return rows
+
+    return count_for
