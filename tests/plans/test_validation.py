@@ -1,7 +1,8 @@
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from holdfast.operators.learning.boosting import BoostSettings
-from holdfast.plans.modelling.churn import validate_churn
+from holdfast.plans.modelling.churn import balanced_rows, holdout_metrics, validate_churn
 from holdfast.plans.modelling.splits import Examples
 
 SETTINGS = BoostSettings(max_trees=2, max_depth=2, learning_rate=0.5)
@@ -17,3 +18,9 @@ def test_cross_validation_scores_each_training_account_once(examples, rows_score
     scored = rows_scored(SETTINGS)
     (folds,) = validate_churn(examples, [SETTINGS], 2)
     assert scored.value == sum(fold.validation_retained + fold.validation_churned for fold in folds) == 80
+
+
+def test_a_model_that_is_not_kept_scores_its_holdout_once(examples, rows_scored):
+    model = balanced_rows(examples.training, examples.features).fit(GBTClassifier, SETTINGS)
+    scored = rows_scored(SETTINGS)
+    assert holdout_metrics(model, examples)["holdout_rows"] == scored.value == 20
