@@ -29,7 +29,7 @@ def test_a_model_that_is_not_kept_scores_its_holdout_once(examples, rows_scored)
     assert holdout_metrics(model, examples)["holdout_rows"] == scored.value == 20
 
 
-@pytest.mark.parametrize("validate", [validate_revenue], ids=lambda validate: validate.__name__)
+@pytest.mark.parametrize("validate", [validate_churn, validate_revenue], ids=lambda validate: validate.__name__)
 def test_a_fit_that_ends_early_serves_every_limit_that_it_stays_within(examples, validate, monkeypatch):
     candidates = [replace(SETTINGS, max_trees=limit) for limit in (30, 1, 60)] + [replace(SETTINGS, max_depth=1)]
     alone = [validate(examples, [settings], 2, stop_early=True)[0] for settings in candidates]
